@@ -87,9 +87,9 @@ def predict_attrition(sources: Sources, as_of: date, model_path: str) -> DataFra
     known = sources.recorded_before(as_of)
     past = [add_months(as_of, -HORIZON_MONTHS * back) for back in range(1, _TRAINING_SNAPSHOTS + 1)]
     features = snapshot_features(known, [as_of, *past])
-    model = fit_attrition_model(features.where(F.col("snapshot") < as_of), known["employees"])
-    model.save(model_path)
-    return score_attrition(model, features.where(F.col("snapshot") == as_of))
+    fit_attrition_model(features.where(F.col("snapshot") < as_of), known["employees"]).save(model_path)
+    # A model fresh from fitting holds its training summary and session, which can't be sent to executors.
+    return score_attrition(PipelineModel.load(model_path), features.where(F.col("snapshot") == as_of))
 
 
 def attrition_risk(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.concurrency import run_each
 from starmart.config import standard_targets
 from starmart.operators.dedup import RECORDED_AT, current_rows, greatest_rows
+from starmart.session import session_settings
 from starmart.sources.extracts import read_extract, read_sources
 from starmart.sources.schemas import SOURCE_SCHEMAS
 from starmart.sources.source_set import Sources, stack
@@ -76,7 +77,9 @@ class EmployeeDimensionStream(StreamingJob):
         details = (f"{feed}.{column}" for feed, columns in DETAIL_SOURCES.items() for column in columns)
         # The batch is staged because every pass over it would run the stateful aggregation again.
         with stage(employee_members(batch.where("is_listed").select("employee_id", *details))) as members:
-            upsert(self.dimension, members.rows, unique=True)
+            # A stateful query turns adaptive execution off, but what is left to do is a plain batch job.
+            with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                upsert(self.dimension, members.rows, unique=True)
 
 
 class PayrollFactStream(StreamingJob):
