@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.keys import hash_key
+from starmart.functions.numbers import money
+from starmart.operators.dedup import RECORDED_AT
 from starmart.operators.joins import salted_join, same_keys
 from starmart.operators.medians import middle_values
 from starmart.operators.salting import Salting
@@ -80,3 +82,25 @@ def sample_by_department(payroll: DataFrame, employees: DataFrame, sample_size:
 def payroll_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sample of payments from every department that an auditor can reproduce from the ids alone."""
     return sample_by_department(*read_extracts(spark, data_dir, "payroll_transactions", "employees"))
+
+
+def corrected_payments(payroll: DataFrame) -> DataFrame:
+    """Payments whose current gross or tax, in cents, differs from that of their first version."""
+    version = F.struct(RECORDED_AT, *(name for name in payroll.columns if name not in ("payroll_id", RECORDED_AT)))
+    amounts = (
+        money(F.col(which)[amount]).alias(f"{which}_{label}")
+        for amount, label in (("gross_pay", "gross"), ("tax_amount", "tax"))
+        for which in ("first", "current")
+    )
+    days_later = F.datediff(*(F.col(which)[RECORDED_AT].cast("date") for which in ("current", "first")))
+    return (
+        payroll.groupBy("payroll_id")
+        .agg(F.min(version).alias("first"), F.max(version).alias("current"))
+        .select("payroll_id", "current.employee_id", *amounts, days_later.alias("days_later"))
+        .where("NOT (first_gross <=> current_gross AND first_tax <=> current_tax)")
+    )
+
+
+def payroll_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corrections that an append-only payroll fact misses if it was loaded between the two versions."""
+    return corrected_payments(read_extract(spark, data_dir, "payroll_transactions"))

@@ -1,6 +1,6 @@
 """What the jobs in ``payments`` return, in DuckDB SQL."""
 
-from starmart.warehouse.records_sql import PAYMENTS, REGULAR_PAYMENTS, STAFF, hashed
+from starmart.warehouse.records_sql import PAYMENTS, REGULAR_PAYMENTS, STAFF, hashed, newest_first
 
 PAYMENTS_OUTSIDE_EMPLOYMENT_SQL = f"""
 SELECT payroll_id, p.employee_id, pay_date, gross_pay,
@@ -22,3 +22,14 @@ SELECT payroll_id, department_id, gross_pay, count(*) OVER (PARTITION BY departm
 FROM {PAYMENTS} LEFT JOIN {STAFF} USING (employee_id)
 QUALIFY row_number() OVER (PARTITION BY department_id ORDER BY {hashed("payroll_id")}) <= 25
 """
+
+PAYROLL_CORRECTIONS_SQL = f"""
+SELECT payroll_id, c.employee_id, f.gross_pay::DECIMAL(12,2) AS first_gross, c.gross_pay AS current_gross,
+       f.tax_amount::DECIMAL(12,2) AS first_tax, c.tax_amount AS current_tax,
+       (c.recorded_at::DATE - f.recorded_at::DATE)::INTEGER AS days_later
+FROM {PAYMENTS} c JOIN (
+    FROM payroll_transactions
+    QUALIFY lead(payroll_id) OVER (PARTITION BY payroll_id ORDER BY {newest_first("payroll_transactions")}) IS NULL
+) f USING (payroll_id)
+WHERE first_gross IS DISTINCT FROM current_gross OR first_tax IS DISTINCT FROM current_tax
+"""

@@ -125,11 +125,12 @@ def _target(entry: Mapping[str, Any], suffix: str) -> TableSpec:
 def _table_spec(entry: Mapping[str, Any]) -> TableSpec:
     if "name" not in entry:
         raise ConfigurationError(f"a target table has no name: {dict(entry)}")
-    month_column = entry.get("partition_by_month")
+    layouts = {"partition_by_month": Partitioning.by_month, "partition_by_day": Partitioning.by_day}
     return TableSpec(
         name=entry["name"],
         columns=entry.get("columns"),
         keys=tuple(entry.get("keys") or ()),
-        partitioning=Partitioning.by_month(month_column) if month_column else None,
+        partitioning=next((layout(entry[name]) for name, layout in layouts.items() if name in entry), None),
+        cluster_by=entry.get("cluster_by"),
         ddl=entry.get("ddl"),
     )

@@ -8,13 +8,12 @@ already rare. Readings that can't be right at all score at least ``IMPOSSIBLE``.
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starmart.operators.asof import carry_forward
 from starmart.operators.joins import salted_join
 from starmart.operators.salting import Salting
 from starmart.sources.extracts import read_extracts
 from starmart.storage.scratch import materialize
-from starmart.warehouse.facts import attended_days
-from starmart.warehouse.records import EMPLOYEE_DAY, job_timeline, with_employee_day
+from starmart.warehouse.facts import attended_days, day_entries
+from starmart.warehouse.records import EMPLOYEE_DAY, with_employee_day, with_job_held
 
 IMPOSSIBLE = 10.0
 
@@ -28,9 +27,8 @@ _MAX_ENTRY_LAG_DAYS = 366
 def score_readings(attendance: DataFrame, leave: DataFrame, job_history: DataFrame) -> DataFrame:
     """Every reading with its ``expected_hours``, ``anomaly_score`` and the ``reason`` for a score of 3 or more."""
     day_total = (F.col("hours_worked") + F.greatest("leave_hours", F.lit(0))).cast("double")
-    days = carry_forward(
-        attended_days(with_employee_day(attendance), leave), [job_timeline(job_history)], "employee_id", "work_date"
-    )
+    days = attended_days(day_entries(with_employee_day(attendance), leave))
+    days = with_job_held(days, job_history, "work_date", one_per_day=True)
     days = days.withColumn("employee", _baseline(day_total, Window.partitionBy("employee_id")))
     days = materialize(days)
     jobs = materialize(days.groupBy("job_id").agg(_baseline(day_total).alias("job")))

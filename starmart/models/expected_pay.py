@@ -14,12 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.models.features import MISSING, category, clamp
-from starmart.operators.asof import carry_forward
-from starmart.operators.salting import Salting
+from starmart.operators.asof import LookupPlan, look_up
 from starmart.periods import PREVIOUS_RUN_DATE
 from starmart.sources.extracts import read_extracts
 from starmart.storage.scratch import materialize, new_folder, stage
-from starmart.warehouse.records import current_values, job_timeline, regular_payments
+from starmart.warehouse.records import current_values, job_spells, job_timeline, regular_payments
 
 # Each categorical feature and the column it comes from.
 _CATEGORIES = {"job": "job_id", "department": "department_id", "site": "location_id", "kind": "employment_type"}
@@ -32,12 +31,12 @@ def pay_examples(payroll: DataFrame, employees: DataFrame, job_history: DataFram
     """Dated regular payments to listed employees, with the model's features."""
     staff = current_values(employees, "employee_id", "department_id", "location_id", "employment_type", "hire_date")
     paid = regular_payments(payroll).where(F.col("pay_date").isNotNull())
-    described = carry_forward(
+    described = look_up(
         paid.select("payroll_id", "employee_id", "pay_date", "gross_pay"),
         [staff.withColumn("is_listed", F.lit(True)), job_timeline(job_history)],
         "employee_id",
         "pay_date",
-        Salting.measure(payroll, "employee_id"),
+        LookupPlan.measure("employee_id", [employees.select(*staff.columns), job_spells(job_history)], payroll),
     )
     tenure = clamp(F.floor(F.datediff("pay_date", "hire_date") / 365.25), 0, _MAX_TENURE_YEARS)
     return described.where("is_listed").select(

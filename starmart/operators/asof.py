@@ -1,20 +1,50 @@
 """As-of joins: attach to each fact the history row in force at its date.
 
-A range join would compare every fact of a key with every history row of that key. Here the history
-is first flattened into a *timeline*, one row per key and date on which the answer changes. Facts
-and timeline are then sorted together and each answer is carried forward, so facts are shuffled once
-and no pairs are formed.
+A plain range join would compare every fact of a key with every history row of that key and then rank
+the matches. Here the history is first flattened into a *timeline*, one row per key and date on which
+the answer changes, so a fact has at most one match. Small timelines are broadcast and the facts don't
+move. Others are sorted together with the facts and each answer is carried forward, which shuffles
+the facts once and forms no pairs.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import BROADCAST_LIMIT_BYTES, broadcasts_allowed, row_bytes
 from starmart.operators.salting import NO_SALT, Salting
 
 VALID_FROM = "valid_from"
 
+# In a broadcast lookup a fact is tested against each period of its key, so there may only be a few.
+MAX_BROADCAST_ROWS_PER_KEY = 256
+
+
+@dataclass(frozen=True)
+class LookupPlan:
+    """How facts meet their timelines. Every plan gives the same rows."""
+
+    broadcast: bool = False
+    salting: Salting = NO_SALT
+
+    @classmethod
+    def measure(cls, key: str, histories: Sequence[DataFrame], facts: DataFrame | None = None) -> "LookupPlan":
+        """Broadcast if the tables behind the timelines are small and short per key; otherwise sort.
+
+        Hot keys are then looked for in ``facts``. Leave it out when the facts are bounded per key
+        anyway, such as one row per key and day.
+        """
+        if broadcasts_allowed(histories[0]):
+            sized = (rows.select(key, row_bytes(rows).alias("bytes")).dropna() for rows in histories)
+            per_key = reduce(DataFrame.union, sized).groupBy(key).agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes"))
+            longest, total_bytes = per_key.agg(F.zeroifnull(F.max("n")), F.zeroifnull(F.sum("bytes"))).first()
+            if longest <= MAX_BROADCAST_ROWS_PER_KEY and total_bytes <= BROADCAST_LIMIT_BYTES:
+                return cls(broadcast=True)
+        return cls(salting=NO_SALT if facts is None else Salting.measure(facts, key))
+
 
 def timeline(
     history: DataFrame,
@@ -85,27 +115,45 @@ def _winner_at_each_edge(spells: DataFrame, key: str) -> DataFrame:
     )
 
 
-def carry_forward(
-    facts: DataFrame, timelines: Sequence[DataFrame], key: str, at: str, salting: Salting = NO_SALT
-) -> DataFrame:
-    """Add to every fact the values that each timeline has for its key at its date, in one shuffle.
+def look_up(facts: DataFrame, timelines: Sequence[DataFrame], key: str, at: str, plan: LookupPlan) -> DataFrame:
+    """Add to every fact the values that each timeline has for its key at its date.
 
     A timeline without a ``valid_from`` column has one row per key, which holds at all times, even
-    for facts without a date. Otherwise a null key or date finds nothing. ``salting`` is needed
-    unless the facts are already bounded per key, such as one row per key and day.
+    for facts without a date. Otherwise a null key or date finds nothing.
     """
+    names = [*facts.columns, *(name for changes in timelines for name in _values(changes, key))]
+    if clashing := sorted({name for name in names if names.count(name) > 1}):
+        raise ValueError(f"the result would have the columns {clashing} twice")
+    if not plan.broadcast:
+        return _carry_forward(facts, timelines, key, at, plan.salting)
+    for changes in timelines:
+        facts = _join_periods(facts, changes, key, at)
+    return facts
+
+
+def _values(changes: DataFrame, key: str) -> list[str]:
+    return [name for name in changes.columns if name not in (key, VALID_FROM)]
+
+
+def _join_periods(facts: DataFrame, changes: DataFrame, key: str, at: str) -> DataFrame:
+    periods = changes.withColumnsRenamed({key: "_key", VALID_FROM: "_from"})
+    matches = F.col(key) == F.col("_key")
+    if VALID_FROM in changes.columns:
+        periods = periods.withColumn("_until", F.lead("_from").over(Window.partitionBy("_key").orderBy("_from")))
+        matches &= (F.col(at) >= F.col("_from")) & (F.col("_until").isNull() | (F.col(at) < F.col("_until")))
+    return facts.join(F.broadcast(periods), matches, "left").drop("_key", "_from", "_until")
+
+
+def _carry_forward(facts: DataFrame, timelines: Sequence[DataFrame], key: str, at: str, salting: Salting) -> DataFrame:
     events = facts.withColumns({"_bucket": salting.one_bucket(facts, key), "_is_fact": F.lit(True)})
     states = [f"_state_{position}" for position in range(len(timelines))]
     for state, changes in zip(states, timelines, strict=True):
-        values = [name for name in changes.columns if name not in (key, VALID_FROM)]
-        if clashing := set(values) & set(facts.columns):
-            raise ValueError(f"the facts already have the columns {sorted(clashing)}")
         markers = changes.where(F.col(key).isNotNull()).select(
             key,
             (F.col(VALID_FROM) if VALID_FROM in changes.columns else F.lit(None)).alias(at),
             salting.every_bucket(key).alias("_bucket"),
             F.lit(False).alias("_is_fact"),
-            F.struct(*values).alias(state),
+            F.struct(*_values(changes, key)).alias(state),
         )
         events = events.unionByName(markers, allowMissingColumns=True)
 
@@ -129,13 +177,13 @@ def asof_join(
     values: Sequence[str],
     history_key: str | None = None,
     end_inclusive: bool = True,
-    salting: Salting | None = None,
+    plan: LookupPlan | None = None,
 ) -> DataFrame:
     """Return every fact once, with ``values`` from the history row in force at its date, or nulls.
 
-    See :func:`timeline` for which row that is. Hot keys are measured unless ``salting`` is given.
+    See :func:`timeline` for which row that is. The inputs are measured unless a ``plan`` is given.
     """
-    changes = timeline(history, history_key or key, start, end, values, end_inclusive)
-    if salting is None:
-        salting = Salting.measure(facts, key)
-    return carry_forward(facts, [changes.withColumnRenamed(history_key or key, key)], key, at, salting)
+    used = [name for name in history.columns if name in (start, end, *values)]
+    history = history.select(F.col(history_key or key).alias(key), *used)
+    changes = timeline(history, key, start, end, values, end_inclusive)
+    return look_up(facts, [changes], key, at, plan or LookupPlan.measure(key, [history], facts))

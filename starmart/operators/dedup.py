@@ -15,7 +15,8 @@ def greatest_rows(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
 
     The greatest row wins: by ``order_by``, then by the other columns from left to right, with nulls
     least and text by code point. As an aggregate it reduces every key to one row per input
-    partition before the shuffle, so a hot key costs no more than any other.
+    partition before the shuffle, so a hot key costs no more than any other. Spark sorts for it, which
+    is fastest when the key with the most distinct values comes first.
     """
     ranked = [*order_by, *(name for name in rows.columns if name not in (*keys, *order_by))]
     if not ranked:

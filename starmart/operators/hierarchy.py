@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import salted_join
 from starmart.operators.salting import measure_if_large
-from starmart.storage.scratch import stage
+from starmart.storage.scratch import Staged, stage
 
 
 def trace_to_top(nodes: DataFrame, key: str, parent: str) -> DataFrame:
@@ -22,7 +22,7 @@ def trace_to_top(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     'broken' if it ends at one whose parent is unknown, and 'loop', with no top, if it never ends.
     """
     ends = ~F.col("climbing")
-    return _climb(nodes, key, parent, []).select(
+    return _climb(nodes, key, parent, []).rows.select(
         F.col("node").alias(key),
         F.when(~ends, "loop").when(F.col("broken"), "broken").otherwise("rooted").alias("line_state"),
         F.when(ends, F.col("ancestor")).alias("top_id"),
@@ -36,7 +36,8 @@ def subtree_totals(nodes: DataFrame, key: str, parent: str, measures: Sequence[s
     ``nodes`` has one row per non-null key, and measures that aren't null and whose type can hold
     their total. Every node counts once, so the members of a loop share one subtree.
     """
-    state = _climb(nodes, key, parent, measures)
+    final = _climb(nodes, key, parent, measures)
+    state = final.rows
     types = dict(nodes.dtypes)
     in_loop = F.col("climbing") & F.col("reached")
     loop_totals = (
@@ -44,12 +45,14 @@ def subtree_totals(nodes: DataFrame, key: str, parent: str, measures: Sequence[s
         .groupBy("loop_id")
         .agg(*(F.sum(f"own_{m}").cast(types[m]).alias(f"tree_{m}") for m in measures))
     )
-    members = state.where(in_loop).drop(*(f"tree_{m}" for m in measures)).join(loop_totals, "loop_id")
+    members = state.where(in_loop).drop(*(f"tree_{m}" for m in measures))
+    salting = measure_if_large(members, "loop_id", final.metrics["climbing"])
+    members = salted_join(members, loop_totals, "loop_id", "inner", salting)
     totals = [f"{scope}_{m}" for m in measures for scope in ("own", "tree")]
     return state.where(~in_loop).unionByName(members).select(F.col("node").alias(key), *totals)
 
 
-def _climb(nodes: DataFrame, key: str, parent: str, measures: Sequence[str]) -> DataFrame:
+def _climb(nodes: DataFrame, key: str, parent: str, measures: Sequence[str]) -> Staged:
     """Double every pointer until all lines have ended or are known to circle.
 
     The nodes that some pointer lands on only get fewer from pass to pass. Once their number stands
@@ -69,7 +72,7 @@ def _climb(nodes: DataFrame, key: str, parent: str, measures: Sequence[str]) ->
             )
         if state.metrics["reached"] == previous.metrics.get("reached") and not state.metrics["unsettled"]:
             break
-    return state.rows
+    return state
 
 
 def _first_step(nodes: DataFrame, node_count: int, measures: Sequence[str]) -> DataFrame:

@@ -6,12 +6,14 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from starmart.functions.columns import quoted
 from starmart.operators.salting import NO_SALT, Salting
 
-BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 _BYTES_PER_FIELD = 16
+_BYTES_PER_JSON_BYTE = 4
 
 
 def same_keys(left: str, right: str, keys: Sequence[str]) -> Column:
@@ -70,13 +72,29 @@ def skew_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -
     return salted_join(left, right, key, how, Salting.measure(left, key), Salting.measure(right, key))
 
 
-def fits_broadcast(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
-    """Whether the rows, measured uncompressed, are small enough to send to every executor.
+def row_bytes(rows: DataFrame) -> Column:
+    """A generous measure of each row's size in memory.
 
-    The planner's own estimate comes from file sizes, which can be a hundredth of that.
+    The planner's own estimate comes from compressed file sizes, which can be a hundredth of that.
     """
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _BYTES_PER_FIELD * len(rows.columns)
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit_bytes
+    size = F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("bigint")
+    for field in rows.schema:
+        value = F.col(quoted(field.name))
+        if isinstance(field.dataType, StringType | BinaryType):
+            size += F.zeroifnull(F.octet_length(value))
+        elif isinstance(field.dataType, ArrayType | MapType | StructType):
+            size += F.zeroifnull(F.octet_length(F.to_json(value))) * _BYTES_PER_JSON_BYTE
+    return size
+
+
+def fits_broadcast(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Whether the rows are small enough to send to every executor. This runs one job over them."""
+    return broadcasts_allowed(rows) and (rows.agg(F.sum(row_bytes(rows))).first()[0] or 0) <= limit_bytes
+
+
+def broadcasts_allowed(rows: DataFrame) -> bool:
+    """False in a session that has turned broadcast joins off, which a hint would override."""
+    return not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
 
 
 def join_small_right(

@@ -42,8 +42,10 @@ class Salting:
         can be hot, which bounds both what is collected and how often partners are replicated.
         """
         pieces = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        # A timestamp would come back from Python shifted by the time zone; its text doesn't.
+        value = F.col(key).cast("string") if dict(rows.dtypes)[key].startswith("timestamp") else F.col(key)
         counts = (
-            rows.select(F.col(key).alias("key"))
+            rows.select(value.alias("key"))
             .sample(fraction, seed=0)
             .rollup("key")
             .agg(F.count("*").alias("rows"), F.grouping("key").alias("is_total"))
@@ -52,7 +54,7 @@ class Salting:
             .take(pieces + 1)
         )
         widths = {row["key"]: math.ceil(pieces * row["rows"] / counts[0]["rows"]) for row in counts[1:]}
-        return cls({value: width for value, width in widths.items() if width > 1})
+        return cls({hot: width for hot, width in widths.items() if width > 1})
 
     def width(self, key: str) -> Column:
         """The number of buckets of each row's key."""

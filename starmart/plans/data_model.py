@@ -82,6 +82,7 @@ class TableModel:
     keep: str = "current"
     load: str = "upsert"
     partition_by_month: str | None = None
+    cluster_by: str | None = None
 
     @property
     def depends_on(self) -> set[str]:

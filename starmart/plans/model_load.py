@@ -12,9 +12,9 @@ from starmart.config import CONF_FOLDER, ConfigurationError, LoadConfig
 from starmart.functions.columns import quoted
 from starmart.functions.dates import parse_date
 from starmart.functions.numbers import parse_decimal
-from starmart.operators.asof import carry_forward
+from starmart.operators.asof import LookupPlan, look_up
 from starmart.operators.dedup import RECORDED_AT, greatest_rows
-from starmart.operators.joins import salted_join
+from starmart.operators.joins import fits_broadcast, salted_join
 from starmart.operators.salting import Salting
 from starmart.plans.batch_load import load_sources, target_database
 from starmart.plans.data_model import (
@@ -34,7 +34,7 @@ from starmart.sources.text_files import write_csv
 from starmart.storage.loads import append_new, upsert
 from starmart.storage.scratch import new_folder
 from starmart.storage.table import Database, Partitioning, Table, TableSpec
-from starmart.warehouse.records import job_timeline
+from starmart.warehouse.records import job_spells, job_timeline
 
 log = logging.getLogger(__name__)
 
@@ -89,15 +89,22 @@ def build_target(target: TableModel, sources: Sources, stored: Mapping[str, Tabl
         if column.expression:
             rows = rows.withColumn(column.name, F.expr(column.expression).try_cast(column.data_type))
         if column.lookup:
-            # The members come straight from a stored table, so adaptive execution can split a hot one.
-            dimension = stored[column.lookup]
-            members = dimension.read().select(F.col(quoted(dimension.keys[0])).alias(column.name))
-            rows = rows.join(members.withColumn("_member", F.lit(True)), column.name, "left")
-            rows = rows.withColumn(column.name, F.when(F.col("_member"), value)).drop("_member")
+            rows = _only_members(rows, column, stored[column.lookup], sources)
         rows = rows.withColumn(column.name, _or_default(value, column))
     return _one_row_per(rows.select(*_in_model_order(target)), target.keys, target.keep).drop(_VERSION)
 
 
+def _only_members(rows: DataFrame, column: ColumnModel, dimension: Table, sources: Sources) -> DataFrame:
+    """The rows with null in place of each value of ``column`` that isn't a key of the dimension."""
+    members = dimension.read().select(F.col(quoted(dimension.keys[0])).alias(column.name), F.lit(True).alias("_member"))
+    if fits_broadcast(members):
+        flagged = rows.join(F.broadcast(members), column.name, "left")
+    else:
+        values = rows if column.expression else _mapped(sources, column.source, [column], [], "greatest")
+        flagged = salted_join(rows, members, column.name, "left", Salting.measure(values, column.name))
+    return flagged.withColumn(column.name, F.when(F.col("_member"), F.col(quoted(column.name)))).drop("_member")
+
+
 def _mapped(
     sources: Sources, source: str, columns: Sequence[ColumnModel], join_keys: Sequence[str], keep: str
 ) -> DataFrame:
@@ -125,9 +132,9 @@ def _mapped(
 
 def _with_job(rows: DataFrame, sources: Sources, source: str, name: str) -> DataFrame:
     history = sources.optional("job_history", "employee_id", "job_id", "start_date")
-    salting = Salting.measure(sources.optional(source), "employee_id")
+    plan = LookupPlan.measure("employee_id", [job_spells(history)], sources.optional(source))
     jobs_held = job_timeline(history).withColumnRenamed("job_id", name)
-    return carry_forward(rows, [jobs_held], "employee_id", "_day", salting)
+    return look_up(rows, [jobs_held], "employee_id", "_day", plan)
 
 
 def _convert(value: Column, from_type: str, to_type: str) -> Column:
@@ -162,7 +169,7 @@ def _join_name(column: str) -> str:
 def _table_spec(target: TableModel) -> TableSpec:
     columns = ", ".join(f"{quoted(column.name)} {column.data_type}" for column in target.columns)
     partitioning = Partitioning.by_month(quoted(target.partition_by_month)) if target.partition_by_month else None
-    return TableSpec(target.name, columns, tuple(target.keys), partitioning)
+    return TableSpec(target.name, columns, tuple(target.keys), partitioning, target.cluster_by)
 
 
 def stored_cells(spark: SparkSession, tables: Mapping[str, Table]) -> DataFrame:

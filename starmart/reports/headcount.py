@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import each_of, month_start
 from starmart.functions.numbers import ratio, sum_or_zero
-from starmart.operators.asof import carry_forward
 from starmart.operators.dedup import greatest_rows
 from starmart.periods import RUN_DATE, month_ends, month_starts
 from starmart.sources.extracts import read_extract, read_extracts
-from starmart.warehouse.records import current_values, job_timeline
+from starmart.warehouse.records import current_values, with_job_held
 
 RETENTION_MARKS = (90, 180, 365, 730)
 
@@ -31,7 +30,7 @@ def month_end_headcount(employees: DataFrame, job_history: DataFrame, days: Sequ
         .where(F.col("month_end").between(F.col("hire_date"), F.coalesce("termination_date", "month_end")))
         .select("employee_id", "month_end")
     )
-    in_job = carry_forward(employed, [job_timeline(job_history)], "employee_id", "month_end")
+    in_job = with_job_held(employed, job_history, "month_end", one_per_day=True)
     return in_job.groupBy("month_end", "job_id").agg(F.count("*").alias("headcount"))
 
 

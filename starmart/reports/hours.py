@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import month_start, week_start
+from starmart.functions.dates import month_start
 from starmart.functions.numbers import HOURS_TOTAL, sum_or_zero
 from starmart.sources.catalog import expose_views
 from starmart.sources.extracts import read_extract, read_sources
@@ -12,7 +12,7 @@ from starmart.storage.loads import fold_into
 from starmart.storage.table import Database, Table, TableSpec
 from starmart.warehouse.dimensions import DETAIL_SOURCES, dim_date, dim_employee
 from starmart.warehouse.facts import WORK_SOURCES, employee_work, fact_employee_work
-from starmart.warehouse.records import current_values, with_employee_day, work_days
+from starmart.warehouse.records import current_values, weekly_totals, with_employee_day, work_days
 
 WORKER_SKETCHES = TableSpec(
     "site_worker_sketches", "location_id BIGINT, month_start DATE, workers BINARY", ("location_id", "month_start")
@@ -66,13 +66,8 @@ def star_views_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overtime_weeks(attendance: DataFrame, normal_hours: int = 40) -> DataFrame:
     """The Monday-to-Sunday weeks in which an employee's hours add up to more than ``normal_hours``."""
-    return (
-        work_days(attendance)
-        .groupBy("employee_id", week_start("work_date").alias("week_start"))
-        .agg(F.count("*").alias("work_days"), F.sum("day_hours").alias("hours_total"))
-        .where(F.col("hours_total") > normal_hours)
-        .withColumn("overtime_hours", (F.col("hours_total") - normal_hours).cast(HOURS_TOTAL))
-    )
+    overtime = (F.col("hours_total") - normal_hours).cast(HOURS_TOTAL)
+    return weekly_totals(attendance).where(F.col("hours_total") > normal_hours).withColumn("overtime_hours", overtime)
 
 
 def weekly_overtime(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Absences and the kinds of leave taken."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from starmart.functions.numbers import HOURS_TOTAL, hours, sum_or_zero
 from starmart.functions.text import trim_lower
 from starmart.operators.dedup import current_rows
 from starmart.operators.intervals import merge_runs
+from starmart.periods import RUN_DATE
 from starmart.sources.extracts import read_extract
 from starmart.warehouse.records import EMPLOYEE_DAY, with_employee_day
 
@@ -30,6 +33,22 @@ def leave_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return absences(read_extract(spark, data_dir, "leave_records"))
 
 
+def absence_frequency(leave: DataFrame, run_date: date, weeks: int = 52) -> DataFrame:
+    """Each employee's spells and days of sick leave in the ``weeks`` before ``run_date``, and their Bradford factor."""
+    recent = (F.col("work_date") >= run_date - timedelta(weeks=weeks)) & (F.col("work_date") < run_date)
+    return (
+        absences(leave.where(recent & (trim_lower("leave_type") == "sick")))
+        .groupBy("employee_id")
+        .agg(F.count("*").alias("sick_spells"), F.sum("leave_days").alias("sick_days"))
+        .withColumn("bradford_factor", F.col("sick_spells") * F.col("sick_spells") * F.col("sick_days"))
+    )
+
+
+def sick_absence_frequency(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Spells squared times days of sickness, which weighs many short absences above one long one."""
+    return absence_frequency(read_extract(spark, data_dir, "leave_records"), run_date)
+
+
 def yearly_leave(leave: DataFrame) -> DataFrame:
     """Hours per employee, year and kind of leave. A day filed again counts once, as last filed."""
     typed = trim_lower("leave_type")

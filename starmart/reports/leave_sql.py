@@ -1,7 +1,7 @@
 """What the jobs in ``leave`` return, in DuckDB SQL."""
 
 from starmart.reports.leave import LEAVE_KINDS
-from starmart.warehouse.records_sql import current, total
+from starmart.warehouse.records_sql import current, filtered, total
 
 LEAVE_SPELLS_SQL = """
 WITH days AS (
@@ -17,6 +17,14 @@ SELECT d.employee_id, first_day, max(work_date) AS last_day, count(*) AS leave_d
 FROM days d ASOF JOIN firsts f ON d.employee_id = f.employee_id AND d.work_date >= f.first_day GROUP BY ALL
 """
 
+_RECENT_SICKNESS = "lower(trim(leave_type, ' ')) = 'sick' AND work_date BETWEEN '2023-07-03' AND '2024-06-30'"
+
+SICK_ABSENCE_FREQUENCY_SQL = f"""
+SELECT employee_id, count(*) AS sick_spells, sum(leave_days)::BIGINT AS sick_days,
+       sick_spells * sick_spells * sick_days AS bradford_factor
+FROM {filtered(LEAVE_SPELLS_SQL, {"leave_records": _RECENT_SICKNESS})} GROUP BY employee_id
+"""
+
 _KIND_TOTALS = ", ".join(
     total(f"CASE kind WHEN '{kind}' THEN leave_hours::DECIMAL(10,2) END", "DECIMAL(20,2)") + f" AS {kind}_hours"
     for kind in (*LEAVE_KINDS, "other")

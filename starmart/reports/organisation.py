@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmart.functions.numbers import HOURS_TOTAL, MONEY_TOTAL, or_zero
 from starmart.operators.hierarchy import subtree_totals, trace_to_top
 from starmart.sources.extracts import read_extract, read_extracts
-from starmart.warehouse.records import current_values, payments, work_days
+from starmart.warehouse.records import current_values, payments, weekly_totals
 
 
 def reporting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +18,7 @@ def reporting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_totals(employees: DataFrame, attendance: DataFrame) -> DataFrame:
     """Per manager: direct reports, and the size and hours of the whole team, which excludes the manager."""
     staff = current_values(employees, "employee_id", "manager_id")
-    worked = work_days(attendance).groupBy("employee_id").agg(F.sum("day_hours").alias("hours"))
+    worked = weekly_totals(attendance).groupBy("employee_id").agg(F.sum("hours_total").alias("hours"))
     nodes = staff.join(worked, "employee_id", "left").withColumns(
         {"people": F.lit(1).cast("bigint"), "hours": or_zero("hours", HOURS_TOTAL)}
     )

@@ -6,12 +6,20 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import month_start
 from starmart.functions.numbers import HOURS_TOTAL, MONEY_TOTAL, ratio, sum_or_zero
 from starmart.functions.text import trim_lower, trim_upper
-from starmart.operators.asof import carry_forward
+from starmart.operators.asof import LookupPlan, look_up
 from starmart.operators.medians import middle_values
 from starmart.operators.running import SumBefore, scan_groups
 from starmart.operators.salting import Salting
 from starmart.sources.extracts import read_extract, read_extracts
-from starmart.warehouse.records import current_values, job_timeline, payments, regular_payments, site_days, work_days
+from starmart.warehouse.records import (
+    current_values,
+    job_spells,
+    job_timeline,
+    payments,
+    regular_payments,
+    site_days,
+    weekly_totals,
+)
 
 AMOUNTS = ("gross_pay", "tax_amount", "net_pay")
 PERCENTILES = {"p10": 0.10, "p50": 0.50, "p90": 0.90, "p99": 0.99}
@@ -78,11 +86,11 @@ def hourly_cost(payroll: DataFrame, attendance: DataFrame, employees: DataFrame)
     """
     pay = payments(payroll).where(F.col("pay_date").isNotNull())
     pay = pay.select("employee_id", month_start("pay_date").alias("month_start"), "gross_pay")
-    work = work_days(attendance).select("employee_id", month_start("work_date").alias("month_start"), "day_hours")
+    work = weekly_totals(attendance, month_start("work_date").alias("month_start"))
     return (
         pay.unionByName(work, allowMissingColumns=True)
         .groupBy(*_EMPLOYEE_MONTH)
-        .agg(F.sum("gross_pay").alias("gross_pay"), F.sum("day_hours").alias("hours"))
+        .agg(F.sum("gross_pay").alias("gross_pay"), F.sum("hours_total").alias("hours"))
         .join(current_values(employees, "employee_id", "department_id"), "employee_id", "left")
         .groupBy("department_id", "month_start")
         .agg(sum_or_zero("gross_pay", MONEY_TOTAL).alias("gross_pay"), sum_or_zero("hours", HOURS_TOTAL).alias("hours_total"))
@@ -132,12 +140,12 @@ def payroll_site_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 def median_pay_gap(payroll: DataFrame, personal: DataFrame, job_history: DataFrame) -> DataFrame:
     """Per job held on the pay date: the number and exact median of regular payments to women and to men."""
     genders = current_values(personal, "employee_id", "gender").withColumn("gender", trim_upper("gender"))
-    paid = carry_forward(
+    paid = look_up(
         regular_payments(payroll).select("employee_id", "pay_date", "gross_pay"),
         [genders, job_timeline(job_history)],
         "employee_id",
         "pay_date",
-        Salting.measure(payroll, "employee_id"),
+        LookupPlan.measure("employee_id", [personal.select(*genders.columns), job_spells(job_history)], payroll),
     )
     paid = paid.where(F.col("gender").isin("F", "M") & F.col("job_id").isNotNull())
     median = ((F.col("lower_middle") + F.col("upper_middle")) / 2).cast("double")

@@ -41,7 +41,12 @@ class Partitioning:
         return cls("month_no", f"coalesce(year({day}) * 100 + month({day}), 0)")
 
     @classmethod
-    def by_id_block(cls, key: str, block_size: int = 1 << 20, folders: int = 4096) -> "Partitioning":
+    def by_day(cls, day: str) -> "Partitioning":
+        """One folder per day, for a table whose months are too large to rewrite for a correction."""
+        return cls("day_no", f"coalesce(year({day}) * 10000 + month({day}) * 100 + day({day}), 0)")
+
+    @classmethod
+    def by_id_block(cls, key: str, block_size: int = 1 << 17, folders: int = 4096) -> "Partitioning":
         """Neighbouring ids share a folder, so a batch of recent ids touches few of them."""
         return cls("id_block", f"coalesce(pmod({key} DIV {block_size}, {folders}), 0)")
 
@@ -52,12 +57,17 @@ class Partitioning:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name and key, and how to create it: from ``columns``, or by a ``ddl`` statement."""
+    """A table's name and key, and how to create it: from ``columns``, or by a ``ddl`` statement.
+
+    Rows with the same ``cluster_by`` value are written next to each other. A repeated hash key then
+    compresses away, which makes a fact's files several times smaller.
+    """
 
     name: str
     columns: str | None = None
     keys: tuple[str, ...] = ()
     partitioning: Partitioning | None = None
+    cluster_by: str | None = None
     ddl: str | None = None
 
 
@@ -101,13 +111,17 @@ class Table:
         self.spark = database.spark
         self.name = f"{database.name}.{spec.name}"
         self.keys = spec.keys
+        self._last_version: int | None = None
+        self._cluster_by = spec.cluster_by
         self._folder = f"{database.root}/{spec.name}.versions"
 
         existed = database.has_table(spec.name)
         is_plain_table = self.spark.catalog.getTable(self.name).tableType != "VIEW" if existed else bool(spec.ddl)
         self.partitioning = None if is_plain_table else spec.partitioning
         self._stored_name = f"{self.name}_data" if self.partitioning else self.name
-        if not existed:
+        if existed:
+            self.spark.catalog.refreshTable(self._stored_name)
+        else:
             self._create(spec)
         self._recover(replay_last_rewrite=existed)
         self.schema = self.spark.table(self.name).schema
@@ -122,14 +136,15 @@ class Table:
         return rows.drop(self.partitioning.column)
 
     def is_empty(self) -> bool:
-        """Whether nothing has been stored yet, told from the catalog and folder listings alone."""
+        """Whether nothing has been stored yet. For a partitioned table only the catalog is asked."""
         if self.partitioning:
             return self.spark.sql(f"SHOW PARTITIONS {self._stored_name}").isEmpty()
-        return not self.read().inputFiles()
+        return self.read().isEmpty()
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns from ``rows``, matched by name and cast to the declared types."""
-        return rows.select(*(F.col(quoted(f.name)).cast(f.dataType).alias(f.name) for f in self.schema))
+        casts = (f"CAST({quoted(f.name)} AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in self.schema)
+        return rows.selectExpr(*casts)
 
     def append(self, rows: DataFrame) -> int:
         """Add rows without looking at what is stored, and return how many."""
@@ -161,9 +176,13 @@ class Table:
 
     def next_folder(self) -> str:
         """Where to write the next rewrite. It stays invisible until passed to :meth:`publish`."""
-        self._require_rewritable()
-        taken = [int(name[1:]) for name in files.child_names(self.spark, self._folder) if _VERSION.fullmatch(name)]
-        return f"{self._folder}/v{max(taken, default=0) + 1:06d}"
+        if self._last_version is None:
+            self._require_rewritable()
+            self._last_version = max((int(name[1:]) for name in self._version_names()), default=0)
+        while True:
+            self._last_version += 1
+            if not files.exists(self.spark, folder := f"{self._folder}/v{self._last_version:06d}"):
+                return folder
 
     def publish(self, folder: str) -> None:
         """Mark a rewrite as complete and point the catalog at it."""
@@ -176,7 +195,12 @@ class Table:
         if not self.partitioning:
             return versions[:-1]
         in_use = set(self._partition_folders().values())
-        return [folder for v in versions for folder in self._partitions_in(v).values() if folder not in in_use]
+        superseded = []
+        for version in versions:
+            folders = set(self._partitions_in(version).values())
+            still_needed = folders & in_use or version.endswith(_FIRST_VERSION)
+            superseded += sorted(folders - in_use) if still_needed else [version]
+        return superseded
 
     def _writer(self, rows: DataFrame) -> tuple[DataFrameWriter, Observation]:
         """A writer of few, evenly sized files: rebalancing merges small folders and splits large ones."""
@@ -185,8 +209,12 @@ class Table:
         if self.partitioning:
             rows = rows.withColumn(self.partitioning.column, self.partitioning.value)
             folder_columns.append(self.partitioning.column)
+        rows = rows.hint("rebalance", *folder_columns)
+        if self._cluster_by:
+            # Ordering by one number lets Spark use its radix sort.
+            rows = rows.sortWithinPartitions(F.hash(self._cluster_by))
         written = Observation()
-        return rows.hint("rebalance", *folder_columns).observe(written, F.count("*").alias("rows")).write, written
+        return rows.observe(written, F.count("*").alias("rows")).write, written
 
     def _create(self, spec: TableSpec) -> None:
         if spec.ddl:
@@ -213,7 +241,6 @@ class Table:
         rewrites = [folder for folder in self._complete_versions() if not folder.endswith(_FIRST_VERSION)]
         if rewrites and (replay_last_rewrite or not self.partitioning):
             self._point_at(rewrites[-1])
-        self.spark.catalog.refreshTable(self._stored_name)
 
     def _point_at(self, version: str) -> None:
         if not self.partitioning:
@@ -236,11 +263,14 @@ class Table:
         if clauses:
             self.spark.sql(f"ALTER TABLE {self._stored_name} ADD IF NOT EXISTS {' '.join(clauses)}")
 
+    def _version_names(self) -> list[str]:
+        names = filter(_VERSION.fullmatch, files.child_names(self.spark, self._folder))
+        return sorted(names, key=lambda name: int(name[1:]))
+
     def _complete_versions(self) -> list[str]:
-        names = [name for name in files.child_names(self.spark, self._folder) if _VERSION.fullmatch(name)]
         return [
             f"{self._folder}/{name}"
-            for name in sorted(names, key=lambda name: int(name[1:]))
+            for name in self._version_names()
             if name == _FIRST_VERSION or files.exists(self.spark, f"{self._folder}/{name}/{_COMPLETE}")
         ]
 

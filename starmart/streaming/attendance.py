@@ -1,15 +1,16 @@
 """Live monitors on the time clock: traffic per site, work on days of leave, and long streaks."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import hour_start, month_start
 from starmart.functions.numbers import RAW_HOURS_TOTAL, hours, sum_or_zero
 from starmart.operators.intervals import merge_runs
+from starmart.operators.joins import without_keys
 from starmart.sources.extracts import read_sources
 from starmart.sources.schemas import SOURCE_SCHEMAS
 from starmart.sources.source_set import stack
-from starmart.storage.loads import append_new, fold_into, partitions_of
+from starmart.storage.loads import fold_into, located, partitions_of
 from starmart.storage.table import Database, Partitioning, TableSpec
 from starmart.streaming.job import Landing, StreamingJob, replay
 from starmart.warehouse.records import EMPLOYEE_DAY, with_employee_day
@@ -40,8 +41,9 @@ WORK_STREAKS = TableSpec(
 class SiteTrafficStream(StreamingJob):
     """Readings per site and hour of entry, counting a redelivered row once.
 
-    A redelivery has the same ``recorded_at`` as its original, so it is only looked for in that month.
-    The figures of a batch's months are then counted afresh, which makes repeating it harmless.
+    A redelivery has the same ``recorded_at`` as its original, so it is only looked for among the stored
+    readings of the hours that its batch spans. Those hours are then counted afresh, which makes
+    repeating a batch harmless.
     """
 
     def __init__(self, database: Database) -> None:
@@ -52,10 +54,17 @@ class SiteTrafficStream(StreamingJob):
         return landing.stream("attendance")
 
     def apply(self, batch: DataFrame) -> None:
-        months = partitions_of(self.seen, batch)
-        append_new(self.seen, batch, partitions=months)
+        ends = (hour_start(extreme("recorded_at")).cast("string") for extreme in (F.min, F.max))
+        months, first, last = batch.agg(F.collect_set(self.seen.partitioning.value), *ends).first()
+        start, end = F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz") + F.expr("INTERVAL 1 HOUR")
+
+        def spanned(instant: str) -> Column:
+            return (F.col(instant) >= start) & (F.col(instant) < end)
+
+        self.seen.append(without_keys(batch.distinct(), self.seen.read(months).where(spanned("recorded_at")), _READING))
         figures = (
             self.seen.read(months)
+            .where(spanned("recorded_at"))
             .groupBy("location_id", hour_start("recorded_at").alias("hour_start"))
             .agg(
                 F.count("*").alias("entry_count"),
@@ -63,14 +72,15 @@ class SiteTrafficStream(StreamingJob):
                 sum_or_zero("hours_worked", RAW_HOURS_TOTAL).alias("hours_total"),
             )
         )
-        self.figures.replace(figures, months)
+        self.figures.replace(self.figures.read(months).where(~spanned("hour_start")).unionByName(figures), months)
 
 
 class LeaveMatchStream(StreamingJob):
     """Days on which someone both worked and took leave, whichever of the two streams says so first.
 
-    Both streams fold into one row per employee and day. Unlike a stream-to-stream join, that forms no
-    pairs of readings and filings, and doesn't hold every unmatched row in the state store.
+    Each batch is reduced to a row per employee and day and added to a log. Its work is then matched with
+    all logged leave, and its leave with all logged work. Unlike a stream-to-stream join, that forms no
+    pairs of single readings and filings, and holds no unmatched rows in the state store.
     """
 
     _MEASURES = {"attendance": "hours_worked", "leave_records": "leave_hours"}
@@ -86,10 +96,17 @@ class LeaveMatchStream(StreamingJob):
         )
 
     def apply(self, batch: DataFrame) -> None:
-        months = partitions_of(self.days, batch)
-        greatest = [F.max(name).alias(name) for name in self._MEASURES.values()]
-        fold_into(self.days, batch, lambda both: both.groupBy(*EMPLOYEE_DAY).agg(*greatest), partitions=months)
-        self.matches.replace(self.days.read(months).dropna(), months)
+        with located(self.days, self._greatest(batch)) as (new, months):
+            self.days.append(new)
+            seen = self.days.read(months)
+            found = stack(
+                work.drop("leave_hours").dropna().join(leave.drop("hours_worked").dropna(), list(EMPLOYEE_DAY))
+                for work, leave in ((new, seen), (seen, new))
+            )
+            fold_into(self.matches, found, self._greatest, partitions=months)
+
+    def _greatest(self, days: DataFrame) -> DataFrame:
+        return days.groupBy(*EMPLOYEE_DAY).agg(*(F.max(name).alias(name) for name in self._MEASURES.values()))
 
 
 class WorkStreakStream(StreamingJob):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.concurrency import run_each
 from starmart.config import standard_targets
+from starmart.operators.asof import LookupPlan
 from starmart.operators.dedup import RECORDED_AT, current_rows, greatest_rows
 from starmart.session import session_settings
 from starmart.sources.extracts import read_extract, read_sources
@@ -20,7 +21,7 @@ from starmart.warehouse.dimensions import DETAIL_SOURCES, EMPLOYEE_SOURCES, empl
 from starmart.warehouse.facts import (
     WORK_SOURCES,
     Staffing,
-    attended_days,
+    day_entries,
     staffed_days,
     with_payroll_keys,
     with_work_keys,
@@ -33,14 +34,17 @@ PAYROLL_BLOCKS = Partitioning.by_id_block("payroll_id")
 class WorkFactStream(StreamingJob):
     """The work fact from streamed attendance. Staff and jobs are taken as they are when the job is made.
 
-    A key keeps its greatest row, as in the batch load, so the order of arrival doesn't matter.
+    A key keeps its greatest row, as in the batch load, so the order of arrival doesn't matter. Every
+    partition that a batch falls in is rewritten; pass a ``spec`` partitioned by day where months are large.
     """
 
-    def __init__(self, database: Database, sources: Sources) -> None:
-        self.fact = database.table(standard_targets()["fact_employee_work"])
+    def __init__(self, database: Database, sources: Sources, spec: TableSpec | None = None) -> None:
+        self.fact = database.table(spec or standard_targets()["fact_employee_work"])
         self._leave = sources.optional("leave_records", *EMPLOYEE_DAY, "leave_hours")
         staffing = Staffing.of(sources)
-        self._staffing = Staffing(*run_each(database.spark, materialize, [staffing.listed, staffing.jobs_held]))
+        listed, jobs_held = run_each(database.spark, materialize, [staffing.listed, staffing.jobs_held])
+        self._staffing = replace(staffing, listed=listed, jobs_held=jobs_held)
+        self._plan = LookupPlan.measure("employee_id", staffing.histories)
 
     def read(self, landing: Landing) -> DataFrame:
         return landing.stream("attendance").select(*EMPLOYEE_DAY, "hours_worked")
@@ -48,7 +52,7 @@ class WorkFactStream(StreamingJob):
     def apply(self, batch: DataFrame) -> None:
         months = partitions_of(self.fact, batch)
         leave = self._leave if months is None else self._leave.where(self.fact.partitioning.value.isin(months))
-        rows = with_work_keys(staffed_days(attended_days(batch, leave), self._staffing))
+        rows = with_work_keys(staffed_days(day_entries(batch, leave), self._staffing, self._plan))
         fold_into(self.fact, rows, lambda both: greatest_rows(both, self.fact.keys), partitions=months)
 
 

@@ -3,23 +3,26 @@
 Ids stay eight-byte numbers through the shuffles and are hashed last.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.dates import month_start
 from starmart.functions.keys import date_key, hash_key
-from starmart.functions.numbers import HOURS, hours, or_zero
-from starmart.operators.asof import carry_forward, timeline
+from starmart.functions.numbers import HOURS, HOURS_TOTAL, MONEY_TOTAL, hours, or_zero, sum_or_zero
+from starmart.operators.asof import LookupPlan, look_up, timeline
 from starmart.operators.dedup import RECORDED_AT, greatest_rows
 from starmart.operators.salting import NO_SALT, Salting
-from starmart.sources.source_set import Sources
+from starmart.sources.source_set import Sources, stack
 from starmart.warehouse.records import (
     EMPLOYEE_DAY,
     distinct_ids,
+    job_spells,
     job_timeline,
     only_known,
     payments,
+    weekly_totals,
     with_employee_day,
 )
 
@@ -29,34 +32,38 @@ PAYROLL_STAR_SOURCES = ("payroll_transactions", "employees", "job_history", "job
 
 @dataclass(frozen=True)
 class Staffing:
-    """Who is listed, and the timeline of the known jobs that anyone held."""
+    """Who is listed, the timeline of the known jobs that anyone held, and the rows behind the two."""
 
     listed: DataFrame
     jobs_held: DataFrame
+    histories: tuple[DataFrame, ...]
 
     @classmethod
     def of(cls, sources: Sources) -> "Staffing":
-        history = sources.optional("job_history", "employee_id", "job_id", "start_date")
-        return cls(
-            listed=distinct_ids(sources.required("employees", "employee_id"), "employee_id", "is_listed"),
-            jobs_held=only_known(job_timeline(history), sources.optional("jobs", "job_id"), "job_id"),
-        )
-
+        ids = sources.required("employees", "employee_id").select("employee_id")
+        spells = job_spells(sources.optional("job_history", "employee_id", "job_id", "start_date"))
+        jobs_held = only_known(job_timeline(spells), sources.optional("jobs", "job_id"), "job_id")
+        return cls(distinct_ids(ids, "employee_id", "is_listed"), jobs_held, (ids, spells))
 
-def attended_days(attendance: DataFrame, leave: DataFrame) -> DataFrame:
-    """Per employee and day in attendance, nulls equal: the greatest hours worked and taken as leave.
 
-    Both tables go through one aggregation instead of a join. That is a single shuffle, and it
-    reduces even the busiest badge to one row a day before anything is looked up.
-    """
+def day_entries(attendance: DataFrame, leave: DataFrame) -> DataFrame:
+    """Readings and leave filings stacked in one table, in which ``attended`` marks the readings."""
     day = F.col("work_date").cast("date").alias("work_date")
     readings = attendance.select(
         "employee_id", day, hours("hours_worked").alias("hours_worked"), F.lit(True).alias("attended")
     )
     filings = with_employee_day(leave.select("employee_id", day, or_zero("leave_hours", HOURS).alias("leave_hours")))
+    return readings.unionByName(filings, allowMissingColumns=True)
+
+
+def attended_days(entries: DataFrame) -> DataFrame:
+    """Per employee and day with a reading, nulls equal: the greatest hours worked and taken as leave.
+
+    Aggregating :func:`day_entries` takes the place of a join. That is a single shuffle, and it
+    reduces even the busiest badge to one row a day before anything is looked up.
+    """
     return (
-        readings.unionByName(filings, allowMissingColumns=True)
-        .groupBy(*EMPLOYEE_DAY)
+        entries.groupBy(*EMPLOYEE_DAY)
         .agg(
             F.max("hours_worked").alias("hours_worked"),
             or_zero(F.max("leave_hours"), HOURS).alias("leave_hours"),
@@ -67,23 +74,29 @@ def attended_days(attendance: DataFrame, leave: DataFrame) -> DataFrame:
     )
 
 
-def staffed_days(days: DataFrame, staffing: Staffing, salting: Salting = NO_SALT) -> DataFrame:
-    """The work fact with natural ids, from :func:`attended_days`.
+def staffed_days(entries: DataFrame, staffing: Staffing, plan: LookupPlan) -> DataFrame:
+    """The work fact with natural ids, from :func:`day_entries`.
 
     Unlisted employees all get a null id, so they share one row a day: the greatest by job key, hours
     worked and leave hours. Only their rows are shuffled again for that.
     """
-    staffed = carry_forward(days, [staffing.listed, staffing.jobs_held], "employee_id", "work_date", salting)
-    unlisted = staffed.where(F.col("is_listed").isNull()).withColumn("job_hk", hash_key("job_id"))
-    shared = greatest_rows(unlisted.select("work_date", "job_hk", "hours_worked", "leave_hours", "job_id"), ["work_date"])
-    return staffed.where("is_listed").drop("is_listed").unionByName(shared.drop("job_hk"), allowMissingColumns=True)
+    if plan.broadcast:
+        parts = (entries.join(F.broadcast(staffing.listed), "employee_id", how) for how in ("left_semi", "left_anti"))
+        listed, unlisted = (look_up(attended_days(part), [staffing.jobs_held], *EMPLOYEE_DAY, plan) for part in parts)
+    else:
+        staffed = look_up(attended_days(entries), [staffing.listed, staffing.jobs_held], *EMPLOYEE_DAY, plan)
+        listed, unlisted = staffed.where("is_listed").drop("is_listed"), staffed.where("is_listed IS NULL")
+    ranked = unlisted.select("work_date", hash_key("job_id").alias("job_hk"), "hours_worked", "leave_hours", "job_id")
+    return listed.unionByName(greatest_rows(ranked, ["work_date"]).drop("job_hk"), allowMissingColumns=True)
 
 
 def employee_work(sources: Sources, salting: Salting = NO_SALT) -> DataFrame:
     """The work fact with ``employee_id`` and ``job_id`` in place of their hashes."""
     attendance = sources.required("attendance", *EMPLOYEE_DAY, "hours_worked")
     leave = sources.optional("leave_records", *EMPLOYEE_DAY, "leave_hours")
-    return staffed_days(attended_days(attendance, leave), Staffing.of(sources), salting)
+    staffing = Staffing.of(sources)
+    plan = replace(LookupPlan.measure("employee_id", staffing.histories), salting=salting)
+    return staffed_days(day_entries(attendance, leave), staffing, plan)
 
 
 def with_work_keys(work: DataFrame) -> DataFrame:
@@ -120,10 +133,11 @@ def fact_payroll(sources: Sources) -> DataFrame:
 def connected_payroll(sources: Sources) -> DataFrame:
     """Net pay with keys to all five dimensions, as job, department and site stood on the pay date.
 
-    The three lookups by employee share one shuffle of the payments.
+    The three lookups by employee shuffle the payments once at most.
     """
     payroll = sources.required("payroll_transactions", "payroll_id", "employee_id", "pay_date")
-    entries = sources.required("employees", "employee_id", "department_id", "location_id", RECORDED_AT)
+    placement = ("employee_id", "department_id", "location_id", RECORDED_AT)
+    entries = sources.required("employees", *placement).select(*placement)
     placements = timeline(
         entries.withColumn("entered_on", F.col(RECORDED_AT).cast("date")),
         "employee_id",
@@ -135,12 +149,12 @@ def connected_payroll(sources: Sources) -> DataFrame:
     placements = only_known(placements, sources.optional("office_locations", "location_id"), "location_id")
 
     staffing = Staffing.of(sources)
-    placed = carry_forward(
+    placed = look_up(
         payments(payroll).select("payroll_id", "employee_id", "pay_date", "net_pay"),
         [staffing.listed, staffing.jobs_held, placements],
         "employee_id",
         "pay_date",
-        Salting.measure(payroll, "employee_id"),
+        LookupPlan.measure("employee_id", [*staffing.histories, entries], payroll),
     )
     return placed.select(
         "payroll_id",
@@ -149,3 +163,33 @@ def connected_payroll(sources: Sources) -> DataFrame:
         *(hash_key(f"{entity}_id").alias(f"{entity}_hk") for entity in ("job", "department", "location")),
         "net_pay",
     )
+
+
+def employee_months(sources: Sources) -> DataFrame:
+    """Days and hours worked, hours of leave and gross pay, per employee id and month that has any of them.
+
+    Unlike the work fact, this keeps whole days of leave, and keeps unlisted employees apart.
+    """
+    leave_days = (
+        with_employee_day(sources.optional("leave_records", *EMPLOYEE_DAY, "leave_hours"))
+        .groupBy(*EMPLOYEE_DAY)
+        .agg(hours(F.max("leave_hours")).alias("leave_hours"))
+    )
+    paid = payments(sources.optional("payroll_transactions")).dropna(subset=["employee_id", "pay_date"])
+    activity = [
+        weekly_totals(sources.optional("attendance"), month_start("work_date").alias("month_start")),
+        leave_days.withColumn("month_start", month_start("work_date")),
+        paid.select("employee_id", month_start("pay_date").alias("month_start"), "gross_pay"),
+    ]
+    return (
+        stack(activity)
+        .groupBy("employee_id", "month_start")
+        .agg(
+            sum_or_zero("work_days").alias("work_days"),
+            sum_or_zero("hours_total", HOURS_TOTAL).alias("hours_worked"),
+            sum_or_zero("leave_hours", HOURS_TOTAL).alias("leave_hours"),
+            sum_or_zero("gross_pay", MONEY_TOTAL).alias("gross_pay"),
+        )
+        .select(hash_key("employee_id").alias("employee_hk"), "*")
+        .drop("employee_id")
+    )

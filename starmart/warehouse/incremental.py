@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from starmart.config import standard_targets
 from starmart.functions.dates import month_start
 from starmart.functions.keys import hash_key
-from starmart.functions.numbers import HOURS_TOTAL
 from starmart.operators.changes import CHANGE_KIND
 from starmart.periods import ATTENDANCE_LOOKBACK_DAYS, LEAVE_LOOKBACK_DAYS, PREVIOUS_RUN_DATE, RUN_DATE
 from starmart.sources.extracts import read_extract, read_sources
@@ -22,7 +21,7 @@ from starmart.storage.loads import restate, upsert
 from starmart.storage.table import Database, Partitioning, Table, TableSpec
 from starmart.warehouse.dimensions import EMPLOYEE_SOURCES, dim_employee
 from starmart.warehouse.facts import WORK_SOURCES, fact_employee_work, fact_payroll
-from starmart.warehouse.records import with_employee_day, work_days
+from starmart.warehouse.records import monthly_totals, with_employee_day
 from starmart.warehouse.table_loads import load_target, store_fact
 
 EMPLOYEE_MEMBERS = TableSpec(
@@ -140,15 +139,6 @@ def late_employee_placeholders(spark: SparkSession, data_dir: str, previous_run:
     return table.read()
 
 
-def monthly_hours(attendance: DataFrame) -> DataFrame:
-    """Work days and their hours per employee and month."""
-    return (
-        work_days(attendance)
-        .groupBy("employee_id", month_start("work_date").alias("month_start"))
-        .agg(F.count("*").alias("work_days"), F.sum("day_hours").cast(HOURS_TOTAL).alias("hours_total"))
-    )
-
-
 def refresh_monthly_hours(table: Table, attendance: DataFrame, since: date) -> DataFrame:
     """Recompute the months with readings recorded from ``since`` on; return the rows that changed.
 
@@ -161,14 +151,14 @@ def refresh_monthly_hours(table: Table, attendance: DataFrame, since: date) -> D
     in_touched_month = F.unix_date(month_start("work_date")).isin(list(months.values()))
     earliest = F.date_from_unix_date(F.lit(min(months.values(), default=0)))
     readings = attendance.where((F.col("work_date") >= earliest) & in_touched_month)
-    return restate(table, monthly_hours(readings), deletes=False, partitions=list(months))
+    return restate(table, monthly_totals(readings), deletes=False, partitions=list(months))
 
 
 def monthly_hours_refresh(spark: SparkSession, data_dir: str, previous_run: date = PREVIOUS_RUN_DATE) -> DataFrame:
     """Keep a stored summary of hours per employee and month right as new and late attendance arrives."""
     attendance = read_extract(spark, data_dir, "attendance")
     table = Database.scratch(spark).table(MONTHLY_HOURS)
-    table.append(monthly_hours(recorded_before(attendance, previous_run)))
+    table.append(monthly_totals(recorded_before(attendance, previous_run)))
     changes = refresh_monthly_hours(table, attendance, previous_run)
     changed = changes.select(*table.keys, F.lit(True).alias("was_changed"))
     return table.read().join(changed, list(table.keys), "left").fillna({"was_changed": False})

@@ -3,36 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.asof import asof_join
 from starmart.operators.joins import join_small_left, join_small_right, skew_join
-from starmart.operators.salting import Salting
 from starmart.sources.extracts import read_extracts
+from starmart.warehouse.records import with_job_held
 
-
-def with_job_held(facts: DataFrame, job_history: DataFrame, at: str, salting: Salting | None = None) -> DataFrame:
-    """Add the ``job_id`` and ``start_date`` of the spell that each row's employee was in at its date."""
-    return asof_join(
-        facts,
-        job_history,
-        key="employee_id",
-        at=at,
-        start="start_date",
-        end="end_date",
-        values=["job_id", "start_date"],
-        salting=salting,
-    )
+_SPELL = ("job_id", "start_date")
 
 
 def attendance_job_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every time-clock reading with the job held on its date, in balance despite the shared agency badge."""
     attendance, job_history = read_extracts(spark, data_dir, "attendance", "job_history")
-    return with_job_held(attendance.select("attendance_id", "employee_id", "work_date"), job_history, "work_date")
+    readings = attendance.select("attendance_id", "employee_id", "work_date")
+    return with_job_held(readings, job_history, "work_date", _SPELL)
 
 
 def payroll_job_asof_no_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payroll row with the job last started by its pay date, so that a leaver's final pay has one."""
     payroll, job_history = read_extracts(spark, data_dir, "payroll_transactions", "job_history")
-    return with_job_held(payroll.select("payroll_id", "employee_id", "pay_date"), job_history.drop("end_date"), "pay_date")
+    versions = payroll.select("payroll_id", "employee_id", "pay_date")
+    return with_job_held(versions, job_history.drop("end_date"), "pay_date", _SPELL)
 
 
 def join_skewed_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,16 @@
 """What the raw HR rows mean: the definitions that loads, audits and reports share."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.numbers import HOURS, money, or_zero
+from starmart.functions.dates import month_start, week_start
+from starmart.functions.numbers import HOURS, HOURS_TOTAL, money, or_zero
 from starmart.functions.text import trim_lower
-from starmart.operators.asof import timeline
+from starmart.operators.asof import LookupPlan, asof_join, timeline
 from starmart.operators.dedup import RECORDED_AT, current_rows
 
 EMPLOYEE_DAY = ("employee_id", "work_date")
@@ -64,6 +67,34 @@ def work_days(attendance: DataFrame) -> DataFrame:
     return with_employee_day(attendance).groupBy(*EMPLOYEE_DAY).agg(day_hours.alias("day_hours"))
 
 
+def weekly_totals(attendance: DataFrame, *periods: Column) -> DataFrame:
+    """The number of ``work_days`` and their ``hours_total`` per employee, ``week_start`` and any ``periods``.
+
+    The seven days are seven aggregates of one group, so a row per week is shuffled and not one per day.
+    """
+    readings = with_employee_day(attendance).select(
+        "employee_id",
+        week_start("work_date").alias("week_start"),
+        *periods,
+        F.datediff("work_date", week_start("work_date")).alias("weekday"),
+        F.col("hours_worked").cast(HOURS),
+    )
+    days = (or_zero(F.max(F.when(F.col("weekday") == day, F.col("hours_worked"))), HOURS) for day in range(7))
+    attended = F.bit_count(F.bit_or(F.expr("shiftleft(1, weekday)")))
+    return readings.groupBy(*readings.columns[:-2]).agg(
+        attended.cast("bigint").alias("work_days"), reduce(add, days).cast(HOURS_TOTAL).alias("hours_total")
+    )
+
+
+def monthly_totals(attendance: DataFrame) -> DataFrame:
+    """The number of ``work_days`` and their ``hours_total`` per employee and ``month_start``."""
+    return (
+        weekly_totals(attendance, month_start("work_date").alias("month_start"))
+        .groupBy("employee_id", "month_start")
+        .agg(F.sum("work_days").alias("work_days"), F.sum("hours_total").cast(HOURS_TOTAL).alias("hours_total"))
+    )
+
+
 def worked_days(attendance: DataFrame) -> DataFrame:
     """The employees and days with a reading above zero hours."""
     return with_employee_day(attendance).where(F.col("hours_worked") > 0).select(*EMPLOYEE_DAY).distinct()
@@ -79,7 +110,29 @@ def site_days(attendance: DataFrame) -> DataFrame:
     return site_readings(attendance).groupBy(*EMPLOYEE_DAY, "location_id").agg(F.max("hours_worked").alias("site_hours"))
 
 
+def job_spells(job_history: DataFrame) -> DataFrame:
+    """The columns that say who held which job when. ``end_date`` is optional."""
+    dates = (F.col(name).cast("date") for name in ("start_date", "end_date") if name in job_history.columns)
+    return job_history.select("employee_id", "job_id", *dates)
+
+
 def job_timeline(job_history: DataFrame, values: Sequence[str] = ("job_id",)) -> DataFrame:
-    """The days on which the job that an employee holds may change, for ``carry_forward``."""
-    dates = {name: F.col(name).cast("date") for name in ("start_date", "end_date") if name in job_history.columns}
-    return timeline(job_history.withColumns(dates), "employee_id", "start_date", "end_date", values)
+    """The days on which the job that an employee holds may change."""
+    return timeline(job_spells(job_history), "employee_id", "start_date", "end_date", values)
+
+
+def with_job_held(
+    facts: DataFrame,
+    job_history: DataFrame,
+    at: str,
+    values: Sequence[str] = ("job_id",),
+    one_per_day: bool = False,
+) -> DataFrame:
+    """Add ``values`` of the spell that each row's employee was in at its date.
+
+    Pass ``one_per_day`` for facts with one row per employee and date, which can't have a hot key.
+    """
+    plan = LookupPlan.measure("employee_id", [job_spells(job_history)], None if one_per_day else facts)
+    return asof_join(
+        facts, job_spells(job_history), key="employee_id", at=at, start="start_date", end="end_date", values=values, plan=plan
+    )

@@ -14,7 +14,7 @@ from starmart.config import standard_targets
 from starmart.sources.extracts import read_sources
 from starmart.sources.source_set import Sources
 from starmart.storage.loads import append_new, upsert
-from starmart.storage.table import Database, Table, TableSpec
+from starmart.storage.table import Database, Partitioning, Table, TableSpec
 from starmart.warehouse import dimensions, facts
 
 log = logging.getLogger(__name__)
@@ -46,6 +46,13 @@ PAYROLL_STAR = TableSpec(
     "location_hk STRING, net_pay DECIMAL(12,2)",
     keys=("payroll_id",),
 )
+EMPLOYEE_MONTHS = TableSpec(
+    "fact_employee_month",
+    "employee_hk STRING, month_start DATE, work_days BIGINT, hours_worked DECIMAL(20,2), leave_hours DECIMAL(20,2), "
+    "gross_pay DECIMAL(22,2)",
+    keys=("employee_hk", "month_start"),
+    partitioning=Partitioning.by_month("month_start"),
+)
 
 
 def store_dimension(table: Table, rows: DataFrame) -> None:
@@ -111,5 +118,13 @@ def fact_payroll_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def fact_employee_month_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store work, leave and pay side by side per employee and month, so that reports needn't join facts."""
+    sources = read_sources(spark, data_dir, ["attendance", "leave_records", "payroll_transactions"])
+    table = Database.scratch(spark).table(EMPLOYEE_MONTHS)
+    table.replace(facts.employee_months(sources))
+    return table.read()
+
+
 def _load_from_extracts(spark: SparkSession, data_dir: str, name: str, source_names: Sequence[str]) -> DataFrame:
     return load_target(Database.scratch(spark), name, read_sources(spark, data_dir, source_names)).read()

@@ -2,13 +2,16 @@
 
 from starmart.warehouse.records_sql import (
     PAYMENTS,
+    WORK_DAYS,
     capitalised,
     current,
     day_key,
     hashed,
     loose_date,
+    month_of,
     newest_first,
     spell_held,
+    total,
 )
 
 CLEANED_DETAILS = f"""trim(first_name, ' ') AS first_name, trim(last_name, ' ') AS last_name, upper(gender) AS gender,
@@ -71,3 +74,15 @@ LEFT JOIN LATERAL (
     ORDER BY {newest_first("employees")} LIMIT 1
 ) ON true
 """
+
+FACT_EMPLOYEE_MONTH_SQL = f"""
+SELECT {hashed("employee_id")} AS employee_hk, {month_of("work_date")} AS month_start, count(day_hours) AS work_days,
+       {total("day_hours", "DECIMAL(20,2)")} AS hours_worked, {total("taken", "DECIMAL(20,2)")} AS leave_hours,
+       {total("paid", "DECIMAL(22,2)")} AS gross_pay
+FROM (
+    FROM {WORK_DAYS}
+    UNION ALL BY NAME
+    SELECT employee_id, work_date, max(leave_hours)::DECIMAL(10,2) AS taken FROM leave_records GROUP BY ALL
+    UNION ALL BY NAME SELECT employee_id, pay_date AS work_date, gross_pay AS paid FROM {PAYMENTS}
+) WHERE employee_id IS NOT NULL AND work_date IS NOT NULL GROUP BY ALL
+"""
