@@ -10,7 +10,7 @@ from starmart.operators.dedup import RECORDED_AT
 from starmart.plans.batch_load import build_dimensions, build_facts, run_load
 from starmart.plans.load_runs import extracts_config
 from starmart.sources.extracts import read_sources
-from starmart.sources.source_set import Sources, row_counts, stack
+from starmart.sources.source_set import Sources, row_counts, stack, stack_labelled
 from starmart.storage.table import Table
 
 # Each column of the work fact that points at a dimension, and the dimension column it points at.
@@ -21,14 +21,12 @@ WORK_FACT_LINKS = {
 }
 DAILY_FEEDS = ("attendance", "leave_records")
 
-_WEEKS_COMPARED = 4
-
 
 def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the batch load: the rows of every source, dimension and fact, with nothing stored."""
     sources = read_sources(spark, data_dir)
     layers = {"source": sources, "dimension": build_dimensions(sources), "fact": build_facts(sources)}
-    return stack(row_counts(tables).select(F.lit(name).alias("layer"), "*") for name, tables in layers.items() if tables)
+    return stack_labelled("layer", {name: row_counts(tables) for name, tables in layers.items() if tables})
 
 
 def check_integrity(tables: Mapping[str, Table]) -> DataFrame:
@@ -40,7 +38,8 @@ def check_integrity(tables: Mapping[str, Table]) -> DataFrame:
 
     def findings(name: str, groups: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
         totals = groups.agg(*(sum_or_zero(failing).alias(check) for check, failing in checks.items()))
-        return totals.unpivot([], list(checks), "check_name", "failing_rows").select(F.lit(name).alias("target_table"), "*")
+        per_check = totals.unpivot([], list(checks), "check_name", "failing_rows")
+        return per_check.select(F.lit(name).alias("target_table"), "*")
 
     rows = F.col("count")
     results = [
@@ -55,7 +54,8 @@ def check_integrity(tables: Mapping[str, Table]) -> DataFrame:
             f"null {column}": F.when(F.col(column).isNull(), rows),
             f"dangling {column}": F.when(F.col(column).isNotNull() & F.col("member").isNull(), rows),
         }
-        results.append(findings("fact_employee_work", used.join(members, F.col(column) == F.col("member"), "left"), checks))
+        linked = used.join(members, F.col(column) == F.col("member"), "left")
+        results.append(findings("fact_employee_work", linked, checks))
     return stack(results)
 
 
@@ -87,7 +87,7 @@ def unusual_feed_days(feeds: Sources, factor: int = 2, min_rows: int = 10) -> Da
             F.when(F.col("offset") == 0, F.col("count")).otherwise(0).alias("row_count"),
         )
     )
-    earlier = [F.lag("row_count", 7 * week).over(in_order.orderBy("entry_date")) for week in range(1, _WEEKS_COMPARED + 1)]
+    earlier = [F.lag("row_count", days).over(in_order.orderBy("entry_date")) for days in (7, 14, 21, 28)]
     median = (sum(earlier) - F.greatest(*earlier) - F.least(*earlier)) / 2
     larger, smaller = (extreme("row_count", "usual_rows") for extreme in (F.greatest, F.least))
     return calendar.withColumn("usual_rows", median).where((larger >= min_rows) & (larger > smaller * factor))

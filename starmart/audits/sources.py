@@ -1,6 +1,8 @@
 """What the sources look like before a load: columns, keys, references and hot ids."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart.functions.columns import quoted
 from starmart.functions.numbers import sum_or_zero
 from starmart.sources.extracts import read_sources
-from starmart.sources.source_set import Sources, stack
+from starmart.sources.source_set import Sources, stack, stack_labelled
 
 NATURAL_KEYS = {
     "employees": ["employee_id"],
@@ -45,36 +47,39 @@ REFERENCES = {
 LARGE_SOURCES = ("attendance", "leave_records", "job_history", "payroll_transactions")
 
 
-def profile_columns(sources: Sources) -> DataFrame:
-    """Rows, nulls and exact distinct values of every column, and padding and length of text columns.
+def value_counts(rows: DataFrame, first_number: int = 0) -> DataFrame:
+    """Each distinct value of each column with its ``count``, in one scan. Columns are told by ``number``.
 
-    Each table is scanned once. Its cells are counted by column number and value, keeping one value
-    column per data type so that nothing is cast to text.
+    Values are kept in one column per data type, so that nothing has to be cast to text.
     """
-    columns = [(table, name, data_type) for table, rows in sources.items() for name, data_type in rows.dtypes]
-    slots = {data_type: f"value_{n}" for n, data_type in enumerate(sorted({"string", *(c[2] for c in columns)}))}
-
-    def counted_cells(table: str) -> DataFrame:
-        own = [(number, name, data_type) for number, (t, name, data_type) in enumerate(columns) if t == table]
-        types = sorted({"string", *(data_type for _, _, data_type in own)})
-        cells = [
-            part
-            for number, name, data_type in own
-            for part in (F.lit(number), *(F.col(quoted(name)) if t == data_type else F.lit(None).cast(t) for t in types))
-        ]
-        values = [slots[t] for t in types]
-        text = F.col(slots["string"])
-        counts = sources[table].select(F.stack(F.lit(len(own)), *cells).alias("number", *values)).groupBy("number", *values).count()
-        return counts.select(
+    types = list(dict.fromkeys(["string", *(data_type for _, data_type in rows.dtypes)]))
+    slots = [f"value_{position}" for position in range(len(types))]
+    cells = []
+    for number, (name, data_type) in enumerate(rows.dtypes, first_number):
+        cells += [str(number), *(quoted(name) if slot == data_type else f"CAST(NULL AS {slot})" for slot in types)]
+    unpivoted = rows.select(F.expr(f"stack({len(rows.columns)}, {', '.join(cells)})").alias("number", *slots))
+    text = F.col(slots[0])
+    return (
+        unpivoted.groupBy("number", *slots)
+        .count()
+        .select(
             "number",
             "count",
-            F.greatest(F.lit(False), *(F.col(value).isNotNull() for value in values)).alias("filled"),
+            reduce(or_, (F.col(slot).isNotNull() for slot in slots)).alias("filled"),
             (text.startswith(" ") | text.endswith(" ")).alias("padded"),
             F.length(text).alias("length"),
         )
+    )
+
 
+def profile_columns(sources: Sources) -> DataFrame:
+    """Rows, nulls and exact distinct values of every column, and padding and length of text columns."""
+    columns, counted = [], []
+    for table, rows in sources.items():
+        counted.append(value_counts(rows, first_number=len(columns)))
+        columns += [(table, name, data_type) for name, data_type in rows.dtypes]
     totals = (
-        stack(map(counted_cells, sources))
+        stack(counted)
         .groupBy("number")
         .agg(
             F.sum("count").alias("row_count"),
@@ -102,11 +107,10 @@ def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_duplication(rows: DataFrame, keys: Sequence[str], ignore: Sequence[str] = BOOKKEEPING_COLUMNS) -> DataFrame:
     """One row saying how many rows repeat whole, and how many keys carry conflicting values."""
     meaningful = [name for name in rows.columns if name in keys or name not in ignore]
-    copies = rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("_rows"))
-    variants = copies.groupBy(*map(quoted, meaningful)).agg(F.sum("_rows").alias("_rows"), F.count("*").alias("_distinct"))
-    per_key = variants.groupBy(*keys).agg(
-        F.sum("_rows").alias("_rows"), F.sum("_distinct").alias("_distinct"), F.count("*").alias("_variants")
-    )
+    totals = [F.sum(name).alias(name) for name in ("_rows", "_distinct")]
+    copies = rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("_rows"), F.lit(1).alias("_distinct"))
+    variants = copies.groupBy(*map(quoted, meaningful)).agg(*totals)
+    per_key = variants.groupBy(*keys).agg(*totals, F.count("*").alias("_variants"))
     return per_key.agg(
         sum_or_zero("_rows").alias("row_count"),
         sum_or_zero(F.col("_rows") - F.col("_distinct")).alias("repeated_rows"),
@@ -118,10 +122,9 @@ def key_duplication(rows: DataFrame, keys: Sequence[str], ignore: Sequence[str]
 
 def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source, the repeated rows and the conflicts that keeping one row per key would hide."""
-    return stack(
-        key_duplication(rows, NATURAL_KEYS[name]).select(F.lit(name).alias("source_table"), "*")
-        for name, rows in read_sources(spark, data_dir).items()
-    )
+    sources = read_sources(spark, data_dir)
+    audits = {name: key_duplication(rows, NATURAL_KEYS[name]) for name, rows in sources.items()}
+    return stack_labelled("source_table", audits)
 
 
 def orphan_references(sources: Sources, references: Mapping[str, Sequence[tuple[str, str]]] = REFERENCES) -> DataFrame:
@@ -181,10 +184,9 @@ def dominant_keys(rows: DataFrame, key: str, min_share: float = 0.01) -> DataFra
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
     """The employee ids that dominate each large source, which is where joins need salting."""
-    return stack(
-        dominant_keys(rows, "employee_id", min_share).select(F.lit(name).alias("source_table"), "*")
-        for name, rows in read_sources(spark, data_dir, LARGE_SOURCES).items()
-    )
+    sources = read_sources(spark, data_dir, LARGE_SOURCES)
+    hot = {name: dominant_keys(rows, "employee_id", min_share) for name, rows in sources.items()}
+    return stack_labelled("source_table", hot)
 
 
 def _numbered(spark: SparkSession, labels: Sequence[Sequence[str]], names: Sequence[str]) -> DataFrame:

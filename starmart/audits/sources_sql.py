@@ -47,7 +47,8 @@ ORPHAN_REFERENCE_AUDIT_SQL = " UNION ALL ".join(
 
 DOMINANT_EMPLOYEE_IDS_SQL = " UNION ALL ".join(
     f"""(
-    SELECT '{table}' AS source_table, employee_id, count(*) AS row_estimate, (sum(count(*)) OVER ())::BIGINT AS table_rows
+    SELECT '{table}' AS source_table, employee_id, count(*) AS row_estimate,
+           (sum(count(*)) OVER ())::BIGINT AS table_rows
     FROM {table} WHERE employee_id IS NOT NULL GROUP BY employee_id QUALIFY row_estimate * 100 >= table_rows)"""
     for table in LARGE_SOURCES
 )

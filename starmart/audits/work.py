@@ -7,7 +7,7 @@ from starmart.functions.dates import month_start
 from starmart.functions.numbers import HOURS_TOTAL, RAW_HOURS_TOTAL, hours, sum_or_zero
 from starmart.periods import ATTENDANCE_LOOKBACK_DAYS, LEAVE_LOOKBACK_DAYS
 from starmart.sources.extracts import read_extract, read_extracts, read_sources
-from starmart.sources.source_set import Sources, stack
+from starmart.sources.source_set import Sources, stack, stack_labelled
 from starmart.warehouse.facts import WORK_SOURCES, employee_work
 from starmart.warehouse.records import EMPLOYEE_DAY, with_employee_day
 
@@ -83,7 +83,7 @@ def lookback_missed_rows(
         "attendance": entry_lags(attendance, "hours_worked", attendance_days),
         "leave_records": entry_lags(leave, "leave_hours", leave_days),
     }
-    return stack(rows.select(F.lit(name).alias("source_table"), "*") for name, rows in lags.items())
+    return stack_labelled("source_table", lags)
 
 
 def spell_flaws(job_history: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def spell_flaws(job_history: DataFrame) -> DataFrame:
     Spells that share a start all overlap each other, so they are summed up before the ordered pass,
     which then sees at most one row per employee and day.
     """
-    spells = job_history.where(F.col("employee_id").isNotNull()).select("employee_id", "job_id", "start_date", "end_date")
+    spells = job_history.select("employee_id", "job_id", "start_date", "end_date").where("employee_id IS NOT NULL")
     first_day = F.unix_date("start_date")
     last_day = F.coalesce(F.unix_date("end_date"), F.lit(_OPEN_END))
     is_valid = first_day <= last_day

@@ -15,7 +15,8 @@ def _lags(table: str, hours: str, days: int) -> str:
            count(*) FILTER (lag > 0) AS late_rows, count(*) FILTER (lag > {days}) AS missed_rows,
            {total(f"CASE WHEN lag > {days} THEN {hours} END", "DECIMAL(19,3)")} AS missed_hours,
            max(lag)::INTEGER AS max_lag_days
-    FROM (SELECT DISTINCT *, recorded_at::DATE - work_date AS lag FROM {table} WHERE work_date IS NOT NULL) GROUP BY ALL"""
+    FROM (SELECT DISTINCT *, recorded_at::DATE - work_date AS lag FROM {table} WHERE work_date IS NOT NULL)
+    GROUP BY ALL"""
 
 
 WORK_FACT_RECONCILIATION_SQL = f"""

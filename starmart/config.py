@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 
 from starmart.sources.catalog import bare_name
 from starmart.sources.schemas import SOURCE_NAMES
+from starmart.storage import files
 from starmart.storage.table import Partitioning, TableSpec
 
 CONFIG_SETTING = "spark.starmart.config"
@@ -91,7 +92,10 @@ def read_config(spark: SparkSession, *paths: str, **overrides: Any) -> LoadConfi
 def read_document(spark: SparkSession, path: str) -> dict[str, Any]:
     """Parse a settings file, given as a local path or as a URI on any file system Spark can reach."""
     path = str(path)
-    if ":/" in path:
+    is_uri = ":/" in path
+    if not (files.exists(spark, path) if is_uri else Path(path).is_file()):
+        raise ConfigurationError(f"there is no file {path}")
+    if is_uri:
         text = "".join(row.value for row in spark.read.text(path, wholetext=True).take(1))
     else:
         text = Path(path).read_text(encoding="utf-8")

@@ -73,7 +73,7 @@ def score_readings(attendance: DataFrame, leave: DataFrame, job_history: DataFra
         "attendance_id",
         *EMPLOYEE_DAY,
         "hours_worked",
-        F.when(F.col("usual_hours").isNotNull(), F.greatest(F.col("usual_hours") - on_leave, F.lit(0.0))).alias("expected_hours"),
+        (F.col("usual_hours") - F.least("usual_hours", on_leave)).alias("expected_hours"),
         F.greatest("unusual", F.when(F.col("fault").isNotNull(), IMPOSSIBLE)).alias("anomaly_score"),
         F.coalesce("fault", F.when(F.col("unusual") >= 3, "unusual hours")).alias("reason"),
     )
@@ -88,7 +88,8 @@ def _baseline(hours: Column, window: WindowSpec | None = None) -> Column:
     """The ``mean`` and ``spread`` of a group's possible hours, or null if there are too few of them."""
     possible = F.when((hours > 0) & (hours <= _MAX_DAY_HOURS), hours)
     count, mean, deviation = (
-        aggregate(possible).over(window) if window else aggregate(possible) for aggregate in (F.count, F.avg, F.stddev_pop)
+        aggregate(possible).over(window) if window else aggregate(possible)
+        for aggregate in (F.count, F.avg, F.stddev_pop)
     )
     spread = F.greatest(deviation, F.lit(_MIN_SPREAD_HOURS))
     return F.when(count >= _MIN_DAYS, F.struct(mean.alias("mean"), spread.alias("spread")))

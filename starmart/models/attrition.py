@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import each_of
+from starmart.functions.dates import each_of, start_of
 from starmart.models.features import category, clamp
 from starmart.operators.dedup import RECORDED_AT, current_rows
 from starmart.periods import RUN_DATE, add_months
@@ -118,11 +118,11 @@ def _activity(sources: Sources, snapshots: Sequence[date]) -> DataFrame:
     )
     per_day, per_person = [], []
     for number, snapshot in enumerate(snapshots):
-        seen = (F.col(RECORDED_AT).cast("date") < snapshot) & F.datediff(F.lit(snapshot), "work_date").between(
-            1, _ACTIVITY_DAYS
-        )
+        is_recent = F.datediff(F.lit(snapshot), "work_date").between(1, _ACTIVITY_DAYS)
+        seen = is_recent & (F.col(RECORDED_AT) < start_of(snapshot))
         hours, sick = f"hours_{number}", f"sick_{number}"
-        per_day += [F.max(F.when(seen, F.col("hours_worked"))).alias(hours), F.max(F.when(seen, F.col("sick"))).alias(sick)]
+        per_day.append(F.max(F.when(seen, F.col("hours_worked"))).alias(hours))
+        per_day.append(F.max(F.when(seen, F.col("sick"))).alias(sick))
         active = F.col(hours).isNotNull() | F.col(sick).isNotNull()
         per_person.append(
             F.struct(

@@ -83,7 +83,8 @@ def expected_pay_model(
     spark: SparkSession, data_dir: str, learn_before: date = PREVIOUS_RUN_DATE, model_path: str | None = None
 ) -> DataFrame:
     """Learn from payments dated before ``learn_before``, store the model, and score the later ones."""
-    examples = materialize(pay_examples(*read_extracts(spark, data_dir, "payroll_transactions", "employees", "job_history")))
+    extracts = read_extracts(spark, data_dir, "payroll_transactions", "employees", "job_history")
+    examples = materialize(pay_examples(*extracts))
     model = fit_pay_model(examples.where(F.col("pay_date") < learn_before))
     model.save(model_path or new_folder(spark, "pay_model"))
     return score_pay(model, examples.where(F.col("pay_date") >= learn_before))

@@ -64,7 +64,7 @@ def monthly_moves(job_history: DataFrame, days: Sequence[date]) -> DataFrame:
         .withColumn("until", F.lead(VALID_FROM).over(per_employee.orderBy(VALID_FROM)))
         .withColumn("day", each_of(days))
         .where((day >= F.col(VALID_FROM)) & (F.col("until").isNull() | (day < F.col("until"))))
-        .select(F.col("job_id").alias("from_job"), "day", F.lead("job_id").over(per_employee.orderBy("day")).alias("to_job"))
+        .withColumns({"from_job": F.col("job_id"), "to_job": F.lead("job_id").over(per_employee.orderBy("day"))})
         .where(F.col("from_job").isNotNull())
     )
     counts = steps.groupBy("from_job", "to_job").agg(

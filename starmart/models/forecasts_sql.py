@@ -10,7 +10,8 @@ WITH RECURSIVE held AS (
     SELECT job_id, lead(job_id) OVER (PARTITION BY employee_id ORDER BY month_end) AS next_job
     FROM held QUALIFY month_end < '2024-06-30' AND job_id IS NOT NULL
 ), rates AS (
-    SELECT job_id, next_job, count(*) / sum(count(*)) OVER (PARTITION BY job_id) AS rate FROM steps GROUP BY job_id, next_job
+    SELECT job_id, next_job, count(*) / sum(count(*)) OVER (PARTITION BY job_id) AS rate
+    FROM steps GROUP BY job_id, next_job
     UNION ALL SELECT DISTINCT job_id, job_id, (job_id NOT IN (SELECT job_id FROM steps))::DOUBLE FROM held
 ), path AS (
     SELECT 0 AS months_ahead, job_id, (count(*) FILTER (month_end = '2024-06-30'))::DOUBLE AS expected_headcount

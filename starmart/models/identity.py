@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import parse_date
-from starmart.functions.text import empty_to_null, trim_lower
+from starmart.functions.text import trim_lower
 from starmart.models.features import bare_text
 from starmart.operators.components import connected_components
 from starmart.operators.joins import salted_join
@@ -30,10 +30,10 @@ MAX_IDS_PER_VALUE = 5
 def exact_persons(members: DataFrame, max_ids: int = MAX_IDS_PER_VALUE) -> DataFrame:
     """Group dimension rows that share an email, or a full name and birth date, ignoring case and padding."""
     email = trim_lower("email")
-    name = [empty_to_null(trim_lower("first_name")), empty_to_null(trim_lower("last_name")), F.col("birth_date").cast("string")]
+    first, last, born = trim_lower("first_name"), trim_lower("last_name"), F.col("birth_date").cast("string")
     match_keys = F.array(
         F.when(email.contains("@"), F.array(email)),
-        F.when(name[0].isNotNull() & name[1].isNotNull() & name[2].isNotNull(), F.array(*name)),
+        F.when((first != "") & (last != "") & born.isNotNull(), F.array(first, last, born)),
     )
     keyed = members.select("employee_id", F.explode(match_keys).alias("match_key")).dropna()
 
@@ -129,7 +129,7 @@ def fuzzy_person_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _persons(links: DataFrame) -> DataFrame:
     components = connected_components(links, "employee_id", "least_id")
-    return components.withColumnsRenamed({"node": "employee_id", "component": "person_id", "component_size": "id_count"})
+    return components.select("node", "component", "component_size").toDF("employee_id", "person_id", "id_count")
 
 
 def _identities(sources: Sources) -> DataFrame:
@@ -145,7 +145,7 @@ def _identities(sources: Sources) -> DataFrame:
         Salting.measure(addresses, "employee_id"),
     )
     records = named.unionByName(personal.select("employee_id", *details), allowMissingColumns=True)
-    texts = {"first": F.col("first_name"), "last": F.col("last_name"), "mailbox": F.substring_index("email", "@", 1)}
+    texts = {"first": "first_name", "last": "last_name", "mailbox": F.regexp_extract("email", "^[^+@]*", 0)}
     identities = records.select(
         "employee_id",
         *(F.translate(bare_text(text), _ACCENTED, _PLAIN).alias(name) for name, text in texts.items()),

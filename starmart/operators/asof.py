@@ -39,8 +39,9 @@ class LookupPlan:
         """
         if broadcasts_allowed(histories[0]):
             sized = (rows.select(key, row_bytes(rows).alias("bytes")).dropna() for rows in histories)
-            per_key = reduce(DataFrame.union, sized).groupBy(key).agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes"))
-            longest, total_bytes = per_key.agg(F.zeroifnull(F.max("n")), F.zeroifnull(F.sum("bytes"))).first()
+            per_key = reduce(DataFrame.union, sized).groupBy(key).agg(F.count("*"), F.sum("bytes"))
+            extremes = per_key.toDF(key, "rows", "bytes").agg(F.max("rows"), F.sum("bytes"))
+            longest, total_bytes = (value or 0 for value in extremes.first())
             if longest <= MAX_BROADCAST_ROWS_PER_KEY and total_bytes <= BROADCAST_LIMIT_BYTES:
                 return cls(broadcast=True)
         return cls(salting=NO_SALT if facts is None else Salting.measure(facts, key))

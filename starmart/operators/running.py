@@ -76,7 +76,10 @@ def scan_groups(
         return _windowed(rows, keys, order_by, scans)
     is_hot = salting.width(keys[0]) > 1
     ordinary = _windowed(rows.where(~is_hot), keys, order_by, scans)
-    return ordinary.unionByName(_in_slices(rows.where(is_hot), keys, order_by, scans))
+    # The slices are written down because their bounds come from a sample and they are read twice.
+    ranges = rows.where(is_hot).repartitionByRange(salting.default + sum(salting.hot.values()), *keys, *order_by)
+    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+    return ordinary.unionByName(_in_slices(sliced, keys, order_by, scans).drop("_slice"))
 
 
 def _windowed(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], scans: Scans) -> DataFrame:
@@ -84,12 +87,8 @@ def _windowed(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], sca
     return rows.withColumns({name: scan.over(scan.column, in_order) for name, scan in scans.items()})
 
 
-def _in_slices(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], scans: Scans) -> DataFrame:
-    """Cut the rows into ranges of equal size, scan each, and combine that with a scan over the slices.
-
-    The slices are written down because their bounds come from a sample and they are read twice.
-    """
-    sliced = materialize(rows.repartitionByRange(*keys, *order_by).withColumn("_slice", F.spark_partition_id()))
+def _in_slices(sliced: DataFrame, keys: Sequence[str], order_by: Sequence[str], scans: Scans) -> DataFrame:
+    """Scan each range of rows on its own, and combine that with a scan over the ranges."""
     slice_keys = [*keys, "_slice"]
     slices_in_order = Window.partitionBy(*keys).orderBy("_slice")
     carried = (
@@ -105,5 +104,5 @@ def _in_slices(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], sc
     return (
         within.alias("within")
         .join(carried.alias("carried"), same_keys("within", "carried", slice_keys))
-        .select(*(f"within.{name}" for name in rows.columns), *combined)
+        .select(*(f"within.{name}" for name in sliced.columns), *combined)
     )

@@ -66,7 +66,8 @@ def warehouse_scheduled_load(
     """Fill the warehouse as of ``previous_run``, then run the recurring load and show what it added."""
     recurring = extracts_config(spark, data_dir, RECURRING_CONFIG, run_date=run_date)
     known_then = dict.fromkeys(SOURCE_NAMES, "recorded_at < :run_date")
-    before = _stored_counts(run_load(spark, replace(recurring, run_date=previous_run, source_filters=known_then)).tables)
+    initial = replace(recurring, run_date=previous_run, source_filters=known_then)
+    before = _stored_counts(run_load(spark, initial).tables)
     summary = summarize(run_load(spark, recurring).tables)
     return summary.withColumn("rows_added", F.col("row_count") - _by_name(before, "target_table"))
 

@@ -48,7 +48,8 @@ JOIN {first_load(WAREHOUSE_FULL_LOAD_SQL)} o USING (target_table)
 """
 
 WAREHOUSE_RESTART_SQL = f"""
-SELECT *, CASE target_table WHEN 'fact_payroll' THEN 0 ELSE row_count END AS rows_at_stop FROM ({WAREHOUSE_FULL_LOAD_SQL})
+SELECT *, CASE target_table WHEN 'fact_payroll' THEN 0 ELSE row_count END AS rows_at_stop
+FROM ({WAREHOUSE_FULL_LOAD_SQL})
 """
 
 _ABSENT = {name: "false" for name in SOURCE_NAMES if name not in ("employees", "attendance")}

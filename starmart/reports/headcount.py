@@ -44,7 +44,8 @@ def monthly_turnover(employees: DataFrame, months: Sequence[date]) -> DataFrame:
     hired, left, month = F.col("hired"), F.col("left"), F.col("month_start")
     cohorts = (
         employments(employees, "department_id")
-        .groupBy("department_id", month_start("hire_date").alias("hired"), month_start("termination_date").alias("left"))
+        .withColumns({"hired": month_start("hire_date"), "left": month_start("termination_date")})
+        .groupBy("department_id", "hired", "left")
         .agg(F.count("*").alias("people"))
     )
     counted = {
@@ -109,7 +110,7 @@ def career_moves(job_history: DataFrame) -> DataFrame:
         )
     )
     share = F.col("move_count") / F.sum("move_count").over(Window.partitionBy("from_job_id"))
-    return moves.select("from_job_id", "to_job_id", "move_count", "employee_count", share.alias("move_share"), "mean_days")
+    return moves.select(*moves.drop("mean_days").columns, share.alias("move_share"), "mean_days")
 
 
 def job_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

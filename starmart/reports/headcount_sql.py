@@ -36,7 +36,8 @@ WITH starts AS (
 )
 SELECT a.job_id AS from_job_id, b.job_id AS to_job_id, count(*) AS move_count,
        count(DISTINCT a.employee_id) AS employee_count,
-       count(*) / sum(count(*)) OVER (PARTITION BY a.job_id) AS move_share, avg(b.start_date - a.start_date) AS mean_days
+       count(*) / sum(count(*)) OVER (PARTITION BY a.job_id) AS move_share,
+       avg(b.start_date - a.start_date) AS mean_days
 FROM starts a ASOF JOIN starts b ON a.employee_id = b.employee_id AND a.start_date < b.start_date
 GROUP BY a.job_id, b.job_id HAVING min(a.job_id) <> min(b.job_id)
 """

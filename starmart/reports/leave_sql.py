@@ -33,7 +33,8 @@ _KIND_TOTALS = ", ".join(
 LEAVE_HOURS_BY_TYPE_SQL = f"""
 SELECT employee_id, year(work_date)::INTEGER AS leave_year, {_KIND_TOTALS}
 FROM (
-    SELECT *, lower(trim(leave_type, ' ')) AS typed, CASE WHEN typed IN {LEAVE_KINDS} THEN typed ELSE 'other' END AS kind
+    SELECT *, lower(trim(leave_type, ' ')) AS typed,
+           CASE WHEN typed IN {LEAVE_KINDS} THEN typed ELSE 'other' END AS kind
     FROM {current("leave_records", "employee_id, work_date")}
 ) WHERE employee_id IS NOT NULL AND work_date IS NOT NULL GROUP BY ALL
 """

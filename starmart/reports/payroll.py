@@ -93,7 +93,10 @@ def hourly_cost(payroll: DataFrame, attendance: DataFrame, employees: DataFrame)
         .agg(F.sum("gross_pay").alias("gross_pay"), F.sum("hours_total").alias("hours"))
         .join(current_values(employees, "employee_id", "department_id"), "employee_id", "left")
         .groupBy("department_id", "month_start")
-        .agg(sum_or_zero("gross_pay", MONEY_TOTAL).alias("gross_pay"), sum_or_zero("hours", HOURS_TOTAL).alias("hours_total"))
+        .agg(
+            sum_or_zero("gross_pay", MONEY_TOTAL).alias("gross_pay"),
+            sum_or_zero("hours", HOURS_TOTAL).alias("hours_total"),
+        )
         .withColumn("cost_per_hour", ratio("gross_pay", "hours_total"))
     )
 

@@ -14,8 +14,9 @@ from starmart.warehouse.records_sql import (
 _MONEY = "DECIMAL(22,2)"
 
 PAYROLL_COST_CUBE_SQL = f"""
-SELECT grouping(department_id, location_id, month_start)::INTEGER AS total_mask, department_id, location_id, month_start,
-       count(*) AS payment_count, {total("gross_pay", _MONEY)} AS gross_pay, {total("tax_amount", _MONEY)} AS tax_amount,
+SELECT grouping(department_id, location_id, month_start)::INTEGER AS total_mask,
+       department_id, location_id, month_start, count(*) AS payment_count,
+       {total("gross_pay", _MONEY)} AS gross_pay, {total("tax_amount", _MONEY)} AS tax_amount,
        {total("net_pay", _MONEY)} AS net_pay
 FROM (SELECT *, {month_of("pay_date")} AS month_start FROM {PAYMENTS}) LEFT JOIN {STAFF} USING (employee_id)
 GROUP BY CUBE (department_id, location_id, month_start) HAVING payment_count > 0

@@ -7,9 +7,8 @@ from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A load or a stream batch generates more classes than the default of 100, and would compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -75,8 +75,12 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
+def stack_labelled(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Like :func:`stack`, with each table's name in a first column ``label``."""
+    return stack(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
+
+
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name`` and ``row_count`` for every table, in one query."""
-    return stack(
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in tables.items()
-    )
+    count = F.count("*").alias("row_count")
+    return stack_labelled("table_name", {name: rows.agg(count) for name, rows in tables.items()})

@@ -288,7 +288,8 @@ class Table:
         if self.partitioning:
             return
         details = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()}
-        if details.get("Provider", "").lower() != "parquet" or {"# Partition Information", "Num Buckets"} & set(details):
+        is_divided = "# Partition Information" in details or "Num Buckets" in details
+        if is_divided or details.get("Provider", "").lower() != "parquet":
             raise ValueError(f"{self.name} must be a Parquet table without partitions or buckets to be rewritten")
 
 

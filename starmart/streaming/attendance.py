@@ -21,7 +21,8 @@ _READING = ("attendance_id", "employee_id", "work_date", "hours_worked", "locati
 READINGS_SEEN = TableSpec("readings_seen", SOURCE_SCHEMAS["attendance"], _READING, Partitioning.by_month("recorded_at"))
 SITE_HOURLY_ENTRIES = TableSpec(
     "site_hourly_entries",
-    "location_id BIGINT, hour_start TIMESTAMP_NTZ, entry_count BIGINT, backdated_count BIGINT, hours_total DECIMAL(19,3)",
+    "location_id BIGINT, hour_start TIMESTAMP_NTZ, entry_count BIGINT, backdated_count BIGINT, "
+    "hours_total DECIMAL(19,3)",
     ("location_id", "hour_start"),
     Partitioning.by_month("hour_start"),
 )
@@ -91,7 +92,9 @@ class LeaveMatchStream(StreamingJob):
 
     def read(self, landing: Landing) -> DataFrame:
         return stack(
-            with_employee_day(landing.stream(feed)).select(*EMPLOYEE_DAY, hours(name).alias(name)).where(F.col(name) > 0)
+            with_employee_day(landing.stream(feed))
+            .select(*EMPLOYEE_DAY, hours(name).alias(name))
+            .where(F.col(name) > 0)
             for feed, name in self._MEASURES.items()
         )
 

@@ -78,7 +78,9 @@ class StreamingJob(ABC):
         self.start(landing, checkpoint).awaitTermination()
 
 
-def replay(spark: SparkSession, job: StreamingJob, feeds: Mapping[str, DataFrame], deliveries: int = DELIVERIES) -> None:
+def replay(
+    spark: SparkSession, job: StreamingJob, feeds: Mapping[str, DataFrame], deliveries: int = DELIVERIES
+) -> None:
     """Backfill a job from stored tables, landing them in order of entry and resuming the job each time."""
     root = new_folder(spark, "replay")
     landing = Landing(spark, f"{root}/landing")

@@ -68,7 +68,8 @@ def size_up_files(spark: SparkSession, landing: str) -> DataFrame:
         )
     )
     totals = (F.sum(name).alias(name) for name in ("line_count", "blank_lines", "char_count"))
-    return parts.groupBy(file_name_of("path").alias("file_name")).agg(*totals, F.max("longest_line").alias("longest_line"))
+    longest = F.max("longest_line").alias("longest_line")
+    return parts.groupBy(file_name_of("path").alias("file_name")).agg(*totals, longest)
 
 
 def read_uploads(spark: SparkSession, landing: str) -> DataFrame:

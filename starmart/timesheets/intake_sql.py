@@ -37,7 +37,8 @@ TIMESHEET_CSV_READ_SQL = f"SELECT * EXCLUDE (line_no, flaw) FROM {_ENTRIES} WHER
 
 TIMESHEET_VALIDATED_LOAD_SQL = rf"""
 SELECT * EXCLUDE (flaw), coalesce(flaw, CASE
-    WHEN employee_id IS NULL THEN 'bad_id' WHEN work_date IS NULL THEN 'bad_date' WHEN hours_worked IS NULL THEN 'bad_hours'
+    WHEN employee_id IS NULL THEN 'bad_id' WHEN work_date IS NULL THEN 'bad_date'
+    WHEN hours_worked IS NULL THEN 'bad_hours'
     WHEN employee_id IN (SELECT employee_id FROM employees) THEN 'ok' ELSE 'unknown_employee' END) AS verdict
 FROM (
     SELECT file_name, line_no, flaw, TRY_CAST(regexp_extract(employee_id, '^ *(\d+) *$', 1) AS BIGINT) AS employee_id,

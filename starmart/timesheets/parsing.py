@@ -27,7 +27,8 @@ def read_header(line: Column) -> Column:
 
 def with_headers(lines: DataFrame, salting: Salting | None = None) -> DataFrame:
     """Add ``header`` to a table of ``file_name``, ``line_no`` and ``line_text``; null without a line 1."""
-    headers = lines.where(F.col("line_no") == 1).select("file_name", read_header(single_line("line_text")).alias("header"))
+    header = read_header(single_line("line_text")).alias("header")
+    headers = lines.where(F.col("line_no") == 1).select("file_name", header)
     if salting is None:
         salting = Salting.measure(lines, "file_name")
     return salted_join(lines.select("file_name", "line_no", "line_text"), headers, "file_name", "left", salting)

@@ -10,7 +10,8 @@ FROM employee_personal
 
 COMPOSITE_HASH_KEY_SQL = """
 SELECT *, sha256(array_to_string(list_transform(
-    [employee_id::VARCHAR, work_date::VARCHAR, leave_type], lambda v: coalesce(length(v) || ':' || v, '-')), '')) AS leave_hk
+    [employee_id::VARCHAR, work_date::VARCHAR, leave_type],
+    lambda v: coalesce(length(v) || ':' || v, '-')), '')) AS leave_hk
 FROM (SELECT employee_id, work_date, leave_type, count(*) AS row_count FROM leave_records GROUP BY ALL)
 """
 

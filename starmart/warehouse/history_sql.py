@@ -23,7 +23,8 @@ FROM versions WINDOW in_order AS (PARTITION BY employee_id ORDER BY valid_from)
 
 JOB_HISTORY_TIMELINE_SQL = f"""
 WITH edges AS (
-    SELECT employee_id, start_date AS valid_from FROM job_history UNION SELECT employee_id, end_date + 1 FROM job_history
+    SELECT employee_id, start_date AS valid_from FROM job_history
+    UNION SELECT employee_id, end_date + 1 FROM job_history
 ), held AS (
     SELECT *, {spell_held("e.employee_id", "e.valid_from")} AS job_id,
            {spell_held("e.employee_id", "e.valid_from", "start_date")} IS NOT NULL AS covered
@@ -32,6 +33,7 @@ WITH edges AS (
     FROM held QUALIFY (covered, job_id)
         IS DISTINCT FROM lag((covered, job_id)) OVER (PARTITION BY employee_id ORDER BY valid_from)
 )
-SELECT employee_id, valid_from, lead(valid_from) OVER (PARTITION BY employee_id ORDER BY valid_from) - 1 AS valid_to, job_id
+SELECT employee_id, valid_from,
+       lead(valid_from) OVER (PARTITION BY employee_id ORDER BY valid_from) - 1 AS valid_to, job_id
 FROM changes QUALIFY covered
 """

@@ -107,7 +107,8 @@ def site_readings(attendance: DataFrame) -> DataFrame:
 
 def site_days(attendance: DataFrame) -> DataFrame:
     """Each employee's greatest reading per day and site, as ``site_hours``."""
-    return site_readings(attendance).groupBy(*EMPLOYEE_DAY, "location_id").agg(F.max("hours_worked").alias("site_hours"))
+    site_hours = F.max("hours_worked").alias("site_hours")
+    return site_readings(attendance).groupBy(*EMPLOYEE_DAY, "location_id").agg(site_hours)
 
 
 def job_spells(job_history: DataFrame) -> DataFrame:
@@ -132,7 +133,7 @@ def with_job_held(
 
     Pass ``one_per_day`` for facts with one row per employee and date, which can't have a hot key.
     """
-    plan = LookupPlan.measure("employee_id", [job_spells(job_history)], None if one_per_day else facts)
-    return asof_join(
-        facts, job_spells(job_history), key="employee_id", at=at, start="start_date", end="end_date", values=values, plan=plan
-    )
+    spells = job_spells(job_history)
+    plan = LookupPlan.measure("employee_id", [spells], None if one_per_day else facts)
+    validity = {"start": "start_date", "end": "end_date"}
+    return asof_join(facts, spells, key="employee_id", at=at, values=values, plan=plan, **validity)

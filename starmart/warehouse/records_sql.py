@@ -35,7 +35,8 @@ def total(value: str, data_type: str) -> str:
 def loose_date(text: str) -> str:
     bare = rf"regexp_replace({text}, '^[\t-\r ]+|[\t-\r ]+$', '', 'g')"
     day = rf"regexp_extract({bare}, '^[\d-]+') || '-1-1'"
-    return rf"""CASE WHEN regexp_full_match({bare}, '(?s)\d{{4}}(-\d\d?(-\d\d?([ T].*)?)?)?') AND {bare} NOT LIKE '0000%'
+    return rf"""CASE WHEN regexp_full_match({bare}, '(?s)\d{{4}}(-\d\d?(-\d\d?([ T].*)?)?)?')
+        AND {bare} NOT LIKE '0000%'
         THEN TRY_CAST(array_to_string(string_split({day}, '-')[1:3], '-') AS DATE) END"""
 
 

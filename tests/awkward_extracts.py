@@ -28,7 +28,7 @@ _ARROW_TYPES = {
 _ROW_COUNTS = {"attendance": 2500, "leave_records": 700, "payroll_transactions": 1500, "job_history": 250}
 _LINE_TYPES = {"file_name": "STRING", "line_no": "INT", "line_text": "STRING", "recorded_at": "TIMESTAMP_NTZ"}
 
-_NAMES = ["Ana", " ana ", "ANA\t", "Zoë", " Łuk", "ユリ", "😀", "～", "", "  ", "o'neil-VAN  dyk"]
+_NAMES = ["Ana", " ana ", "ANA\t", "Zoë", "\xa0Łuk", "ユリ", "😀", "～", "", "  ", "o'neil-VAN  dyk"]
 _BIRTH_DATES = [
     *["1990-02-03", " 1990-2-3\t", "1990-02-03T23:30-05:00", "1990-02-03 x\ny", "1990", "1990-02", "1900-01-01"],
     *["1990-02-30", "1990-02 x", "03.02.1990", "+1990-02-03", "19900-02-03", "0000-01-01", "1990-02-03x", ""],

@@ -1,12 +1,17 @@
-"""Comparing a job's result with its statement in SQL."""
+"""Comparing results with expected rows or SQL, and looking at plans."""
 
+import io
 from collections import Counter
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from numpy.testing import assert_allclose
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starmart.session import session_settings
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -45,3 +50,16 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             pairs = zip(actual.to_pylist(), expected.to_pylist(), strict=True)
             got, wanted = next(pair for pair in pairs if pair[0][name] != pair[1][name])
             raise AssertionError(f"{name} differs: got {got}, expected {wanted}")
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def largest_partition_share(rows: DataFrame) -> float:
+    """The share of a result's rows that its busiest task produces, with adaptive execution kept out of it."""
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        sizes = Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
+    return max(sizes.values()) / sizes.total()
