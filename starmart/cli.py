@@ -13,6 +13,7 @@ from starmart.jobs import all_jobs
 from starmart.plans.batch_load import create_targets, load_sources, run_load, target_database
 from starmart.plans.model_load import run_model_load
 from starmart.session import build_session
+from starmart.sources.catalog import bare_name
 from starmart.sources.extracts import register_extracts
 from starmart.sources.source_set import SourceError
 from starmart.storage.layout import MAX_FILE_ROWS, compact
@@ -22,15 +23,14 @@ from starmart.streaming.job import Landing
 from starmart.streaming.timesheets import TimesheetStream
 from starmart.streaming.warehouse import EmployeeDimensionStream, PayrollFactStream, WorkFactStream
 
-# Each streaming job, made from the target database and the static sources.
 _STREAMS = {
     "work_fact": WorkFactStream,
-    "dim_employee": lambda database, _: EmployeeDimensionStream(database),
-    "payroll_fact": lambda database, _: PayrollFactStream(database),
-    "timesheets": lambda database, sources: TimesheetStream(database, sources.required("employees")),
-    "site_traffic": lambda database, _: SiteTrafficStream(database),
-    "leave_matches": lambda database, _: LeaveMatchStream(database),
-    "work_streaks": lambda database, _: WorkStreakStream(database),
+    "dim_employee": EmployeeDimensionStream,
+    "payroll_fact": PayrollFactStream,
+    "timesheets": TimesheetStream,
+    "site_traffic": SiteTrafficStream,
+    "leave_matches": LeaveMatchStream,
+    "work_streaks": WorkStreakStream,
 }
 _OPTION_READERS = {date: date.fromisoformat, int: int, float: float, tuple: lambda text: text.split(",")}
 
@@ -101,7 +101,19 @@ def _model(options: argparse.Namespace) -> None:
 def _stream(options: argparse.Namespace) -> None:
     """Run a streaming job into the configured database."""
     spark, config = _configured(options)
-    job = _STREAMS[options.name](target_database(spark, config), load_sources(spark, config))
+    specs = {bare_name(spec.name, config.table_suffix): spec for spec in config.target_tables}
+    match options.name:
+        case "work_fact":
+            inputs = [load_sources(spark, config), specs.get("fact_employee_work")]
+        case "dim_employee":
+            inputs = [specs.get("dim_employee")]
+        case "payroll_fact":
+            inputs = [specs.get("fact_payroll")]
+        case "timesheets":
+            inputs = [load_sources(spark, config).required("employees")]
+        case _:
+            inputs = []
+    job = _STREAMS[options.name](target_database(spark, config), *inputs)
     landing = Landing(spark, options.landing, options.max_files)
     job.start(landing, options.checkpoint, options.interval).awaitTermination()
 

@@ -92,13 +92,12 @@ def read_config(spark: SparkSession, *paths: str, **overrides: Any) -> LoadConfi
 def read_document(spark: SparkSession, path: str) -> dict[str, Any]:
     """Parse a settings file, given as a local path or as a URI on any file system Spark can reach."""
     path = str(path)
-    is_uri = ":/" in path
-    if not (files.exists(spark, path) if is_uri else Path(path).is_file()):
-        raise ConfigurationError(f"there is no file {path}")
-    if is_uri:
-        text = "".join(row.value for row in spark.read.text(path, wholetext=True).take(1))
+    if ":/" in path:
+        text = files.read_text(spark, path)
     else:
-        text = Path(path).read_text(encoding="utf-8")
+        text = Path(path).read_text(encoding="utf-8") if Path(path).is_file() else None
+    if text is None:
+        raise ConfigurationError(f"there is no file {path}")
     if path.endswith(".toml"):
         return tomllib.loads(text)
     if path.endswith(".json"):

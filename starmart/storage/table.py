@@ -3,6 +3,7 @@
 Spark can't overwrite a table it is reading, and an overwrite that stops halfway loses rows. So a
 rewrite goes to a new numbered folder, and the catalog is pointed there once it is complete::
 
+    <database root>/<table>.versions/layout.json           how the table is partitioned
     <database root>/<table>.versions/v000000/              first location; appends start here
     <database root>/<table>.versions/v000001/_COMPLETE     a rewrite of the table or of some partitions
 
@@ -10,10 +11,11 @@ Nothing is ever deleted; :meth:`Table.superseded_folders` lists what a retention
 Each table must have one writer at a time.
 """
 
+import json
 import random
 import re
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -96,7 +98,7 @@ class Database:
         return self.spark.catalog.tableExists(f"{self.name}.{name}")
 
     def table(self, spec: TableSpec) -> "Table":
-        """Open a table, creating it if it is missing. An existing one keeps its schema and rows."""
+        """Open a table, creating it if it is missing. An existing one keeps its schema, layout and rows."""
         return Table(self, spec)
 
 
@@ -117,7 +119,7 @@ class Table:
 
         existed = database.has_table(spec.name)
         is_plain_table = self.spark.catalog.getTable(self.name).tableType != "VIEW" if existed else bool(spec.ddl)
-        self.partitioning = None if is_plain_table else spec.partitioning
+        self.partitioning = None if is_plain_table else self._settle_layout(spec.partitioning)
         self._stored_name = f"{self.name}_data" if self.partitioning else self.name
         if existed:
             self.spark.catalog.refreshTable(self._stored_name)
@@ -166,8 +168,11 @@ class Table:
         writer, written = self._writer(rows)
         if self.partitioning:
             writer.partitionBy(self.partitioning.column).parquet(folder)
-            replaced = self._partition_folders() if partitions is None else partitions
-            for emptied in set(replaced) - set(self._partitions_in(folder)):
+            filled = set(self._partitions_in(folder))
+            replaced = {*self._partition_folders(), *filled} if partitions is None else set(partitions)
+            if not filled <= replaced:
+                raise ValueError(f"rows for {self.name} fall outside the partitions being replaced")
+            for emptied in replaced - filled:
                 files.make_folder(self.spark, f"{folder}/{self.partitioning.column}={emptied}")
         else:
             writer.parquet(folder)
@@ -216,6 +221,14 @@ class Table:
         written = Observation()
         return rows.observe(written, F.count("*").alias("rows")).write, written
 
+    def _settle_layout(self, wanted: Partitioning | None) -> Partitioning | None:
+        """The partitioning that the table was first made with. Under any other, its folders would be misread."""
+        path = f"{self._folder}/layout.json"
+        if recorded := files.read_text(self.spark, path):
+            return json.loads(recorded, object_hook=lambda fields: Partitioning(**fields))
+        files.write_text(self.spark, path, json.dumps(wanted and asdict(wanted)))
+        return wanted
+
     def _create(self, spec: TableSpec) -> None:
         if spec.ddl:
             self.spark.sql(spec.ddl)

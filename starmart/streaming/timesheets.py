@@ -63,6 +63,7 @@ def stream_timesheet_files(spark: SparkSession, data_dir: str, deliveries: int =
     job = TimesheetStream(Database.scratch(spark), employees)
     root = new_folder(spark, "replay")
     landing = Landing(spark, f"{root}/landing")
+    # Every file goes whole into exactly one delivery.
     delivery_no = F.pmod(F.hash("file_name"), F.lit(deliveries))
     for number in range(deliveries):
         restore_uploads(archive.where(delivery_no == number), landing.folder(FEED))

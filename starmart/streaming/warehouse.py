@@ -28,7 +28,9 @@ from starmart.warehouse.facts import (
 )
 from starmart.warehouse.records import EMPLOYEE_DAY, in_cents
 
-PAYROLL_BLOCKS = Partitioning.by_id_block("payroll_id")
+PAYMENT_VERSIONS = TableSpec(
+    "payment_versions", SOURCE_SCHEMAS["payroll_transactions"], ("payroll_id",), Partitioning.by_id_block("payroll_id")
+)
 
 
 class WorkFactStream(StreamingJob):
@@ -65,8 +67,8 @@ class EmployeeDimensionStream(StreamingJob):
 
     output_mode = "update"
 
-    def __init__(self, database: Database) -> None:
-        self.dimension = database.table(standard_targets()["dim_employee"])
+    def __init__(self, database: Database, spec: TableSpec | None = None) -> None:
+        self.dimension = database.table(spec or standard_targets()["dim_employee"])
 
     def read(self, landing: Landing) -> DataFrame:
         listings = landing.stream("employees").select("employee_id", F.lit(True).alias("is_listed"))
@@ -91,12 +93,13 @@ class PayrollFactStream(StreamingJob):
 
     The fact doesn't say which version a row came from, so ``payment_versions`` keeps each payment's
     current source row. An older version that arrives late loses there and never reaches the fact.
+    A fact that this job creates is partitioned like the versions, so a batch rewrites little of it.
     """
 
-    def __init__(self, database: Database, partitioning: Partitioning = PAYROLL_BLOCKS) -> None:
-        columns = SOURCE_SCHEMAS["payroll_transactions"]
-        self.versions = database.table(TableSpec("payment_versions", columns, ("payroll_id",), partitioning))
-        self.fact = database.table(replace(standard_targets()["fact_payroll"], partitioning=partitioning))
+    def __init__(self, database: Database, spec: TableSpec | None = None) -> None:
+        self.versions = database.table(PAYMENT_VERSIONS)
+        spec = spec or standard_targets()["fact_payroll"]
+        self.fact = database.table(replace(spec, partitioning=self.versions.partitioning))
 
     def read(self, landing: Landing) -> DataFrame:
         return landing.stream("payroll_transactions")
@@ -105,7 +108,8 @@ class PayrollFactStream(StreamingJob):
         blocks = partitions_of(self.versions, batch)
         fold_into(self.versions, batch, lambda both: current_rows(both, "payroll_id"), partitions=blocks)
         touched = self.versions.read(blocks).join(batch.select("payroll_id").distinct(), "payroll_id", "left_semi")
-        upsert(self.fact, with_payroll_keys(in_cents(touched)), unique=True, partitions=blocks)
+        same_blocks = blocks if self.fact.partitioning == self.versions.partitioning else None
+        upsert(self.fact, with_payroll_keys(in_cents(touched)), unique=True, partitions=same_blocks)
 
 
 def stream_work_fact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -138,7 +138,22 @@ def test_superseded_folders_hold_all_old_files_and_no_live_ones(table, frame):
 
 
 def test_an_existing_table_keeps_its_schema(database, table):
-    assert database.table(replace(PLAIN, columns="other DATE", partitioning=table.partitioning)).schema == table.schema
+    assert database.table(replace(PLAIN, columns="other DATE")).schema == table.schema
+
+
+def test_a_job_that_asks_for_another_layout_gets_the_stored_one(database, spec, table, frame):
+    other = PLAIN if spec.partitioning else PARTITIONED
+    assert database.table(other).partitioning == spec.partitioning
+    upsert(in_new_catalog(database, other), frame(COLUMNS, [(3, "c")]))
+    assert_rows(in_new_catalog(database, spec).read(), [*STORED, (3, "c")])
+
+
+def test_rows_outside_the_replaced_partitions_are_refused(database, frame):
+    table = database.table(PARTITIONED)
+    table.append(frame(COLUMNS, STORED))
+    with pytest.raises(ValueError, match="outside the partitions"):
+        table.replace(frame(COLUMNS, BATCH), [3])
+    assert_rows(database.table(PARTITIONED).read(), STORED)
 
 
 @pytest.mark.parametrize("layout", ["USING json", "USING parquet PARTITIONED BY (v)"])
