@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import month_start
+from starmart.functions.dates import day_block, day_in_block, month_start
 from starmart.functions.numbers import HOURS_TOTAL, RAW_HOURS_TOTAL, hours, sum_or_zero
 from starmart.periods import ATTENDANCE_LOOKBACK_DAYS, LEAVE_LOOKBACK_DAYS
 from starmart.sources.extracts import read_extract, read_extracts, read_sources
 from starmart.sources.source_set import Sources, stack, stack_labelled
 from starmart.warehouse.facts import WORK_SOURCES, employee_work
-from starmart.warehouse.records import EMPLOYEE_DAY, with_employee_day
+from starmart.warehouse.records import EMPLOYEE_DAY, day_bitmaps, with_employee_day
 
 # A day number after that of any date.
 _OPEN_END = 2**40
@@ -46,7 +46,12 @@ def unattended_leave(leave: DataFrame, attendance: DataFrame) -> DataFrame:
         .groupBy(*EMPLOYEE_DAY)
         .agg(F.count_distinct("leave_id").alias("filings"), hours(F.max("leave_hours")).alias("leave_hours"))
     )
-    return leave_days.join(attendance.select(*EMPLOYEE_DAY).distinct(), list(EMPLOYEE_DAY), "left_anti")
+    return (
+        leave_days.withColumn("day_block", day_block("work_date"))
+        .join(day_bitmaps(attendance), ["employee_id", "day_block"], "left")
+        .where(F.getbit(F.zeroifnull("day_bits"), day_in_block("work_date")) == 0)
+        .select(*leave_days.columns)
+    )
 
 
 def leave_without_attendance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import ColumnOrName
 
+BLOCK_DAYS = 63
+# Days from 1970-01-01 to the Monday after it.
+_FIRST_MONDAY = 4
+
 # Group 1 is the part of the text that names the day. The calendar has no year 0000.
 _LOOSE_DATE = r"^\s*+((?!0000)\d{4}(?:-\d\d?-\d\d?(?=[ T]|\s*+\z)|(?:-\d\d?)?(?=\s*+\z)))"
 _ISO_DATE = r"^((?!0000)\d{4}-\d\d-\d\d)(?:[ T]|\z)"
@@ -35,6 +39,16 @@ def week_start(day: ColumnOrName) -> Column:
     return F.trunc(day, "week")
 
 
+def day_in_block(day: ColumnOrName) -> Column:
+    """A day's place, 0 to 62, in a block of nine whole weeks. A block's days fit the bits of one integer."""
+    return F.pmod(F.unix_date(day) - _FIRST_MONDAY, F.lit(BLOCK_DAYS))
+
+
+def day_block(day: ColumnOrName) -> Column:
+    """The Monday on which the block of :func:`day_in_block` starts."""
+    return F.date_sub(day, day_in_block(day))
+
+
 def hour_start(instant: ColumnOrName) -> Column:
     """The first instant of the clock hour. ``date_trunc`` would pass through the session's zone."""
     parts = (F.year(instant), F.month(instant), F.dayofmonth(instant), F.hour(instant))

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.concurrency import run_each
+from starmart.functions.dates import BLOCK_DAYS
 from starmart.sources.extracts import read_extract
 from starmart.storage.scratch import stage
-from starmart.warehouse.records import worked_days
+from starmart.warehouse.records import day_bitmaps
 
 # K-means can settle in a poor optimum, so the best of a few starts is kept.
 _SEEDS = (1, 2, 3)
@@ -16,11 +17,13 @@ _SEEDS = (1, 2, 3)
 
 def weekday_profiles(attendance: DataFrame, min_days: int = 20) -> DataFrame:
     """Per employee with enough ``days_worked``: the shares that fall on Monday to Sunday, as ``profile``."""
-    shares = (F.count_if(F.weekday("work_date") == day) / F.count("*") for day in range(7))
+    days_worked = F.sum(F.bit_count("day_bits"))
+    weekday_masks = (sum(1 << day for day in range(weekday, BLOCK_DAYS, 7)) for weekday in range(7))
+    shares = (F.sum(F.bit_count(F.col("day_bits").bitwiseAND(mask))) / days_worked for mask in weekday_masks)
     return (
-        worked_days(attendance)
+        day_bitmaps(attendance.where(F.col("hours_worked") > 0))
         .groupBy("employee_id")
-        .agg(F.count("*").alias("days_worked"), F.array(*shares).alias("profile"))
+        .agg(days_worked.alias("days_worked"), F.array(*shares).alias("profile"))
         .where(F.col("days_worked") >= min_days)
     )
 

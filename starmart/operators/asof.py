@@ -2,49 +2,52 @@
 
 A plain range join would compare every fact of a key with every history row of that key and then rank
 the matches. Here the history is first flattened into a *timeline*, one row per key and date on which
-the answer changes, so a fact has at most one match. Small timelines are broadcast and the facts don't
-move. Others are sorted together with the facts and each answer is carried forward, which shuffles
-the facts once and forms no pairs.
+the answer changes, so a fact has at most one match. :class:`LookupPlan` says how it is then found.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import Literal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import BROADCAST_LIMIT_BYTES, broadcasts_allowed, row_bytes
+from starmart.operators.joins import fits_broadcast
 from starmart.operators.salting import NO_SALT, Salting
 
 VALID_FROM = "valid_from"
 
-# In a broadcast lookup a fact is tested against each period of its key, so there may only be a few.
-MAX_BROADCAST_ROWS_PER_KEY = 256
+# A join tests a fact against each period of its key, so it is used only if no key has more rows than this.
+MAX_JOINED_ROWS_PER_KEY = 256
 
 
 @dataclass(frozen=True)
 class LookupPlan:
-    """How facts meet their timelines. Every plan gives the same rows."""
+    """How facts meet their timelines. Every plan gives the same rows.
 
-    broadcast: bool = False
+    - 'broadcast' joins them without moving the facts, for small histories that are short per key.
+    - 'shuffle' joins them by key and salt, for large histories that are short per key.
+    - 'sort' orders facts and timelines together and carries each answer forward. It is a little slower,
+      but forms no pairs, so a key's history may have any length.
+
+    The last two shuffle the facts once, however many timelines there are.
+    """
+
+    method: Literal["broadcast", "shuffle", "sort"] = "sort"
     salting: Salting = NO_SALT
 
     @classmethod
     def measure(cls, key: str, histories: Sequence[DataFrame], facts: DataFrame | None = None) -> "LookupPlan":
-        """Broadcast if the tables behind the timelines are small and short per key; otherwise sort.
+        """Choose from the tables behind the timelines, and look for hot keys in ``facts``.
 
-        Hot keys are then looked for in ``facts``. Leave it out when the facts are bounded per key
-        anyway, such as one row per key and day.
+        Leave ``facts`` out when they are bounded per key anyway, such as one row per key and day.
         """
-        if broadcasts_allowed(histories[0]):
-            sized = (rows.select(key, row_bytes(rows).alias("bytes")).dropna() for rows in histories)
-            per_key = reduce(DataFrame.union, sized).groupBy(key).agg(F.count("*"), F.sum("bytes"))
-            extremes = per_key.toDF(key, "rows", "bytes").agg(F.max("rows"), F.sum("bytes"))
-            longest, total_bytes = (value or 0 for value in extremes.first())
-            if longest <= MAX_BROADCAST_ROWS_PER_KEY and total_bytes <= BROADCAST_LIMIT_BYTES:
-                return cls(broadcast=True)
-        return cls(salting=NO_SALT if facts is None else Salting.measure(facts, key))
+        keys = reduce(DataFrame.union, (rows.select(key).dropna() for rows in histories))
+        is_short = keys.groupBy(key).count().where(F.col("count") > MAX_JOINED_ROWS_PER_KEY).isEmpty()
+        if is_short and fits_broadcast(*histories):
+            return cls("broadcast")
+        return cls("shuffle" if is_short else "sort", NO_SALT if facts is None else Salting.measure(facts, key))
 
 
 def timeline(
@@ -122,47 +125,51 @@ def look_up(facts: DataFrame, timelines: Sequence[DataFrame], key: str, at: str,
     A timeline without a ``valid_from`` column has one row per key, which holds at all times, even
     for facts without a date. Otherwise a null key or date finds nothing.
     """
-    names = [*facts.columns, *(name for changes in timelines for name in _values(changes, key))]
+    names = [*facts.columns, *(name for changes in timelines for name in _values(changes, [key]))]
     if clashing := sorted({name for name in names if names.count(name) > 1}):
         raise ValueError(f"the result would have the columns {clashing} twice")
-    if not plan.broadcast:
-        return _carry_forward(facts, timelines, key, at, plan.salting)
+    timelines = [changes.where(F.col(key).isNotNull()) for changes in timelines]
+    keys = [key]
+    if plan.salting and plan.method != "broadcast":
+        facts = facts.withColumn("_bucket", plan.salting.one_bucket(facts, key))
+        timelines = [changes.withColumn("_bucket", plan.salting.every_bucket(key)) for changes in timelines]
+        keys.append("_bucket")
+    if plan.method == "sort":
+        return _carry_forward(facts, timelines, keys, at).drop("_bucket")
     for changes in timelines:
-        facts = _join_periods(facts, changes, key, at)
-    return facts
+        facts = _join_periods(facts, changes, keys, at, plan.method == "broadcast")
+    return facts.drop("_bucket")
 
 
-def _values(changes: DataFrame, key: str) -> list[str]:
-    return [name for name in changes.columns if name not in (key, VALID_FROM)]
+def _values(changes: DataFrame, keys: Sequence[str]) -> list[str]:
+    return [name for name in changes.columns if name not in (*keys, VALID_FROM)]
 
 
-def _join_periods(facts: DataFrame, changes: DataFrame, key: str, at: str) -> DataFrame:
-    periods = changes.withColumnsRenamed({key: "_key", VALID_FROM: "_from"})
-    matches = F.col(key) == F.col("_key")
+def _join_periods(facts: DataFrame, changes: DataFrame, keys: Sequence[str], at: str, broadcast: bool) -> DataFrame:
+    renamed = {name: f"_period_{name}" for name in keys}
+    periods = changes.withColumnsRenamed({**renamed, VALID_FROM: "_from"})
+    matches = [F.col(name) == F.col(other) for name, other in renamed.items()]
     if VALID_FROM in changes.columns:
-        periods = periods.withColumn("_until", F.lead("_from").over(Window.partitionBy("_key").orderBy("_from")))
-        matches &= (F.col(at) >= F.col("_from")) & (F.col("_until").isNull() | (F.col(at) < F.col("_until")))
-    return facts.join(F.broadcast(periods), matches, "left").drop("_key", "_from", "_until")
+        in_order = Window.partitionBy(*renamed.values()).orderBy("_from")
+        periods = periods.withColumn("_until", F.lead("_from").over(in_order))
+        matches += [F.col(at) >= F.col("_from"), F.col("_until").isNull() | (F.col(at) < F.col("_until"))]
+    joined = facts.join(F.broadcast(periods) if broadcast else periods, matches, "left")
+    return joined.drop(*renamed.values(), "_from", "_until")
 
 
-def _carry_forward(facts: DataFrame, timelines: Sequence[DataFrame], key: str, at: str, salting: Salting) -> DataFrame:
-    events = facts.withColumns({"_bucket": salting.one_bucket(facts, key), "_is_fact": F.lit(True)})
+def _carry_forward(facts: DataFrame, timelines: Sequence[DataFrame], keys: Sequence[str], at: str) -> DataFrame:
+    events = facts.withColumn("_is_fact", F.lit(True))
     states = [f"_state_{position}" for position in range(len(timelines))]
     for state, changes in zip(states, timelines, strict=True):
-        markers = changes.where(F.col(key).isNotNull()).select(
-            key,
+        markers = changes.select(
+            *keys,
             (F.col(VALID_FROM) if VALID_FROM in changes.columns else F.lit(None)).alias(at),
-            salting.every_bucket(key).alias("_bucket"),
             F.lit(False).alias("_is_fact"),
-            F.struct(*_values(changes, key)).alias(state),
+            F.struct(*_values(changes, keys)).alias(state),
         )
         events = events.unionByName(markers, allowMissingColumns=True)
 
-    so_far = (
-        Window.partitionBy(key, *(["_bucket"] if salting else []))
-        .orderBy(at, "_is_fact")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    so_far = Window.partitionBy(*keys).orderBy(at, "_is_fact").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     filled = events.withColumns({state: F.last(state, ignorenulls=True).over(so_far) for state in states})
     return filled.where("_is_fact").select(*facts.columns, *(f"{state}.*" for state in states))
 

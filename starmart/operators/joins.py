@@ -22,6 +22,11 @@ def same_keys(left: str, right: str, keys: Sequence[str]) -> Column:
     return reduce(and_, pairs)
 
 
+def with_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``other``, with null keys equal."""
+    return rows.alias("kept").join(other.alias("other"), same_keys("kept", "other", keys), "left_semi")
+
+
 def without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key doesn't occur in ``other``, with null keys equal."""
     return rows.alias("kept").join(other.alias("other"), same_keys("kept", "other", keys), "left_anti")
@@ -72,7 +77,7 @@ def skew_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -
     return salted_join(left, right, key, how, Salting.measure(left, key), Salting.measure(right, key))
 
 
-def row_bytes(rows: DataFrame) -> Column:
+def _row_bytes(rows: DataFrame) -> Column:
     """A generous measure of each row's size in memory.
 
     The planner's own estimate comes from compressed file sizes, which can be a hundredth of that.
@@ -87,14 +92,15 @@ def row_bytes(rows: DataFrame) -> Column:
     return size
 
 
-def fits_broadcast(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
-    """Whether the rows are small enough to send to every executor. This runs one job over them."""
-    return broadcasts_allowed(rows) and (rows.agg(F.sum(row_bytes(rows))).first()[0] or 0) <= limit_bytes
+def fits_broadcast(*tables: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Whether the tables together are small enough to send to every executor. This scans them once.
 
-
-def broadcasts_allowed(rows: DataFrame) -> bool:
-    """False in a session that has turned broadcast joins off, which a hint would override."""
-    return not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    Nothing fits in a session that has turned broadcast joins off, which a hint would override.
+    """
+    if tables[0].sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    sizes = reduce(DataFrame.union, (rows.select(_row_bytes(rows).alias("bytes")) for rows in tables))
+    return (sizes.agg(F.sum("bytes")).first()[0] or 0) <= limit_bytes
 
 
 def join_small_right(
@@ -103,7 +109,7 @@ def join_small_right(
     """An inner or left join that broadcasts ``small``, or salts once it has outgrown the limit."""
     if how not in ("inner", "left"):
         raise ValueError(f"a {how!r} join can't broadcast its right side")
-    if fits_broadcast(small, limit_bytes):
+    if fits_broadcast(small, limit_bytes=limit_bytes):
         return large.join(F.broadcast(small), key, how)
     return skew_join(large, small.hint("shuffle_merge"), key, how)
 

@@ -96,9 +96,7 @@ def add_worker_sketches(table: Table, attendance: DataFrame) -> None:
     sketches = (
         with_employee_day(attendance)
         .where(F.col("location_id").isNotNull())
-        .select("location_id", month_start("work_date").alias("month_start"), "employee_id")
-        .distinct()
-        .groupBy(*table.keys)
+        .groupBy("location_id", month_start("work_date").alias("month_start"))
         .agg(F.theta_sketch_agg("employee_id", _SKETCH_BITS).alias("workers"))
     )
     merged = F.theta_union_agg("workers", _SKETCH_BITS).alias("workers")

@@ -5,6 +5,7 @@ new file at the limit. However unevenly they fall, that gives fewer than 2k file
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,33 +27,36 @@ def write_sized(
 ) -> None:
     """Write Parquet to a new path, in one folder per value of ``folder_column`` if that is given."""
     if folder_column is None:
-        if not (count := rows.count()):
-            # Spark would write one file without rows.
-            make_folder(rows.sparkSession, path)
-            return
-        writer = rows.repartition(math.ceil(count / max_file_rows)).write
-    else:
-        counts = rows.groupBy(folder_column).count().take(MAX_FOLDERS + 1)
-        if len(counts) > MAX_FOLDERS:
-            raise ValueError(f"{folder_column} has over {MAX_FOLDERS} values, too many for a folder each")
-        tasks = {folder: math.ceil(count / max_file_rows) for folder, count in counts}
-        bucket = Salting({folder: n for folder, n in tasks.items() if n > 1}).one_bucket(rows, folder_column)
-        spread = rows.withColumn("_bucket", bucket).repartition(max(1, sum(tasks.values())), folder_column, "_bucket")
-        writer = spread.drop("_bucket").write.partitionBy(folder_column)
-    writer.option("maxRecordsPerFile", max_file_rows).parquet(path)
+        _write_flat(rows, path, max_file_rows, rows.repartition)
+        return
+    counts = rows.groupBy(folder_column).count().take(MAX_FOLDERS + 1)
+    if len(counts) > MAX_FOLDERS:
+        raise ValueError(f"{folder_column} has over {MAX_FOLDERS} values, too many for a folder each")
+    tasks = {folder: math.ceil(count / max_file_rows) for folder, count in counts}
+    bucket = Salting({folder: n for folder, n in tasks.items() if n > 1}).one_bucket(rows, folder_column)
+    spread = rows.withColumn("_bucket", bucket).repartition(max(1, sum(tasks.values())), folder_column, "_bucket")
+    spread.drop("_bucket").write.partitionBy(folder_column).option("maxRecordsPerFile", max_file_rows).parquet(path)
 
 
 def compact(table: Table, max_file_rows: int = MAX_FILE_ROWS, partitions: list[int] | None = None) -> None:
     """Rewrite a table, or some partitions, as few files. Until that is complete it reads as before."""
-    rows, folder_column = table.read(partitions), None
-    if table.partitioning:
-        folder_column = table.partitioning.column
-        rows = rows.withColumn(folder_column, table.partitioning.value)
-    folder = table.next_folder()
-    write_sized(rows, folder, max_file_rows, folder_column)
+    rows, folder = table.read(partitions), table.next_folder()
+    if layout := table.partitioning:
+        write_sized(rows.withColumn(layout.column, layout.value), folder, max_file_rows, layout.column)
+    else:
+        # A scan already packs files into even splits, so merging those needs no shuffle.
+        _write_flat(rows, folder, max_file_rows, rows.coalesce)
     table.publish(folder)
 
 
+def _write_flat(rows: DataFrame, path: str, max_file_rows: int, into_tasks: Callable[[int], DataFrame]) -> None:
+    if count := rows.count():
+        into_tasks(math.ceil(count / max_file_rows)).write.option("maxRecordsPerFile", max_file_rows).parquet(path)
+    else:
+        # Spark would write one file without rows.
+        make_folder(rows.sparkSession, path)
+
+
 def sized_table_write(spark: SparkSession, data_dir: str, max_file_rows: int = MAX_FILE_ROWS) -> DataFrame:
     """Archive attendance in month folders of bounded files, and report on each folder as written."""
     attendance = read_extract(spark, data_dir, "attendance").withColumn("month_start", month_start("work_date"))

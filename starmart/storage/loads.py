@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.changes import CHANGE_KIND, changed_rows
 from starmart.operators.dedup import greatest_rows
-from starmart.operators.joins import without_keys
+from starmart.operators.joins import with_keys, without_keys
 from starmart.storage.scratch import stage
 from starmart.storage.table import Table
 
@@ -43,7 +43,11 @@ def append_new(table: Table, batch: DataFrame, *, unique: bool = False, partitio
     if table.is_empty():
         return table.append(batch)
     with located(table, batch, partitions) as (batch, partitions):
-        return table.append(without_keys(batch, table.read(partitions), table.keys))
+        stored = table.read(partitions)
+        if partitions is not None:
+            # An anti join can't broadcast its left side. This way a small batch doesn't shuffle what is stored.
+            stored = with_keys(stored, batch, table.keys)
+        return table.append(without_keys(batch, stored, table.keys))
 
 
 def upsert(table: Table, batch: DataFrame, *, unique: bool = False, partitions: Partitions = None) -> int:

@@ -80,12 +80,14 @@ def staffed_days(entries: DataFrame, staffing: Staffing, plan: LookupPlan) -> Da
     Unlisted employees all get a null id, so they share one row a day: the greatest by job key, hours
     worked and leave hours. Only their rows are shuffled again for that.
     """
-    if plan.broadcast:
+    if plan.method == "broadcast":
         parts = (entries.join(F.broadcast(staffing.listed), "employee_id", how) for how in ("left_semi", "left_anti"))
         listed, unlisted = (look_up(attended_days(part), [staffing.jobs_held], *EMPLOYEE_DAY, plan) for part in parts)
     else:
         staffed = look_up(attended_days(entries), [staffing.listed, staffing.jobs_held], *EMPLOYEE_DAY, plan)
-        listed, unlisted = staffed.where("is_listed").drop("is_listed"), staffed.where("is_listed IS NULL")
+        # No filter is pushed below a generator, so the two parts keep one plan and share its scans and shuffles.
+        staffed = staffed.withColumn("is_listed", F.explode(F.array(F.col("is_listed").isNotNull())))
+        listed, unlisted = staffed.where("is_listed").drop("is_listed"), staffed.where("NOT is_listed")
     ranked = unlisted.select("work_date", hash_key("job_id").alias("job_hk"), "hours_worked", "leave_hours", "job_id")
     return listed.unionByName(greatest_rows(ranked, ["work_date"]).drop("job_hk"), allowMissingColumns=True)
 

@@ -7,7 +7,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import month_start, week_start
+from starmart.functions.dates import day_block, day_in_block, month_start, week_start
 from starmart.functions.numbers import HOURS, HOURS_TOTAL, money, or_zero
 from starmart.functions.text import trim_lower
 from starmart.operators.asof import LookupPlan, asof_join, timeline
@@ -95,9 +95,17 @@ def monthly_totals(attendance: DataFrame) -> DataFrame:
     )
 
 
-def worked_days(attendance: DataFrame) -> DataFrame:
-    """The employees and days with a reading above zero hours."""
-    return with_employee_day(attendance).where(F.col("hours_worked") > 0).select(*EMPLOYEE_DAY).distinct()
+def day_bitmaps(rows: DataFrame) -> DataFrame:
+    """The days that occur per employee, as ``day_bits`` for each ``day_block`` of nine weeks.
+
+    This shuffles a row per block where a distinct list of days would shuffle one per day.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), day_in_block("work_date"))
+    return (
+        with_employee_day(rows)
+        .groupBy("employee_id", day_block("work_date").alias("day_block"))
+        .agg(F.bit_or(bit).alias("day_bits"))
+    )
 
 
 def site_readings(attendance: DataFrame) -> DataFrame:

@@ -12,10 +12,12 @@ from tests.comparison import assert_rows, largest_partition_share
 HISTORY = "owner INT, job INT, since DATE, until DATE"
 ROLES = {"key": "k", "history_key": "owner", "at": "day", "start": "since", "end": "until", "values": ["job", "since"]}
 PLANS = {
-    "broadcast": LookupPlan(broadcast=True),
-    "sorted": LookupPlan(),
-    "evenly salted": LookupPlan(salting=Salting(default=8)),
-    "hot keys salted": LookupPlan(salting=Salting({0: 5, None: 3})),
+    "broadcast": LookupPlan("broadcast"),
+    "shuffle": LookupPlan("shuffle"),
+    "shuffle, hot keys salted": LookupPlan("shuffle", Salting({0: 5, None: 3})),
+    "sort": LookupPlan("sort"),
+    "sort, evenly salted": LookupPlan("sort", Salting(default=8)),
+    "sort, hot keys salted": LookupPlan("sort", Salting({0: 5, None: 3})),
 }
 
 
@@ -64,9 +66,10 @@ def test_a_history_without_ends_is_open(frame, plan):
     assert_rows(joined, brute_force(facts, [(*spell[:3], None) for spell in history], lambda end, at: True))
 
 
-def test_only_short_histories_are_broadcast(spark):
-    assert LookupPlan.measure("id", [spark.range(1000)]).broadcast
-    assert not LookupPlan.measure("id", [spark.range(1000).withColumn("id", F.lit(0))]).broadcast
+def test_the_plan_follows_the_size_and_length_of_the_history(spark):
+    assert LookupPlan.measure("id", [spark.range(1000)]).method == "broadcast"
+    assert LookupPlan.measure("id", [spark.range(5_000_000)]).method == "shuffle"
+    assert LookupPlan.measure("id", [spark.range(1000).withColumn("id", F.lit(0))]).method == "sort"
 
 
 def test_stays_balanced_when_one_key_is_hot_on_both_sides(spark):

@@ -4,6 +4,7 @@ from itertools import pairwise
 
 import pytest
 
+from starmart.operators import salting
 from starmart.operators.components import connected_components
 from starmart.operators.hierarchy import subtree_totals, trace_to_top
 from tests.comparison import assert_rows
@@ -25,6 +26,14 @@ HIERARCHIES = {
 }
 
 
+@pytest.fixture(autouse=True, params=["small", "salted"])
+def table_size(request, monkeypatch):
+    """Every test also runs with the salted joins that large graphs get."""
+    if request.param == "salted":
+        monkeypatch.setattr(salting, "SMALL_TABLE_ROWS", 0)
+        monkeypatch.setattr(salting, "_MIN_SAMPLED_ROWS", 1)
+
+
 def ancestry(parents, node):
     line = [node]
     while parents[line[-1]] in parents and parents[line[-1]] not in line:

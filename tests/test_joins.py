@@ -73,9 +73,9 @@ def test_a_small_side_is_broadcast_only_within_the_limit(sides, limit_bytes, bro
 
 def test_size_check_sees_long_text(frame):
     rows = frame("text STRING", [("x" * 5000,), (None,)])
-    assert fits_broadcast(rows, 6000)
-    assert not fits_broadcast(rows, 4000)
-    assert not fits_broadcast(rows.select(F.array("text").alias("texts")), 4000)
+    assert fits_broadcast(rows, limit_bytes=6000)
+    assert not fits_broadcast(rows, limit_bytes=4000)
+    assert not fits_broadcast(rows.select(F.array("text").alias("texts")), limit_bytes=4000)
 
 
 def test_join_types_that_would_give_wrong_rows_are_refused(sides):
