@@ -8,7 +8,7 @@ already rare. Readings that can't be right at all score at least ``IMPOSSIBLE``.
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import salted_join
+from starmart.operators.joins import join_small_right, salted_join
 from starmart.operators.salting import Salting
 from starmart.sources.extracts import read_extracts
 from starmart.storage.scratch import materialize
@@ -24,29 +24,23 @@ _MAX_DAY_HOURS = 24
 _MAX_ENTRY_LAG_DAYS = 366
 
 
-def score_readings(attendance: DataFrame, leave: DataFrame, job_history: DataFrame) -> DataFrame:
-    """Every reading with its ``expected_hours``, ``anomaly_score`` and the ``reason`` for a score of 3 or more."""
+def with_baselines(attendance: DataFrame, leave: DataFrame, job_history: DataFrame) -> DataFrame:
+    """Every reading with its day's ``day_hours`` and ``leave_hours``, and a baseline struct per scope."""
     day_total = (F.col("hours_worked") + F.greatest("leave_hours", F.lit(0))).cast("double")
     days = attended_days(day_entries(with_employee_day(attendance), leave))
     days = with_job_held(days, job_history, "work_date", one_per_day=True)
-    days = days.withColumn("employee", _baseline(day_total, Window.partitionBy("employee_id")))
-    days = materialize(days)
+    days = materialize(days.withColumn("employee", _baseline(day_total, Window.partitionBy("employee_id"))))
     jobs = materialize(days.groupBy("job_id").agg(_baseline(day_total).alias("job")))
-    reading = F.col("hours_worked").cast("double")
-    sites = materialize(attendance.groupBy("location_id").agg(_baseline(reading).alias("site")))
-
-    described = (
-        salted_join(
-            attendance.drop("note"),
-            days.withColumnRenamed("hours_worked", "day_hours"),
-            EMPLOYEE_DAY,
-            "left",
-            Salting.measure(attendance, "employee_id"),
-        )
-        .join(jobs, "job_id", "left")
-        .join(sites, "location_id", "left")
-    )
+    days = join_small_right(days, jobs, "job_id").withColumnRenamed("hours_worked", "day_hours")
+
+    sites = attendance.groupBy("location_id").agg(_baseline(F.col("hours_worked").cast("double")).alias("site"))
+    readings = join_small_right(attendance.drop("note"), materialize(sites), "location_id")
+    return salted_join(readings, days, EMPLOYEE_DAY, "left", Salting.measure(attendance, "employee_id"))
 
+
+def score_readings(attendance: DataFrame, leave: DataFrame, job_history: DataFrame) -> DataFrame:
+    """Every reading with its ``expected_hours``, ``anomaly_score`` and the ``reason`` for a score of 3 or more."""
+    reading = F.col("hours_worked").cast("double")
     on_leave = F.greatest("leave_hours", F.lit(0)).cast("double")
     # A reading taken during the day is short by design, so only an excess counts against it.
     is_interim = F.col("hours_worked") + 0.01 < F.col("day_hours")
@@ -62,7 +56,7 @@ def score_readings(attendance: DataFrame, leave: DataFrame, job_history: DataFra
         .when(F.col("employee_id").isNull(), "no employee")
         .when(entry_lag.isNull() | ~entry_lag.between(-1, _MAX_ENTRY_LAG_DAYS), "implausible date")
     )
-    scored = described.withColumns(
+    scored = with_baselines(attendance, leave, job_history).withColumns(
         {
             "fault": fault,
             "unusual": F.zeroifnull(_weighted_mean({scope: distance(scope) for scope in _WEIGHTS})),

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import each_of, start_of
 from starmart.models.features import category, clamp
 from starmart.operators.dedup import RECORDED_AT, current_rows
+from starmart.operators.joins import join_small_right
 from starmart.periods import RUN_DATE, add_months
 from starmart.sources.extracts import read_sources
 from starmart.sources.source_set import Sources
@@ -45,9 +46,10 @@ def snapshot_features(sources: Sources, snapshots: Sequence[date]) -> DataFrame:
         .select(*_PERSON, category("employment_type").alias("kind"), "hire_date")
     )
     people = materialize(staff.join(_activity(sources, snapshots), _PERSON, "left"))
-    peers = people.groupBy("snapshot", "kind").agg(F.avg("day_hours").alias("peer_hours"))
+    people = people.withColumn("peers", F.concat_ws(" ", F.col("snapshot").cast("string"), "kind"))
+    peers = materialize(people.groupBy("peers").agg(F.avg("day_hours").alias("peer_hours")))
     sick_days, seen_days = F.zeroifnull("sick_days"), F.zeroifnull("seen_days")
-    return people.join(materialize(peers), ["snapshot", "kind"]).select(
+    return join_small_right(people, peers, "peers").select(
         *_PERSON,
         clamp(F.coalesce(F.col("day_hours") / F.col("peer_hours"), F.lit(1.0)), 0.7, 1.3).alias("workload"),
         # Thirty days at a usual rate are added, so that one sick day in a first week means little.
@@ -107,7 +109,7 @@ def _as_seen(rows: DataFrame, snapshots: Sequence[date]) -> DataFrame:
 def _activity(sources: Sources, snapshots: Sequence[date]) -> DataFrame:
     """Each person's last year of work and sick days, as each snapshot saw it.
 
-    The snapshots are columns while rows are reduced, so attendance is shuffled once and not once each.
+    The snapshots are columns while rows are reduced, so attendance is shuffled only once.
     """
     readings = sources.optional("attendance").where((F.col("hours_worked") > 0) & (F.col("hours_worked") <= 24))
     sick_leave = sources.optional("leave_records").where(category("leave_type") == "sick")

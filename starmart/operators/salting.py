@@ -86,7 +86,7 @@ class Salting:
 NO_SALT = Salting()
 
 # One task gets through a table of this many rows in well under a second.
-SMALL_TABLE_ROWS = 200_000
+SMALL_TABLE_ROWS = 50_000
 
 
 def measure_if_large(rows: DataFrame, key: str, row_count: int) -> Salting:

@@ -1,17 +1,20 @@
 """Hours worked, by job, weekday, week and trailing period, and the people behind them."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_start
 from starmart.functions.numbers import HOURS_TOTAL, sum_or_zero
+from starmart.operators.joins import join_small_right
 from starmart.sources.catalog import expose_views
 from starmart.sources.extracts import read_extract, read_sources
 from starmart.sources.source_set import Sources
 from starmart.storage.loads import fold_into
 from starmart.storage.table import Database, Table, TableSpec
 from starmart.warehouse.dimensions import DETAIL_SOURCES, dim_date, dim_employee
-from starmart.warehouse.facts import WORK_SOURCES, employee_work, fact_employee_work
+from starmart.warehouse.facts import WORK_SOURCES, Staffing, employee_work, fact_employee_work
 from starmart.warehouse.records import current_values, weekly_totals, with_employee_day, work_days
 
 WORKER_SKETCHES = TableSpec(
@@ -37,11 +40,15 @@ GROUP BY ALL
 
 
 def hours_per_title(sources: Sources) -> DataFrame:
-    """Fact rows, distinct employees, hours and leave per job title and month."""
+    """Fact rows, distinct employees, hours and leave per job title and month.
+
+    Titles are joined to the job timeline rather than to the fact, in which one job may hold most rows.
+    """
     titles = current_values(sources.optional("jobs", "job_id", "job_title"), "job_id", "job_title")
+    staffing = Staffing.of(sources)
+    titled = join_small_right(staffing.jobs_held, titles.withColumn("job_title", F.trim("job_title")), "job_id")
     return (
-        employee_work(sources)
-        .join(titles.withColumn("job_title", F.trim("job_title")), "job_id", "left")
+        employee_work(sources, staffing=replace(staffing, jobs_held=titled))
         .groupBy("job_title", month_start("work_date").alias("month_start"))
         .agg(
             F.count("*").alias("work_days"),

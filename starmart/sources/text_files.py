@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from starmart.functions.text import single_line
 
-LINES_PER_PART = 250_000
+LINES_PER_PART = 50_000
 
 _BLOCK = ["path", "block_start"]
 _UPLOAD_FOLDER = r"/upload=([^/]*)/[^/]*\z"

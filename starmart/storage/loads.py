@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.columns import quoted
 from starmart.operators.changes import CHANGE_KIND, changed_rows
 from starmart.operators.dedup import greatest_rows
 from starmart.operators.joins import with_keys, without_keys
@@ -18,6 +19,9 @@ from starmart.storage.table import Table
 
 Partitions = Collection[int] | None
 
+# Table formats that carry out MERGE INTO themselves.
+MERGING_PROVIDERS = ("delta", "iceberg")
+
 
 def partitions_of(table: Table, rows: DataFrame) -> list[int] | None:
     """The partitions of ``table`` that some rows fall in. It costs a pass, so the rows should be cheap to read."""
@@ -56,6 +60,8 @@ def upsert(table: Table, batch: DataFrame, *, unique: bool = False, partitions:
     Pass ``unique=True`` to save a shuffle when the batch already has one row per key.
     """
     batch = _one_row_per_key(table, batch, unique)
+    if table.provider in MERGING_PROVIDERS:
+        return _merge(table, batch)
     if table.is_empty():
         return table.replace(batch)
     with located(table, batch, partitions) as (batch, partitions):
@@ -92,6 +98,17 @@ def restate(table: Table, rows: DataFrame, *, deletes: bool = True, partitions:
     return changes.rows
 
 
+def _merge(table: Table, batch: DataFrame) -> int:
+    same_key = " AND ".join(f"stored.{key} <=> batch.{key}" for key in map(quoted, table.keys))
+    with stage(batch, rows=F.count("*")) as staged:
+        batch.sparkSession.sql(
+            f"MERGE INTO {table.name} stored USING {{batch}} batch ON {same_key} "
+            "WHEN MATCHED THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *",
+            batch=staged.rows,
+        )
+        return staged.metrics["rows"]
+
+
 def _one_row_per_key(table: Table, batch: DataFrame, unique: bool) -> DataFrame:
     if not table.keys:
         raise ValueError(f"table {table.name} has no key to load on")

@@ -16,6 +16,7 @@ import random
 import re
 from collections.abc import Collection
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ from starmart.storage.scratch import shared_folder, unique_name
 _VERSION = re.compile(r"v\d+")
 _FIRST_VERSION = "v000000"
 _COMPLETE = "_COMPLETE"
+# Folders are hashed over at least this many shuffle partitions, so that two large ones rarely share a task.
+_MIN_WRITE_SLOTS = 512
 
 
 @dataclass(frozen=True)
@@ -128,6 +131,11 @@ class Table:
         self._recover(replay_last_rewrite=existed)
         self.schema = self.spark.table(self.name).schema
 
+    @property
+    def provider(self) -> str:
+        """The table's format: 'parquet', unless it was made elsewhere or by a ``ddl`` statement."""
+        return "parquet" if self.partitioning else self._details.get("Provider", "").lower()
+
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions. Stage them to keep them across a write."""
         rows = self.spark.table(self._stored_name)
@@ -210,11 +218,12 @@ class Table:
     def _writer(self, rows: DataFrame) -> tuple[DataFrameWriter, Observation]:
         """A writer of few, evenly sized files: rebalancing merges small folders and splits large ones."""
         rows = self.conform(rows)
-        folder_columns = []
         if self.partitioning:
+            slots = max(_MIN_WRITE_SLOTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
             rows = rows.withColumn(self.partitioning.column, self.partitioning.value)
-            folder_columns.append(self.partitioning.column)
-        rows = rows.hint("rebalance", *folder_columns)
+            rows = rows.hint("rebalance", slots, self.partitioning.column)
+        else:
+            rows = rows.hint("rebalance")
         if self._cluster_by:
             # Ordering by one number lets Spark use its radix sort.
             rows = rows.sortWithinPartitions(F.hash(self._cluster_by))
@@ -296,13 +305,15 @@ class Table:
         """Each partition's newest complete folder."""
         return {value: folder for v in self._complete_versions() for value, folder in self._partitions_in(v).items()}
 
+    @cached_property
+    def _details(self) -> dict[str, str]:
+        return {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._stored_name}").collect()}
+
     def _require_rewritable(self) -> None:
         """Moving the location of a table in another format, or with partitions of its own, would break it."""
         if self.partitioning:
             return
-        details = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()}
-        is_divided = "# Partition Information" in details or "Num Buckets" in details
-        if is_divided or details.get("Provider", "").lower() != "parquet":
+        if self.provider != "parquet" or "# Partition Information" in self._details or "Num Buckets" in self._details:
             raise ValueError(f"{self.name} must be a Parquet table without partitions or buckets to be rewritten")
 
 

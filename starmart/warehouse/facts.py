@@ -88,15 +88,18 @@ def staffed_days(entries: DataFrame, staffing: Staffing, plan: LookupPlan) -> Da
         # No filter is pushed below a generator, so the two parts keep one plan and share its scans and shuffles.
         staffed = staffed.withColumn("is_listed", F.explode(F.array(F.col("is_listed").isNotNull())))
         listed, unlisted = staffed.where("is_listed").drop("is_listed"), staffed.where("NOT is_listed")
-    ranked = unlisted.select("work_date", hash_key("job_id").alias("job_hk"), "hours_worked", "leave_hours", "job_id")
+    ranked = unlisted.select(hash_key("job_id").alias("job_hk"), *listed.drop("employee_id").columns)
     return listed.unionByName(greatest_rows(ranked, ["work_date"]).drop("job_hk"), allowMissingColumns=True)
 
 
-def employee_work(sources: Sources, salting: Salting = NO_SALT) -> DataFrame:
-    """The work fact with ``employee_id`` and ``job_id`` in place of their hashes."""
+def employee_work(sources: Sources, salting: Salting = NO_SALT, staffing: Staffing | None = None) -> DataFrame:
+    """The work fact with ``employee_id`` and ``job_id`` in place of their hashes.
+
+    Any further columns of the job timeline in ``staffing`` come along.
+    """
     attendance = sources.required("attendance", *EMPLOYEE_DAY, "hours_worked")
     leave = sources.optional("leave_records", *EMPLOYEE_DAY, "leave_hours")
-    staffing = Staffing.of(sources)
+    staffing = staffing or Staffing.of(sources)
     plan = replace(LookupPlan.measure("employee_id", staffing.histories), salting=salting)
     return staffed_days(day_entries(attendance, leave), staffing, plan)
 

@@ -12,6 +12,7 @@ from starmart.functions.numbers import HOURS, HOURS_TOTAL, money, or_zero
 from starmart.functions.text import trim_lower
 from starmart.operators.asof import LookupPlan, asof_join, timeline
 from starmart.operators.dedup import RECORDED_AT, current_rows
+from starmart.operators.joins import join_small_right
 
 EMPLOYEE_DAY = ("employee_id", "work_date")
 
@@ -34,7 +35,7 @@ def distinct_ids(rows: DataFrame, key: str, flag: str) -> DataFrame:
 
 def only_known(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
     """The rows with null in place of each ``key`` that ``known`` doesn't have."""
-    flagged = rows.join(distinct_ids(known, key, "_known"), key, "left")
+    flagged = join_small_right(rows, distinct_ids(known, key, "_known"), key)
     return flagged.withColumn(key, F.when(F.col("_known"), F.col(key))).select(*rows.columns)
 
 

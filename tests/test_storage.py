@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import functions as F
 
 from starmart.storage.layout import compact, sized_table_write, write_sized
@@ -166,6 +167,13 @@ def test_a_table_of_another_layout_takes_appends_but_no_rewrites(database, frame
     assert_rows(table.read(), STORED)
 
 
+def test_a_format_with_its_own_merge_is_asked_to_merge(database, frame, monkeypatch):
+    """Spark itself ships no such format, so this goes as far as a statement that resolves and is then refused."""
+    monkeypatch.setattr("starmart.storage.loads.MERGING_PROVIDERS", ("parquet",))
+    with pytest.raises(UnsupportedOperationException, match="MERGE INTO"):
+        upsert(database.table(PLAIN), frame(COLUMNS, BATCH))
+
+
 def test_compaction_keeps_the_rows_in_fewer_files(table, frame):
     for _ in range(3):
         table.append(frame(COLUMNS, STORED))
