@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from starmart.sources.catalog import bare_name
 from starmart.sources.schemas import SOURCE_NAMES
 from starmart.storage import files
-from starmart.storage.table import Partitioning, TableSpec
+from starmart.storage.spec import Partitioning, TableSpec
 
 CONFIG_SETTING = "spark.starmart.config"
 CONF_FOLDER = Path(__file__).parent / "conf"
@@ -27,6 +27,7 @@ _SPARK_SETTINGS = {
     "broadcast_threshold": "spark.sql.autoBroadcastJoinThreshold",
     "max_file_rows": "spark.sql.files.maxRecordsPerFile",
 }
+_LAYOUTS = {"partition_by_month": Partitioning.by_month, "partition_by_day": Partitioning.by_day}
 
 
 class ConfigurationError(ValueError):
@@ -122,18 +123,21 @@ def _target(entry: Mapping[str, Any], suffix: str) -> TableSpec:
     """An entry that says nothing about keys takes those of the standard table with its name."""
     spec = _table_spec(entry)
     standard = standard_targets().get(bare_name(spec.name, suffix))
-    return replace(spec, keys=standard.keys) if standard and "keys" not in entry else spec
+    if standard and "keys" not in entry:
+        spec = replace(spec, keys=standard.keys)
+    if spec.keys and any(entry[name] not in spec.keys for name in _LAYOUTS if name in entry):
+        raise ConfigurationError(f"target {spec.name} can be partitioned only by one of its keys")
+    return spec
 
 
 def _table_spec(entry: Mapping[str, Any]) -> TableSpec:
     if "name" not in entry:
         raise ConfigurationError(f"a target table has no name: {dict(entry)}")
-    layouts = {"partition_by_month": Partitioning.by_month, "partition_by_day": Partitioning.by_day}
     return TableSpec(
         name=entry["name"],
         columns=entry.get("columns"),
         keys=tuple(entry.get("keys") or ()),
-        partitioning=next((layout(entry[name]) for name, layout in layouts.items() if name in entry), None),
+        partitioning=next((layout(entry[name]) for name, layout in _LAYOUTS.items() if name in entry), None),
         cluster_by=entry.get("cluster_by"),
         ddl=entry.get("ddl"),
     )

@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     state = _stage_edges(pairs.where(F.col("high") != F.col("low")).withColumn("moved", F.lit(True)))
     while state.metrics["moved"]:
         with state as previous:
-            state = _stage_edges(_contract(previous.rows.drop("moved"), previous.metrics["edges"]))
+            state = _stage_edges(_shrink(previous.rows.drop("moved"), previous.metrics["edges"]))
 
     members = state.rows.select(F.col("high").alias("node"), F.col("low").alias("component"))
     sizes = members.groupBy("component").agg((F.count("*") + 1).alias("component_size"))
@@ -35,7 +35,7 @@ def _stage_edges(edges: DataFrame) -> Staged:
     return stage(distinct, edges=F.count("*"), moved=F.count_if("moved"))
 
 
-def _contract(edges: DataFrame, edge_count: int) -> DataFrame:
+def _shrink(edges: DataFrame, edge_count: int) -> DataFrame:
     """Hang each edge on its low end's least neighbour, then tie a node's lower neighbours to the least."""
 
     def with_least_neighbour(rows: DataFrame, end: str) -> DataFrame:

@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.concurrency import run_each
-from starmart.config import LoadConfig, read_config
+from starmart.config import LoadConfig, read_config, standard_targets
 from starmart.operators.salting import Salting
 from starmart.session import session_settings
 from starmart.sources.catalog import bare_name, scan_sources
@@ -101,10 +101,12 @@ def store_targets(
     """Upsert the dimensions side by side, then append the facts, so that no fact precedes its members."""
 
     def store(name: str) -> str:
+        # Builders give one row per standard key, which says nothing about a key configured otherwise.
+        unique = name in standard_targets() and set(standard_targets()[name].keys) <= set(tables[name].keys)
         if name in dimensions:
-            store_dimension(tables[name], dimensions[name])
+            store_dimension(tables[name], dimensions[name], unique)
         else:
-            store_fact(tables[name], facts[name])
+            store_fact(tables[name], facts[name], unique)
         if on_stored:
             on_stored(name)
         return name

@@ -33,7 +33,8 @@ from starmart.sources.source_set import Sources, empty_table, stack
 from starmart.sources.text_files import write_csv
 from starmart.storage.loads import append_new, upsert
 from starmart.storage.scratch import new_folder
-from starmart.storage.table import Database, Partitioning, Table, TableSpec
+from starmart.storage.spec import Partitioning, TableSpec
+from starmart.storage.table import Database, Table
 from starmart.warehouse.records import job_spells, job_timeline
 
 log = logging.getLogger(__name__)

@@ -12,7 +12,8 @@ from starmart.sources.catalog import expose_views
 from starmart.sources.extracts import read_extract, read_sources
 from starmart.sources.source_set import Sources
 from starmart.storage.loads import fold_into
-from starmart.storage.table import Database, Table, TableSpec
+from starmart.storage.spec import TableSpec
+from starmart.storage.table import Database, Table
 from starmart.warehouse.dimensions import DETAIL_SOURCES, dim_date, dim_employee
 from starmart.warehouse.facts import WORK_SOURCES, Staffing, employee_work, fact_employee_work
 from starmart.warehouse.records import current_values, weekly_totals, with_employee_day, work_days

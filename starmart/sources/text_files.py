@@ -2,6 +2,7 @@
 
 A text file lies in its folder either as itself, or as a subfolder ``upload=<name>`` of consecutive
 parts. :func:`write_text_files` makes the second form, which lets many tasks share one large file.
+A name that a file system might not take as it is appears there as ``~`` and its URL-safe Base64.
 """
 
 from collections.abc import Callable
@@ -16,7 +17,7 @@ LINES_PER_PART = 50_000
 
 _BLOCK = ["path", "block_start"]
 _UPLOAD_FOLDER = r"/upload=([^/]*)/[^/]*\z"
-_EMPTY_NAME_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_PLAIN_NAME = r"^[\w.-]+\z"
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -31,7 +32,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def write_text_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
     """Add a UTF-8 file to ``folder`` for each ``file_name``, with its ``line_text`` in ``line_no`` order."""
     (
-        lines.select(F.url_encode("file_name").alias("upload"), "line_no", "line_text")
+        lines.select(_folder_name(F.col("file_name")).alias("upload"), "line_no", "line_text")
         .repartitionByRange("upload", F.floor(F.col("line_no") / lines_per_part))
         .sortWithinPartitions("upload", "line_no")
         .select("upload", single_line("line_text").alias("value"))
@@ -51,20 +52,21 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
 
 
 def file_name_of(path: str) -> Column:
-    """The name of the file that a path URI belongs to.
-
-    The name in an ``upload=`` folder is percent-encoded three times: on writing, to keep it ASCII,
-    then as a folder name, and then as a URI.
-    """
+    """The name of the file that a path URI belongs to."""
     folder = F.regexp_extract(path, _UPLOAD_FOLDER, 1)
     own_name = F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B"))
     return (
         F.when(folder == "", F.url_decode(own_name))
-        .when(folder == _EMPTY_NAME_FOLDER, "")
-        .otherwise(F.url_decode(F.url_decode(F.url_decode(folder))))
+        .when(folder.startswith("~"), F.unbase64(F.translate(folder, "-_~", "+/")).cast("string"))
+        .otherwise(folder)
     )
 
 
+def _folder_name(name: Column) -> Column:
+    encoded = F.translate(F.base64(name.cast("binary")), "+/=\r\n", "-_")
+    return F.when(name.rlike(_PLAIN_NAME), name).otherwise(F.concat(F.lit("~"), encoded))
+
+
 def with_positions(lines: DataFrame) -> DataFrame:
     """Note the order in which :func:`scan_lines` read. Stage the result: another scan may split differently."""
     return lines.withColumn("position", F.monotonically_increasing_id())

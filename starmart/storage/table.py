@@ -1,81 +1,28 @@
 """External Parquet tables in the Spark catalog that can be appended to and rewritten safely.
 
-Spark can't overwrite a table it is reading, and an overwrite that stops halfway loses rows. So a
-rewrite goes to a new numbered folder, and the catalog is pointed there once it is complete::
-
-    <database root>/<table>.versions/layout.json           how the table is partitioned
-    <database root>/<table>.versions/v000000/              first location; appends start here
-    <database root>/<table>.versions/v000001/_COMPLETE     a rewrite of the table or of some partitions
-
-Nothing is ever deleted; :meth:`Table.superseded_folders` lists what a retention job may remove.
-Each table must have one writer at a time.
+A rewrite goes to a new folder, and the catalog is pointed there once it is complete. Each table must
+have one writer at a time.
 """
 
-import json
 import random
-import re
 from collections.abc import Collection
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import quoted
 from starmart.session import session_settings
 from starmart.storage import files
 from starmart.storage.scratch import shared_folder, unique_name
+from starmart.storage.spec import TableSpec
+from starmart.storage.versions import VersionFolders
 
-_VERSION = re.compile(r"v\d+")
-_FIRST_VERSION = "v000000"
-_COMPLETE = "_COMPLETE"
 # Folders are hashed over at least this many shuffle partitions, so that two large ones rarely share a task.
 _MIN_WRITE_SLOTS = 512
 
 
-@dataclass(frozen=True)
-class Partitioning:
-    """A folder column: a SQL expression over the table's key that gives a non-null integer."""
-
-    column: str
-    expression: str
-
-    @classmethod
-    def by_month(cls, day: str) -> "Partitioning":
-        """One folder per month, such as 202402, and folder 0 for null."""
-        return cls("month_no", f"coalesce(year({day}) * 100 + month({day}), 0)")
-
-    @classmethod
-    def by_day(cls, day: str) -> "Partitioning":
-        """One folder per day, for a table whose months are too large to rewrite for a correction."""
-        return cls("day_no", f"coalesce(year({day}) * 10000 + month({day}) * 100 + day({day}), 0)")
-
-    @classmethod
-    def by_id_block(cls, key: str, block_size: int = 1 << 17, folders: int = 4096) -> "Partitioning":
-        """Neighbouring ids share a folder, so a batch of recent ids touches few of them."""
-        return cls("id_block", f"coalesce(pmod({key} DIV {block_size}, {folders}), 0)")
-
-    @property
-    def value(self) -> Column:
-        return F.expr(self.expression).cast("int")
-
-
-@dataclass(frozen=True)
-class TableSpec:
-    """A table's name and key, and how to create it: from ``columns``, or by a ``ddl`` statement.
-
-    Rows with the same ``cluster_by`` value are written next to each other. A repeated hash key then
-    compresses away, which makes a fact's files several times smaller.
-    """
-
-    name: str
-    columns: str | None = None
-    keys: tuple[str, ...] = ()
-    partitioning: Partitioning | None = None
-    cluster_by: str | None = None
-    ddl: str | None = None
-
-
 @dataclass(frozen=True)
 class Database:
     """A catalog database and the folder under which its tables are stored."""
@@ -116,13 +63,12 @@ class Table:
         self.spark = database.spark
         self.name = f"{database.name}.{spec.name}"
         self.keys = spec.keys
-        self._last_version: int | None = None
         self._cluster_by = spec.cluster_by
-        self._folder = f"{database.root}/{spec.name}.versions"
+        self._versions = VersionFolders(self.spark, f"{database.root}/{spec.name}.versions")
 
         existed = database.has_table(spec.name)
         is_plain_table = self.spark.catalog.getTable(self.name).tableType != "VIEW" if existed else bool(spec.ddl)
-        self.partitioning = None if is_plain_table else self._settle_layout(spec.partitioning)
+        self.partitioning = None if is_plain_table else self._versions.settle_layout(spec.partitioning)
         self._stored_name = f"{self.name}_data" if self.partitioning else self.name
         if existed:
             self.spark.catalog.refreshTable(self._stored_name)
@@ -176,8 +122,8 @@ class Table:
         writer, written = self._writer(rows)
         if self.partitioning:
             writer.partitionBy(self.partitioning.column).parquet(folder)
-            filled = set(self._partitions_in(folder))
-            replaced = {*self._partition_folders(), *filled} if partitions is None else set(partitions)
+            filled = set(self._versions.partitions_in(folder))
+            replaced = {*self._versions.live_partitions(), *filled} if partitions is None else set(partitions)
             if not filled <= replaced:
                 raise ValueError(f"rows for {self.name} fall outside the partitions being replaced")
             for emptied in replaced - filled:
@@ -189,31 +135,17 @@ class Table:
 
     def next_folder(self) -> str:
         """Where to write the next rewrite. It stays invisible until passed to :meth:`publish`."""
-        if self._last_version is None:
-            self._require_rewritable()
-            self._last_version = max((int(name[1:]) for name in self._version_names()), default=0)
-        while True:
-            self._last_version += 1
-            if not files.exists(self.spark, folder := f"{self._folder}/v{self._last_version:06d}"):
-                return folder
+        self._require_rewritable()
+        return self._versions.unused()
 
     def publish(self, folder: str) -> None:
         """Mark a rewrite as complete and point the catalog at it."""
-        files.touch(self.spark, f"{folder}/{_COMPLETE}")
+        self._versions.mark_complete(folder)
         self._point_at(folder)
 
     def superseded_folders(self) -> list[str]:
-        """Folders of complete writes that the table no longer reads."""
-        versions = self._complete_versions()
-        if not self.partitioning:
-            return versions[:-1]
-        in_use = set(self._partition_folders().values())
-        superseded = []
-        for version in versions:
-            folders = set(self._partitions_in(version).values())
-            still_needed = folders & in_use or version.endswith(_FIRST_VERSION)
-            superseded += sorted(folders - in_use) if still_needed else [version]
-        return superseded
+        """Folders that the table no longer reads, for a retention job to remove."""
+        return self._versions.superseded(partitioned=self.partitioning is not None)
 
     def _writer(self, rows: DataFrame) -> tuple[DataFrameWriter, Observation]:
         """A writer of few, evenly sized files: rebalancing merges small folders and splits large ones."""
@@ -230,26 +162,17 @@ class Table:
         written = Observation()
         return rows.observe(written, F.count("*").alias("rows")).write, written
 
-    def _settle_layout(self, wanted: Partitioning | None) -> Partitioning | None:
-        """The partitioning that the table was first made with. Under any other, its folders would be misread."""
-        path = f"{self._folder}/layout.json"
-        if recorded := files.read_text(self.spark, path):
-            return json.loads(recorded, object_hook=lambda fields: Partitioning(**fields))
-        files.write_text(self.spark, path, json.dumps(wanted and asdict(wanted)))
-        return wanted
-
     def _create(self, spec: TableSpec) -> None:
         if spec.ddl:
             self.spark.sql(spec.ddl)
             return
         if not spec.columns:
             raise ValueError(f"table {self.name} doesn't exist and has no definition")
-        location = f"{self._folder}/{_FIRST_VERSION}"
-        files.make_folder(self.spark, location)
+        files.make_folder(self.spark, self._versions.first)
         layout = f"PARTITIONED BY ({self.partitioning.column} INT)" if self.partitioning else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._stored_name} ({spec.columns}) "
-            f"USING parquet {layout} LOCATION {_literal(location)}"
+            f"USING parquet {layout} LOCATION {_literal(self._versions.first)}"
         )
         if self.partitioning:
             self.spark.sql(
@@ -259,8 +182,8 @@ class Table:
     def _recover(self, replay_last_rewrite: bool) -> None:
         """Bring the catalog up to the folders, after a stop before it was told or in a new catalog."""
         if self.partitioning:
-            self._add_partitions(self._partition_folders())
-        rewrites = [folder for folder in self._complete_versions() if not folder.endswith(_FIRST_VERSION)]
+            self._add_partitions(self._versions.live_partitions())
+        rewrites = self._versions.rewrites()
         if rewrites and (replay_last_rewrite or not self.partitioning):
             self._point_at(rewrites[-1])
 
@@ -268,7 +191,7 @@ class Table:
         if not self.partitioning:
             self.spark.sql(f"ALTER TABLE {self._stored_name} SET LOCATION {_literal(version)}")
             return
-        folders = self._partitions_in(version)
+        folders = self._versions.partitions_in(version)
         registered = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self._stored_name}").collect()}
         self._add_partitions(folders)
         for value, folder in folders.items():
@@ -285,26 +208,6 @@ class Table:
         if clauses:
             self.spark.sql(f"ALTER TABLE {self._stored_name} ADD IF NOT EXISTS {' '.join(clauses)}")
 
-    def _version_names(self) -> list[str]:
-        names = filter(_VERSION.fullmatch, files.child_names(self.spark, self._folder))
-        return sorted(names, key=lambda name: int(name[1:]))
-
-    def _complete_versions(self) -> list[str]:
-        return [
-            f"{self._folder}/{name}"
-            for name in self._version_names()
-            if name == _FIRST_VERSION or files.exists(self.spark, f"{self._folder}/{name}/{_COMPLETE}")
-        ]
-
-    def _partitions_in(self, version: str) -> dict[int, str]:
-        prefix = f"{self.partitioning.column}="
-        names = (name for name in files.child_names(self.spark, version) if name.startswith(prefix))
-        return {int(name.removeprefix(prefix)): f"{version}/{name}" for name in names}
-
-    def _partition_folders(self) -> dict[int, str]:
-        """Each partition's newest complete folder."""
-        return {value: folder for v in self._complete_versions() for value, folder in self._partitions_in(v).items()}
-
     @cached_property
     def _details(self) -> dict[str, str]:
         return {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._stored_name}").collect()}

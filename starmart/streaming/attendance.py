@@ -11,7 +11,8 @@ from starmart.sources.extracts import read_sources
 from starmart.sources.schemas import SOURCE_SCHEMAS
 from starmart.sources.source_set import stack
 from starmart.storage.loads import fold_into, located, partitions_of
-from starmart.storage.table import Database, Partitioning, TableSpec
+from starmart.storage.spec import Partitioning, TableSpec
+from starmart.storage.table import Database
 from starmart.streaming.job import Landing, StreamingJob, replay
 from starmart.warehouse.records import EMPLOYEE_DAY, with_employee_day
 

@@ -9,7 +9,8 @@ from starmart.sources.extracts import read_extracts
 from starmart.sources.text_files import file_name_of, number_lines, scan_lines, with_positions
 from starmart.storage.loads import append_new
 from starmart.storage.scratch import new_folder, stage
-from starmart.storage.table import Database, TableSpec
+from starmart.storage.spec import TableSpec
+from starmart.storage.table import Database
 from starmart.streaming.job import DELIVERIES, Landing, StreamingJob
 from starmart.timesheets.intake import TimesheetTables, restore_uploads
 from starmart.timesheets.parsing import read_header, validate

@@ -15,7 +15,8 @@ from starmart.sources.schemas import SOURCE_SCHEMAS
 from starmart.sources.source_set import Sources, stack
 from starmart.storage.loads import fold_into, partitions_of, upsert
 from starmart.storage.scratch import materialize, stage
-from starmart.storage.table import Database, Partitioning, TableSpec
+from starmart.storage.spec import Partitioning, TableSpec
+from starmart.storage.table import Database
 from starmart.streaming.job import Landing, StreamingJob, replay
 from starmart.warehouse.dimensions import DETAIL_SOURCES, EMPLOYEE_SOURCES, employee_members
 from starmart.warehouse.facts import (

@@ -15,7 +15,8 @@ from starmart.sources.extracts import read_extract, read_extracts
 from starmart.sources.text_files import file_name_of, number_lines, scan_lines, with_positions, write_text_files
 from starmart.storage.loads import Partitions, append_new, located
 from starmart.storage.scratch import materialize, new_folder
-from starmart.storage.table import Database, Partitioning, Table, TableSpec
+from starmart.storage.spec import Partitioning, TableSpec
+from starmart.storage.table import Database, Table
 from starmart.timesheets.parsing import FIELDS, read_header, split_entries, validate, with_headers
 
 _ENTRY_COLUMNS = "file_name STRING, line_no INT, employee_id BIGINT, work_date DATE, hours_worked DECIMAL(10,2)"

@@ -12,7 +12,8 @@ from starmart.operators.running import LastBefore, NextValue, SumBefore, scan_gr
 from starmart.operators.salting import Salting
 from starmart.sources.extracts import read_extract, read_sources
 from starmart.sources.source_set import Sources, stack
-from starmart.storage.table import Database, TableSpec
+from starmart.storage.spec import TableSpec
+from starmart.storage.table import Database
 from starmart.warehouse.dimensions import DETAIL_SOURCES, EMPLOYEE_SOURCES, clean_detail
 from starmart.warehouse.records import job_timeline
 

@@ -18,7 +18,8 @@ from starmart.periods import ATTENDANCE_LOOKBACK_DAYS, LEAVE_LOOKBACK_DAYS, PREV
 from starmart.sources.extracts import read_extract, read_sources
 from starmart.sources.source_set import Sources, recorded_before, recorded_since, stack
 from starmart.storage.loads import restate, upsert
-from starmart.storage.table import Database, Partitioning, Table, TableSpec
+from starmart.storage.spec import Partitioning, TableSpec
+from starmart.storage.table import Database, Table
 from starmart.warehouse.dimensions import EMPLOYEE_SOURCES, dim_employee
 from starmart.warehouse.facts import WORK_SOURCES, fact_employee_work, fact_payroll
 from starmart.warehouse.records import monthly_totals, with_employee_day

@@ -14,7 +14,8 @@ from starmart.config import standard_targets
 from starmart.sources.extracts import read_sources
 from starmart.sources.source_set import Sources
 from starmart.storage.loads import append_new, upsert
-from starmart.storage.table import Database, Partitioning, Table, TableSpec
+from starmart.storage.spec import Partitioning, TableSpec
+from starmart.storage.table import Database, Table
 from starmart.warehouse import dimensions, facts
 
 log = logging.getLogger(__name__)
@@ -55,15 +56,15 @@ EMPLOYEE_MONTHS = TableSpec(
 )
 
 
-def store_dimension(table: Table, rows: DataFrame) -> None:
+def store_dimension(table: Table, rows: DataFrame, unique: bool = True) -> None:
     """Upsert on the dimension's key; a dimension without one is appended."""
-    written = upsert(table, rows, unique=True) if table.keys else table.append(rows)
+    written = upsert(table, rows, unique=unique) if table.keys else table.append(rows)
     log.info("dimension %s: wrote %d rows", table.name, written)
 
 
-def store_fact(table: Table, rows: DataFrame) -> None:
+def store_fact(table: Table, rows: DataFrame, unique: bool = True) -> None:
     """Append the rows whose key is new; a fact without a key takes all of them."""
-    written = append_new(table, rows, unique=True) if table.keys else table.append(rows)
+    written = append_new(table, rows, unique=unique) if table.keys else table.append(rows)
     log.info("fact %s: appended %d rows", table.name, written)
 
 

@@ -46,7 +46,8 @@ _HEADERS = [
     'employee_id,work"date,hours_worked',
     "",
 ]
-_FILE_NAMES = ["a b+c%20.csv", "_hidden.csv", ".dot", "ü/../ノ=*?.csv", "", *(f"sheet_{n}.csv" for n in range(16))]
+_FILE_NAMES = ["a b+c%20.csv", "_hidden.csv", ".dot", "ü/../ノ=*?.csv", "", "табель" * 14]
+_FILE_NAMES += [f"sheet_{n}.csv" for n in range(15)]
 
 
 def write_awkward_extracts(folder: Path, data_model: Path, seed: int = 0, empty: bool = False) -> str:

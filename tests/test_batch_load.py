@@ -16,7 +16,7 @@ from starmart.session import session_settings
 from starmart.sources.catalog import expose_views, scan_sources
 from starmart.sources.source_set import SourceError, Sources, lower_case_columns
 from starmart.storage.scratch import unique_name
-from starmart.storage.table import TableSpec
+from starmart.storage.spec import TableSpec
 from starmart.warehouse.dimensions import dim_date
 from starmart.warehouse.facts import fact_employee_work, fact_payroll
 from tests.comparison import assert_matches_sql, assert_rows, bag, physical_plan
@@ -105,6 +105,22 @@ def test_unusable_configurations_fail_clearly(spark, tmp_path):
     (tmp_path / "typo.json").write_text(json.dumps({"source_filter": {}}))
     with pytest.raises(ConfigurationError, match="unknown settings: source_filter"):
         read_config(spark, STANDARD_CONFIG, str(tmp_path / "typo.json"))
+    with pytest.raises(ConfigurationError, match="only by one of its keys"):
+        read_config(spark, STANDARD_CONFIG, target_tables=[{"name": "dim_employee", "partition_by_day": "birth_date"}])
+
+
+def test_targets_may_have_other_keys_and_layouts(spark, awkward_dir):
+    targets = [
+        {"name": "dim_employee", "columns": "gender STRING, employee_id BIGINT", "keys": ["gender"]},
+        {"name": "fact_employee_work", "columns": "employee_hk STRING, work_date DATE"},
+    ]
+    targets[1]["partition_by_day"] = "work_date"
+    config = extracts_config(spark, awkward_dir, target_tables=targets)
+    run_load(spark, config)
+    tables = run_load(spark, config).tables
+    kept = {"dim_employee": "gender, max(employee_id) AS employee_id", "fact_employee_work": "employee_hk, work_date"}
+    for name, columns in kept.items():
+        assert_matches_sql(tables[name].read(), f"SELECT {columns} FROM ({TARGETS[name]}) GROUP BY ALL", awkward_dir)
 
 
 def test_the_lookback_reaches_the_file_scan(spark, small_dir):

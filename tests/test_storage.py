@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from starmart.storage.layout import compact, sized_table_write, write_sized
 from starmart.storage.loads import append_new, fold_into, restate, upsert
 from starmart.storage.scratch import shared_folder, stage, unique_name
-from starmart.storage.table import Database, Partitioning, Table, TableSpec
+from starmart.storage.spec import Partitioning, TableSpec
+from starmart.storage.table import Database, Table
 from tests.comparison import assert_rows, bag, duck
 
 COLUMNS = "k INT, v STRING"
