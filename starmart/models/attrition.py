@@ -80,7 +80,8 @@ def fit_attrition_model(features: DataFrame, employees: DataFrame) -> PipelineMo
 
 
 def score_attrition(model: PipelineModel, features: DataFrame) -> DataFrame:
-    probability = vector_to_array(F.col("probability"))[1]
+    """Each person's ``leave_probability``, to six places so that the order of summation doesn't show."""
+    probability = F.round(vector_to_array(F.col("probability"))[1], 6)
     return model.transform(features).select("employee_id", probability.alias("leave_probability"))
 
 

@@ -153,7 +153,8 @@ def _join_periods(facts: DataFrame, changes: DataFrame, keys: Sequence[str], at:
         in_order = Window.partitionBy(*renamed.values()).orderBy("_from")
         periods = periods.withColumn("_until", F.lead("_from").over(in_order))
         matches += [F.col(at) >= F.col("_from"), F.col("_until").isNull() | (F.col(at) < F.col("_until"))]
-    joined = facts.join(F.broadcast(periods) if broadcast else periods, matches, "left")
+    # Without a hint the planner would go by compressed size, and might broadcast what was measured as too large.
+    joined = facts.join(periods.hint("broadcast" if broadcast else "shuffle_merge"), matches, "left")
     return joined.drop(*renamed.values(), "_from", "_until")
 
 

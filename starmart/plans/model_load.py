@@ -102,7 +102,8 @@ def _only_members(rows: DataFrame, column: ColumnModel, dimension: Table, source
         flagged = rows.join(F.broadcast(members), column.name, "left")
     else:
         values = rows if column.expression else _mapped(sources, column.source, [column], [], "greatest")
-        flagged = salted_join(rows, members, column.name, "left", Salting.measure(values, column.name))
+        salting = Salting.measure(values, column.name)
+        flagged = salted_join(rows, members.hint("shuffle_merge"), column.name, "left", salting)
     return flagged.withColumn(column.name, F.when(F.col("_member"), F.col(quoted(column.name)))).drop("_member")
 
 
