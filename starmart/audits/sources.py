@@ -100,7 +100,7 @@ def profile_columns(sources: Sources) -> DataFrame:
 
 
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column of the ten sources."""
+    """Rows, nulls, distinct values and untidy text per source column, to know the input before loading it."""
     return profile_columns(read_sources(spark, data_dir))
 
 

@@ -43,14 +43,17 @@ GROUP BY ALL
 def hours_per_title(sources: Sources) -> DataFrame:
     """Fact rows, distinct employees, hours and leave per job title and month.
 
-    Titles are joined to the job timeline rather than to the fact, in which one job may hold most rows.
+    The least job with a title stands for it. That number is put on the job timeline, so the fact, in
+    which one job may hold most rows, is never joined by job and never carries the text.
     """
-    titles = current_values(sources.optional("jobs", "job_id", "job_title"), "job_id", "job_title")
+    jobs = current_values(sources.optional("jobs", "job_id", "job_title"), "job_id", "job_title")
+    jobs = jobs.dropna().withColumn("job_title", F.trim("job_title"))
+    titles = jobs.groupBy("job_title").agg(F.min("job_id").alias("title_id"))
     staffing = Staffing.of(sources)
-    titled = join_small_right(staffing.jobs_held, titles.withColumn("job_title", F.trim("job_title")), "job_id")
-    return (
+    titled = join_small_right(staffing.jobs_held, jobs.join(titles, "job_title").drop("job_title"), "job_id")
+    totals = (
         employee_work(sources, staffing=replace(staffing, jobs_held=titled))
-        .groupBy("job_title", month_start("work_date").alias("month_start"))
+        .groupBy("title_id", month_start("work_date").alias("month_start"))
         .agg(
             F.count("*").alias("work_days"),
             F.count_distinct("employee_id").alias("employee_count"),
@@ -58,6 +61,7 @@ def hours_per_title(sources: Sources) -> DataFrame:
             sum_or_zero("leave_hours", HOURS_TOTAL).alias("leave_hours"),
         )
     )
+    return totals.join(titles, "title_id", "left").select("job_title", *totals.columns[1:])
 
 
 def hours_by_job_month(spark: SparkSession, data_dir: str) -> DataFrame:

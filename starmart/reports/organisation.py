@@ -61,5 +61,5 @@ def department_costs(departments: DataFrame, employees: DataFrame, payroll: Data
 
 
 def department_tree_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payroll rolled up the department tree."""
+    """Each department's own payroll and that of all units below it."""
     return department_costs(*read_extracts(spark, data_dir, "departments", "employees", "payroll_transactions"))
