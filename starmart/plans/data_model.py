@@ -39,7 +39,7 @@ SHEET_COLUMNS = ("target_table", "target_column", "data_type", "source_table", "
 MAX_SHEET_ROWS = 100_000
 
 _TABLE_NAME = re.compile(r"\w+", re.ASCII)
-_DATA_TYPE = re.compile(r"string|int|bigint|date|decimal\(\s*(\d+)\s*,\s*(\d+)\s*\)", re.ASCII)
+_DECIMAL_TYPE = re.compile(r"decimal\(\s*(\d+)\s*,\s*(\d+)\s*\)", re.ASCII)
 _MAX_PRECISION = 38
 
 
@@ -47,8 +47,8 @@ _MAX_PRECISION = 38
 class ColumnModel:
     """A target column: a source column put through ``rules``, or a SQL ``expression`` over earlier ones.
 
-    With a ``lookup``, the value is kept only if it is a key of that stored target. ``default`` stands
-    in for null.
+    A source column can become a string, bigint, date or decimal, and an expression any Spark type. With a
+    ``lookup``, the value is kept only if it is a key of that stored target. ``default`` stands in for null.
     """
 
     name: str
@@ -198,13 +198,12 @@ def _problems(table: TableModel, sources: Sources, sound: Mapping[str, TableMode
 def _column_problems(
     table: TableModel, column: ColumnModel, sources: Sources, sound: Mapping[str, TableModel]
 ) -> Iterator[str]:
-    data_type = _DATA_TYPE.fullmatch(column.data_type.lower())
-    if not data_type or (data_type[1] and not max(1, int(data_type[2])) <= int(data_type[1]) <= _MAX_PRECISION):
-        yield f"unknown type {column.data_type!r}"
     if column.lookup and (column.lookup not in sound or len(sound[column.lookup].keys) > 1):
         yield f"{column.lookup} isn't a loaded target with a single key column"
     if column.expression:
         return
+    if not _is_mappable_type(column.data_type):
+        yield f"unknown type {column.data_type!r}"
     if column.source not in (table.source, *(join.source for join in table.joins)):
         yield "it reads several sources without a join"
     yield from _unknown_columns(sources, column.source, [column.column])
@@ -215,6 +214,13 @@ def _column_problems(
             yield f"unknown rule {rule}"
 
 
+def _is_mappable_type(data_type: str) -> bool:
+    if decimal := _DECIMAL_TYPE.fullmatch(data_type.lower()):
+        precision, scale = map(int, decimal.groups())
+        return max(1, scale) <= precision <= _MAX_PRECISION
+    return data_type.lower() in ("string", "bigint", "date")
+
+
 def _unknown_columns(sources: Sources, source: str, columns: Iterable[str]) -> Iterator[str]:
     try:
         known = sources.optional(source).columns

@@ -147,7 +147,7 @@ def _convert(value: Column, from_type: str, to_type: str) -> Column:
         return parse_decimal(value, to_type)
     if "string" not in (from_type, to_type) and from_type.startswith(("date", "timestamp")) != (to_type == "date"):
         return F.lit(None).cast(to_type)
-    if from_type.startswith("decimal") and to_type.endswith("int"):
+    if from_type.startswith("decimal") and to_type == "bigint":
         value = F.round(value)
     return value.try_cast(to_type)
 

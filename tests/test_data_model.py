@@ -30,7 +30,8 @@ def sheet(spark, tmp_path):
 
 
 def looking_up(name, dimension=None, **options):
-    return TableModel(name, "notes", ["id"], [ColumnModel("id", "int", "notes", "id", lookup=dimension)], **options)
+    key = ColumnModel("id", "bigint", "notes", "id", lookup=dimension)
+    return TableModel(name, "notes", ["id"], [key], **options)
 
 
 def test_the_star_model_gives_the_tables_of_the_batch_load(spark, awkward_dir):
