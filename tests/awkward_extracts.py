@@ -69,7 +69,7 @@ def write_awkward_extracts(folder: Path, data_model: Path, seed: int = 0, empty:
 
 
 def _pools(rng: random.Random) -> dict[str, list]:
-    ids = [*range(-2, 45), 2**63 - 1]
+    ids = [*range(-2, 44), 2**63 - 1, -(2**63)]
     edges = [date(2023, 12, 31), date(2024, 2, 29), date(2024, 5, 2), date(2024, 5, 29), date(2024, 6, 30)]
     days = [edge + timedelta(days=step) for edge in edges for step in range(-4, 5)]
     spell_days = [*days[::3], *(date(2023, 5, 31) + timedelta(days=30 * n + n // 2) for n in range(15))]
@@ -93,7 +93,7 @@ def _pools(rng: random.Random) -> dict[str, list]:
         "leave_type": ["annual", " SICK ", "sick\t", "training", "Parental", "unpaid", "other", ""],
         "pay_type": [*["regular"] * 5, " Regular ", "regular\t", "bonus", ""],
         "annual_salary": _NUMBERS,
-        **dict.fromkeys(["work_date", "pay_date"], [*days, date(2014, 1, 1), date(2034, 6, 1)]),
+        **dict.fromkeys(["work_date", "pay_date"], [*days, date.min, date(1582, 10, 10), date(1969, 12, 31), date.max]),
         **dict.fromkeys(["hire_date", "start_date"], [*spell_days, date(2004, 1, 5), date(2022, 7, 1), date.max]),
         **dict.fromkeys(["termination_date", "end_date"], [*spell_days, *[None] * 12, date.max, date(9999, 12, 30)]),
         **dict.fromkeys(["hours_worked", "leave_hours"], hours),
