@@ -83,6 +83,7 @@ MAX_COINCIDENCES = 0.01
 _FIELDS = ("first", "last", "born", "mailbox")
 # Roughly how many more people have a value within one slip than have the value itself.
 _SLIP_FACTORS = {"first": 2, "last": 2, "born": 40}
+_TYPED_LENGTHS = (4, 200)
 # Accented letters, and the plain letters that people type for them.
 _ACCENTED = "àáâãäåçèéêëìíîïłñòóôõöøùúûüýÿ"
 _PLAIN = "aaaaaaceeeeiiiilnoooooouuuuyy"
@@ -181,10 +182,11 @@ def _slip_variants(text: Column) -> Column:
     """Hashes of a text and of each way to drop one character from it.
 
     Two texts share a variant if one has a character added, dropped, replaced or swapped with its
-    neighbour. Texts under four characters have to be equal.
+    neighbour. Texts too short to tell a slip from another name, or too long to have been typed as a
+    name, have to be equal as a whole.
     """
     length = F.length(text)
-    last_dropped = F.when(length >= 4, length).otherwise(0)
+    last_dropped = F.when(length.between(*_TYPED_LENGTHS), length).otherwise(0)
 
     def without(position: Column) -> Column:
         return F.xxhash64(F.concat(F.left(text, position - 1), text.substr(position + 1, length)))

@@ -1,13 +1,10 @@
 """Hours worked, by job, weekday, week and trailing period, and the people behind them."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_start
 from starmart.functions.numbers import HOURS_TOTAL, sum_or_zero
-from starmart.operators.joins import join_small_right
 from starmart.sources.catalog import expose_views
 from starmart.sources.extracts import read_extract, read_sources
 from starmart.sources.source_set import Sources
@@ -15,7 +12,7 @@ from starmart.storage.loads import fold_into
 from starmart.storage.spec import TableSpec
 from starmart.storage.table import Database, Table
 from starmart.warehouse.dimensions import DETAIL_SOURCES, dim_date, dim_employee
-from starmart.warehouse.facts import WORK_SOURCES, Staffing, employee_work, fact_employee_work
+from starmart.warehouse.facts import WORK_SOURCES, employee_work, fact_employee_work
 from starmart.warehouse.records import current_values, weekly_totals, with_employee_day, work_days
 
 WORKER_SKETCHES = TableSpec(
@@ -47,12 +44,10 @@ def hours_per_title(sources: Sources) -> DataFrame:
     which one job may hold most rows, is never joined by job and never carries the text.
     """
     jobs = current_values(sources.optional("jobs", "job_id", "job_title"), "job_id", "job_title")
-    jobs = jobs.dropna().withColumn("job_title", F.trim("job_title"))
+    jobs = jobs.withColumn("job_title", F.trim("job_title"))
     titles = jobs.groupBy("job_title").agg(F.min("job_id").alias("title_id"))
-    staffing = Staffing.of(sources)
-    titled = join_small_right(staffing.jobs_held, jobs.join(titles, "job_title").drop("job_title"), "job_id")
     totals = (
-        employee_work(sources, staffing=replace(staffing, jobs_held=titled))
+        employee_work(sources, jobs=jobs.join(titles, "job_title", "left").drop("job_title"))
         .groupBy("title_id", month_start("work_date").alias("month_start"))
         .agg(
             F.count("*").alias("work_days"),

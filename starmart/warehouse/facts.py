@@ -39,10 +39,12 @@ class Staffing:
     histories: tuple[DataFrame, ...]
 
     @classmethod
-    def of(cls, sources: Sources) -> "Staffing":
+    def of(cls, sources: Sources, jobs: DataFrame | None = None) -> "Staffing":
+        """``jobs`` may give one row per known job, with further fixed-width columns for the timeline."""
         ids = sources.required("employees", "employee_id").select("employee_id")
         spells = job_spells(sources.optional("job_history", "employee_id", "job_id", "start_date"))
-        jobs_held = only_known(job_timeline(spells), sources.optional("jobs", "job_id"), "job_id")
+        known_jobs = _ids(sources, "jobs", "job_id") if jobs is None else jobs
+        jobs_held = only_known(job_timeline(spells), known_jobs, "job_id")
         return cls(distinct_ids(ids, "employee_id", "is_listed"), jobs_held, (ids, spells))
 
 
@@ -92,14 +94,11 @@ def staffed_days(entries: DataFrame, staffing: Staffing, plan: LookupPlan) -> Da
     return listed.unionByName(greatest_rows(ranked, ["work_date"]).drop("job_hk"), allowMissingColumns=True)
 
 
-def employee_work(sources: Sources, salting: Salting = NO_SALT, staffing: Staffing | None = None) -> DataFrame:
-    """The work fact with ``employee_id`` and ``job_id`` in place of their hashes.
-
-    Any further columns of the job timeline in ``staffing`` come along.
-    """
+def employee_work(sources: Sources, salting: Salting = NO_SALT, jobs: DataFrame | None = None) -> DataFrame:
+    """The work fact with ``employee_id`` and ``job_id`` in place of their hashes, and any columns of ``jobs``."""
     attendance = sources.required("attendance", *EMPLOYEE_DAY, "hours_worked")
     leave = sources.optional("leave_records", *EMPLOYEE_DAY, "leave_hours")
-    staffing = staffing or Staffing.of(sources)
+    staffing = Staffing.of(sources, jobs)
     plan = replace(LookupPlan.measure("employee_id", staffing.histories), salting=salting)
     return staffed_days(day_entries(attendance, leave), staffing, plan)
 
@@ -150,8 +149,8 @@ def connected_payroll(sources: Sources) -> DataFrame:
         end=None,
         values=[RECORDED_AT, "department_id", "location_id"],
     ).drop(RECORDED_AT)
-    placements = only_known(placements, sources.optional("departments", "department_id"), "department_id")
-    placements = only_known(placements, sources.optional("office_locations", "location_id"), "location_id")
+    for table, key in (("departments", "department_id"), ("office_locations", "location_id")):
+        placements = only_known(placements, _ids(sources, table, key), key)
 
     staffing = Staffing.of(sources)
     placed = look_up(
@@ -198,3 +197,7 @@ def employee_months(sources: Sources) -> DataFrame:
         .select(hash_key("employee_id").alias("employee_hk"), "*")
         .drop("employee_id")
     )
+
+
+def _ids(sources: Sources, table: str, key: str) -> DataFrame:
+    return sources.optional(table, key).select(key).distinct()

@@ -33,10 +33,10 @@ def distinct_ids(rows: DataFrame, key: str, flag: str) -> DataFrame:
     return rows.select(key).distinct().withColumn(flag, F.lit(True))
 
 
-def only_known(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
-    """The rows with null in place of each ``key`` that ``known`` doesn't have."""
-    flagged = join_small_right(rows, distinct_ids(known, key, "_known"), key)
-    return flagged.withColumn(key, F.when(F.col("_known"), F.col(key))).select(*rows.columns)
+def only_known(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """Join one row per member, and put null in place of each ``key`` that isn't a member's."""
+    flagged = join_small_right(rows, members.withColumn("_known", F.lit(True)), key)
+    return flagged.withColumn(key, F.when(F.col("_known"), F.col(key))).drop("_known")
 
 
 def payments(payroll: DataFrame) -> DataFrame:
