@@ -57,6 +57,10 @@ def _climb(nodes: DataFrame, key: str, parent: str, measures: Sequence[str]) ->
 
     The nodes that some pointer lands on only get fewer from pass to pass. Once their number stands
     still they are exactly the members of loops, and whoever still climbs is in or below one.
+
+    A node's state is its ``ancestor`` so far, ``steps`` above it; whether it is still ``climbing``, or
+    else whether its top is ``broken``; and whether a pointer ``reached`` it in the last pass. For loops
+    it also keeps the ``least_passed`` node, and is ``unsettled`` while its ancestor's differs.
     """
     own = [F.col(m).alias(f"own_{m}") for m in measures]
     named = nodes.select(F.col(key).alias("node"), F.col(parent).alias("ancestor"), *own)

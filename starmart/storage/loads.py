@@ -14,7 +14,7 @@ from starmart.functions.columns import quoted
 from starmart.operators.changes import CHANGE_KIND, changed_rows
 from starmart.operators.dedup import greatest_rows
 from starmart.operators.joins import with_keys, without_keys
-from starmart.storage.scratch import stage
+from starmart.storage.scratch import Staged, stage
 from starmart.storage.table import Table
 
 Partitions = Collection[int] | None
@@ -30,11 +30,11 @@ def partitions_of(table: Table, rows: DataFrame) -> list[int] | None:
 
 @contextmanager
 def located(table: Table, batch: DataFrame, partitions: Partitions = None) -> Iterator[tuple[DataFrame, Partitions]]:
-    """The batch, computed only once, and the partitions of ``table`` that it falls in."""
+    """The batch and the partitions of ``table`` that it falls in. Finding them doesn't compute it twice."""
     if partitions is not None or not table.partitioning:
         yield batch, partitions
         return
-    with stage(batch, partitions=F.collect_set(table.partitioning.value)) as staged:
+    with _stage_for(table, batch) as staged:
         yield staged.rows, staged.metrics["partitions"]
 
 
@@ -54,7 +54,7 @@ def append_new(table: Table, batch: DataFrame, *, unique: bool = False, partitio
         return table.append(without_keys(batch, stored, table.keys))
 
 
-def upsert(table: Table, batch: DataFrame, *, unique: bool = False, partitions: Partitions = None) -> int:
+def upsert(table: Table, batch: DataFrame, *, unique: bool = False) -> int:
     """Type 1 load: batch rows wholly replace stored rows with their key, and nothing is deleted.
 
     Pass ``unique=True`` to save a shuffle when the batch already has one row per key.
@@ -64,9 +64,10 @@ def upsert(table: Table, batch: DataFrame, *, unique: bool = False, partitions:
         return _merge(table, batch)
     if table.is_empty():
         return table.replace(batch)
-    with located(table, batch, partitions) as (batch, partitions):
-        untouched = without_keys(table.read(partitions), batch, table.keys)
-        return table.replace(untouched.unionByName(batch), partitions)
+    with _stage_for(table, batch) as staged:
+        partitions = staged.metrics["partitions"]
+        untouched = without_keys(table.read(partitions), staged.rows, table.keys)
+        return table.replace(untouched.unionByName(staged.rows), partitions)
 
 
 def fold_into(
@@ -90,14 +91,18 @@ def restate(table: Table, rows: DataFrame, *, deletes: bool = True, partitions:
     this an upsert that reports. Only partitions with a difference are rewritten.
     """
     differences = changed_rows(table.read(partitions), table.conform(rows), table.keys, deletes)
-    folder = table.partitioning.value if table.partitioning else F.lit(0)
-    changes = stage(differences, partitions=F.collect_set(folder))
+    changes = _stage_for(table, differences)
     if touched := changes.metrics["partitions"]:
         incoming = changes.rows.where(F.col(CHANGE_KIND) != "deleted").drop(CHANGE_KIND)
         table.replace(without_keys(table.read(touched), changes.rows, table.keys).unionByName(incoming), touched)
     return changes.rows
 
 
+def _stage_for(table: Table, rows: DataFrame) -> Staged:
+    """Stage rows and note their ``partitions``, of which a table without any has just one."""
+    return stage(rows, partitions=F.collect_set(table.partitioning.value if table.partitioning else F.lit(0)))
+
+
 def _merge(table: Table, batch: DataFrame) -> int:
     same_key = " AND ".join(f"stored.{key} <=> batch.{key}" for key in map(quoted, table.keys))
     with stage(batch, rows=F.count("*")) as staged:

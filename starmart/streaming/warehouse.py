@@ -14,7 +14,7 @@ from starmart.sources.extracts import read_extract, read_sources
 from starmart.sources.schemas import SOURCE_SCHEMAS
 from starmart.sources.source_set import Sources, stack
 from starmart.storage.loads import fold_into, partitions_of, upsert
-from starmart.storage.scratch import materialize, stage
+from starmart.storage.scratch import materialize
 from starmart.storage.spec import Partitioning, TableSpec
 from starmart.storage.table import Database
 from starmart.streaming.job import Landing, StreamingJob, replay
@@ -82,11 +82,10 @@ class EmployeeDimensionStream(StreamingJob):
 
     def apply(self, batch: DataFrame) -> None:
         details = (f"{feed}.{column}" for feed, columns in DETAIL_SOURCES.items() for column in columns)
-        # The batch is staged because every pass over it would run the stateful aggregation again.
-        with stage(employee_members(batch.where("is_listed").select("employee_id", *details))) as members:
-            # A stateful query turns adaptive execution off, but what is left to do is a plain batch job.
-            with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                upsert(self.dimension, members.rows, unique=True)
+        members = employee_members(batch.where("is_listed").select("employee_id", *details))
+        # A stateful query turns adaptive execution off, but what is left to do is a plain batch job.
+        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            upsert(self.dimension, members, unique=True)
 
 
 class PayrollFactStream(StreamingJob):
@@ -109,8 +108,7 @@ class PayrollFactStream(StreamingJob):
         blocks = partitions_of(self.versions, batch)
         fold_into(self.versions, batch, lambda both: current_rows(both, "payroll_id"), partitions=blocks)
         touched = self.versions.read(blocks).join(batch.select("payroll_id").distinct(), "payroll_id", "left_semi")
-        same_blocks = blocks if self.fact.partitioning == self.versions.partitioning else None
-        upsert(self.fact, with_payroll_keys(in_cents(touched)), unique=True, partitions=same_blocks)
+        upsert(self.fact, with_payroll_keys(in_cents(touched)), unique=True)
 
 
 def stream_work_fact(spark: SparkSession, data_dir: str) -> DataFrame:
