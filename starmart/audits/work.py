@@ -17,21 +17,20 @@ _OPEN_END = 2**40
 
 def reconcile_work(sources: Sources) -> DataFrame:
     """Rows and hours per month at three steps: as read, with one row per employee and day, and in the fact."""
-    readings = sources.required("attendance", *EMPLOYEE_DAY, "hours_worked")
-    readings = readings.withColumn("hours_worked", hours("hours_worked"))
-    steps = {
-        "source": readings,
-        "day": readings.groupBy(*EMPLOYEE_DAY).agg(F.max("hours_worked").alias("hours_worked")),
-        "fact": employee_work(sources),
-    }
-    monthly = stack(
-        rows.groupBy(month_start("work_date").alias("month_start")).agg(
-            F.count("*").alias(f"{step}_rows"), F.sum("hours_worked").alias(f"{step}_hours")
-        )
-        for step, rows in steps.items()
+    reading, month = hours("hours_worked"), month_start("work_date").alias("month_start")
+    before = (
+        sources.required("attendance", *EMPLOYEE_DAY, "hours_worked")
+        .groupBy(*EMPLOYEE_DAY)
+        .agg(F.count("*").alias("source_rows"), F.sum(reading).alias("source_hours"), F.max(reading).alias("day_hours"))
+        .select(month, "source_rows", "source_hours", F.lit(1).alias("day_rows"), "day_hours")
+    )
+    fact = employee_work(sources).select(month, F.lit(1).alias("fact_rows"), F.col("hours_worked").alias("fact_hours"))
+    totals = (
+        sum_or_zero(f"{step}_{measure}", data_type).alias(f"{step}_{measure}")
+        for step in ("source", "day", "fact")
+        for measure, data_type in (("rows", "bigint"), ("hours", HOURS_TOTAL))
     )
-    measures = [(f"{step}_{name}", t) for step in steps for name, t in (("rows", "bigint"), ("hours", HOURS_TOTAL))]
-    return monthly.groupBy("month_start").agg(*(sum_or_zero(name, t).alias(name) for name, t in measures))
+    return stack([before, fact]).groupBy("month_start").agg(*totals)
 
 
 def work_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

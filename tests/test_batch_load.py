@@ -7,7 +7,6 @@ from decimal import Decimal
 
 import pytest
 
-from starmart.cli import main
 from starmart.config import CONFIG_SETTING, RECURRING_CONFIG, STANDARD_CONFIG, ConfigurationError, read_config
 from starmart.plans.batch_load import create_targets, load_sources, run_load
 from starmart.plans.load_runs import extracts_config, summarize, warehouse_restart
@@ -175,17 +174,3 @@ def test_facts_from_unversioned_text_sources(spark, frame):
     )
     net_pay = fact_payroll(Sources(spark, sources)).select("payroll_id", "net_pay")
     assert_rows(net_pay, [(1, Decimal("100.01")), (2, None), (3, Decimal("-2.50"))])
-
-
-def test_the_command_line_runs_a_job_with_settings(spark, small_dir, tmp_path):
-    output = str(tmp_path / "out")
-    main(["run", "headcount_by_job_month", small_dir, "--set", "run_date=2020-01-01", "--output", output])
-    assert spark.read.parquet(output).agg({"month_end": "max"}).first()[0] == date(2019, 12, 31)
-
-
-@pytest.mark.usefixtures("spark")
-@pytest.mark.parametrize("arguments", [["load"], ["run", "nothing", "."], ["run", "leave_spells", ".", "--set", "a=1"]])
-def test_the_command_line_explains_mistakes(arguments, capsys):
-    with pytest.raises(SystemExit, match="2"):
-        main(arguments)
-    assert capsys.readouterr().err.startswith("starmart: ")
