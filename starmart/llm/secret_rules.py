@@ -78,7 +78,7 @@ GENERIC_RULES = (
     Rule(
         "assign",
         ("password", "passwd", "secret", "token", "apikey", "api_key"),
-        re.compile(r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""),
+        re.compile(r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""),
         _at_least(6),
     ),
     Rule("access", ("akia",), re.compile(r"(AKIA[A-Z0-9]+)"), _at_least(20)),
