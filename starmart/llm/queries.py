@@ -60,7 +60,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = new_folder(spark, "web_archive")
     warc.write_archive(read_extract(spark, data_dir, "pages"), archive)
     index = warc.index_records(warc.read_archive(spark, archive))
-    return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "record_id")
+    return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
