@@ -2,7 +2,8 @@
 
 import json
 import os
-from itertools import pairwise
+from array import array
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +22,17 @@ ID_TYPE = "<u4"
 ID_BYTES = 4
 TEXT_SLICE_BYTES = 4 << 20
 
-_REMEMBERED_PIECES = 500_000
+_REMEMBERED_BYTES = 4 << 20
 _PIECES_PER_CALL = 64
-# The first bytes in UTF-8 of white space and control characters.
-_BLANK_FIRST_BYTES = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+# A space and letters of the alphabets that every version of Unicode agrees on.
+_PLAIN_WORD = r"^ [^\PL\x{0530}-\x{10FFFF}]+\z"
+# Classes of bytes. Those that may begin a white-space character in UTF-8 aren't visible.
+_LETTER, _OTHER_ASCII, _VISIBLE = 1, 2, 4
+_BYTE_CLASSES = bytes(
+    (byte < 0x80) * (_LETTER if chr(byte).isalpha() else _OTHER_ASCII)
+    | (byte > SPACE and byte not in (0xC2, 0xE1, 0xE2, 0xE3)) * _VISIBLE
+    for byte in range(256)
+)
 
 
 def tokenizer_file(name: str) -> str:
@@ -37,7 +45,7 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     definition = files.read_text(spark, path)
     if definition is None:
         raise FileNotFoundError(path)
-    return spark.sparkContext.broadcast((definition, _piece_tables(json.loads(definition))))
+    return spark.sparkContext.broadcast((definition, _token_lengths(json.loads(definition))))
 
 
 def with_global_starts(rows: DataFrame) -> DataFrame:
@@ -51,52 +59,56 @@ def with_global_starts(rows: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(offsets), "part").withColumn("start", F.col("start") + F.col("before")).drop("before")
 
 
-def _piece_tables(definition: dict) -> tuple[np.ndarray, np.ndarray] | None:
-    """Before which bytes a space begins a new piece, and each token's length; None if texts can't be cut so."""
-    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
-    is_plain_byte_level = (
+def _token_lengths(definition: dict) -> np.ndarray | None:
+    """The bytes in each token of a plain byte-level BPE; None for any other kind of tokenizer."""
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    is_plain = (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and definition["model"]["type"] == "BPE"
         and not definition["normalizer"]
-        and not any(map(definition["model"].get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
-        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
+        and model["type"] == "BPE"
+        and not any(map(model.get, options))
     )
-    if not is_plain_byte_level:
-        return None
-    begins_piece = np.ones(256, bool)
-    begins_piece[[*_BLANK_FIRST_BYTES, *(token["content"].encode()[0] for token in added)]] = False
-    lengths = {number: len(token) for token, number in definition["model"]["vocab"].items()}
-    lengths.update({token["id"]: len(token["content"].encode()) for token in added})
-    return begins_piece, np.array([lengths.get(number, 0) for number in range(max(lengths) + 1)])
+    return np.bincount(list(model["vocab"].values()), list(map(len, model["vocab"]))).astype(int) if is_plain else None
+
+
+def _byte_characters() -> np.ndarray:
+    """The code point that stands for each byte in a byte-level vocabulary: itself if printable, else 256 and up."""
+    is_printable = np.array([chr(byte).isprintable() and byte != SPACE for byte in range(256)])
+    return np.where(is_printable, np.arange(256), 255 + np.cumsum(~is_printable)).astype("<u2")
 
 
 class Encoder:
     """Gives exactly the library's ids, without the special tokens that it would add.
 
-    A byte-level BPE never makes a token that reaches across the start of a space-led word. For such a
-    vocabulary, texts are cut there into *pieces* and the library sees each distinct piece only once.
+    A byte-level BPE makes no token that reaches across the start of a space-led word, or across the end
+    of a word. For such a vocabulary, texts are cut there into *pieces*, and the library sees each distinct
+    piece only once.
     """
 
     def __init__(self, shared: Broadcast) -> None:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        definition, self._tables = shared.value
+        definition, self._token_lengths = shared.value
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._pieces = pa.array([], pa.binary())
-        self._piece_ids = pa.array([], pa.binary())
+        self._merges_only = Tokenizer(self._tokenizer.model)
+        self._added = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._pieces = self._piece_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text. A null text has none."""
-        if self._tables is None:
-            return self._encode_each(texts.fill_null(""))
         rows = Ragged.of_bytes(texts)
-        spaces = np.flatnonzero(rows.values[:-1] == SPACE)
-        is_cut = np.zeros(len(rows.values) + 1, bool)
-        is_cut[spaces] = self._tables[0][rows.values[spaces + 1]]
+        data = rows.values.tobytes()
+        if self._token_lengths is None or any(token in data for token in self._added):
+            return _encode_each(self._tokenizer, texts.fill_null("").to_pylist())
+        classes = np.frombuffer(data.translate(_BYTE_CLASSES), np.uint8)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[:-2] = (rows.values[:-1] == SPACE) & (classes[1:] & _VISIBLE > 0)
+        is_cut[1:-1] |= (classes[:-1] & _LETTER > 0) & (classes[1:] & _OTHER_ASCII > 0)
         is_cut[rows.offsets] = True
         cuts = np.flatnonzero(is_cut)
         pieces = Ragged(rows.values, cuts).to_binary().dictionary_encode()
@@ -106,30 +118,35 @@ class Encoder:
     def _look_up(self, pieces: pa.BinaryArray) -> pa.BinaryArray:
         """The ids of distinct pieces, of which only those not remembered are encoded."""
         entry = pc.index_in(pieces, self._pieces).fill_null(-1).to_numpy(zero_copy_only=False, writable=True)
-        rows = Ragged.of_bytes(pieces)
-        first, second = (rows.values.take(rows.offsets[:-1] + step, mode="clip") for step in (0, 1))
-        is_word = (rows.lengths > 1) & (first == SPACE) & self._tables[0][second]
-        words, others = np.flatnonzero((entry < 0) & is_word), np.flatnonzero((entry < 0) & ~is_word)
-        entry[np.concatenate([words, others])] = len(self._pieces) + np.arange(len(words) + len(others))
-        new_ids = self._encode_joined(pieces.take(words)), self._encode_each(pieces.take(others))
-        ids = pa.concat_arrays([self._piece_ids, *(part.to_binary() for part in new_ids)])
-        if len(self._pieces) < _REMEMBERED_PIECES:
-            self._pieces = pa.concat_arrays([self._pieces, pieces.take(words)])
-            self._piece_ids = ids[: len(self._pieces)]
+        new = np.flatnonzero(entry < 0)
+        texts = pieces.take(new).cast(pa.string())
+        is_word = pc.match_substring_regex(texts, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        word_ids = self._encode_words(texts.filter(is_word))
+        other_ids = _encode_each(self._tokenizer, texts.filter(~is_word).to_pylist())
+        ids = pa.concat_arrays([self._piece_ids, word_ids.to_binary(), other_ids.to_binary()])
+        new = np.concatenate([new[is_word], new[~is_word]])
+        entry[new] = len(self._pieces) + np.arange(len(new))
+        if self._pieces.nbytes < _REMEMBERED_BYTES:
+            self._pieces, self._piece_ids = pa.concat_arrays([self._pieces, pieces.take(new)]), ids
         return ids.take(entry)
 
-    def _encode_joined(self, words: pa.BinaryArray) -> Ragged:
-        """Encode space-led words many to a call, and part the ids again by the tokens' lengths."""
+    def _encode_words(self, words: pa.StringArray) -> Ragged:
+        """Plain words need no splitting, so many go to the merges at once, and are parted by the tokens' lengths."""
         rows = Ragged.of_bytes(words)
-        calls = Ragged(rows.values, np.append(rows.offsets[:-1:_PIECES_PER_CALL], rows.offsets[-1]))
-        ids = self._encode_each(calls.to_binary()).values
-        return Ragged(ids, np.cumsum(self._tables[1][ids]).searchsorted(rows.offsets, side="right"))
-
-    def _encode_each(self, texts: pa.Array) -> Ragged:
-        ids, lengths = [], []
-        for start, end in pairwise([*range(0, len(texts), _PIECES_PER_CALL), len(texts)]):
-            strings = texts[start:end].cast(pa.string()).to_pylist()
-            for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False):
-                ids += encoding.ids
-                lengths.append(len(encoding))
-        return Ragged.of_lengths(np.array(ids, ID_TYPE), np.array(lengths, np.int64))
+        spelled = _byte_characters()[rows.values].tobytes().decode("utf-16-le")
+        edges = [*rows.offsets[:-1:_PIECES_PER_CALL].tolist(), len(spelled)]
+        ids = _encode_each(self._merges_only, [spelled[start:end] for start, end in pairwise(edges)]).values
+        token_edges = np.append(0, np.cumsum(self._token_lengths[ids]))
+        offsets = token_edges.searchsorted(rows.offsets)
+        if not np.array_equal(token_edges.take(offsets, mode="clip"), rows.offsets):
+            return _encode_each(self._tokenizer, words.to_pylist())
+        return Ragged(ids, offsets)
+
+
+def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> Ragged:
+    ids, lengths = array("I"), []
+    for some in batched(texts, _PIECES_PER_CALL):
+        for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
+            ids.fromlist(encoding.ids)
+            lengths.append(len(encoding))
+    return Ragged.of_lengths(np.array(ids, ID_TYPE), np.array(lengths, np.int64))

@@ -23,7 +23,7 @@ from tests.comparison import assert_rows
 from tests.llm.corpora import ODD_DOCUMENTS, documents, prose
 
 FRAGMENTS = [" ", " ", " ", "  ", "\n", "\t", "\x1c", "\x85", " ", " ", " ", "　", "﻿", "'s", "'"]
-FRAGMENTS += ["word", "Wörd", "é", "學", "🎓", "42", "!", "«", "<", "<|endoftext|>"]
+FRAGMENTS += ["word", "Wörd", "é", "學", "🎓", "42", "!", "«", "<", "à", "мир", "."]
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +40,8 @@ def ids_of(vocabulary):
 @pytest.fixture(scope="module")
 def rows():
     rng = random.Random(9)
-    return [*((n * 7 % 60, prose(rng, rng.randint(0, 80))) for n in range(60)), (60, prose(rng, 40_000)), *ODD_DOCUMENTS]
+    unordered = [(n * 7 % 60, prose(rng, rng.randint(0, 80))) for n in range(60)]
+    return [*unordered, (60, prose(rng, 40_000)), *ODD_DOCUMENTS]
 
 
 def stored_texts(data_dir):
@@ -50,11 +51,11 @@ def stored_texts(data_dir):
 
 @pytest.mark.parametrize("name", [VOCABULARY, "word_bpe_49k.json"])
 def test_remembering_pieces_never_changes_an_id(spark, monkeypatch, name):
-    monkeypatch.setattr(tokenization, "_REMEMBERED_PIECES", 300)
+    monkeypatch.setattr(tokenization, "_REMEMBERED_BYTES", 3000)
     rng, path = random.Random(10), tokenizer_file(name)
     encoder, tokenizer = Encoder(share_tokenizer(spark, path)), Tokenizer.from_file(path.removeprefix("file://"))
-    for size in (0, 500, 500, 500):
-        texts = [None, "", *("".join(rng.choices(FRAGMENTS, k=rng.randint(1, 20))) for _ in range(size))]
+    for size, special in ((0, ""), (500, ""), (500, ""), (500, ""), (5, "a\n <|endoftext|>b")):
+        texts = [None, special, *("".join(rng.choices(FRAGMENTS, k=rng.randint(1, 20))) for _ in range(size))]
         expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
         assert [row.tolist() for row in encoder.encode(pa.array(texts))] == expected
 
