@@ -7,7 +7,6 @@ Pairs exist only inside a task, which returns counts and just enough links to co
 """
 
 import math
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np

@@ -8,7 +8,6 @@ Spark commits and splits the files on any store, and the index can be read witho
 from collections.abc import Iterator
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession

@@ -31,7 +31,8 @@ def test_alignments_equal_the_textbook_recurrence():
     for _ in range(300):
         item, passage = rng.integers(4, size=rng.integers(1, 12)), rng.integers(4, size=rng.integers(0, 30))
         if found := align(item, passage):
-            assert found.score == textbook_score(item, passage) == textbook_score(item, passage[found.start : found.end])
+            covered = passage[found.start : found.end]
+            assert found.score == textbook_score(item, passage) == textbook_score(item, covered)
         else:
             assert textbook_score(item, passage) == 0
 

@@ -35,8 +35,9 @@ def test_every_link_is_found_once_across_lists_and_tiles(spark):
     scattered = rng.normal(size=(500, 20))
     crowd = scattered[0] + rng.normal(scale=0.12, size=(400, 20))
     vectors = [*scattered, *(3 * scattered + rng.normal(scale=0.6, size=(500, 20))), *crowd, *[crowd[0]] * 50]
-    rows = [(int(n), vector.tolist(), int(n % 7 == 0)) for n, vector in zip(rng.permutation(1450), vectors, strict=True)]
-    odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [1.0, 0.0], [1e300, 1e298], [1.0] * 999]
+    rows = [(n, vector.tolist(), int(n % 7 == 0)) for n, vector in enumerate(rng.permutation(vectors))]
+    odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
+    odd += [[1.0, 0.0], [1e300, 1e298], [1.0] * 999]
     rows += [(2000 + n, vector, 0) for n, vector in enumerate(odd * 2)]
     rows += [rows[1], (None, rows[2][1], rows[2][2]), (3000, [1.0], None), (3001, [1.0], None), (None, [2.0], 5)]
     expected = brute_force(rows)

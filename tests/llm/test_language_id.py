@@ -37,7 +37,8 @@ def test_whole_texts_decide_and_mixtures_are_flagged(spark, model):
     clear = {n: (prose(rng, 30, letters).upper(), lang) for n, (lang, letters) in enumerate(ALPHABETS.items())}
     clear[10] = (prose(rng, 5000, ALPHABETS["aa"]) + " " + prose(rng, 60_000, ALPHABETS["ee"]), "ee")
     mixture = prose(rng, 3000, ALPHABETS["aa"]) + " " + prose(rng, 3000, ALPHABETS["cc"])
-    docs = documents(spark, [*((n, text, "misleading") for n, (text, _) in clear.items()), (11, mixture), (12, "1 + 1")])
+    mislabelled = [(n, text, "zz") for n, (text, _) in clear.items()]
+    docs = documents(spark, [*mislabelled, (11, mixture), (12, "1 + 1")])
     assert model.languages == tuple(ALPHABETS)
     predicted = identify_languages(docs, model).where("NOT ambiguous").select("doc_id", "lang_pred")
     assert_rows(predicted, [(n, lang) for n, (_, lang) in clear.items()])
