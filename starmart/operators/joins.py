@@ -95,12 +95,13 @@ def _row_bytes(rows: DataFrame) -> Column:
 def fits_broadcast(*tables: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
     """Whether the tables together are small enough to send to every executor. This scans them once.
 
-    Nothing fits in a session that has turned broadcast joins off, which a hint would override.
+    A hint would override the session's own threshold for broadcast joins, so that is a limit too.
     """
-    if tables[0].sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    session_limit = tables[0].sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if session_limit < 0:
         return False
     sizes = reduce(DataFrame.union, (rows.select(_row_bytes(rows).alias("bytes")) for rows in tables))
-    return (sizes.agg(F.sum("bytes")).first()[0] or 0) <= limit_bytes
+    return (sizes.agg(F.sum("bytes")).first()[0] or 0) <= min(limit_bytes, session_limit)
 
 
 def join_small_right(
