@@ -1,12 +1,14 @@
 """Checks around a load: what it would store, whether the stored star is sound, and whether feeds arrived."""
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import sum_or_zero
 from starmart.operators.dedup import RECORDED_AT
+from starmart.periods import RUN_DATE
 from starmart.plans.batch_load import build_dimensions, build_facts, run_load
 from starmart.plans.load_runs import extracts_config
 from starmart.sources.extracts import read_sources
@@ -64,22 +66,23 @@ def warehouse_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_integrity(run_load(spark, extracts_config(spark, data_dir)).tables)
 
 
-def unusual_feed_days(feeds: Sources, factor: int = 2, min_rows: int = 10) -> DataFrame:
+def unusual_feed_days(feeds: Sources, run_date: date, factor: int = 2, min_rows: int = 10) -> DataFrame:
     """Days on which a feed's rows were ``factor`` times fewer or more than usual, silent days included.
 
     ``usual_rows`` is the median of the same weekday in the four weeks before. A day is reported only
-    if it or the usual has ``min_rows``.
+    if it or the usual has ``min_rows``. A feed that has stopped is silent on every day up to ``run_date``,
+    which itself has only begun.
     """
     entries = stack(
         rows.select(F.lit(name).alias("source_table"), F.col(RECORDED_AT).cast("date").alias("day"))
         for name, rows in feeds.items()
     )
     in_order = Window.partitionBy("source_table")
-    last_silent_day = F.coalesce(F.date_sub(F.lead("day").over(in_order.orderBy("day")), 1), "day")
+    next_day = F.coalesce(F.lead("day").over(in_order.orderBy("day")), F.lit(run_date))
     calendar = (
         entries.groupBy("source_table", "day")
         .count()
-        .withColumn("silent_days", F.datediff(last_silent_day, "day"))
+        .withColumn("silent_days", F.greatest(F.datediff(next_day, "day") - 1, F.lit(0)))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), "silent_days")))
         .select(
             "source_table",
@@ -93,6 +96,6 @@ def unusual_feed_days(feeds: Sources, factor: int = 2, min_rows: int = 10) -> Da
     return calendar.withColumn("usual_rows", median).where((larger >= min_rows) & (larger > smaller * factor))
 
 
-def feed_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_volume_alerts(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The days on which attendance or leave arrived in unusual volume, which points to an outage or a resend."""
-    return unusual_feed_days(read_sources(spark, data_dir, DAILY_FEEDS))
+    return unusual_feed_days(read_sources(spark, data_dir, DAILY_FEEDS), run_date)

@@ -38,7 +38,8 @@ FEED_VOLUME_ALERTS_SQL = " UNION ALL ".join(
     WITH days AS (
         SELECT entry_date, count(recorded_at) AS row_count
         FROM (
-            SELECT unnest(generate_series(min(recorded_at)::DATE, max(recorded_at)::DATE, INTERVAL 1 DAY))::DATE
+            SELECT unnest(generate_series(
+                min(recorded_at)::DATE, greatest(max(recorded_at)::DATE, DATE '2024-06-30'), INTERVAL 1 DAY))::DATE
             FROM {feed}
         ) t(entry_date) LEFT JOIN {feed} ON recorded_at::DATE = entry_date GROUP BY ALL
     )

@@ -85,8 +85,12 @@ def payroll_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corrected_payments(payroll: DataFrame) -> DataFrame:
-    """Payments whose current gross or tax, in cents, differs from that of their first version."""
-    version = F.struct(RECORDED_AT, *(name for name in payroll.columns if name not in ("payroll_id", RECORDED_AT)))
+    """Payments whose current gross or tax, in cents, differs from that of their first version.
+
+    The first version is the one a load would have taken at the time: the greatest row of the earliest instant.
+    """
+    version = [RECORDED_AT, *(name for name in payroll.columns if name not in ("payroll_id", RECORDED_AT))]
+    earliness = (F.lit("1970-01-01").cast("timestamp_ntz") - F.col(RECORDED_AT)).alias("earliness")
     amounts = (
         money(F.col(which)[amount]).alias(f"{which}_{label}")
         for amount, label in (("gross_pay", "gross"), ("tax_amount", "tax"))
@@ -95,7 +99,7 @@ def corrected_payments(payroll: DataFrame) -> DataFrame:
     days_later = F.datediff(*(F.col(which)[RECORDED_AT].cast("date") for which in ("current", "first")))
     return (
         payroll.groupBy("payroll_id")
-        .agg(F.min(version).alias("first"), F.max(version).alias("current"))
+        .agg(F.max(F.struct(earliness, *version)).alias("first"), F.max(F.struct(*version)).alias("current"))
         .select("payroll_id", "current.employee_id", *amounts, days_later.alias("days_later"))
         .where("NOT (first_gross <=> current_gross AND first_tax <=> current_tax)")
     )

@@ -29,7 +29,7 @@ SELECT payroll_id, c.employee_id, f.gross_pay::DECIMAL(12,2) AS first_gross, c.g
        (c.recorded_at::DATE - f.recorded_at::DATE)::INTEGER AS days_later
 FROM {PAYMENTS} c JOIN (
     FROM payroll_transactions
-    QUALIFY lead(payroll_id) OVER (PARTITION BY payroll_id ORDER BY {newest_first("payroll_transactions")}) IS NULL
+    QUALIFY row_number() OVER (PARTITION BY payroll_id ORDER BY recorded_at, {newest_first("payroll_transactions")}) = 1
 ) f USING (payroll_id)
 WHERE first_gross IS DISTINCT FROM current_gross OR first_tax IS DISTINCT FROM current_tax
 """

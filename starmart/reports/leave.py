@@ -34,10 +34,13 @@ def leave_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def absence_frequency(leave: DataFrame, run_date: date, weeks: int = 52) -> DataFrame:
-    """Each employee's spells and days of sick leave in the ``weeks`` before ``run_date``, and their Bradford factor."""
+    """Each employee's spells and days of sick leave in the ``weeks`` before ``run_date``, and their Bradford factor.
+
+    A day that was filed again counts as it was filed last.
+    """
     recent = (F.col("work_date") >= run_date - timedelta(weeks=weeks)) & (F.col("work_date") < run_date)
     return (
-        absences(leave.where(recent & (trim_lower("leave_type") == "sick")))
+        absences(current_rows(leave.where(recent), *EMPLOYEE_DAY).where(trim_lower("leave_type") == "sick"))
         .groupBy("employee_id")
         .agg(F.count("*").alias("sick_spells"), F.sum("leave_days").alias("sick_days"))
         .withColumn("bradford_factor", F.col("sick_spells") * F.col("sick_spells") * F.col("sick_days"))

@@ -1,7 +1,7 @@
 """What the jobs in ``leave`` return, in DuckDB SQL."""
 
 from starmart.reports.leave import LEAVE_KINDS
-from starmart.warehouse.records_sql import current, filtered, total
+from starmart.warehouse.records_sql import current, filtered, newest_first, total
 
 LEAVE_SPELLS_SQL = """
 WITH days AS (
@@ -17,7 +17,11 @@ SELECT d.employee_id, first_day, max(work_date) AS last_day, count(*) AS leave_d
 FROM days d ASOF JOIN firsts f ON d.employee_id = f.employee_id AND d.work_date >= f.first_day GROUP BY ALL
 """
 
-_RECENT_SICKNESS = "lower(trim(leave_type, ' ')) = 'sick' AND work_date BETWEEN '2023-07-03' AND '2024-06-30'"
+_RECENT_SICKNESS = f"""
+work_date BETWEEN '2023-07-03' AND '2024-06-30'
+QUALIFY row_number() OVER (PARTITION BY employee_id, work_date ORDER BY {newest_first("leave_records")}) = 1
+    AND lower(trim(leave_type, ' ')) = 'sick'
+"""
 
 SICK_ABSENCE_FREQUENCY_SQL = f"""
 SELECT employee_id, count(*) AS sick_spells, sum(leave_days)::BIGINT AS sick_days,
