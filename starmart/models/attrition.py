@@ -6,7 +6,7 @@ in that quarter. Today's staff are described in exactly the same way and scored.
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -27,15 +27,15 @@ from starmart.warehouse.records import EMPLOYEE_DAY, current_values, with_employ
 
 HORIZON_MONTHS = 3
 LAST_QUARTER_START = add_months(RUN_DATE, -HORIZON_MONTHS)
+TRAINING_QUARTERS = 2
+ACTIVITY_DAYS = 365
 
-_TRAINING_SNAPSHOTS = 2
-_ACTIVITY_DAYS = 365
 _KINDS = ("casual", "parttime", "shift")
 _FEATURES = ("workload", "sick_share", "log_tenure", "log_idle_days", *(f"is_{kind}" for kind in _KINDS))
 _PERSON = ["snapshot", "employee_id"]
 
 
-def snapshot_features(sources: Sources, snapshots: Sequence[date]) -> DataFrame:
+def snapshot_features(sources: Sources, snapshots: Sequence[date], activity_days: int = ACTIVITY_DAYS) -> DataFrame:
     """One row per snapshot date and person employed then without notice, from rows recorded before it.
 
     ``workload`` is the length of a working day against that of others with the same employment type.
@@ -45,7 +45,7 @@ def snapshot_features(sources: Sources, snapshots: Sequence[date]) -> DataFrame:
         .where((F.col("hire_date") < F.col("snapshot")) & F.col("termination_date").isNull())
         .select(*_PERSON, category("employment_type").alias("kind"), "hire_date")
     )
-    people = materialize(staff.join(_activity(sources, snapshots), _PERSON, "left"))
+    people = materialize(staff.join(_activity(sources, snapshots, activity_days), _PERSON, "left"))
     people = people.withColumn("peers", F.concat_ws(" ", F.col("snapshot").cast("string"), "kind"))
     peers = materialize(people.groupBy("peers").agg(F.avg("day_hours").alias("peer_hours")))
     sick_days, seen_days = F.zeroifnull("sick_days"), F.zeroifnull("seen_days")
@@ -85,30 +85,46 @@ def score_attrition(model: PipelineModel, features: DataFrame) -> DataFrame:
     return model.transform(features).select("employee_id", probability.alias("leave_probability"))
 
 
-def predict_attrition(sources: Sources, as_of: date, model_path: str) -> DataFrame:
-    """Fit on what was recorded before ``as_of``, store the model, and score the staff of that day."""
+def predict_attrition(
+    sources: Sources,
+    as_of: date,
+    model_path: str,
+    training_quarters: int = TRAINING_QUARTERS,
+    activity_days: int = ACTIVITY_DAYS,
+) -> DataFrame:
+    """Fit on what was recorded before ``as_of``, store the model, and score the staff of that day.
+
+    The labelled rows are all staff of the last ``training_quarters``; choose no more than attendance goes back
+    for. Work and sickness are measured over the ``activity_days`` before each snapshot.
+    """
     known = sources.recorded_before(as_of)
-    past = [add_months(as_of, -HORIZON_MONTHS * back) for back in range(1, _TRAINING_SNAPSHOTS + 1)]
-    features = snapshot_features(known, [as_of, *past])
+    past = [add_months(as_of, -HORIZON_MONTHS * back) for back in range(1, training_quarters + 1)]
+    features = snapshot_features(known, [as_of, *past], activity_days)
     fit_attrition_model(features.where(F.col("snapshot") < as_of), known["employees"]).save(model_path)
     # A model fresh from fitting holds its training summary and session, which can't be sent to executors.
     return score_attrition(PipelineModel.load(model_path), features.where(F.col("snapshot") == as_of))
 
 
 def attrition_risk(
-    spark: SparkSession, data_dir: str, as_of: date = LAST_QUARTER_START, model_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = LAST_QUARTER_START,
+    model_path: str | None = None,
+    training_quarters: int = TRAINING_QUARTERS,
+    activity_days: int = ACTIVITY_DAYS,
 ) -> DataFrame:
     """How likely each employee is to leave in the quarter after ``as_of``, learned from past leavers."""
     sources = read_sources(spark, data_dir, ["employees", "attendance", "leave_records"])
-    return predict_attrition(sources, as_of, model_path or new_folder(spark, "attrition_model"))
+    model_path = model_path or new_folder(spark, "attrition_model")
+    return predict_attrition(sources, as_of, model_path, training_quarters, activity_days)
 
 
 def _as_seen(rows: DataFrame, snapshots: Sequence[date]) -> DataFrame:
     return rows.withColumn("snapshot", each_of(snapshots)).where(F.col(RECORDED_AT).cast("date") < F.col("snapshot"))
 
 
-def _activity(sources: Sources, snapshots: Sequence[date]) -> DataFrame:
-    """Each person's last year of work and sick days, as each snapshot saw it.
+def _activity(sources: Sources, snapshots: Sequence[date], activity_days: int) -> DataFrame:
+    """Each person's recent work and sick days, as each snapshot saw it.
 
     The snapshots are columns while rows are reduced, so attendance is shuffled only once.
     """
@@ -121,7 +137,7 @@ def _activity(sources: Sources, snapshots: Sequence[date]) -> DataFrame:
     )
     per_day, per_person = [], []
     for number, snapshot in enumerate(snapshots):
-        is_recent = F.datediff(F.lit(snapshot), "work_date").between(1, _ACTIVITY_DAYS)
+        is_recent = F.datediff(F.lit(snapshot), "work_date").between(1, activity_days)
         seen = is_recent & (F.col(RECORDED_AT) < start_of(snapshot))
         hours, sick = f"hours_{number}", f"sick_{number}"
         per_day.append(F.max(F.when(seen, F.col("hours_worked"))).alias(hours))
@@ -136,5 +152,6 @@ def _activity(sources: Sources, snapshots: Sequence[date]) -> DataFrame:
                 F.max(F.when(active, F.col("work_date"))).alias("last_seen"),
             )
         )
-    days = entries.groupBy(*EMPLOYEE_DAY).agg(*per_day)
+    span = min(snapshots) - timedelta(days=activity_days), max(snapshots) - timedelta(days=1)
+    days = entries.where(F.col("work_date").between(*span)).groupBy(*EMPLOYEE_DAY).agg(*per_day)
     return days.groupBy("employee_id").agg(F.array(*per_person).alias("seen")).select("employee_id", F.inline("seen"))

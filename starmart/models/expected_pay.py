@@ -8,7 +8,7 @@ were paid before, so it can't learn to excuse an unusual salary.
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +23,8 @@ from starmart.warehouse.records import current_values, job_spells, job_timeline,
 # Each categorical feature and the column it comes from.
 _CATEGORIES = {"job": "job_id", "department": "department_id", "site": "location_id", "kind": "employment_type"}
 _MAX_TENURE_YEARS = 60
-# Up to this many labels get a coefficient each, solved for in one pass. More are hashed instead.
-MAX_INDEXED_LABELS = 3000
+# Labels are hashed to this many coefficients, which bounds the model however many labels there are.
+HASH_SLOTS = 1 << 18
 
 
 def pay_examples(payroll: DataFrame, employees: DataFrame, job_history: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def pay_examples(payroll: DataFrame, employees: DataFrame, job_history: DataFram
     )
 
 
-def fit_pay_model(examples: DataFrame, max_indexed_labels: int = MAX_INDEXED_LABELS) -> PipelineModel:
+def fit_pay_model(examples: DataFrame, hash_slots: int = HASH_SLOTS) -> PipelineModel:
     """Fit on one weighted row per combination of features, which has the same least-squares solution."""
     cells = examples.groupBy(*_CATEGORIES, "tenure").agg(
         F.avg(F.log("gross_pay")).alias("label"), F.count("*").cast("double").alias("weight")
@@ -59,18 +59,12 @@ def fit_pay_model(examples: DataFrame, max_indexed_labels: int = MAX_INDEXED_LAB
         *(F.col("id").cast("double").alias(name) for name in ("tenure", "label")),
         F.lit(1e-6).alias("weight"),
     )
-    with stage(cells.unionByName(prior), **{name: F.approx_count_distinct(name) for name in _CATEGORIES}) as training:
-        if sum(training.metrics.values()) <= max_indexed_labels:
-            indexes, flags = ([f"{name}_{suffix}" for name in _CATEGORIES] for suffix in ("index", "flags"))
-            encoders = [
-                StringIndexer(inputCols=list(_CATEGORIES), outputCols=indexes, handleInvalid="keep"),
-                OneHotEncoder(inputCols=indexes, outputCols=flags),
-                VectorAssembler(inputCols=[*flags, "tenure"], outputCol="features"),
-            ]
-        else:
-            encoders = [FeatureHasher(inputCols=[*_CATEGORIES, "tenure"], outputCol="features")]
-        regression = LinearRegression(weightCol="weight", regParam=1e-5, standardization=False)
-        return Pipeline(stages=[*encoders, regression]).fit(training.rows)
+    stages = [
+        FeatureHasher(inputCols=[*_CATEGORIES, "tenure"], outputCol="features", numFeatures=hash_slots),
+        LinearRegression(weightCol="weight", regParam=1e-5, standardization=False),
+    ]
+    with stage(cells.unionByName(prior)) as training:
+        return Pipeline(stages=stages).fit(training.rows)
 
 
 def score_pay(model: PipelineModel, examples: DataFrame) -> DataFrame:

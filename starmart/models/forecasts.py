@@ -15,9 +15,12 @@ from starmart.storage.scratch import materialize
 from starmart.warehouse.records import job_timeline, site_days, site_readings
 
 FORECAST_START = add_months(RUN_DATE, -2)
+HISTORY_WEEKS = 8
 
 
-def forecast_site_hours(attendance: DataFrame, start: date, days: int = 28, history_weeks: int = 8) -> DataFrame:
+def forecast_site_hours(
+    attendance: DataFrame, start: date, days: int = 28, history_weeks: int = HISTORY_WEEKS
+) -> DataFrame:
     """Daily hours per site from ``start`` on, from readings dated and recorded before it.
 
     Hours follow the rota, so a day's forecast is the mean of the site's last ``history_weeks`` totals
@@ -46,9 +49,11 @@ def forecast_site_hours(attendance: DataFrame, start: date, days: int = 28, hist
     )
 
 
-def site_hours_forecast(spark: SparkSession, data_dir: str, start: date = FORECAST_START) -> DataFrame:
+def site_hours_forecast(
+    spark: SparkSession, data_dir: str, start: date = FORECAST_START, history_weeks: int = HISTORY_WEEKS
+) -> DataFrame:
     """The hours expected at every site on each day of the four weeks from ``start``, for staffing plans."""
-    return forecast_site_hours(read_extract(spark, data_dir, "attendance"), start)
+    return forecast_site_hours(read_extract(spark, data_dir, "attendance"), start, history_weeks=history_weeks)
 
 
 def monthly_moves(job_history: DataFrame, days: Sequence[date]) -> DataFrame:
