@@ -3,6 +3,9 @@
 A day's hours, with any leave added back, are compared with what is usual for the employee, the job
 and the site. The score is a weighted mean of the three distances in standard deviations, so 3 is
 already rare. Readings that can't be right at all score at least ``IMPOSSIBLE``.
+
+An id with many readings a day is a badge that several people share. Its readings aren't one person's
+running total, so each is judged alone against the badge's single readings, with no allowance for leave.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -20,16 +23,21 @@ IMPOSSIBLE = 10.0
 _WEIGHTS = {"employee": 0.6, "job": 0.25, "site": 0.15}
 _MIN_DAYS = 5
 _MIN_SPREAD_HOURS = 0.25
+_MAX_OWN_READINGS_A_DAY = 3
 _MAX_DAY_HOURS = 24
 _MAX_ENTRY_LAG_DAYS = 366
 
 
 def with_baselines(attendance: DataFrame, leave: DataFrame, job_history: DataFrame) -> DataFrame:
-    """Every reading with its day's ``day_hours`` and ``leave_hours``, and a baseline struct per scope."""
+    """Every reading with a baseline struct per scope and, if its id isn't shared, ``day_hours`` and ``leave_hours``."""
+    shared = F.col("is_shared").isNotNull()
+    own_day = {name: F.when(~shared, F.col(name)) for name in ("hours_worked", "leave_hours")}
     day_total = (F.col("hours_worked") + F.greatest("leave_hours", F.lit(0))).cast("double")
     days = attended_days(day_entries(with_employee_day(attendance), leave))
     days = with_job_held(days, job_history, "work_date", one_per_day=True)
-    days = materialize(days.withColumn("employee", _baseline(day_total, Window.partitionBy("employee_id"))))
+    days = days.join(_shared_badges(attendance), "employee_id", "left").withColumns(own_day)
+    employee = F.coalesce("badge", _baseline(day_total, Window.partitionBy("employee_id")))
+    days = materialize(days.withColumn("employee", employee).drop("badge", "is_shared"))
     jobs = materialize(days.groupBy("job_id").agg(_baseline(day_total).alias("job")))
     days = join_small_right(days, jobs, "job_id").withColumnRenamed("hours_worked", "day_hours")
 
@@ -78,6 +86,15 @@ def attendance_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_readings(*read_extracts(spark, data_dir, "attendance", "leave_records", "job_history"))
 
 
+def _shared_badges(attendance: DataFrame) -> DataFrame:
+    """The ids that have more different readings a day than one person makes, each with its ``badge`` baseline."""
+    readings_a_day = F.approx_count_distinct("attendance_id") / F.approx_count_distinct("work_date")
+    badge = _baseline(F.col("hours_worked").cast("double"))
+    ids = with_employee_day(attendance).groupBy("employee_id")
+    is_shared = readings_a_day > _MAX_OWN_READINGS_A_DAY
+    return ids.agg(is_shared.alias("is_shared"), badge.alias("badge")).where("is_shared")
+
+
 def _baseline(hours: Column, window: WindowSpec | None = None) -> Column:
     """The ``mean`` and ``spread`` of a group's possible hours, or null if there are too few of them."""
     possible = F.when((hours > 0) & (hours <= _MAX_DAY_HOURS), hours)

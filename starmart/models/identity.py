@@ -5,8 +5,6 @@ so pairs are never listed, and chains of links are then closed into persons.
 """
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import mul
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +17,7 @@ from starmart.operators.joins import salted_join
 from starmart.operators.salting import Salting, measure_if_large
 from starmart.sources.extracts import read_sources
 from starmart.sources.source_set import Sources
-from starmart.storage.scratch import stage
+from starmart.storage.scratch import Staged, stage
 from starmart.warehouse.dimensions import EMPLOYEE_SOURCES, dim_employee
 from starmart.warehouse.records import current_values
 
@@ -58,74 +56,69 @@ def same_person_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class MatchRule:
-    """Two records match if the ``exact`` fields are equal and the ``near`` one is a slip apart."""
+class Field:
+    """How a field of two records compares, for the weights of Fellegi and Sunter (1969).
 
-    evidence: str
-    exact: tuple[str, ...]
-    near: str | None = None
+    If the records are one person's, it is ``mistyped`` or ``changed`` with these chances. If they are
+    strangers', it is equal as often as its value occurs among other people, plus ``rarest``, and a slip
+    apart ``neighbours`` times as often. None of this depends on the number of people.
+    """
 
-    @property
-    def fields(self) -> tuple[str, ...]:
-        return (*self.exact, self.near) if self.near else self.exact
+    label: str
+    mistyped: float
+    changed: float
+    rarest: float
+    neighbours: float
 
 
+FIELDS = {
+    "first": Field("first name", mistyped=0.05, changed=0.01, rarest=1e-3, neighbours=0.2),
+    "last": Field("last name", mistyped=0.05, changed=0.1, rarest=2e-4, neighbours=0.2),
+    "born": Field("birth date", mistyped=0.03, changed=0.01, rarest=7e-5, neighbours=30),
+    "mailbox": Field("mailbox", mistyped=0.03, changed=0.4, rarest=1e-7, neighbours=1e5),
+}
+# Records are compared if they agree on the fields of a rule, of which the last may be a slip apart.
 MATCH_RULES = (
-    MatchRule("first name, birth date, similar last name", ("first", "born"), "last"),
-    MatchRule("last name, birth date, similar first name", ("last", "born"), "first"),
-    MatchRule("full name, similar birth date", ("first", "last"), "born"),
-    MatchRule("mailbox, similar first name", ("mailbox",), "first"),
-    MatchRule("mailbox, birth date", ("mailbox", "born")),
-    MatchRule("first name, birth date", ("first", "born")),
+    ("first", "born", "last"),
+    ("last", "born", "first"),
+    ("first", "last", "born"),
+    ("mailbox", "first"),
+    ("mailbox", "born"),
 )
-MAX_COINCIDENCES = 0.01
+# A match must be two to this power times likelier for one person than for strangers.
+MIN_MATCH_WEIGHT = 22.0
 
-_FIELDS = ("first", "last", "born", "mailbox")
-# Roughly how many more people have a value within one slip than have the value itself.
-_SLIP_FACTORS = {"first": 2, "last": 2, "born": 40}
-_TYPED_LENGTHS = (4, 200)
 # Accented letters, and the plain letters that people type for them.
 _ACCENTED = "àáâãäåçèéêëìíîïłñòóôõöøùúûüýÿ"
 _PLAIN = "aaaaaaceeeeiiiilnoooooouuuuyy"
 
 
-def probable_persons(sources: Sources, max_coincidences: float = MAX_COINCIDENCES) -> DataFrame:
-    """The listed ids that probably share a person with another, with the strongest ``evidence`` for each.
+def probable_persons(sources: Sources, min_weight: float = MIN_MATCH_WEIGHT) -> DataFrame:
+    """The listed ids that probably share a person with another, with the ``evidence`` of each one's best match.
 
-    A match counts only if it is unlikely to be chance. ``coincidences`` is how many other people
-    would be expected to match, from how common each value is. So a rare first name and a birth date
-    are enough, a common one isn't, and placeholders rule themselves out.
+    Each record is compared with the first of those it shares a match key with, on all four fields together.
+    Rare values that agree add to the ``match_weight``, placeholders hardly do, and values that differ take away.
     """
-    with stage(_identities(sources), rows=F.count("*"), people=F.approx_count_distinct("employee_id")) as identities:
-        weighed = _with_shares(identities.rows, identities.metrics["rows"], identities.metrics["people"])
-        candidates = weighed.select(
-            "employee_id", F.inline(F.array(*(_candidate(rule, identities.metrics["people"]) for rule in MATCH_RULES)))
-        )
-        keys = (
-            candidates.where(F.col("coincidences") <= max_coincidences)
-            .withColumn("variant", F.explode(_slip_variants(F.col("near"))))
-            .select("employee_id", "evidence", "coincidences", F.xxhash64("exact").alias("match_key"), "variant")
-        )
-        keys = stage(keys, rows=F.count("*"))
-
+    with stage(_identities(sources), rows=F.count("*")) as identities:
+        records = _with_shares(identities.rows, identities.metrics["rows"]).select(F.struct("*").alias("record"))
+        blocked = records.select("record", F.inline(F.array(*map(_block, MATCH_RULES)))).dropna()
+        with stage(blocked, rows=F.count("*")) as blocks:
+            rivals = _with_first_record(blocks, "block").select("record", "block", "near")
+            keyed = rivals.withColumn("variant", F.explode(_slip_variants(F.col("near"))))
+            keys = stage(keyed.select("record", F.xxhash64("block", "variant").alias("match_key")), rows=F.count("*"))
     with keys:
-        match_key = ["match_key", "variant", "evidence"]
-        shared = (
-            keys.rows.groupBy(*match_key)
-            .agg(F.min("employee_id").alias("least_id"), F.max("employee_id").alias("greatest_id"))
-            .where(F.col("least_id") < F.col("greatest_id"))
-        )
-        salting = measure_if_large(keys.rows, "match_key", keys.metrics["rows"])
-        links = stage(salted_join(keys.rows, shared, match_key, "inner", salting)).rows
-    strongest = links.groupBy("employee_id").agg(F.min(F.struct("coincidences", "evidence")).alias("best"))
+        pairs = _with_first_record(keys, "match_key").where("record.employee_id > first_record.employee_id")
+        links = stage(_compared(pairs.drop("match_key").distinct()).where(F.col("match_weight") >= min_weight)).rows
+    either = links.withColumn("employee_id", F.explode(F.array("employee_id", "least_id")))
+    strongest = either.groupBy("employee_id").agg(F.max(F.struct("match_weight", "evidence")).alias("best"))
     return _persons(links).join(strongest, "employee_id").select(
-        "employee_id", "person_id", "id_count", "best.evidence", "best.coincidences"
+        "employee_id", "person_id", "id_count", "best.evidence", "best.match_weight"
     )
 
 
-def fuzzy_person_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def fuzzy_person_match(spark: SparkSession, data_dir: str, min_weight: float = MIN_MATCH_WEIGHT) -> DataFrame:
     """Ids that are probably one person despite typing errors, changed surnames and new addresses."""
-    return probable_persons(read_sources(spark, data_dir, EMPLOYEE_SOURCES))
+    return probable_persons(read_sources(spark, data_dir, EMPLOYEE_SOURCES), min_weight)
 
 
 def _persons(links: DataFrame) -> DataFrame:
@@ -157,38 +150,65 @@ def _identities(sources: Sources) -> DataFrame:
     return salted_join(identities, listed, "employee_id", "inner", Salting.measure(mentions, "employee_id"))
 
 
-def _with_shares(identities: DataFrame, row_count: int, people: int) -> DataFrame:
-    """Add ``<field>_share``: the share of all people who are someone else with the same value."""
-    weighed = identities
-    for name in _FIELDS:
-        others = F.greatest(F.count_distinct("employee_id") - 1, F.lit(0.5))
+def _with_shares(identities: DataFrame, row_count: int) -> DataFrame:
+    """Add ``<field>_share``: the share of all people who have the same value, but for the two being compared."""
+    weighed, people = identities, identities.select("employee_id").distinct().count()
+    for name in FIELDS:
+        others = F.greatest(F.count_distinct("employee_id") - 2, F.lit(0))
         shares = identities.groupBy(name).agg((others / max(people, 1)).alias(f"{name}_share"))
         weighed = salted_join(weighed, shares, name, "left", measure_if_large(identities, name, row_count))
     return weighed
 
 
-def _candidate(rule: MatchRule, people: int) -> Column:
-    """A record's key under one rule. ``coincidences`` is null if the record lacks one of its fields."""
-    expected = reduce(mul, (F.col(f"{name}_share") for name in rule.fields), people * _SLIP_FACTORS.get(rule.near, 1))
-    return F.struct(
-        F.lit(rule.evidence).alias("evidence"),
-        F.concat_ws(" ", *rule.exact).alias("exact"),
-        (F.col(rule.near) if rule.near else F.lit("")).alias("near"),
-        expected.alias("coincidences"),
+def _block(rule: tuple[str, ...]) -> Column:
+    """A record's ``block`` under one rule and its ``near`` field. Either is null if the record lacks a field."""
+    *exact, near = (F.col("record")[name] for name in rule)
+    block = F.when(F.concat(*exact).isNotNull(), F.xxhash64(F.lit(" ".join(rule)), *exact))
+    return F.struct(block.alias("block"), near.alias("near"))
+
+
+def _with_first_record(records: Staged, key: str) -> DataFrame:
+    """The records whose key several ids have, each with that key's ``first_record``."""
+    employee_id = F.col("record.employee_id")
+    first = F.min(F.struct(employee_id, "record"))["record"].alias("first_record")
+    keys = records.rows.groupBy(key).agg(first, F.max(employee_id).alias("greatest_id"))
+    shared = keys.where("first_record.employee_id < greatest_id").drop("greatest_id")
+    return salted_join(records.rows, shared, key, "inner", measure_if_large(records.rows, key, records.metrics["rows"]))
+
+
+def _compared(pairs: DataFrame) -> DataFrame:
+    """The ids, ``match_weight`` and ``evidence`` of each ``record`` and ``first_record``."""
+    weights, evidence = [], []
+    for name, field in FIELDS.items():
+        one, other = (F.col(side)[name] for side in ("record", "first_record"))
+        share = F.greatest(f"record.{name}_share", f"first_record.{name}_share") + field.rarest
+        is_slip = _is_slip(one, other)
+        odds = (
+            F.when(one == other, (1 - field.mistyped - field.changed) / share)
+            .when(is_slip, F.greatest(field.mistyped / (share * field.neighbours), F.lit(field.changed)))
+            .when(one != other, field.changed)
+        )
+        weights.append(F.zeroifnull(F.log2(odds)))
+        evidence.append(F.when(one == other, field.label).when(is_slip, f"similar {field.label}"))
+    return pairs.select(
+        "record.employee_id",
+        F.col("first_record.employee_id").alias("least_id"),
+        F.round(sum(weights), 6).alias("match_weight"),
+        F.concat_ws(", ", *evidence).alias("evidence"),
     )
 
 
-def _slip_variants(text: Column) -> Column:
-    """Hashes of a text and of each way to drop one character from it.
+def _is_slip(one: Column, other: Column) -> Column:
+    """Whether one character was added, dropped, replaced or put in the wrong place."""
+    distance = F.levenshtein(one, other, 2)
+    return (distance == 1) | (distance == 2) & (F.sort_array(F.split(one, "")) == F.sort_array(F.split(other, "")))
 
-    Two texts share a variant if one has a character added, dropped, replaced or swapped with its
-    neighbour. Texts too short to tell a slip from another name, or too long to have been typed as a
-    name, have to be equal as a whole.
-    """
+
+def _slip_variants(text: Column) -> Column:
+    """Hashes of a text and of each way to drop one character from it. Texts a slip apart share one."""
     length = F.length(text)
-    last_dropped = F.when(length.between(*_TYPED_LENGTHS), length).otherwise(0)
 
     def without(position: Column) -> Column:
         return F.xxhash64(F.concat(F.left(text, position - 1), text.substr(position + 1, length)))
 
-    return F.array_distinct(F.transform(F.sequence(F.lit(0), last_dropped), without))
+    return F.array_distinct(F.transform(F.sequence(F.lit(0), length), without))

@@ -19,6 +19,7 @@ from starmart.models.expected_pay import expected_pay_model, fit_pay_model, pay_
 from starmart.models.forecasts import forecast_site_hours, site_hours_forecast
 from starmart.models.identity import fuzzy_person_match, probable_persons, same_person_clusters
 from starmart.models.work_patterns import work_pattern_clusters
+from starmart.periods import add_months
 from starmart.reports.hours import WORKER_SKETCHES, add_worker_sketches, approx_distinct_workers, worker_estimates
 from starmart.reports.hours_sql import DISTINCT_WORKERS_SQL
 from starmart.reports.payroll import PERCENTILES, approx_pay_percentiles
@@ -26,6 +27,7 @@ from starmart.reports.payroll_sql import SORTED_GROSS_PAY_SQL
 from starmart.sources.extracts import read_extract, read_extracts, read_sources
 from starmart.sources.schemas import SOURCE_SCHEMAS
 from starmart.sources.source_set import Sources
+from starmart.storage.scratch import materialize
 from starmart.storage.table import Database
 from starmart.warehouse.dimensions import EMPLOYEE_SOURCES, dim_employee
 from starmart.warehouse.records_sql import REGULAR_PAYMENTS, STAFF, filtered
@@ -80,12 +82,13 @@ def test_a_key_right_at_the_threshold_is_found_among_many_rare_ones(spark):
     assert_rows(dominant_keys(spark.range(0, 50_000, 1, 9).select(key.alias("k")), "k"), [(-1, 500, 50_000)])
 
 
-def test_attrition_scores_rank_later_leavers_above_stayers(spark, large_dir):
+@pytest.mark.parametrize("as_of", [date(2024, 4, 1), date(2024, 1, 1)], ids=["latest quarter", "back-test"])
+def test_attrition_scores_rank_later_leavers_above_stayers(spark, large_dir, as_of):
+    at_risk, gone = AT_RISK.replace("2024-04-01", str(as_of)), f"termination_date < '{add_months(as_of, 3)}'"
     outcomes = duck(large_dir).sql(
-        f"SELECT employee_id, coalesce(termination_date < '2024-07-01', false) AS gone FROM {AT_RISK} JOIN {STAFF} "
-        "USING (employee_id)"
+        f"SELECT employee_id, coalesce({gone}, false) AS gone FROM {at_risk} JOIN {STAFF} USING (employee_id)"
     )
-    scored = attrition_risk(spark, large_dir).toPandas().merge(outcomes.df(), how="outer", validate="1:1")
+    scored = attrition_risk(spark, large_dir, as_of).toPandas().merge(outcomes.df(), how="outer", validate="1:1")
     assert not scored.isna().any(axis=None)
     leavers = scored.gone.sum()
     wins = scored.leave_probability.rank()[scored.gone].sum() - leavers * (leavers + 1) / 2
@@ -110,7 +113,7 @@ def test_expected_pay_beats_the_median_and_the_stored_model_agrees(spark, medium
     earlier, later = examples.where("pay_date < '2024-06-01'"), examples.where("pay_date >= '2024-06-01'")
     assert bag(score_pay(PipelineModel.load(str(tmp_path / "model")), later)) == bag(scored)
 
-    for predictions in (scored, score_pay(fit_pay_model(earlier, max_indexed_labels=0), later)):
+    for predictions in (scored, score_pay(fit_pay_model(earlier, hash_slots=4096), later)):
         errors = (F.avg(F.abs(F.col("gross_pay") - guess)) for guess in (F.col("expected_pay"), median))
         model_error, median_error = predictions.agg(*errors).first()
         assert model_error <= 0.5 * float(median_error)
@@ -202,6 +205,30 @@ def test_fuzzy_matching_finds_slips_and_ignores_placeholders(spark, frame):
     assert_rows(matches, [(1, 1), (2, 1), (3, 1), (4, 4), (5, 4), (6, 6), (7, 6)])
 
 
+@pytest.mark.parametrize("strangers", [2000, 200_000])
+def test_fuzzy_matching_keeps_its_recall_and_precision_at_any_length_and_size(spark, strangers):
+    # All of these people are made up for the test. Strangers draw on a few hundred first and last names.
+    rng = random.Random(18)
+
+    def word(length):
+        return "".join(rng.choices("bcdfghjklmnpqrstvwxz", k=length))
+
+    firsts, lasts = [word(6) for _ in range(300)], [word(8) for _ in range(900)]
+
+    def person(last):
+        return rng.choice(firsts), last, str(date(1960, 1, 1) + timedelta(days=rng.randrange(15_000)))
+
+    originals = [person(last) for last in (word(3), word(201), word(1000), *lasts[:197])]
+    rehires = [(first, last[:-2] + "a" + last[-1], born) for first, last, born in originals]
+    people = [*originals, *rehires, *(person(rng.choice(lasts)) for _ in range(strangers))]
+    columns = dict(zip(["first_name", "last_name", "birth_date"], zip(*people, strict=True), strict=True))
+    personal = materialize(spark.createDataFrame(pa.table({"employee_id": range(len(people)), **columns})))
+    matches = probable_persons(Sources(spark, {"employees": personal, "employee_personal": personal}))
+    planted = matches.where("employee_id < 400").select("employee_id", "person_id")
+    assert_rows(planted, [(n, n % 200) for n in range(400)])
+    assert matches.where("employee_id >= 400").count() <= 0.001 * strangers
+
+
 def test_fuzzy_matching_finds_nearly_all_exact_matches_and_more(spark, large_dir):
     exact = {row.employee_id for row in same_person_clusters(spark, large_dir).where("id_count > 1").collect()}
     fuzzy = {row.employee_id for row in fuzzy_person_match(spark, large_dir).collect()}
@@ -237,6 +264,22 @@ def test_errors_outrank_short_days_that_have_a_reason(frame):
     )
 
 
+def test_short_and_long_readings_stand_out_on_a_shared_badge_too(spark, frame, medium_dir):
+    attendance, leave, history = read_extracts(spark, medium_dir, "attendance", "leave_records", "job_history")
+    sound = attendance.where("employee_id IS NOT NULL AND hours_worked BETWEEN 0.01 AND 24").groupBy("employee_id")
+    badge, ordinary = sound.agg(F.avg("hours_worked"), F.count("*").alias("n")).orderBy(F.desc("n")).take(2)
+    # The badge's day has many other readings. The person's has none, so a short one can't be an interim total.
+    planted = [
+        (-1, employee, day, round(float(usual) * factor, 3), 1, None, day)
+        for (employee, usual, _), days in ((badge, ["2024-03-05"] * 2), (ordinary, ["2024-07-01", "2024-07-02"]))
+        for factor, day in zip((0.1, 10), days, strict=True)
+    ]
+    scored = score_readings(attendance.union(frame(SOURCE_SCHEMAS["attendance"], planted)), leave, history)
+    assert scored.where("attendance_id = -1 AND anomaly_score >= 3").count() == 4
+    expected_hours = scored.where(F.col("employee_id") == badge[0]).agg(F.avg("expected_hours")).first()[0]
+    assert expected_hours == pytest.approx(float(badge[1]), rel=0.02)
+
+
 def test_every_reading_gets_one_finite_anomaly_score(spark, awkward_dir):
     scored = attendance_anomaly_scores(spark, awkward_dir).where("anomaly_score BETWEEN 0 AND 1e9")
     columns = ["attendance_id", "employee_id", "work_date", "hours_worked"]
