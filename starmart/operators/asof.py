@@ -18,7 +18,7 @@ from starmart.operators.salting import NO_SALT, Salting
 
 VALID_FROM = "valid_from"
 
-# A join tests a fact against each period of its key, so it is used only if no key has more rows than this.
+# A join tests a fact against each period of its key, so it is used only if no key has more distinct rows.
 MAX_JOINED_ROWS_PER_KEY = 256
 
 
@@ -43,8 +43,10 @@ class LookupPlan:
 
         Leave ``facts`` out when they are bounded per key anyway, such as one row per key and day.
         """
-        keys = reduce(DataFrame.union, (rows.select(key).dropna() for rows in histories))
-        is_short = keys.groupBy(key).count().where(F.col("count") > MAX_JOINED_ROWS_PER_KEY).isEmpty()
+        entries = reduce(DataFrame.union, (rows.select(key, F.xxhash64("*")).dropna() for rows in histories))
+        # Copies of a row add nothing to a timeline, but are worth a shuffle to remove only if they decide.
+        counts = (rows.groupBy(key).count() for rows in (entries, entries.distinct()))
+        is_short = any(rows.where(F.col("count") > MAX_JOINED_ROWS_PER_KEY).isEmpty() for rows in counts)
         if is_short and fits_broadcast(*histories):
             return cls("broadcast")
         return cls("shuffle" if is_short else "sort", NO_SALT if facts is None else Salting.measure(facts, key))
