@@ -1,8 +1,9 @@
 """The settings of a warehouse load, read from TOML, JSON or YAML files."""
 
 import json
+import re
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, fields, replace
 from datetime import date
 from functools import cache
@@ -12,7 +13,6 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from starmart.sources.catalog import bare_name
-from starmart.sources.schemas import SOURCE_NAMES
 from starmart.storage import files
 from starmart.storage.spec import Partitioning, TableSpec
 
@@ -27,7 +27,9 @@ _SPARK_SETTINGS = {
     "broadcast_threshold": "spark.sql.autoBroadcastJoinThreshold",
     "max_file_rows": "spark.sql.files.maxRecordsPerFile",
 }
-_LAYOUTS = {"partition_by_month": Partitioning.by_month, "partition_by_day": Partitioning.by_day}
+_DATE_LAYOUTS = {"partition_by_month": Partitioning.by_month, "partition_by_day": Partitioning.by_day}
+_LAYOUTS = {"partition_by": Partitioning.by_column, "partition_by_id_block": Partitioning.by_id_block} | _DATE_LAYOUTS
+_CREATED_TABLE = re.compile(r"(?i)\bCREATE\s+(?:\w+\s+){0,2}?TABLE\s+(?:IF\s+NOT\s+EXISTS\s+)?(?:[\w`{}]+\.)*`?(\w+)")
 
 
 class ConfigurationError(ValueError):
@@ -51,9 +53,9 @@ class LoadConfig:
     env_name: str = "dev"
     settings: Mapping[str, int] = field(default_factory=dict)
 
-    @property
-    def qualified_sources(self) -> tuple[str, ...]:
-        standard = (f"{self.source_database}.{name}{self.table_suffix}" for name in SOURCE_NAMES)
+    def qualified_sources(self, names: Sequence[str]) -> tuple[str, ...]:
+        """The configured ``source_tables``, or else the named tables of the source database."""
+        standard = (f"{self.source_database}.{name}{self.table_suffix}" for name in names)
         return tuple(self.source_tables or standard)
 
     @property
@@ -125,16 +127,18 @@ def _target(entry: Mapping[str, Any], suffix: str) -> TableSpec:
     standard = standard_targets().get(bare_name(spec.name, suffix))
     if standard and "keys" not in entry:
         spec = replace(spec, keys=standard.keys)
-    if spec.keys and any(entry[name] not in spec.keys for name in _LAYOUTS if name in entry):
+    if spec.keys and any(entry[name] not in spec.keys for name in _DATE_LAYOUTS if name in entry):
         raise ConfigurationError(f"target {spec.name} can be partitioned only by one of its keys")
     return spec
 
 
 def _table_spec(entry: Mapping[str, Any]) -> TableSpec:
-    if "name" not in entry:
-        raise ConfigurationError(f"a target table has no name: {dict(entry)}")
+    """An entry without a name takes that of the table its ``ddl`` creates. For any other statement it is empty."""
+    if not (entry.get("name") or entry.get("ddl")):
+        raise ConfigurationError(f"a target table has neither a name nor a ddl statement: {dict(entry)}")
+    created = _CREATED_TABLE.search(entry.get("ddl") or "")
     return TableSpec(
-        name=entry["name"],
+        name=entry.get("name") or (created[1] if created else ""),
         columns=entry.get("columns"),
         keys=tuple(entry.get("keys") or ()),
         partitioning=next((layout(entry[name]) for name, layout in _LAYOUTS.items() if name in entry), None),

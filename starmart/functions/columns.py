@@ -13,3 +13,8 @@ def to_column(value: ColumnOrName) -> Column:
 def quoted(name: str) -> str:
     """A column name as an identifier, safe even if it holds dots, spaces or backticks."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def text_literal(text: str) -> str:
+    """Any text as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

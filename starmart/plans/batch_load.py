@@ -5,19 +5,22 @@ progress. Every write is safe to repeat, so a load that stopped anywhere is fini
 """
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.concurrency import run_each
-from starmart.config import LoadConfig, read_config, standard_targets
+from starmart.config import ConfigurationError, LoadConfig, read_config, standard_targets
 from starmart.operators.salting import Salting
 from starmart.session import session_settings
 from starmart.sources.catalog import bare_name, scan_sources
+from starmart.sources.schemas import SOURCE_NAMES
 from starmart.sources.source_set import Sources, row_counts
+from starmart.storage.loads import can_upsert
 from starmart.storage.table import Database, Table
+from starmart.warehouse.erasure import sources_without_erased
 from starmart.warehouse.table_loads import DIMENSIONS, FACTS, store_dimension, store_fact
 
 log = logging.getLogger(__name__)
@@ -43,8 +46,9 @@ def run_load(
     with session_settings(spark, config.spark_settings):
         tables = create_targets(spark, config)
         sources = load_sources(spark, config)
-        dimensions = build_dimensions(sources)
-        facts = build_facts(sources, config.settings.get("salt_buckets", 1))
+        permitted = sources_without_erased(target_database(spark, config), sources)
+        dimensions = build_dimensions(permitted)
+        facts = build_facts(permitted, config.settings.get("salt_buckets", 1))
         log_row_counts(sources)
         return LoadResult(tables, store_targets(spark, tables, dimensions, facts, on_stored))
 
@@ -54,7 +58,11 @@ def target_database(spark: SparkSession, config: LoadConfig) -> Database:
 
 
 def create_targets(spark: SparkSession, config: LoadConfig) -> dict[str, Table]:
-    """Create the database and each missing target that has a definition; existing ones stay as they are."""
+    """Create the database and each missing target that has a definition; existing ones stay as they are.
+
+    Statements run in their configured order, after the tables that are given by their columns. A keyed
+    dimension that couldn't be upserted is refused here, before any row is written.
+    """
     database = target_database(spark, config)
     if not any(spec.columns or spec.ddl for spec in config.target_tables):
         log.warning("the configuration defines no target tables")
@@ -64,12 +72,23 @@ def create_targets(spark: SparkSession, config: LoadConfig) -> dict[str, Table]:
             usable.append(spec)
         else:
             log.warning("skipping target %s, which has no definition", spec.name)
-    return {bare_name(table.name, config.table_suffix): table for table in run_each(spark, database.table, usable)}
+    opened = run_each(spark, database.table, [spec for spec in usable if not spec.ddl])
+    for spec in (spec for spec in usable if spec.ddl):
+        if spec.name:
+            opened.append(database.table(spec))
+        else:
+            database.execute(spec.ddl)
+    tables = {bare_name(table.name, config.table_suffix): table for table in opened}
+    for name in DIMENSIONS.keys() & tables.keys():
+        if tables[name].keys and not can_upsert(tables[name]):
+            raise ConfigurationError(f"{name} can't be upserted: it needs Parquet, no buckets, one partition column")
+    return tables
 
 
-def load_sources(spark: SparkSession, config: LoadConfig) -> Sources:
+def load_sources(spark: SparkSession, config: LoadConfig, names: Sequence[str] = SOURCE_NAMES) -> Sources:
     """The configured catalog tables that exist, each under its filter."""
-    return scan_sources(spark, config.qualified_sources, config.source_filters, config.run_date, config.table_suffix)
+    tables = config.qualified_sources(names)
+    return scan_sources(spark, tables, config.source_filters, config.run_date, config.table_suffix)
 
 
 def log_row_counts(sources: Sources) -> None:

@@ -9,6 +9,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # A load or a stream batch generates more classes than the default of 100, and would compile them again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # By default each folder of a table with daily partitions is listed by a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
 

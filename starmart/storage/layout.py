@@ -38,7 +38,7 @@ def write_sized(
     spread.drop("_bucket").write.partitionBy(folder_column).option("maxRecordsPerFile", max_file_rows).parquet(path)
 
 
-def compact(table: Table, max_file_rows: int = MAX_FILE_ROWS, partitions: list[int] | None = None) -> None:
+def compact(table: Table, max_file_rows: int = MAX_FILE_ROWS, partitions: list[str] | None = None) -> None:
     """Rewrite a table, or some partitions, as few files. Until that is complete it reads as before."""
     rows, folder = table.read(partitions), table.next_folder()
     if layout := table.partitioning:

@@ -1,13 +1,14 @@
 """Keyed loads into a stored table. Null keys are equal, and repeating a load changes nothing.
 
-On a partitioned table a load reads, and rewrites, only the partitions that its batch falls in.
-Each function returns the number of rows it wrote.
+A load reads only the partitions that its batch's keys can lie in, and compares before it writes. New keys
+are appended, and a partition is rewritten only if one of its rows changes or goes. Unless it says
+otherwise, each function returns the number of rows it wrote.
 """
 
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import quoted
@@ -17,25 +18,27 @@ from starmart.operators.joins import with_keys, without_keys
 from starmart.storage.scratch import Staged, stage
 from starmart.storage.table import Table
 
-Partitions = Collection[int] | None
+Partitions = Collection[str] | None
 
 # Table formats that carry out MERGE INTO themselves.
 MERGING_PROVIDERS = ("delta", "iceberg")
 
 
-def partitions_of(table: Table, rows: DataFrame) -> list[int] | None:
+def partitions_of(table: Table, rows: DataFrame) -> list[str] | None:
     """The partitions of ``table`` that some rows fall in. It costs a pass, so the rows should be cheap to read."""
-    return rows.agg(F.collect_set(table.partitioning.value)).first()[0] if table.partitioning else None
+    return rows.agg(F.collect_set(table.partitioning.label)).first()[0] if table.partitioning else None
 
 
 @contextmanager
 def located(table: Table, batch: DataFrame, partitions: Partitions = None) -> Iterator[tuple[DataFrame, Partitions]]:
-    """The batch and the partitions of ``table`` that it falls in. Finding them doesn't compute it twice."""
-    if partitions is not None or not table.partitioning:
+    """The batch and the partitions in which its keys can be stored. Finding them doesn't compute it twice."""
+    if not table.partitioning or table.rows_can_move:
+        yield batch, None
+    elif partitions is not None:
         yield batch, partitions
-        return
-    with _stage_for(table, batch) as staged:
-        yield staged.rows, staged.metrics["partitions"]
+    else:
+        with stage(batch, partitions=F.collect_set(table.partitioning.label)) as staged:
+            yield staged.rows, staged.metrics["partitions"]
 
 
 def append_new(table: Table, batch: DataFrame, *, unique: bool = False, partitions: Partitions = None) -> int:
@@ -47,11 +50,12 @@ def append_new(table: Table, batch: DataFrame, *, unique: bool = False, partitio
     if table.is_empty():
         return table.append(batch)
     with located(table, batch, partitions) as (batch, partitions):
-        stored = table.read(partitions)
-        if partitions is not None:
-            # An anti join can't broadcast its left side. This way a small batch doesn't shuffle what is stored.
-            stored = with_keys(stored, batch, table.keys)
-        return table.append(without_keys(batch, stored, table.keys))
+        new = without_keys(batch, _stored_beside(table, batch, partitions), table.keys)
+        if table.partitioning:
+            return table.append(new)
+        # Without partitions, Spark writes a file even for no rows.
+        with stage(new, rows=F.count("*")) as staged:
+            return staged.metrics["rows"] and table.append(staged.rows)
 
 
 def upsert(table: Table, batch: DataFrame, *, unique: bool = False) -> int:
@@ -64,43 +68,87 @@ def upsert(table: Table, batch: DataFrame, *, unique: bool = False) -> int:
         return _merge(table, batch)
     if table.is_empty():
         return table.replace(batch)
-    with _stage_for(table, batch) as staged:
-        partitions = staged.metrics["partitions"]
-        untouched = without_keys(table.read(partitions), staged.rows, table.keys)
-        return table.replace(untouched.unionByName(staged.rows), partitions)
+    with located(table, batch) as (batch, partitions):
+        stored = _stored_beside(table, batch, partitions)
+        with _stage_changes(table, changed_rows(stored, batch, table.keys, deletes=False)) as changes:
+            return _apply(table, changes)
 
 
 def fold_into(
     table: Table, batch: DataFrame, reduce: Callable[[DataFrame], DataFrame], *, partitions: Partitions = None
 ) -> int:
-    """Store ``reduce`` of the stored rows and the batch together, such as each key's greatest row.
+    """For each of the batch's keys, store ``reduce`` of its stored and new rows, such as the greatest.
 
-    With a reduction that ignores order and repeats, batches may arrive late, twice or out of order.
+    Reduce the batch first if a key may be hot. With a reduction that ignores order and repeats, batches
+    may arrive late, twice or out of order.
     """
     batch = table.conform(batch)
     if table.is_empty():
         return table.replace(reduce(batch))
     with located(table, batch, partitions) as (batch, partitions):
-        return table.replace(reduce(table.read(partitions).unionByName(batch)), partitions)
+        stored = with_keys(table.read(partitions), batch, table.keys)
+        folded = table.conform(reduce(stored.unionByName(batch)))
+        with _stage_changes(table, changed_rows(stored, folded, table.keys, deletes=False)) as changes:
+            return _apply(table, changes)
 
 
-def restate(table: Table, rows: DataFrame, *, deletes: bool = True, partitions: Partitions = None) -> DataFrame:
-    """Bring the table, or some partitions, to ``rows``, and return what changed with its ``change_kind``.
+def restate(table: Table, rows: DataFrame, *, deletes: bool = True, replacing: DataFrame | None = None) -> Staged:
+    """Bring the table, or the stored rows in ``replacing``, to ``rows``; return what changed with its ``change_kind``.
 
     ``rows`` has one row per key. With ``deletes=False``, stored keys that it lacks stay, which makes
-    this an upsert that reports. Only partitions with a difference are rewritten.
+    this an upsert that reports.
     """
-    differences = changed_rows(table.read(partitions), table.conform(rows), table.keys, deletes)
-    changes = _stage_for(table, differences)
-    if touched := changes.metrics["partitions"]:
-        incoming = changes.rows.where(F.col(CHANGE_KIND) != "deleted").drop(CHANGE_KIND)
-        table.replace(without_keys(table.read(touched), changes.rows, table.keys).unionByName(incoming), touched)
-    return changes.rows
+    before = table.read() if replacing is None else replacing
+    changes = _stage_changes(table, changed_rows(before, table.conform(rows), table.keys, deletes))
+    _apply(table, changes)
+    return changes
 
 
-def _stage_for(table: Table, rows: DataFrame) -> Staged:
-    """Stage rows and note their ``partitions``, of which a table without any has just one."""
-    return stage(rows, partitions=F.collect_set(table.partitioning.value if table.partitioning else F.lit(0)))
+def delete_matching(table: Table, doomed: DataFrame) -> int:
+    """Delete the rows that equal one of ``doomed`` in all its columns, and return how many went."""
+    matching = table.read().join(doomed, doomed.columns, "left_semi")
+    count, partitions = matching.agg(F.count("*"), F.collect_set(_label(table))).first()
+    if count:
+        table.replace(table.read(partitions).join(doomed, doomed.columns, "left_anti"), partitions)
+    return count
+
+
+def can_upsert(table: Table) -> bool:
+    return table.is_rewritable or table.provider in MERGING_PROVIDERS
+
+
+def _stored_beside(table: Table, batch: DataFrame, partitions: Partitions) -> DataFrame:
+    """At least the stored rows with the keys of a located batch.
+
+    Outer and anti joins can't broadcast their left side. This way a small batch doesn't shuffle what is stored.
+    """
+    return table.read() if partitions is None else with_keys(table.read(partitions), batch, table.keys)
+
+
+def _label(table: Table) -> Column:
+    """Each row's partition, of which a table without any has just one."""
+    return table.partitioning.label if table.partitioning else F.lit("")
+
+
+def _stage_changes(table: Table, changes: DataFrame) -> Staged:
+    is_new = F.col(CHANGE_KIND) == "inserted"
+    growing, altered = (F.collect_set(F.when(kind, _label(table))) for kind in (is_new, ~is_new))
+    return stage(changes, growing=growing, altered=altered)
+
+
+def _apply(table: Table, changes: Staged) -> int:
+    """Append first and rewrite second, so that a stop in between has removed nothing."""
+    altered, written = set(changes.metrics["altered"]), 0
+    if altered and table.rows_can_move:
+        altered.update(partitions_of(table, with_keys(table.read(), changes.rows, table.keys)))
+    incoming = changes.rows.where(F.col(CHANGE_KIND) != "deleted").drop(CHANGE_KIND)
+    in_altered = _label(table).isin(list(altered))
+    if set(changes.metrics["growing"]) - altered:
+        written += table.append(incoming.where(~in_altered))
+    if altered:
+        unchanged = without_keys(table.read(altered), changes.rows, table.keys)
+        written += table.replace(unchanged.unionByName(incoming.where(in_altered)), altered)
+    return written
 
 
 def _merge(table: Table, batch: DataFrame) -> int:

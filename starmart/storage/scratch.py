@@ -44,6 +44,9 @@ class Staged:
         return self
 
     def __exit__(self, *exception) -> None:
+        self.discard()
+
+    def discard(self) -> None:
         file_system, location = hadoop_path(self.rows.sparkSession, self._folder)
         file_system.delete(location, True)
 

@@ -1,17 +1,32 @@
 """Descriptions of stored tables."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starmart.functions.columns import quoted, text_literal
+
+# What Spark calls the partition of null.
+NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A folder column: a SQL expression over the table's key that gives a non-null integer."""
+    """A folder column: one of the table's own, or a SQL ``expression`` whose value a row's key decides.
+
+    A partition is known by its *label*, the text of that value.
+    """
 
     column: str
-    expression: str
+    expression: str | None = None
+    data_type: str = "int"
+
+    @classmethod
+    def by_column(cls, column: str) -> "Partitioning":
+        """One folder per value, so that any filter on the column skips folders."""
+        return cls(column)
 
     @classmethod
     def by_month(cls, day: str) -> "Partitioning":
@@ -19,9 +34,9 @@ class Partitioning:
         return cls("month_no", f"coalesce(year({day}) * 100 + month({day}), 0)")
 
     @classmethod
-    def by_day(cls, day: str) -> "Partitioning":
-        """One folder per day, for a table whose months are too large to rewrite for a correction."""
-        return cls("day_no", f"coalesce(year({day}) * 10000 + month({day}) * 100 + day({day}), 0)")
+    def by_day(cls, instant: str) -> "Partitioning":
+        """One folder per day, such as 20240229, and folder 0 for null."""
+        return cls("day_no", f"coalesce(year({instant}) * 10000 + month({instant}) * 100 + day({instant}), 0)")
 
     @classmethod
     def by_id_block(cls, key: str, block_size: int = 1 << 17, folders: int = 4096) -> "Partitioning":
@@ -30,15 +45,30 @@ class Partitioning:
 
     @property
     def value(self) -> Column:
-        return F.expr(self.expression).cast("int")
+        return F.expr(self._value_sql)
+
+    @property
+    def label(self) -> Column:
+        return F.expr(f"coalesce(nullif(CAST({self._value_sql} AS STRING), ''), '{NULL_LABEL}')")
+
+    def among(self, labels: Collection[str]) -> Column:
+        """Whether a row lies in one of some partitions."""
+        values = [f"CAST({text_literal(label)} AS {self.data_type})" for label in labels if label != NULL_LABEL]
+        tests = [f"{self._value_sql} IN ({', '.join(values)})"] * bool(values)
+        tests += [f"{self._value_sql} IS NULL"] * (NULL_LABEL in labels)
+        return F.expr(" OR ".join(tests) or "false")
+
+    @property
+    def _value_sql(self) -> str:
+        return f"CAST({self.expression or quoted(self.column)} AS {self.data_type})"
 
 
 @dataclass(frozen=True)
 class TableSpec:
     """A table's name and key, and how to create it: from ``columns``, or by a ``ddl`` statement.
 
-    Rows with the same ``cluster_by`` value are written next to each other. A repeated hash key then
-    compresses away, which makes a fact's files several times smaller.
+    Rows with the same ``cluster_by`` value are written next to each other, so that a repeated hash key
+    compresses away.
     """
 
     name: str

@@ -6,21 +6,24 @@ have one writer at a time.
 
 import random
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from starmart.functions.columns import quoted
-from starmart.session import session_settings
+from starmart.functions.columns import quoted, text_literal
 from starmart.storage import files
 from starmart.storage.scratch import shared_folder, unique_name
-from starmart.storage.spec import TableSpec
-from starmart.storage.versions import VersionFolders
+from starmart.storage.spec import Partitioning, TableSpec
+from starmart.storage.versions import VersionFolders, number_of
 
 # Folders are hashed over at least this many shuffle partitions, so that two large ones rarely share a task.
 _MIN_WRITE_SLOTS = 512
+# The table property with the number of the last rewrite that the catalog was told of.
+_KNOWN_REWRITE = "starmart.rewrite"
 
 
 @dataclass(frozen=True)
@@ -34,7 +37,7 @@ class Database:
     @classmethod
     def ensure(cls, spark: SparkSession, name: str, root: str | None = None) -> "Database":
         """Create the database if it is missing. Without ``root`` the catalog chooses the folder."""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}" + (f" LOCATION {_literal(root)}" if root else ""))
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}" + (f" LOCATION {text_literal(root)}" if root else ""))
         root = root or spark.catalog.getDatabase(name).locationUri
         return cls(spark, name, files.qualified(spark, root))
 
@@ -44,6 +47,10 @@ class Database:
         name = unique_name(label)
         return cls.ensure(spark, name, f"{shared_folder(spark)}/{name}")
 
+    def execute(self, statement: str) -> None:
+        """Run a statement in which ``{database}`` and ``{root}`` stand for this database and its folder."""
+        self.spark.sql(statement.replace("{database}", self.name).replace("{root}", self.root))
+
     def has_table(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.name}.{name}")
 
@@ -55,47 +62,70 @@ class Database:
 class Table:
     """One stored table, under ``name`` in the catalog.
 
-    A partitioned table is stored as ``<name>_data`` with its folder column, and ``name`` is a view of
-    it with just the declared columns.
+    A table that is partitioned by its spec is stored as ``<name>_data``, and ``name`` is a view of it with
+    the declared columns in their order. One that a ``ddl`` statement partitions stays as it was declared.
     """
 
     def __init__(self, database: Database, spec: TableSpec) -> None:
         self.spark = database.spark
-        self.name = f"{database.name}.{spec.name}"
+        self.name = self._stored_name = f"{database.name}.{spec.name}"
         self.keys = spec.keys
         self._cluster_by = spec.cluster_by
         self._versions = VersionFolders(self.spark, f"{database.root}/{spec.name}.versions")
 
-        existed = database.has_table(spec.name)
-        is_plain_table = self.spark.catalog.getTable(self.name).tableType != "VIEW" if existed else bool(spec.ddl)
-        self.partitioning = None if is_plain_table else self._versions.settle_layout(spec.partitioning)
-        self._stored_name = f"{self.name}_data" if self.partitioning else self.name
-        if existed:
+        exists = database.has_table(spec.name)
+        if not exists and spec.ddl:
+            database.execute(spec.ddl)
+            exists = True
+        if exists and self.spark.catalog.getTable(self.name).tableType != "VIEW":
+            layout = self._declared_layout()
+        elif layout := self._versions.settle_layout(spec.partitioning):
+            self._stored_name = f"{self.name}_data"
+        if exists:
             self.spark.catalog.refreshTable(self._stored_name)
         else:
-            self._create(spec)
-        self._recover(replay_last_rewrite=existed)
+            self._create(spec, layout)
         self.schema = self.spark.table(self.name).schema
+        if layout and not layout.expression:
+            layout = replace(layout, data_type=self.schema[layout.column].dataType.simpleString())
+        self.partitioning = layout
+        self._recover()
 
     @property
     def provider(self) -> str:
         """The table's format: 'parquet', unless it was made elsewhere or by a ``ddl`` statement."""
         return "parquet" if self.partitioning else self._details.get("Provider", "").lower()
 
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+    @property
+    def is_rewritable(self) -> bool:
+        """Moving a table in another format, with buckets or with several partition columns, would break it."""
+        return bool(self.partitioning) or (self._is_plain_parquet and "# Partition Information" not in self._details)
+
+    @property
+    def rows_can_move(self) -> bool:
+        """Whether new values for a key can lie in another partition than its old ones."""
+        layout = self.partitioning
+        return bool(layout) and not layout.expression and layout.column not in self.keys
+
+    def partitions(self) -> set[str]:
+        """The labels of the partitions in the catalog."""
+        if not self.partitioning:
+            return set()
+        listed = self.spark.sql(f"SHOW PARTITIONS {self._stored_name}").collect()
+        return {unquote(row[0].partition("=")[2]) for row in listed}
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions. Stage them to keep them across a write."""
         rows = self.spark.table(self._stored_name)
         if not self.partitioning:
             return rows
         if partitions is not None:
-            rows = rows.where(F.col(self.partitioning.column).isin(list(partitions)))
-        return rows.drop(self.partitioning.column)
+            rows = rows.where(replace(self.partitioning, expression=None).among(partitions))
+        return rows.select(*map(quoted, self.schema.names))
 
     def is_empty(self) -> bool:
         """Whether nothing has been stored yet. For a partitioned table only the catalog is asked."""
-        if self.partitioning:
-            return self.spark.sql(f"SHOW PARTITIONS {self._stored_name}").isEmpty()
-        return self.read().isEmpty()
+        return not self.partitions() if self.partitioning else self.read().isEmpty()
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns from ``rows``, matched by name and cast to the declared types."""
@@ -104,38 +134,41 @@ class Table:
 
     def append(self, rows: DataFrame) -> int:
         """Add rows without looking at what is stored, and return how many."""
-        writer, written = self._writer(rows)
+        rows, written = self._arranged(rows)
         # Hadoop's committer publishes all task output it finds for its attempt number, which would
         # include whatever a killed earlier append left behind.
-        attempt = {"mapreduce.job.application.attempt.id": str(random.SystemRandom().randrange(1, 2**31))}
-        with session_settings(rows.sparkSession, attempt):
-            writer.insertInto(self._stored_name)
+        attempt = f"'mapreduce.job.application.attempt.id' = '{random.SystemRandom().randrange(1, 2**31)}'"
+        rows.sparkSession.catalog.refreshTable(self._stored_name)
+        rows.sparkSession.sql(f"INSERT INTO {self._stored_name} WITH ({attempt}) BY NAME TABLE {{rows}}", rows=rows)
         self.spark.catalog.refreshTable(self._stored_name)
         return written.get["rows"]
 
-    def replace(self, rows: DataFrame, partitions: Collection[int] | None = None) -> int:
+    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> int:
         """Make ``rows`` the content of the table, or of the given partitions, and return how many.
 
         ``rows`` may read this table, and must lie within ``partitions``.
         """
         folder = self.next_folder()
-        writer, written = self._writer(rows)
+        rows, written = self._arranged(rows)
         if self.partitioning:
-            writer.partitionBy(self.partitioning.column).parquet(folder)
+            rows.write.partitionBy(self.partitioning.column).parquet(folder)
             filled = set(self._versions.partitions_in(folder))
-            replaced = {*self._versions.live_partitions(), *filled} if partitions is None else set(partitions)
+            replaced = self.partitions() | filled if partitions is None else set(partitions)
             if not filled <= replaced:
                 raise ValueError(f"rows for {self.name} fall outside the partitions being replaced")
             for emptied in replaced - filled:
-                files.make_folder(self.spark, f"{folder}/{self.partitioning.column}={emptied}")
+                self._versions.mark_emptied(folder, self.partitioning.column, emptied)
         else:
-            writer.parquet(folder)
+            rows.write.parquet(folder)
         self.publish(folder)
         return written.get["rows"]
 
     def next_folder(self) -> str:
         """Where to write the next rewrite. It stays invisible until passed to :meth:`publish`."""
-        self._require_rewritable()
+        if not self.is_rewritable:
+            raise ValueError(f"{self.name} needs unbucketed Parquet and one partition column at most to be rewritten")
+        if not self.partitioning:
+            self._versions.note_location(self._location)
         return self._versions.unused()
 
     def publish(self, folder: str) -> None:
@@ -147,8 +180,15 @@ class Table:
         """Folders that the table no longer reads, for a retention job to remove."""
         return self._versions.superseded(partitioned=self.partitioning is not None)
 
-    def _writer(self, rows: DataFrame) -> tuple[DataFrameWriter, Observation]:
-        """A writer of few, evenly sized files: rebalancing merges small folders and splits large ones."""
+    def expire(self, keep: int = 0) -> list[str]:
+        """Delete the superseded folders that this process made, but for the newest ``keep``; return what remains.
+
+        A query that began before a rewrite still reads the old folders, so keep some where there are readers.
+        """
+        return self._versions.expire(partitioned=self.partitioning is not None, keep=keep)
+
+    def _arranged(self, rows: DataFrame) -> tuple[DataFrame, Observation]:
+        """Rows for few, evenly sized files: rebalancing merges small folders and splits large ones."""
         rows = self.conform(rows)
         if self.partitioning:
             slots = max(_MIN_WRITE_SLOTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -160,65 +200,69 @@ class Table:
             # Ordering by one number lets Spark use its radix sort.
             rows = rows.sortWithinPartitions(F.hash(self._cluster_by))
         written = Observation()
-        return rows.observe(written, F.count("*").alias("rows")).write, written
+        return rows.observe(written, F.count("*").alias("rows")), written
 
-    def _create(self, spec: TableSpec) -> None:
-        if spec.ddl:
-            self.spark.sql(spec.ddl)
-            return
+    def _create(self, spec: TableSpec, layout: Partitioning | None) -> None:
         if not spec.columns:
             raise ValueError(f"table {self.name} doesn't exist and has no definition")
-        files.make_folder(self.spark, self._versions.first)
-        layout = f"PARTITIONED BY ({self.partitioning.column} INT)" if self.partitioning else ""
+        self._versions.make_first()
+        columns, folders = spec.columns, ""
+        if layout:
+            columns += f", {quoted(layout.column)} {layout.data_type}" if layout.expression else ""
+            folders = f"PARTITIONED BY ({quoted(layout.column)})"
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._stored_name} ({spec.columns}) "
-            f"USING parquet {layout} LOCATION {_literal(self._versions.first)}"
+            f"CREATE TABLE IF NOT EXISTS {self._stored_name} ({columns}) "
+            f"USING parquet {folders} LOCATION {text_literal(self._versions.first)}"
         )
-        if self.partitioning:
-            self.spark.sql(
-                f"CREATE VIEW {self.name} AS SELECT * EXCEPT ({self.partitioning.column}) FROM {self._stored_name}"
-            )
-
-    def _recover(self, replay_last_rewrite: bool) -> None:
+        if layout:
+            declared = ", ".join(map(quoted, StructType.fromDDL(spec.columns).names))
+            self.spark.sql(f"CREATE VIEW {self.name} AS SELECT {declared} FROM {self._stored_name}")
+
+    def _declared_layout(self) -> Partitioning | None:
+        """The partitioning of a Parquet table whose own definition gives it one partition column."""
+        if not self._is_plain_parquet or "# Partition Information" not in self._details:
+            return None
+        columns = [column.name for column in self.spark.catalog.listColumns(self.name) if column.isPartition]
+        if len(columns) > 1:
+            return None
+        self._versions.note_location(self._location)
+        return Partitioning.by_column(columns[0])
+
+    def _recover(self) -> None:
         """Bring the catalog up to the folders, after a stop before it was told or in a new catalog."""
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._stored_name}").collect())
+        if missed := self._versions.rewrites(after=int(properties.get(_KNOWN_REWRITE, 0))):
+            self._point_at(*missed)
+        if self.partitioning and (appended := self._versions.partitions_in(self._versions.first)):
+            self._add_partitions(appended, self.partitions())
+
+    def _point_at(self, *versions: str) -> None:
+        alter = f"ALTER TABLE {self._stored_name}"
         if self.partitioning:
-            self._add_partitions(self._versions.live_partitions())
-        rewrites = self._versions.rewrites()
-        if rewrites and (replay_last_rewrite or not self.partitioning):
-            self._point_at(rewrites[-1])
+            folders, known = self._versions.partitions_in(*versions), self.partitions()
+            self._add_partitions(folders, known)
+            for label in known & folders.keys():
+                self.spark.sql(f"{alter} {self._partition(label)} SET LOCATION {text_literal(folders[label])}")
+        else:
+            self.spark.sql(f"{alter} SET LOCATION {text_literal(versions[-1])}")
+        self.spark.sql(f"{alter} SET TBLPROPERTIES ('{_KNOWN_REWRITE}' = '{number_of(versions[-1])}')")
 
-    def _point_at(self, version: str) -> None:
-        if not self.partitioning:
-            self.spark.sql(f"ALTER TABLE {self._stored_name} SET LOCATION {_literal(version)}")
-            return
-        folders = self._versions.partitions_in(version)
-        registered = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self._stored_name}").collect()}
-        self._add_partitions(folders)
-        for value, folder in folders.items():
-            if (partition := f"{self.partitioning.column}={value}") in registered:
-                self.spark.sql(
-                    f"ALTER TABLE {self._stored_name} PARTITION ({partition}) SET LOCATION {_literal(folder)}"
-                )
-
-    def _add_partitions(self, folders: dict[int, str]) -> None:
-        clauses = [
-            f"PARTITION ({self.partitioning.column}={value}) LOCATION {_literal(folder)}"
-            for value, folder in folders.items()
-        ]
-        if clauses:
-            self.spark.sql(f"ALTER TABLE {self._stored_name} ADD IF NOT EXISTS {' '.join(clauses)}")
+    def _add_partitions(self, folders: dict[str, str], known: set[str]) -> None:
+        new = (f"{self._partition(label)} LOCATION {text_literal(folders[label])}" for label in folders.keys() - known)
+        if clauses := " ".join(new):
+            self.spark.sql(f"ALTER TABLE {self._stored_name} ADD IF NOT EXISTS {clauses}")
+
+    def _partition(self, label: str) -> str:
+        return f"PARTITION ({quoted(self.partitioning.column)} = {text_literal(label)})"
 
     @cached_property
     def _details(self) -> dict[str, str]:
         return {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._stored_name}").collect()}
 
-    def _require_rewritable(self) -> None:
-        """Moving the location of a table in another format, or with partitions of its own, would break it."""
-        if self.partitioning:
-            return
-        if self.provider != "parquet" or "# Partition Information" in self._details or "Num Buckets" in self._details:
-            raise ValueError(f"{self.name} must be a Parquet table without partitions or buckets to be rewritten")
-
+    @property
+    def _location(self) -> str:
+        return files.qualified(self.spark, self._details["Location"])
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    @property
+    def _is_plain_parquet(self) -> bool:
+        return self._details.get("Provider", "").lower() == "parquet" and "Num Buckets" not in self._details

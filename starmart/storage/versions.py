@@ -4,15 +4,17 @@ Spark can't overwrite a table it is reading, and an overwrite that stops halfway
 rewrite goes to a new numbered folder, which counts only once it is marked as complete::
 
     layout.json            how the table is partitioned
-    v000000/               the first location; appends start here
+    origin.txt             its first location, if a statement of the user's put it elsewhere
+    v000000/               otherwise the first location; appends start there
     v000001/_COMPLETE      a rewrite of the table, or of the partitions that it has subfolders for
 
-Nothing here deletes anything.
+Only :meth:`VersionFolders.expire` deletes anything, and only folders that this process made.
 """
 
 import json
 import re
 from dataclasses import asdict
+from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
 
@@ -22,13 +24,26 @@ from starmart.storage.spec import Partitioning
 _VERSION = re.compile(r"v(\d+)")
 _COMPLETE = "_COMPLETE"
 
+_made_by_this_process: set[str] = set()
+
 
 class VersionFolders:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark = spark
         self._root = root
         self._last_number: int | None = None
-        self.first = self._folder(0)
+        self.first = files.read_text(spark, f"{root}/origin.txt") or self._folder(0)
+
+    def make_first(self) -> None:
+        if not files.exists(self._spark, self.first):
+            files.make_folder(self._spark, self.first)
+            _made_by_this_process.add(self._folder(0))
+
+    def note_location(self, location: str) -> None:
+        """Remember where the catalog has the table, unless that is one of these folders."""
+        if location != self.first and not location.startswith(f"{self._root}/"):
+            files.write_text(self._spark, f"{self._root}/origin.txt", location)
+            self.first = location
 
     def settle_layout(self, wanted: Partitioning | None) -> Partitioning | None:
         """The partitioning that the table was first made with. Under any other, its folders would be misread."""
@@ -45,42 +60,61 @@ class VersionFolders:
         self._last_number += 1
         while files.exists(self._spark, self._folder(self._last_number)):
             self._last_number += 1
+        _made_by_this_process.add(self._folder(self._last_number))
         return self._folder(self._last_number)
 
     def mark_complete(self, version: str) -> None:
         files.touch(self._spark, f"{version}/{_COMPLETE}")
 
-    def rewrites(self) -> list[str]:
-        """The complete rewrites, oldest first."""
-        folders = map(self._folder, self._numbers())
-        return [folder for folder in folders if files.exists(self._spark, f"{folder}/{_COMPLETE}")]
+    def mark_emptied(self, version: str, column: str, label: str) -> None:
+        files.make_folder(self._spark, f"{version}/{quote(column, safe='')}={quote(label, safe='')}")
 
-    def partitions_in(self, version: str) -> dict[int, str]:
-        names = (name for name in files.child_names(self._spark, version) if "=" in name)
-        return {int(name.partition("=")[2]): f"{version}/{name}" for name in names}
+    def rewrites(self, after: int = 0) -> list[str]:
+        """The complete rewrites with a higher number than ``after``, oldest first."""
+        folders = (self._folder(number) for number in self._numbers() if number > after)
+        return [folder for folder in folders if files.exists(self._spark, f"{folder}/{_COMPLETE}")]
 
-    def live_partitions(self) -> dict[int, str]:
-        """Each partition's newest complete folder."""
-        live = {}
-        for version in (self.first, *self.rewrites()):
-            live |= self.partitions_in(version)
-        return live
+    def partitions_in(self, *versions: str) -> dict[str, str]:
+        """Each partition's folder in the last of the versions that has one."""
+        return {
+            unquote(name.partition("=")[2]): f"{version}/{name}"
+            for version in versions
+            for name in files.child_names(self._spark, version)
+            if "=" in name
+        }
 
     def superseded(self, partitioned: bool) -> list[str]:
-        """Folders of complete writes that later ones have replaced."""
-        versions = [self.first, *self.rewrites()]
+        """Folders that later writes have replaced, and rewrites given up before those; oldest first."""
+        if not (rewrites := self.rewrites()):
+            return []
+        earlier = [self._folder(number) for number in self._numbers() if 0 < number < number_of(rewrites[-1])]
         if not partitioned:
-            return versions[:-1]
-        live = set(self.live_partitions().values())
+            return [self.first] * files.exists(self._spark, self.first) + earlier
+        live = set(self.partitions_in(self.first, *rewrites).values())
         replaced = []
-        for version in versions:
+        for version in (self.first, *earlier):
             folders = set(self.partitions_in(version).values())
             replaced += sorted(folders - live) if folders & live or version == self.first else [version]
         return replaced
 
+    def expire(self, partitioned: bool, keep: int) -> list[str]:
+        """Delete this process's superseded folders but the newest ``keep``, and return all that remain."""
+        superseded = self.superseded(partitioned)
+        own = [folder for folder in superseded if {folder, folder.rpartition("/")[0]} & _made_by_this_process]
+        for folder in own[: max(len(own) - keep, 0)]:
+            file_system, location = files.hadoop_path(self._spark, folder)
+            if file_system.delete(location, True):
+                superseded.remove(folder)
+                _made_by_this_process.discard(folder)
+        return superseded
+
     def _folder(self, number: int) -> str:
         return f"{self._root}/v{number:06d}"
 
     def _numbers(self) -> list[int]:
         matches = map(_VERSION.fullmatch, files.child_names(self._spark, self._root))
         return sorted(int(match[1]) for match in matches if match)
+
+
+def number_of(version: str) -> int:
+    return int(version.rpartition("/v")[2])

@@ -44,7 +44,7 @@ _FACT_DATES = {"attendance": "work_date", "leave_records": "work_date", "payroll
 def merge_employee_changes(table: Table, sources: Sources, since: date) -> DataFrame:
     """Upsert the employees with any row recorded from ``since`` on; return those that changed."""
     edited = stack(recorded_since(sources.optional(name), since).select("employee_id") for name in EMPLOYEE_SOURCES)
-    return restate(table, dim_employee(sources).join(edited.distinct(), "employee_id"), deletes=False)
+    return restate(table, dim_employee(sources).join(edited.distinct(), "employee_id"), deletes=False).rows
 
 
 def dim_employee_upsert(spark: SparkSession, data_dir: str, previous_run: date = PREVIOUS_RUN_DATE) -> DataFrame:
@@ -89,7 +89,7 @@ def fact_work_restatement(spark: SparkSession, data_dir: str, previous_run: date
     """Correct the work fact for everything that was entered late, and list the rows that changed."""
     sources = read_sources(spark, data_dir, WORK_SOURCES)
     table = load_target(Database.scratch(spark), "fact_employee_work", sources.recorded_before(previous_run))
-    return restate(table, fact_employee_work(sources))
+    return restate(table, fact_employee_work(sources)).rows
 
 
 def fact_payroll_plain_append(spark: SparkSession, data_dir: str, previous_run: date = PREVIOUS_RUN_DATE) -> DataFrame:
@@ -148,11 +148,11 @@ def refresh_monthly_hours(table: Table, attendance: DataFrame, since: date) -> D
     """
     arrivals = with_employee_day(recorded_since(attendance, since))
     touched = arrivals.select(month_start("work_date").alias("month_start")).distinct()
-    months = dict(touched.select(table.partitioning.value, F.unix_date("month_start")).collect())
+    months = dict(touched.select(table.partitioning.label, F.unix_date("month_start")).collect())
     in_touched_month = F.unix_date(month_start("work_date")).isin(list(months.values()))
     earliest = F.date_from_unix_date(F.lit(min(months.values(), default=0)))
     readings = attendance.where((F.col("work_date") >= earliest) & in_touched_month)
-    return restate(table, monthly_totals(readings), deletes=False, partitions=list(months))
+    return restate(table, monthly_totals(readings), deletes=False, replacing=table.read(months)).rows
 
 
 def monthly_hours_refresh(spark: SparkSession, data_dir: str, previous_run: date = PREVIOUS_RUN_DATE) -> DataFrame:

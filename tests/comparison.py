@@ -4,6 +4,7 @@ import io
 from collections import Counter
 from contextlib import redirect_stdout
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.session import session_settings
+from starmart.storage.table import Table
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -52,6 +54,15 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             raise AssertionError(f"{name} differs: got {got}, expected {wanted}")
 
 
+def local_path(uri: str) -> Path:
+    return Path(unquote(urlparse(uri).path))
+
+
+def data_files(*tables: Table) -> set[Path]:
+    """The files that the tables read at present."""
+    return {local_path(uri) for table in tables for uri in table.read().inputFiles()}
+
+
 def physical_plan(rows: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as text:
         rows.explain(mode)

@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        # Local folders are listed faster than a job to list them can start.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

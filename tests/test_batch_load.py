@@ -90,6 +90,27 @@ def test_a_yaml_configuration_with_statements_suffixes_and_mixed_case_columns(sp
     assert not spark.catalog.tableExists(f"{target}.dim_date_v2")
 
 
+def test_statements_need_no_name_and_may_partition_a_dimension(spark, awkward_dir):
+    statements = [
+        "create table {database}.`dim_job` (job_hk STRING) USING parquet PARTITIONED BY (job_title STRING)",
+        "CREATE OR REPLACE VIEW {database}.titles AS SELECT job_hk FROM {database}.dim_job",
+    ]
+    targets = [{"ddl": statement} for statement in statements]
+    config = extracts_config(spark, awkward_dir, sources=["employees", "jobs"], target_tables=targets)
+    run_load(spark, replace(config, source_filters={"jobs": "recorded_at < '2024-01-01'"}))
+    run_load(spark, config)
+    # A folder's name can't tell the empty text from null.
+    expected = f"SELECT job_hk, nullif(job_title, '') AS job_title FROM ({TARGETS['dim_job']})"
+    assert_matches_sql(spark.table(f"{config.target_database}.dim_job"), expected, awkward_dir)
+    assert not spark.table(f"{config.target_database}.titles").isEmpty()
+
+
+def test_a_dimension_that_cannot_be_upserted_is_refused_before_any_write(spark, small_dir):
+    targets = [{"ddl": "CREATE TABLE {database}.dim_job (job_hk STRING, job_title STRING) USING json"}]
+    with pytest.raises(ConfigurationError, match="dim_job can't be upserted"):
+        create_targets(spark, extracts_config(spark, small_dir, sources=[], target_tables=targets))
+
+
 def test_a_configuration_without_definitions_warns(spark, small_dir, caplog):
     config = replace(extracts_config(spark, small_dir, sources=[]), target_tables=(TableSpec("dim_job"),))
     assert create_targets(spark, config) == {}

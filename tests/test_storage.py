@@ -11,21 +11,24 @@ import pytest
 from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import functions as F
 
+from starmart.concurrency import run_each
+from starmart.storage import versions
 from starmart.storage.layout import compact, sized_table_write, write_sized
-from starmart.storage.loads import append_new, fold_into, restate, upsert
+from starmart.storage.loads import append_new, delete_matching, fold_into, restate, upsert
 from starmart.storage.scratch import shared_folder, stage, unique_name
 from starmart.storage.spec import Partitioning, TableSpec
 from starmart.storage.table import Database, Table
-from tests.comparison import assert_rows, bag, duck
+from tests.comparison import assert_rows, bag, data_files, duck, local_path
 
 COLUMNS = "k INT, v STRING"
 PLAIN = TableSpec("items", COLUMNS, ("k",))
 PARTITIONED = replace(PLAIN, partitioning=Partitioning.by_id_block("k", block_size=1), cluster_by="v")
+BY_KEY = replace(PLAIN, partitioning=Partitioning.by_column("k"))
 STORED = [(1, "a"), (2, "b"), (None, "n")]
 BATCH = [(2, None), (3, "c"), (3, "d"), (None, "m")]
 
 
-@pytest.fixture(params=[PLAIN, PARTITIONED], ids=["plain", "partitioned"])
+@pytest.fixture(params=[PLAIN, PARTITIONED, BY_KEY], ids=["plain", "partitioned", "by key"])
 def spec(request):
     return request.param
 
@@ -37,10 +40,6 @@ def table(database, spec, frame):
     return filled
 
 
-def data_files(table: Table) -> set[Path]:
-    return {Path(urlparse(uri).path) for uri in table.read().inputFiles()}
-
-
 def in_new_catalog(database: Database, spec: TableSpec) -> Table:
     return Database.ensure(database.spark, unique_name("test"), database.root).table(spec)
 
@@ -71,13 +70,13 @@ def test_fold_combines_stored_and_new_rows(table, frame):
 
 def test_restating_reports_and_applies_every_kind_of_change(database, spec, table, frame):
     wanted = [(2, "B"), (3, "c"), (None, "n")]
-    changes = restate(table, frame(COLUMNS, wanted))
+    changes = restate(table, frame(COLUMNS, wanted)).rows
     assert_rows(changes, [(1, "a", "deleted"), (2, "B", "updated"), (3, "c", "inserted")])
     assert_rows(table.read(), wanted)
     assert_rows(in_new_catalog(database, spec).read(), wanted)
 
     settled = data_files(table)
-    assert restate(table, frame(COLUMNS, wanted)).isEmpty()
+    assert restate(table, frame(COLUMNS, wanted)).rows.isEmpty()
     assert data_files(table) == settled
 
 
@@ -95,6 +94,53 @@ def test_only_touched_partitions_are_rewritten(database, frame):
     assert [path.parent.name for path in before - data_files(table)] == ["id_block=2"]
 
 
+def test_an_identical_batch_writes_no_file_and_new_keys_rewrite_no_row(database, table, frame):
+    def greatest(both):
+        return both.groupBy("k").agg(F.max("v").alias("v"))
+
+    for key, load in enumerate((upsert, append_new, lambda *arguments: fold_into(*arguments, greatest)), 5):
+        before = set(local_path(database.root).rglob("*.parquet"))
+        assert load(table, frame(COLUMNS, STORED)) == 0
+        assert set(local_path(database.root).rglob("*.parquet")) == before
+        assert load(table, frame(COLUMNS, [*STORED, (key, "new")])) == 1
+        assert before < data_files(table)
+
+
+def test_deleting_rewrites_only_where_a_row_goes(table, frame):
+    assert [delete_matching(table, frame("v STRING", [("b",), ("b",), ("z",)])) for _ in range(2)] == [1, 0]
+    assert_rows(table.read(), [(1, "a"), (None, "n")])
+    assert len(table.superseded_folders()) == 1
+
+
+def test_rows_move_between_the_partitions_that_a_statement_declares(database, frame):
+    ddl = f"CREATE TABLE {{database}}.items ({COLUMNS}) USING parquet PARTITIONED BY (v) LOCATION '{{root}}/items'"
+    table = database.table(replace(PLAIN, ddl=ddl))
+    table.append(frame(COLUMNS, [*STORED, (4, "it's a/b=50%"), (5, None)]))
+    moves = [(2, None), (3, "d"), (4, "a"), (5, "x y:z")]
+    assert [upsert(table, frame(COLUMNS, moves)) for _ in range(2)] == [5, 0]
+    for view in (table, in_new_catalog(database, replace(PLAIN, ddl=ddl))):
+        assert_rows(database.spark.table(view.name), [(1, "a"), (None, "n"), *moves])
+    assert [column.name for column in database.spark.catalog.listColumns(table.name) if column.isPartition] == ["v"]
+    assert table.expire() == table.superseded_folders() != []
+
+
+def test_appends_side_by_side_leave_the_sessions_settings_alone(spark, database, frame):
+    tables = [database.table(replace(PLAIN, name=f"items_{n}")) for n in range(8)]
+    rows, settings = frame(COLUMNS, STORED), spark.conf.getAll
+    assert run_each(spark, lambda table: table.append(rows), tables) == [3] * 8
+    assert spark.conf.getAll == settings
+
+
+def test_expiry_removes_only_old_folders_that_this_process_made(database, spec, table, frame, monkeypatch):
+    monkeypatch.setattr(versions, "_made_by_this_process", set())
+    for value in "xyz":
+        upsert(table, frame(COLUMNS, [(1, value)]))
+    inherited, older, newer = table.superseded_folders()
+    assert table.expire(keep=1) == table.superseded_folders() == [inherited, newer]
+    assert not local_path(older).exists()
+    assert_rows(in_new_catalog(database, spec).read(), [(1, "z"), *STORED[1:]])
+
+
 def test_a_failed_rewrite_loses_nothing(database, spec, table, frame):
     failing = table.read().withColumn("v", F.when(F.col("k") == 2, F.raise_error("disk full")).otherwise("x"))
     with pytest.raises(Exception, match="disk full"):
@@ -109,7 +155,8 @@ def test_a_failed_rewrite_loses_nothing(database, spec, table, frame):
 def test_a_stop_before_the_catalog_is_told_is_made_good_on_opening(database, spec, table, frame, monkeypatch):
     monkeypatch.setattr(table, "_point_at", lambda version: None)
     upsert(table, frame(COLUMNS, BATCH))
-    assert_rows(table.read(), STORED)
+    appended = [(3, "d")] if spec.partitioning else []
+    assert_rows(table.read(), STORED + appended)
     assert_rows(database.table(spec).read(), [(1, "a"), (2, None), (3, "d"), (None, "m")])
 
 
@@ -145,7 +192,7 @@ def test_an_existing_table_keeps_its_schema(database, table):
 
 def test_a_job_that_asks_for_another_layout_gets_the_stored_one(database, spec, table, frame):
     other = PLAIN if spec.partitioning else PARTITIONED
-    assert database.table(other).partitioning == spec.partitioning
+    assert database.table(other).partitioning == table.partitioning != other.partitioning
     upsert(in_new_catalog(database, other), frame(COLUMNS, [(3, "c")]))
     assert_rows(in_new_catalog(database, spec).read(), [*STORED, (3, "c")])
 
@@ -158,7 +205,7 @@ def test_rows_outside_the_replaced_partitions_are_refused(database, frame):
     assert_rows(database.table(PARTITIONED).read(), STORED)
 
 
-@pytest.mark.parametrize("layout", ["USING json", "USING parquet PARTITIONED BY (v)"])
+@pytest.mark.parametrize("layout", ["USING json", "USING parquet CLUSTERED BY (v) INTO 2 BUCKETS"])
 def test_a_table_of_another_layout_takes_appends_but_no_rewrites(database, frame, layout):
     table = database.table(replace(PLAIN, ddl=f"CREATE TABLE {database.name}.items ({COLUMNS}) {layout}"))
     for _ in range(2):
