@@ -2,7 +2,8 @@
 
 A text file lies in its folder either as itself, or as a subfolder ``upload=<name>`` of consecutive
 parts. :func:`write_text_files` makes the second form, which lets many tasks share one large file.
-A name that a file system might not take as it is appears there as ``~`` and its URL-safe Base64.
+A name that a file system might not take as it is appears there as ``~`` and its SHA-256, and the table
+``_names`` in the same folder says what that stands for.
 """
 
 from collections.abc import Callable
@@ -12,12 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from starmart.functions.text import single_line
+from starmart.sources.source_set import empty_table
+from starmart.storage import files
 
 LINES_PER_PART = 50_000
 
 _BLOCK = ["path", "block_start"]
-_UPLOAD_FOLDER = r"/upload=([^/]*)/[^/]*\z"
-_PLAIN_NAME = r"^[\w.-]+\z"
+_UPLOAD_FOLDER = r"/upload=([^/]*)/part=[^/]*/[^/]*\z"
+_PLAIN_NAME = r"^[\w.-]{1,100}\z"
+_NAMES_TABLE = "_names"
+_NAMES_SCHEMA = "upload STRING, file_name STRING"
+_BYTE_ORDER_MARK = "﻿"
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -31,13 +37,20 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def write_text_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
     """Add a UTF-8 file to ``folder`` for each ``file_name``, with its ``line_text`` in ``line_no`` order."""
+    named = lines.withColumn("upload", _folder_name(F.col("file_name")))
+    digested = named.where(F.col("upload").startswith("~")).select("upload", "file_name").distinct()
+    if not digested.isEmpty():
+        digested.write.mode("append").parquet(f"{folder}/{_NAMES_TABLE}/rows")
+    # A reader takes a mark at the start of a part for its encoding, so one that belongs to the text is doubled.
+    opens_part = F.row_number().over(Window.partitionBy("upload", "part").orderBy("line_no")) == 1
+    mark = F.when(opens_part & F.col("line_text").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise("")
     (
-        lines.select(_folder_name(F.col("file_name")).alias("upload"), "line_no", "line_text")
-        .repartitionByRange("upload", F.floor(F.col("line_no") / lines_per_part))
-        .sortWithinPartitions("upload", "line_no")
-        .select("upload", single_line("line_text").alias("value"))
+        named.select("upload", F.floor(F.col("line_no") / lines_per_part).alias("part"), "line_no", "line_text")
+        .repartition("upload", "part")
+        .select("upload", "part", F.concat(mark, single_line("line_text")).alias("value"))
         .write.mode("append")
-        .partitionBy("upload")
+        .option("maxRecordsPerFile", 0)
+        .partitionBy("upload", "part")
         .text(folder)
     )
 
@@ -51,20 +64,22 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
     )
 
 
-def file_name_of(path: str) -> Column:
-    """The name of the file that a path URI belongs to."""
-    folder = F.regexp_extract(path, _UPLOAD_FOLDER, 1)
-    own_name = F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B"))
+def with_file_names(rows: DataFrame, folder: str) -> DataFrame:
+    """Add the ``file_name`` that each row's ``path`` under a folder belongs to. Reduce lines to blocks first."""
+    spark, table = rows.sparkSession, f"{folder}/{_NAMES_TABLE}/rows"
+    has_names = files.exists(spark, table)
+    names = spark.read.schema(_NAMES_SCHEMA).parquet(table) if has_names else empty_table(spark, _NAMES_SCHEMA)
+    own_name = F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B")))
     return (
-        F.when(folder == "", F.url_decode(own_name))
-        .when(folder.startswith("~"), F.unbase64(F.translate(folder, "-_~", "+/")).cast("string"))
-        .otherwise(folder)
+        rows.withColumn("upload", F.nullif(F.regexp_extract("path", _UPLOAD_FOLDER, 1), F.lit("")))
+        .join(names.distinct(), "upload", "left")
+        .withColumn("file_name", F.coalesce("file_name", "upload", own_name))
+        .drop("upload")
     )
 
 
 def _folder_name(name: Column) -> Column:
-    encoded = F.translate(F.base64(name.cast("binary")), "+/=\r\n", "-_")
-    return F.when(name.rlike(_PLAIN_NAME), name).otherwise(F.concat(F.lit("~"), encoded))
+    return F.when(name.rlike(_PLAIN_NAME), name).otherwise(F.concat(F.lit("~"), F.sha2(name, 256)))
 
 
 def with_positions(lines: DataFrame) -> DataFrame:
@@ -72,7 +87,7 @@ def with_positions(lines: DataFrame) -> DataFrame:
     return lines.withColumn("position", F.monotonically_increasing_id())
 
 
-def number_lines(positioned: DataFrame, read_header: Callable[[Column], Column]) -> DataFrame:
+def number_lines(positioned: DataFrame, folder: str, read_header: Callable[[Column], Column]) -> DataFrame:
     """``file_name``, ``line_no`` from 1, ``line_text``, and ``read_header`` of the file's first line.
 
     Only a row per block is sorted per file, and lines are joined to their block, so a file of any
@@ -84,7 +99,7 @@ def number_lines(positioned: DataFrame, read_header: Callable[[Column], Column])
         F.min_by("line_text", "position").alias("first_line"),
     )
     in_file = Window.partitionBy("file_name").orderBy(F.length("path"), *_BLOCK)
-    blocks = blocks.withColumn("file_name", file_name_of("path")).select(
+    blocks = with_file_names(blocks, folder).select(
         *_BLOCK,
         "file_name",
         (F.sum("lines").over(in_file) - F.col("lines") - F.col("first_position") + 1).alias("shift"),

@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import HOURS_TOTAL, sum_or_zero
-from starmart.operators.salting import NO_SALT, SMALL_TABLE_ROWS
 from starmart.sources.extracts import read_extracts
-from starmart.sources.text_files import file_name_of, number_lines, scan_lines, with_positions
+from starmart.sources.text_files import number_lines, scan_lines, with_file_names, with_positions
 from starmart.storage.loads import append_new
 from starmart.storage.scratch import new_folder, stage
 from starmart.storage.spec import TableSpec
 from starmart.storage.table import Database
 from starmart.streaming.job import DELIVERIES, Landing, StreamingJob
 from starmart.timesheets.intake import TimesheetTables, restore_uploads
-from starmart.timesheets.parsing import read_header, validate
+from starmart.timesheets.parsing import read_header
 
 FEED = "timesheets"
 RECEIPTS = TableSpec(
@@ -30,18 +29,20 @@ class TimesheetStream(StreamingJob):
         self.lines = TimesheetTables.open(database)
         self.receipts = database.table(RECEIPTS)
         self._employees = employees
+        self._folder: str | None = None
 
     def read(self, landing: Landing) -> DataFrame:
-        return scan_lines(landing.reader(), landing.folder(FEED))
+        self._folder = landing.folder(FEED)
+        return scan_lines(landing.reader(), self._folder)
 
     def apply(self, batch: DataFrame) -> None:
-        with stage(with_positions(batch), lines=F.count("*")) as raw:
-            salting = NO_SALT if raw.metrics["lines"] <= SMALL_TABLE_ROWS else None
-            validated = validate(number_lines(raw.rows, read_header), self._employees, salting)
-            with stage(validated, months=F.collect_set(self.lines.entries.partitioning.value)) as verdicts:
-                self.lines.store(verdicts.rows, verdicts.metrics["months"])
-                arrived = raw.rows.select("path").distinct().select(file_name_of("path").alias("file_name"))
-                append_new(self.receipts, _receipts(arrived, verdicts.rows), unique=True)
+        with (
+            stage(with_positions(batch)) as raw,
+            self.lines.stage_typed(number_lines(raw.rows, self._folder, read_header)) as typed,
+        ):
+            verdicts = self.lines.store(typed, self._employees)
+            arrived = with_file_names(raw.rows.select("path").distinct(), self._folder).select("file_name")
+            append_new(self.receipts, _receipts(arrived, verdicts), unique=True)
 
 
 def _receipts(arrived: DataFrame, verdicts: DataFrame) -> DataFrame:

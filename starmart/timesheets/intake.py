@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from starmart.concurrency import run_each
 from starmart.functions.text import is_blank
+from starmart.operators.salting import measure_if_large
 from starmart.sources.extracts import read_extract, read_extracts
-from starmart.sources.text_files import file_name_of, number_lines, scan_lines, with_positions, write_text_files
-from starmart.storage.loads import Partitions, append_new, located
-from starmart.storage.scratch import materialize, new_folder
+from starmart.sources.text_files import number_lines, scan_lines, with_file_names, with_positions, write_text_files
+from starmart.storage.loads import append_new
+from starmart.storage.scratch import Staged, materialize, new_folder, stage
 from starmart.storage.spec import Partitioning, TableSpec
 from starmart.storage.table import Database, Table
-from starmart.timesheets.parsing import FIELDS, read_header, split_entries, validate, with_headers
+from starmart.timesheets.parsing import FIELDS, read_header, split_entries, type_entries, validate, with_headers
 
 _ENTRY_COLUMNS = "file_name STRING, line_no INT, employee_id BIGINT, work_date DATE, hours_worked DECIMAL(10,2)"
 _LINE_KEY = ("file_name", "line_no")
@@ -39,15 +40,20 @@ class TimesheetTables:
     def open(cls, database: Database) -> "TimesheetTables":
         return cls(database.table(ENTRIES), database.table(QUARANTINE))
 
-    def store(self, validated: DataFrame, months: Partitions = None) -> None:
-        """Add each validated line to one of the two tables, unless it is there already."""
-        is_ok = F.col("verdict") == "ok"
-        with located(self.entries, validated, months) as (validated, months):
-            run_each(
-                self.entries.spark,
-                lambda route: append_new(route[0], validated.where(route[1]), unique=True, partitions=months),
-                [(self.entries, is_ok), (self.quarantine, ~is_ok)],
-            )
+    def stage_typed(self, lines: DataFrame) -> Staged:
+        """Parse lines with their headers, once, for :meth:`store`."""
+        return stage(type_entries(lines), lines=F.count("*"), months=F.collect_set(self.entries.partitioning.label))
+
+    def store(self, typed: Staged, employees: DataFrame) -> DataFrame:
+        """Add each line to one of the two tables, unless it is there already, and return the verdicts."""
+        validated = validate(typed.rows, employees, measure_if_large(typed.rows, "employee_id", typed.metrics["lines"]))
+        is_ok, months = F.col("verdict") == "ok", typed.metrics["months"]
+        run_each(
+            self.entries.spark,
+            lambda route: append_new(route[0], validated.where(route[1]), unique=True, partitions=months),
+            [(self.entries, is_ok), (self.quarantine, ~is_ok)],
+        )
+        return validated
 
     def verdicts(self) -> DataFrame:
         """Every stored line with its typed values and its verdict."""
@@ -70,12 +76,12 @@ def size_up_files(spark: SparkSession, landing: str) -> DataFrame:
     )
     totals = (F.sum(name).alias(name) for name in ("line_count", "blank_lines", "char_count"))
     longest = F.max("longest_line").alias("longest_line")
-    return parts.groupBy(file_name_of("path").alias("file_name")).agg(*totals, longest)
+    return with_file_names(parts, landing).groupBy("file_name").agg(*totals, longest)
 
 
 def read_uploads(spark: SparkSession, landing: str) -> DataFrame:
     """The numbered lines of all CSV files in a folder, each with its file's ``header``."""
-    return number_lines(materialize(with_positions(scan_lines(spark.read, landing))), read_header)
+    return number_lines(materialize(with_positions(scan_lines(spark.read, landing))), landing, read_header)
 
 
 def restore_uploads(archive: DataFrame, landing: str) -> None:
@@ -104,5 +110,6 @@ def timesheet_validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the good entries, quarantine the other lines with a reason, and list both."""
     archive, employees = read_extracts(spark, data_dir, "timesheet_lines", "employees")
     tables = TimesheetTables.open(Database.scratch(spark))
-    tables.store(validate(with_headers(archive), employees))
+    with tables.stage_typed(with_headers(archive)) as typed:
+        tables.store(typed, employees)
     return tables.verdicts()

@@ -48,17 +48,19 @@ def split_entries(lines: DataFrame) -> DataFrame:
     )
 
 
-def validate(lines: DataFrame, employees: DataFrame, salting: Salting | None = None) -> DataFrame:
-    """Type each entry and give it a ``verdict``: the first thing wrong with it, or 'ok'."""
-    typed = split_entries(lines).withColumns(
+def type_entries(lines: DataFrame) -> DataFrame:
+    """The entries with their id, date and hours, each null if it is unreadable."""
+    return split_entries(lines).drop("note").withColumns(
         {
             "employee_id": parse_id(F.trim("employee_id")),
             "work_date": parse_iso_date(F.trim("work_date")),
             "hours_worked": parse_decimal("hours_worked", HOURS),
         }
     )
-    if salting is None:
-        salting = Salting.measure(typed, "employee_id")
+
+
+def validate(typed: DataFrame, employees: DataFrame, salting: Salting) -> DataFrame:
+    """Give each typed entry a ``verdict``: the first thing wrong with it, or 'ok'."""
     listed = distinct_ids(employees, "employee_id", "is_listed")
     verdict = (
         F.when(F.col("flaw").isNotNull(), F.col("flaw"))
@@ -68,6 +70,6 @@ def validate(lines: DataFrame, employees: DataFrame, salting: Salting | None = N
         .when(F.col("is_listed").isNull(), "unknown_employee")
         .otherwise("ok")
     )
-    return salted_join(typed.drop("note"), listed, "employee_id", "left", salting).select(
+    return salted_join(typed, listed, "employee_id", "left", salting).select(
         "file_name", "line_no", "line_text", "employee_id", "work_date", "hours_worked", verdict.alias("verdict")
     )

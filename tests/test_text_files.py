@@ -2,7 +2,14 @@ from pyspark.sql import functions as F
 
 from starmart.session import session_settings
 from starmart.sources.text_files import write_text_files
-from starmart.timesheets.intake import read_uploads, size_up_files
+from starmart.streaming.timesheets import stream_timesheet_files
+from starmart.timesheets.intake import (
+    read_uploads,
+    size_up_files,
+    timesheet_csv_read,
+    timesheet_text_scan,
+    timesheet_validated_load,
+)
 from starmart.timesheets.parsing import FIELDS, split_entries
 from tests.comparison import assert_rows
 
@@ -34,3 +41,27 @@ def test_a_large_file_is_shared_by_tasks_and_keeps_its_line_numbers(spark, tmp_p
         entries = split_entries(read_uploads(spark, str(tmp_path)))
     assert len(list(tmp_path.rglob("part-*"))) > 2
     assert_rows(entries.select("file_name", "line_no", "employee_id"), [("big.csv", n, str(n)) for n in range(2, 5001)])
+
+
+def test_long_names_and_byte_order_marks_survive_in_every_job(spark, frame, tmp_path):
+    header, entry = "employee_id,work_date,hours_worked", "1,2024-01-05,8"
+    accented, plain = "é" * 125 + "x.csv", "x" * 251 + ".csv"
+    files = {accented: [header, entry], plain: [header, entry], "marked.csv": [f"\ufeff{header}", entry]}
+    lines = [(name, number, line) for name, texts in files.items() for number, line in enumerate(texts, 1)]
+    frame("file_name STRING, line_no INT, line_text STRING", lines).write.parquet(f"{tmp_path}/timesheet_lines.parquet")
+    frame("employee_id BIGINT", [(1,)]).write.parquet(f"{tmp_path}/employees.parquet")
+
+    def assert_per_file(job, column, usual, marked):
+        rows = job(spark, str(tmp_path)).select("file_name", column)
+        assert_rows(rows, [(accented, usual), (plain, usual), ("marked.csv", marked)])
+
+    assert_per_file(timesheet_text_scan, "char_count", 48, 49)
+    assert_per_file(timesheet_csv_read, "employee_id", "1", None)
+    assert_per_file(timesheet_validated_load, "verdict", "ok", "bad_id")
+    assert_per_file(stream_timesheet_files, "ok_lines", 1, 0)
+
+
+def test_a_mark_at_the_start_of_any_part_is_kept(spark, frame, tmp_path):
+    lines = [("a.txt", number, "\ufeff" * number) for number in range(1, 6)]
+    write_text_files(frame("file_name STRING, line_no INT, line_text STRING", lines), str(tmp_path), lines_per_part=2)
+    assert_rows(read_uploads(spark, str(tmp_path)).drop("header"), lines)
