@@ -4,31 +4,38 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import hour_start, month_start
+from starmart.functions.keys import composite_key
 from starmart.functions.numbers import RAW_HOURS_TOTAL, hours, sum_or_zero
+from starmart.operators.changes import changed_rows
 from starmart.operators.intervals import merge_runs
-from starmart.operators.joins import without_keys
+from starmart.operators.joins import with_keys, without_keys
 from starmart.sources.extracts import read_sources
-from starmart.sources.schemas import SOURCE_SCHEMAS
 from starmart.sources.source_set import stack
-from starmart.storage.loads import fold_into, located, partitions_of
+from starmart.storage.loads import partitions_of, restate, upsert
+from starmart.storage.scratch import Staged, stage
 from starmart.storage.spec import Partitioning, TableSpec
-from starmart.storage.table import Database
+from starmart.storage.table import Database, Table
 from starmart.streaming.job import Landing, StreamingJob, replay
 from starmart.warehouse.records import EMPLOYEE_DAY, with_employee_day
 
 _DAY_HOURS = "employee_id BIGINT, work_date DATE, hours_worked DECIMAL(10,2), leave_hours DECIMAL(10,2)"
-_READING = ("attendance_id", "employee_id", "work_date", "hours_worked", "location_id", "note", "recorded_at")
+_SITE_HOUR = ("location_id", "hour_start")
 
-READINGS_SEEN = TableSpec("readings_seen", SOURCE_SCHEMAS["attendance"], _READING, Partitioning.by_month("recorded_at"))
+READINGS_SEEN = TableSpec(
+    "reading_digests",
+    "digest BINARY, location_id BIGINT, hour_start TIMESTAMP_NTZ, is_backdated BOOLEAN, hours_worked DECIMAL(9,3)",
+    ("digest",),
+    Partitioning.by_day("hour_start"),
+)
 SITE_HOURLY_ENTRIES = TableSpec(
     "site_hourly_entries",
     "location_id BIGINT, hour_start TIMESTAMP_NTZ, entry_count BIGINT, backdated_count BIGINT, "
     "hours_total DECIMAL(19,3)",
-    ("location_id", "hour_start"),
-    Partitioning.by_month("hour_start"),
+    _SITE_HOUR,
+    Partitioning.by_day("hour_start"),
 )
-DAYS_SEEN = TableSpec("work_and_leave_days", _DAY_HOURS, EMPLOYEE_DAY, Partitioning.by_month("work_date"))
-LEAVE_MATCHES = TableSpec("leave_attendance_matches", _DAY_HOURS, EMPLOYEE_DAY, Partitioning.by_month("work_date"))
+DAYS_SEEN = TableSpec("work_and_leave_days", _DAY_HOURS, EMPLOYEE_DAY, Partitioning.by_column("work_date"))
+LEAVE_MATCHES = TableSpec("leave_attendance_matches", _DAY_HOURS, EMPLOYEE_DAY, Partitioning.by_column("work_date"))
 WORK_CALENDAR = TableSpec(
     "work_calendar",
     "employee_id BIGINT, month_start DATE, day_bits INT",
@@ -36,16 +43,19 @@ WORK_CALENDAR = TableSpec(
     Partitioning.by_month("month_start"),
 )
 WORK_STREAKS = TableSpec(
-    "work_streaks", "employee_id BIGINT, first_day DATE, last_day DATE, day_count INT", ("employee_id", "first_day")
+    "work_streaks",
+    "employee_id BIGINT, first_day DATE, last_day DATE, day_count INT",
+    ("employee_id", "last_day"),
+    Partitioning.by_month("last_day"),
 )
 
 
 class SiteTrafficStream(StreamingJob):
     """Readings per site and hour of entry, counting a redelivered row once.
 
-    A redelivery has the same ``recorded_at`` as its original, so it is only looked for among the stored
-    readings of the hours that its batch spans. Those hours are then counted afresh, which makes
-    repeating a batch harmless.
+    Each reading is remembered as a digest and its measured columns. A redelivery has its original's
+    ``recorded_at``, so it is looked for only in that day. Just the site-hours that gain rows are counted
+    afresh, and the readings are remembered last, which makes repeating a batch harmless.
     """
 
     def __init__(self, database: Database) -> None:
@@ -53,36 +63,37 @@ class SiteTrafficStream(StreamingJob):
         self.figures = database.table(SITE_HOURLY_ENTRIES)
 
     def read(self, landing: Landing) -> DataFrame:
-        return landing.stream("attendance")
+        readings = landing.stream("attendance")
+        return readings.select(
+            F.substring(F.unhex(composite_key(*readings.columns)), 1, 16).alias("digest"),
+            "location_id",
+            hour_start("recorded_at").alias("hour_start"),
+            (F.col("work_date") < F.col("recorded_at").cast("date")).alias("is_backdated"),
+            "hours_worked",
+        )
 
     def apply(self, batch: DataFrame) -> None:
-        ends = (hour_start(extreme("recorded_at")).cast("string") for extreme in (F.min, F.max))
-        months, first, last = batch.agg(F.collect_set(self.seen.partitioning.value), *ends).first()
-        start, end = F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz") + F.expr("INTERVAL 1 HOUR")
-
-        def spanned(instant: str) -> Column:
-            return (F.col(instant) >= start) & (F.col(instant) < end)
-
-        self.seen.append(without_keys(batch.distinct(), self.seen.read(months).where(spanned("recorded_at")), _READING))
-        figures = (
-            self.seen.read(months)
-            .where(spanned("recorded_at"))
-            .groupBy("location_id", hour_start("recorded_at").alias("hour_start"))
-            .agg(
+        distinct = batch.distinct()
+        redelivered = with_keys(self.seen.read(partitions_of(self.seen, batch)), distinct, self.seen.keys)
+        with _stage_for(self.seen, without_keys(distinct, redelivered, self.seen.keys)) as new:
+            if not (days := new.metrics["partitions"]):
+                return
+            earlier = with_keys(self.seen.read(days), new.rows.select(*_SITE_HOUR).distinct(), _SITE_HOUR)
+            figures = stack([earlier, new.rows]).groupBy(*_SITE_HOUR).agg(
                 F.count("*").alias("entry_count"),
-                F.count_if(F.col("work_date") < F.col("recorded_at").cast("date")).alias("backdated_count"),
+                F.count_if("is_backdated").alias("backdated_count"),
                 sum_or_zero("hours_worked", RAW_HOURS_TOTAL).alias("hours_total"),
             )
-        )
-        self.figures.replace(self.figures.read(months).where(~spanned("hour_start")).unionByName(figures), months)
+            upsert(self.figures, figures, unique=True)
+            self.seen.append(new.rows)
 
 
 class LeaveMatchStream(StreamingJob):
     """Days on which someone both worked and took leave, whichever of the two streams says so first.
 
-    Each batch is reduced to a row per employee and day and added to a log. Its work is then matched with
-    all logged leave, and its leave with all logged work. Unlike a stream-to-stream join, that forms no
-    pairs of single readings and filings, and holds no unmatched rows in the state store.
+    A log keeps each employee's greatest hours and leave per day, and grows only when a batch raises one.
+    Unlike a stream-to-stream join, that forms no pairs of single readings and filings, and holds no
+    unmatched rows in the state store.
     """
 
     _MEASURES = {"attendance": "hours_worked", "leave_records": "leave_hours"}
@@ -100,25 +111,18 @@ class LeaveMatchStream(StreamingJob):
         )
 
     def apply(self, batch: DataFrame) -> None:
-        with located(self.days, self._greatest(batch)) as (new, months):
-            self.days.append(new)
-            seen = self.days.read(months)
-            found = stack(
-                work.drop("leave_hours").dropna().join(leave.drop("hours_worked").dropna(), list(EMPLOYEE_DAY))
-                for work, leave in ((new, seen), (seen, new))
-            )
-            fold_into(self.matches, found, self._greatest, partitions=months)
-
-    def _greatest(self, days: DataFrame) -> DataFrame:
-        return days.groupBy(*EMPLOYEE_DAY).agg(*(F.max(name).alias(name) for name in self._MEASURES.values()))
+        with _news(self.days, batch, *(F.max(name).alias(name) for name in self._MEASURES.values())) as raised:
+            if raised.metrics["partitions"]:
+                upsert(self.matches, raised.rows.dropna(), unique=True)
+                self.days.append(raised.rows)
 
 
 class WorkStreakStream(StreamingJob):
     """Runs of at least ``min_days`` consecutive days worked. A late reading may lengthen or join them.
 
-    Worked days are kept as one bit each per employee and month. A new day can only connect to stored
-    streaks and to shorter runs, which end within ``min_days`` of it. So a batch needs just the months
-    around its own, not anyone's whole history.
+    Worked days are logged as one bit each per employee and month. A new day can only connect to stored
+    streaks and to shorter runs, which end within ``min_days`` of it. So a batch needs only the employees
+    with a new day: their months around it, and their streaks that end in those months or later.
     """
 
     def __init__(self, database: Database, min_days: int = 6) -> None:
@@ -137,15 +141,38 @@ class WorkStreakStream(StreamingJob):
             month_start("work_date").alias("month_start"),
             F.expr("shiftleft(1, dayofmonth(work_date) - 1)").alias("day_bits"),
         )
-        months = partitions_of(self.calendar, marks)
-        all_days = F.bit_or("day_bits").alias("day_bits")
-        fold_into(self.calendar, marks, lambda both: both.groupBy(*self.calendar.keys).agg(all_days), partitions=months)
-
-        nearby = self.calendar.read({near for month in months for near in _month_and_neighbours(month)})
-        ranges = _runs_within_months(nearby).unionByName(self.streaks.read().drop("day_count"))
-        runs = merge_runs(ranges, "employee_id", "first_day", "last_day")
+        with _news(self.calendar, marks, F.bit_or("day_bits").alias("day_bits")) as fuller:
+            if months := fuller.metrics["partitions"]:
+                self._extend(fuller.rows, {near for month in months for near in _month_and_neighbours(int(month))})
+                self.calendar.append(fuller.rows)
+
+    def _extend(self, fuller: DataFrame, months: set[int]) -> None:
+        employees = fuller.select("employee_id").distinct()
+        logged = with_keys(self.calendar.read(list(map(str, months))), employees, ["employee_id"])
+        nearby = stack([logged, fuller]).groupBy(*self.calendar.keys).agg(F.bit_or("day_bits").alias("day_bits"))
+        not_over = [month for month in self.streaks.partitions() if int(month) >= min(months)]
+        stored = with_keys(self.streaks.read(not_over), employees, ["employee_id"])
+        runs = merge_runs(stack([_runs_within_months(nearby), stored]), "employee_id", "first_day", "last_day")
         runs = runs.withColumn("day_count", F.datediff("last_day", "first_day") + 1)
-        self.streaks.replace(runs.where(F.col("day_count") >= self._min_days))
+        restate(self.streaks, runs.where(F.col("day_count") >= self._min_days), replacing=stored).discard()
+
+
+def _stage_for(table: Table, rows: DataFrame) -> Staged:
+    return stage(table.conform(rows), partitions=F.collect_set(table.partitioning.label))
+
+
+def _news(log: Table, batch: DataFrame, *totals: Column) -> Staged:
+    """The ``totals`` of a log and a batch together, for the keys at which the batch changes them.
+
+    Add these to the log only after acting on them, so that a repeated batch finds the same news.
+    """
+
+    def combined(*parts: DataFrame) -> DataFrame:
+        return stack(parts).groupBy(*log.keys).agg(*totals)
+
+    new = combined(batch)
+    logged = combined(with_keys(log.read(partitions_of(log, batch)), new, log.keys))
+    return _stage_for(log, changed_rows(logged, combined(logged, new), log.keys, deletes=False))
 
 
 def _month_and_neighbours(month_no: int) -> list[int]:

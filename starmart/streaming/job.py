@@ -1,9 +1,10 @@
 """What all streaming jobs share: reading feeds, running, and replaying history through a job.
 
 Rows here may arrive months late and none may be dropped, so there are no watermarks. Without them
-Spark's state store would have to hold every key ever seen. Most jobs therefore keep their state in
-partitioned tables, and a batch reads and rewrites only the partitions it falls in. Every step is
-idempotent, so a batch that Spark repeats after a stop neither loses nor doubles rows.
+Spark's state store would have to hold every key ever seen. The jobs therefore keep their state in
+partitioned tables. A batch reads the partitions it falls in, appends what is new, and rewrites a partition
+only to change a row. Every step is idempotent, so a batch that Spark repeats after a stop neither loses
+nor doubles rows.
 """
 
 from abc import ABC, abstractmethod
@@ -19,6 +20,7 @@ from starmart.operators.dedup import RECORDED_AT
 from starmart.sources.schemas import SOURCE_SCHEMAS
 from starmart.storage import files
 from starmart.storage.scratch import new_folder
+from starmart.storage.table import Table
 
 DELIVERIES = 3
 
@@ -51,8 +53,6 @@ class Landing:
 class StreamingJob(ABC):
     """A stream from a landing folder, and what each of its batches does to stored tables."""
 
-    output_mode = "append"
-
     @abstractmethod
     def read(self, landing: Landing) -> DataFrame:
         """The stream that feeds :meth:`apply`."""
@@ -61,17 +61,28 @@ class StreamingJob(ABC):
     def apply(self, batch: DataFrame) -> None:
         """Bring the stored tables up to date with one batch. Repeating a batch must change nothing."""
 
-    def start(self, landing: Landing, checkpoint: str, interval: str | None = None) -> StreamingQuery:
-        """Start, or resume from ``checkpoint``. Without an ``interval`` the query ends once it has caught up."""
+    @property
+    def tables(self) -> list[Table]:
+        """The tables that the job writes."""
+        return [value for value in vars(self).values() if isinstance(value, Table)]
+
+    def start(
+        self, landing: Landing, checkpoint: str, interval: str | None = None, keep_superseded: int | None = None
+    ) -> StreamingQuery:
+        """Start, or resume from ``checkpoint``. Without an ``interval`` the query ends once it has caught up.
+
+        With ``keep_superseded``, each table keeps only so many of the folders that this process made and replaced.
+        """
+
+        def process(batch: DataFrame, _: int) -> None:
+            self.apply(batch)
+            if keep_superseded is not None:
+                for table in self.tables:
+                    table.expire(keep_superseded)
+
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            self.read(landing)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda batch, _: self.apply(batch))
-            .option("checkpointLocation", checkpoint)
-            .trigger(**trigger)
-            .start()
-        )
+        writer = self.read(landing).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+        return writer.trigger(**trigger).start()
 
     def catch_up(self, landing: Landing, checkpoint: str) -> None:
         """Process whatever has landed since the last run, then return."""

@@ -1,5 +1,7 @@
 """Keeping the warehouse's employee dimension and two facts current from streams."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,16 +11,17 @@ from starmart.concurrency import run_each
 from starmart.config import standard_targets
 from starmart.operators.asof import LookupPlan
 from starmart.operators.dedup import RECORDED_AT, current_rows, greatest_rows
-from starmart.session import session_settings
+from starmart.operators.joins import with_keys
 from starmart.sources.extracts import read_extract, read_sources
 from starmart.sources.schemas import SOURCE_SCHEMAS
-from starmart.sources.source_set import Sources, stack
-from starmart.storage.loads import fold_into, partitions_of, upsert
-from starmart.storage.scratch import materialize
+from starmart.sources.source_set import SourceError, Sources, stack
+from starmart.storage.loads import fold_into, located, partitions_of, upsert
+from starmart.storage.scratch import materialize, stage
 from starmart.storage.spec import Partitioning, TableSpec
-from starmart.storage.table import Database
+from starmart.storage.table import Database, Table
 from starmart.streaming.job import Landing, StreamingJob, replay
 from starmart.warehouse.dimensions import DETAIL_SOURCES, EMPLOYEE_SOURCES, employee_members
+from starmart.warehouse.erasure import sources_without_erased, without_erased
 from starmart.warehouse.facts import (
     WORK_SOURCES,
     Staffing,
@@ -32,17 +35,28 @@ from starmart.warehouse.records import EMPLOYEE_DAY, in_cents
 PAYMENT_VERSIONS = TableSpec(
     "payment_versions", SOURCE_SCHEMAS["payroll_transactions"], ("payroll_id",), Partitioning.by_id_block("payroll_id")
 )
+EMPLOYEE_DETAILS = TableSpec(
+    "employee_details",
+    "employee_id BIGINT, is_listed BOOLEAN, "
+    + ", ".join(
+        f"{feed} STRUCT<{RECORDED_AT} TIMESTAMP_NTZ, {', '.join(f'{column} STRING' for column in columns)}>"
+        for feed, columns in DETAIL_SOURCES.items()
+    ),
+    ("employee_id",),
+    Partitioning.by_id_block("employee_id"),
+)
 
 
 class WorkFactStream(StreamingJob):
     """The work fact from streamed attendance. Staff and jobs are taken as they are when the job is made.
 
-    A key keeps its greatest row, as in the batch load, so the order of arrival doesn't matter. Every
-    partition that a batch falls in is rewritten; pass a ``spec`` partitioned by day where months are large.
+    A key keeps its greatest row, as in the batch load, so the order of arrival doesn't matter. New keys
+    are appended, and a day is rewritten only if one of its stored rows loses.
     """
 
     def __init__(self, database: Database, sources: Sources, spec: TableSpec | None = None) -> None:
         self.fact = database.table(spec or standard_targets()["fact_employee_work"])
+        self._database = database
         self._leave = sources.optional("leave_records", *EMPLOYEE_DAY, "leave_hours")
         staffing = Staffing.of(sources)
         listed, jobs_held = run_each(database.spark, materialize, [staffing.listed, staffing.jobs_held])
@@ -53,62 +67,96 @@ class WorkFactStream(StreamingJob):
         return landing.stream("attendance").select(*EMPLOYEE_DAY, "hours_worked")
 
     def apply(self, batch: DataFrame) -> None:
-        months = partitions_of(self.fact, batch)
-        leave = self._leave if months is None else self._leave.where(self.fact.partitioning.value.isin(months))
-        rows = with_work_keys(staffed_days(day_entries(batch, leave), self._staffing, self._plan))
-        fold_into(self.fact, rows, lambda both: greatest_rows(both, self.fact.keys), partitions=months)
+        days = partitions_of(self.fact, batch)
+        leave = self._leave if days is None else self._leave.where(self.fact.partitioning.among(days))
+        entries = day_entries(without_erased(self._database, batch), leave)
+        with stage(with_work_keys(staffed_days(entries, self._staffing, self._plan))) as work:
+            fold_into(self.fact, work.rows, lambda both: greatest_rows(both, self.fact.keys), partitions=days)
 
 
 class EmployeeDimensionStream(StreamingJob):
     """The employee dimension from three change feeds that may arrive in any order.
 
-    The state is one entry per employee, which doesn't grow with time, so Spark's state store keeps it:
-    whether the id is listed, and the current row of each detail feed.
+    The dimension doesn't say how old a detail is, so ``employee_details`` keeps for each id whether it is
+    listed, and the current row of each detail feed. Batch loads don't write that table: pass their ``sources``
+    whenever one has run since the stream last did, and it is brought up to them first.
     """
 
-    output_mode = "update"
-
-    def __init__(self, database: Database, spec: TableSpec | None = None) -> None:
+    def __init__(self, database: Database, sources: Sources | None = None, spec: TableSpec | None = None) -> None:
+        self.details = database.table(EMPLOYEE_DETAILS)
         self.dimension = database.table(spec or standard_targets()["dim_employee"])
+        self._database = database
+        if _needs_seed(self.dimension, self.details, sources, "employees"):
+            loaded = self._changes(sources_without_erased(database, sources).optional)
+            fold_into(self.details, self._latest(loaded), self._latest)
 
     def read(self, landing: Landing) -> DataFrame:
-        listings = landing.stream("employees").select("employee_id", F.lit(True).alias("is_listed"))
+        return self._changes(landing.stream)
+
+    def apply(self, batch: DataFrame) -> None:
+        details = (f"{feed}.{column}" for feed, columns in DETAIL_SOURCES.items() for column in columns)
+        with _remembering(self.details, without_erased(self._database, batch), self._latest) as touched:
+            listed = touched.where("is_listed").select("employee_id", *details)
+            upsert(self.dimension, employee_members(listed), unique=True)
+
+    @staticmethod
+    def _changes(read_feed: Callable[[str], DataFrame]) -> DataFrame:
+        listings = read_feed("employees").select("employee_id", F.lit(True).alias("is_listed"))
         edits = (
-            landing.stream(feed).select("employee_id", F.struct(RECORDED_AT, *columns).alias(feed))
+            read_feed(feed).select("employee_id", F.struct(RECORDED_AT, *columns).alias(feed))
             for feed, columns in DETAIL_SOURCES.items()
         )
-        latest = (F.max(name).alias(name) for name in ("is_listed", *DETAIL_SOURCES))
-        return stack([listings, *edits]).groupBy("employee_id").agg(*latest)
+        return stack([listings, *edits])
 
-    def apply(self, batch: DataFrame) -> None:
-        details = (f"{feed}.{column}" for feed, columns in DETAIL_SOURCES.items() for column in columns)
-        members = employee_members(batch.where("is_listed").select("employee_id", *details))
-        # A stateful query turns adaptive execution off, but what is left to do is a plain batch job.
-        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            upsert(self.dimension, members, unique=True)
+    @staticmethod
+    def _latest(changes: DataFrame) -> DataFrame:
+        return changes.groupBy("employee_id").agg(*(F.max(name).alias(name) for name in ("is_listed", *DETAIL_SOURCES)))
 
 
 class PayrollFactStream(StreamingJob):
     """The payroll fact from streamed payment versions.
 
     The fact doesn't say which version a row came from, so ``payment_versions`` keeps each payment's
-    current source row. An older version that arrives late loses there and never reaches the fact.
-    A fact that this job creates is partitioned like the versions, so a batch rewrites little of it.
+    current source row. An older version that arrives late loses there and never reaches the fact. Batch
+    loads don't write that table: pass their ``sources`` whenever one has run since the stream last did.
     """
 
-    def __init__(self, database: Database, spec: TableSpec | None = None) -> None:
+    def __init__(self, database: Database, sources: Sources | None = None, spec: TableSpec | None = None) -> None:
         self.versions = database.table(PAYMENT_VERSIONS)
-        spec = spec or standard_targets()["fact_payroll"]
-        self.fact = database.table(replace(spec, partitioning=self.versions.partitioning))
+        self.fact = database.table(spec or standard_targets()["fact_payroll"])
+        self._database = database
+        if _needs_seed(self.fact, self.versions, sources, "payroll_transactions"):
+            loaded = sources_without_erased(database, sources)["payroll_transactions"]
+            fold_into(self.versions, self._latest(loaded), self._latest)
 
     def read(self, landing: Landing) -> DataFrame:
         return landing.stream("payroll_transactions")
 
     def apply(self, batch: DataFrame) -> None:
-        blocks = partitions_of(self.versions, batch)
-        fold_into(self.versions, batch, lambda both: current_rows(both, "payroll_id"), partitions=blocks)
-        touched = self.versions.read(blocks).join(batch.select("payroll_id").distinct(), "payroll_id", "left_semi")
-        upsert(self.fact, with_payroll_keys(in_cents(touched)), unique=True)
+        with _remembering(self.versions, without_erased(self._database, batch), self._latest) as touched:
+            upsert(self.fact, with_payroll_keys(in_cents(touched)), unique=True)
+
+    @staticmethod
+    def _latest(payroll: DataFrame) -> DataFrame:
+        return current_rows(payroll, "payroll_id")
+
+
+@contextmanager
+def _remembering(state: Table, batch: DataFrame, latest: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
+    """Fold a batch into a stream's state, and give the state's rows for all the batch's keys, changed or not."""
+    with located(state, latest(batch)) as (reduced, blocks):
+        fold_into(state, reduced, latest, partitions=blocks)
+        yield with_keys(state.read(blocks), reduced, state.keys)
+
+
+def _needs_seed(target: Table, state: Table, sources: Sources | None, main_source: str) -> bool:
+    """Whether to bring a stream's state up to the sources. A filled target with neither would be corrupted."""
+    if target.is_empty():
+        return False
+    has_source = main_source in (sources or ())
+    if not has_source and state.is_empty():
+        raise SourceError(f"{target.name} is already filled, so its stream needs the source {main_source} to start")
+    return has_source
 
 
 def stream_work_fact(spark: SparkSession, data_dir: str) -> DataFrame:

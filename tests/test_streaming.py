@@ -9,16 +9,20 @@ from pyspark.sql import functions as F
 
 from starmart.sources.extracts import read_sources
 from starmart.sources.schemas import SOURCE_SCHEMAS
+from starmart.sources.source_set import SourceError, Sources
+from starmart.storage.scratch import unique_name
+from starmart.storage.table import Database
 from starmart.streaming.attendance import LeaveMatchStream, SiteTrafficStream, WorkStreakStream
 from starmart.streaming.attendance_sql import LEAVE_ATTENDANCE_MATCH_SQL, SITE_HOURLY_ENTRIES_SQL, WORK_STREAKS_SQL
 from starmart.streaming.job import Landing
 from starmart.streaming.timesheets import FEED, TimesheetStream
 from starmart.streaming.warehouse import EmployeeDimensionStream, PayrollFactStream, WorkFactStream
 from starmart.warehouse.dimensions import EMPLOYEE_SOURCES
+from starmart.warehouse.table_loads import load_target
 from starmart.warehouse.table_loads_sql import DIM_EMPLOYEE_SQL, FACT_EMPLOYEE_WORK_SQL, FACT_PAYROLL_SQL
-from tests.comparison import assert_matches_sql, assert_rows
+from tests.comparison import assert_matches_sql, assert_rows, data_files, local_path
 
-# Each job with its feeds, the table that it writes last, and what that must hold in the end.
+# Each job with its feeds, the table that it publishes, and what that must hold in the end.
 STREAMS = {
     WorkFactStream: (["attendance"], "fact", FACT_EMPLOYEE_WORK_SQL),
     EmployeeDimensionStream: (EMPLOYEE_SOURCES, "dimension", DIM_EMPLOYEE_SQL),
@@ -60,11 +64,11 @@ def test_order_repeats_and_crashes_change_nothing(spark, database, awkward_dir,
     assert not getattr(restarted(), result).read().isEmpty()
 
     deliver(1, 2)
-    before_last_write = restarted()
-    getattr(before_last_write, result).replace = crash
-    after_last_write = restarted()
+    before_publishing, before_rewriting, after_last_write = restarted(), restarted(), restarted()
+    getattr(before_publishing, result).append = getattr(before_publishing, result).replace = crash
+    getattr(before_rewriting, result).replace = crash
     after_last_write.apply = lambda batch: crash(stream.apply(after_last_write, batch))
-    for job in (before_last_write, after_last_write):
+    for job in (before_publishing, before_rewriting, after_last_write):
         with pytest.raises(StreamingQueryException, match="power cut"):
             job.catch_up(landing, checkpoint)
 
@@ -72,6 +76,69 @@ def test_order_repeats_and_crashes_change_nothing(spark, database, awkward_dir,
     job.catch_up(landing, checkpoint)
     assert_matches_sql(getattr(job, result).read(), sql, awkward_dir)
 
+    settled = data_files(*job.tables)
+    deliver(0)
+    job.catch_up(landing, checkpoint)
+    assert data_files(*job.tables) == settled
+
+
+@pytest.mark.parametrize(
+    ("stream", "target"), [(EmployeeDimensionStream, "dim_employee"), (PayrollFactStream, "fact_payroll")]
+)
+def test_a_stream_carries_on_from_a_batch_load(spark, database, medium_dir, landing, checkpoint, stream, target):
+    feeds, _, sql = STREAMS[stream]
+    sources = read_sources(spark, medium_dir, feeds)
+    loaded = sources.recorded_before(date(2024, 6, 1))
+    table = load_target(database, target, loaded)
+    with pytest.raises(SourceError, match="already filled"):
+        stream(database)
+
+    for feed in feeds:
+        landing.deliver(feed, sources[feed].where("recorded_at >= '2024-06-01' OR month(recorded_at) = 3"))
+    stream(database, loaded).catch_up(landing, checkpoint)
+    assert_matches_sql(table.read(), sql, medium_dir)
+
+
+def test_new_days_are_appended_and_a_late_correction_rewrites_one_day(spark, database, frame):
+    def readings(*rows):
+        return frame("employee_id BIGINT, work_date DATE, hours_worked DECIMAL(9,3)", rows)
+
+    job = WorkFactStream(database, Sources(spark, {"employees": frame("employee_id BIGINT", [(1,), (2,)])}))
+    job.apply(readings((1, "2024-03-04", 8), (1, "2024-03-05", 4)))
+    first = data_files(job.fact)
+    job.apply(readings((2, "2024-03-04", 8), (1, "2024-03-06", 8)))
+    second = data_files(job.fact)
+    job.apply(readings((1, "2024-03-04", 3), (1, "2024-03-05", 7)))
+    assert first < second
+    assert [path.parent.name for path in second - data_files(job.fact)] == ["work_date=2024-03-05"]
+    assert_rows(job.fact.read().select(F.day("work_date"), "hours_worked"), [(4, 8), (4, 8), (5, 7), (6, 8)])
+
+
+def test_a_longer_streak_leaves_those_of_other_months_unwritten(database, frame):
+    def days(employee, month, count):
+        return frame("employee_id BIGINT, work_date DATE", [(employee, date(2024, month, n + 1)) for n in range(count)])
+
+    job = WorkStreakStream(database)
+    job.apply(days(1, 1, 6).union(days(1, 5, 6)).union(days(2, 6, 6)))
+    before = data_files(*job.tables)
+    job.apply(days(1, 5, 7))
+    assert [path.parent.name for path in before - data_files(*job.tables)] == ["month_no=202405"]
+    assert_rows(job.streaks.read().select(F.month("last_day"), "day_count"), [(1, 6), (5, 7), (6, 6)])
+
+
+def test_a_long_running_stream_keeps_few_old_folders(spark, database, frame, tmp_path, checkpoint):
+    landing = Landing(spark, str(tmp_path / "landing"), max_files_per_batch=1)
+    for n in range(1, 8):
+        versions = [(payroll_id, 1, None, None, n, 0, date(2024, 1, n)) for payroll_id in (0, n)]
+        landing.deliver("payroll_transactions", frame(SOURCE_SCHEMAS["payroll_transactions"], versions).coalesce(1))
+    job = PayrollFactStream(database)
+    job.start(landing, checkpoint, keep_superseded=2).awaitTermination()
+    assert [len(table.superseded_folders()) for table in job.tables] == [2, 2]
+    assert len(list(local_path(database.root).rglob("*.parquet"))) == 6
+
+    restarted = PayrollFactStream(Database.ensure(spark, unique_name("test"), database.root))
+    assert_rows(restarted.fact.read().select("payroll_id", "gross_pay"), [(0, 7), *((n, n) for n in range(1, 8))])
+
 
 def test_a_late_day_joins_streaks_that_reach_far_beyond_its_month(database, frame, landing, checkpoint):
     def day(number):
