@@ -22,7 +22,7 @@ from starmart.sources.text_files import read_csv
 
 log = logging.getLogger(__name__)
 
-# Rules that work on a value's text. The job lookup is the one rule that needs another table.
+# Rules that work on a value's text. The history lookup is the one rule that needs another table.
 TEXT_RULES = {
     "TRIM": F.trim,
     "UPPER": F.upper,
@@ -31,7 +31,7 @@ TEXT_RULES = {
     "DATE_CAST": parse_date,
     "SHA256": hash_key,
 }
-JOB_LOOKUP = "SCD_LOOKUP"
+HISTORY_LOOKUP = "SCD_LOOKUP"
 KEEP_RULES = ("current", "greatest")
 LOAD_MODES = ("upsert", "append_new", "append", "replace")
 
@@ -43,12 +43,31 @@ _DECIMAL_TYPE = re.compile(r"decimal\(\s*(\d+)\s*,\s*(\d+)\s*\)", re.ASCII)
 _MAX_PRECISION = 38
 
 
+@dataclass(frozen=True)
+class HistoryModel:
+    """Where SCD_LOOKUP looks: at ``value`` in the row of ``source`` whose ``key`` equals the row's ``on``.
+
+    That row is valid from ``start`` to ``end``, both inclusive. A history may lack its ``end`` column.
+    """
+
+    source: str
+    key: str
+    on: str
+    value: str
+    start: str
+    end: str | None = None
+
+
+JOB_HELD = HistoryModel("job_history", "employee_id", "employee_id", "job_id", "start_date", "end_date")
+
+
 @dataclass(frozen=True)
 class ColumnModel:
     """A target column: a source column put through ``rules``, or a SQL ``expression`` over earlier ones.
 
     A source column can become a string, bigint, date or decimal, and an expression any Spark type. With a
-    ``lookup``, the value is kept only if it is a key of that stored target. ``default`` stands in for null.
+    ``lookup``, the value is kept only if it is a key of that stored target, or, cheaper where the key is a hash,
+    if the source value is in that target's column ``lookup_by``. ``default`` stands in for null.
     """
 
     name: str
@@ -59,6 +78,12 @@ class ColumnModel:
     expression: str | None = None
     lookup: str | None = None
     default: str | int | None = None
+    lookup_by: str | None = None
+    history: HistoryModel = JOB_HELD
+
+    @property
+    def reads_history(self) -> bool:
+        return HISTORY_LOOKUP in self.rules
 
 
 @dataclass(frozen=True)
@@ -81,13 +106,20 @@ class TableModel:
     joins: Sequence[JoinModel] = ()
     keep: str = "current"
     load: str = "upsert"
+    partition_by: str | None = None
     partition_by_month: str | None = None
+    partition_by_id_block: str | None = None
     cluster_by: str | None = None
 
     @property
     def depends_on(self) -> set[str]:
         return {column.lookup for column in self.columns if column.lookup}
 
+    @property
+    def reads(self) -> set[str]:
+        histories = (column.history for column in self.columns if column.reads_history)
+        return {part.source for part in (self, *self.joins, *histories)} - {None}
+
     def columns_from(self, source: str) -> list[ColumnModel]:
         return [column for column in self.columns if column.source == source and not column.expression]
 
@@ -134,10 +166,7 @@ def read_model_file(spark: SparkSession, path: str) -> list[TableModel]:
     tables = []
     for name, entry in read_document(spark, path).items():
         try:
-            columns = [
-                ColumnModel(**{"name": column, "source": entry["source"], "column": column, **details})
-                for column, details in entry["columns"].items()
-            ]
+            columns = [_file_column(column, entry["source"], details) for column, details in entry["columns"].items()]
             joins = [JoinModel(**join) for join in entry.get("joins", ())]
             tables.append(TableModel(**{**entry, "name": name, "columns": columns, "joins": joins}))
         except (KeyError, TypeError) as error:
@@ -145,6 +174,11 @@ def read_model_file(spark: SparkSession, path: str) -> list[TableModel]:
     return tables
 
 
+def _file_column(name: str, source: str, details: Mapping) -> ColumnModel:
+    history = HistoryModel(**details["history"]) if "history" in details else JOB_HELD
+    return ColumnModel(**{"name": name, "source": source, "column": name, **details, "history": history})
+
+
 def check_model(tables: Iterable[TableModel], sources: Sources) -> CheckedModel:
     """Order targets so that each follows those it looks up, skipping and reporting the unsound ones.
 
@@ -185,6 +219,8 @@ def _problems(table: TableModel, sources: Sources, sound: Mapping[str, TableMode
         yield f"unknown load mode {table.load}"
     if table.partition_by_month not in (None, *table.keys):
         yield "it can be partitioned only by a key column"
+    if not {table.partition_by, table.partition_by_id_block} <= {None, *(column.name for column in table.columns)}:
+        yield "it is partitioned by a column that it doesn't have"
     for part in (table, *table.joins):
         if part.keep not in KEEP_RULES:
             yield f"unknown rule {part.keep} for which row to keep"
@@ -200,6 +236,10 @@ def _column_problems(
 ) -> Iterator[str]:
     if column.lookup and (column.lookup not in sound or len(sound[column.lookup].keys) > 1):
         yield f"{column.lookup} isn't a loaded target with a single key column"
+    if column.lookup_by and (column.expression or column.reads_history or not column.lookup):
+        yield "lookup_by needs a lookup, and a value that comes straight from a source column"
+    if column.lookup_by and column.lookup_by not in (other.name for other in sound[column.lookup].columns):
+        yield f"unknown column {column.lookup}.{column.lookup_by}"
     if column.expression:
         return
     if not _is_mappable_type(column.data_type):
@@ -208,8 +248,10 @@ def _column_problems(
         yield "it reads several sources without a join"
     yield from _unknown_columns(sources, column.source, [column.column])
     for position, rule in enumerate(column.rules):
-        if rule == JOB_LOOKUP and position == 0:
-            yield from _unknown_columns(sources, column.source, ["employee_id"])
+        if rule == HISTORY_LOOKUP and position == 0:
+            history = column.history
+            yield from _unknown_columns(sources, column.source, [history.on])
+            yield from _unknown_columns(sources, history.source, [history.key, history.value, history.start])
         elif rule not in TEXT_RULES:
             yield f"unknown rule {rule}"
 

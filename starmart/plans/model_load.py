@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,16 +12,17 @@ from starmart.concurrency import run_each
 from starmart.config import CONF_FOLDER, ConfigurationError, LoadConfig
 from starmart.functions.columns import quoted
 from starmart.functions.dates import parse_date
+from starmart.functions.keys import hash_key
 from starmart.functions.numbers import parse_decimal
-from starmart.operators.asof import LookupPlan, look_up
+from starmart.operators.asof import LookupPlan, look_up, timeline
 from starmart.operators.dedup import RECORDED_AT, greatest_rows
 from starmart.operators.joins import fits_broadcast, salted_join
-from starmart.operators.salting import Salting
+from starmart.operators.salting import NO_SALT, Salting
 from starmart.plans.batch_load import load_sources, target_database
 from starmart.plans.data_model import (
-    JOB_LOOKUP,
     TEXT_RULES,
     ColumnModel,
+    JoinModel,
     TableModel,
     check_model,
     read_mapping_sheet,
@@ -35,7 +37,8 @@ from starmart.storage.loads import append_new, upsert
 from starmart.storage.scratch import new_folder
 from starmart.storage.spec import Partitioning, TableSpec
 from starmart.storage.table import Database, Table
-from starmart.warehouse.records import job_spells, job_timeline
+from starmart.warehouse.erasure import sources_without_erased
+from starmart.warehouse.records import distinct_ids, only_known
 
 log = logging.getLogger(__name__)
 
@@ -53,6 +56,7 @@ _VERSION = "_source_version"
 def load_model(database: Database, model: Iterable[TableModel], sources: Sources) -> dict[str, Table]:
     """Check a model, then build and store its sound targets; independent ones load side by side."""
     stored: dict[str, Table] = {}
+    sources = sources_without_erased(database, sources)
 
     def load(target: TableModel) -> tuple[str, Table]:
         table = database.table(_table_spec(target))
@@ -72,71 +76,151 @@ def run_model_load(spark: SparkSession, config: LoadConfig, model_file: str | No
     model = read_mapping_sheet(spark, config.data_model_csv_path) if config.data_model_csv_path else []
     model += read_model_file(spark, model_file) if model_file else []
     with session_settings(spark, config.spark_settings):
-        return load_model(target_database(spark, config), model, load_sources(spark, config))
+        return load_model(target_database(spark, config), model, load_sources(spark, config, _source_names(model)))
+
+
+def _source_names(model: Iterable[TableModel]) -> list[str]:
+    """The tables that a model reads. A sheet is kept by hand, and may name something that can't be one."""
+    return sorted({name for target in model for name in target.reads if name.isidentifier()})
 
 
 def build_target(target: TableModel, sources: Sources, stored: Mapping[str, Table]) -> DataFrame:
-    """One row per key of a checked target: map, join, derive, look up, default, and keep one row."""
-    join_keys = list(dict.fromkeys(name for join in target.joins for name in join.on))
-    rows = _mapped(sources, target.source, target.columns_from(target.source), join_keys, target.keep)
+    """One row per key of a checked target: map, reduce, join, look up, derive, default, and keep one row.
+
+    Rows that must end up under one key are reduced before anything is joined to them. Lookups go by source
+    values, and key columns are hashed last.
+    """
+    derives = any(column.expression for column in target.columns)
+    hashed_last = [] if derives else [c.name for c in target.columns if c.name in target.keys and _is_plain_hash(c)]
+    target = replace(target, columns=[replace(c, rules=()) if c.name in hashed_last else c for c in target.columns])
+
+    main = _SourceRows(target, target, sources, stored)
+    rows = main.mapped()
     for join in target.joins:
-        on = [_join_name(name) for name in join.on]
-        side = _mapped(sources, join.source, target.columns_from(join.source), join.on, join.keep)
-        salting = Salting.measure(sources[target.source], join.on[0])
-        rows = salted_join(rows, _one_row_per(side, on, join.keep).drop(_VERSION), on, "left", salting)
+        on = [_raw(name) for name in join.on]
+        side = _SourceRows(target, join, sources, stored)
+        partners = side.looked_up(side.mapped()).select(*on, *_in_model_order(side.columns, join.keep))
+        partners = _one_row_per(partners, on, join.keep).drop(_VERSION)
+        rows = salted_join(rows, partners, on, "left", main.salting(join.on))
+    rows = main.looked_up(rows)
 
     for column in target.columns:
-        value = F.col(quoted(column.name))
         if column.expression:
             rows = rows.withColumn(column.name, F.expr(column.expression).try_cast(column.data_type))
+        if column.lookup and not _is_looked_up(column):
+            rows = _only_members(rows, column, stored)
+        rows = rows.withColumn(column.name, _or_default(F.col(quoted(column.name)), column))
+    kept = _one_row_per(rows.select(_in_model_order(target.columns, target.keep)), target.keys, target.keep)
+    return kept.drop(_VERSION).withColumns({name: hash_key(quoted(name)) for name in hashed_last})
+
+
+class _SourceRows:
+    """What a target takes from its main source, or from the one that a join names."""
+
+    def __init__(
+        self, target: TableModel, part: TableModel | JoinModel, sources: Sources, stored: Mapping[str, Table]
+    ) -> None:
+        self.columns = target.columns_from(part.source)
+        self._source, self._keep = sources.optional(part.source), part.keep
+        self._types = dict(self._source.dtypes)
+        self._sources, self._stored = sources, stored
+        looked_up = [column for column in self.columns if _is_looked_up(column)]
+        # The source columns that joins and lookups go by.
+        self._carried = dict.fromkeys(
+            [name for join in (target.joins if part is target else [part]) for name in join.on]
+            + [column.history.on for column in looked_up if column.reads_history]
+            + [column.column for column in looked_up]
+        )
+        self._grain = None
+        if part is target and self._carried and not any(column.expression for column in target.columns):
+            deciding = (c for c in self.columns if not _is_looked_up(c) and (c.name in target.keys or c.lookup))
+            self._grain = [*map(_raw, self._carried), *(c.name for c in deciding if c.column not in self._carried)]
+
+    def mapped(self) -> DataFrame:
+        """The columns that need no other table, what the others go by, and the version if that decides."""
+        selected = [F.col(quoted(name)).alias(_raw(name)) for name in self._carried]
+        if self._keep == "current":
+            by_age = sorted(self._source.columns, key=lambda name: name != RECORDED_AT)
+            selected.append(F.struct(*map(quoted, by_age)).alias(_VERSION))
+        for column in self.columns:
+            if not _is_looked_up(column):
+                value = _through_rules(F.col(quoted(column.column)), self._types[column.column], column)
+                selected.append((value if column.lookup else _or_default(value, column)).alias(column.name))
+        rows = self._source.select(*selected)
+        return _one_row_per(rows, self._grain, self._keep) if self._grain else rows
+
+    def looked_up(self, rows: DataFrame) -> DataFrame:
+        """Add the other columns. Lookups by the same source column share a shuffle."""
+        for column in self.columns:
+            if column.reads_history:
+                rows = self._with_history(rows, column)
+        for column in self.columns:
+            if column.lookup_by:
+                rows = self._with_member(rows, column)
+        return rows
+
+    def salting(self, on: Sequence[str]) -> Salting:
+        """Rows that were reduced to one per value of ``on`` and date at most can't have a hot key."""
+        others = set(self._grain or ()) - set(map(_raw, on))
+        dates = {_raw(name) for name in self._carried if self._types[name] == "date"}
+        is_bounded = self._grain and len(others) <= 1 and others <= dates
+        return NO_SALT if is_bounded else Salting.measure(self._source, on[0])
+
+    def _with_history(self, rows: DataFrame, column: ColumnModel) -> DataFrame:
+        """The rules and the check of membership apply to the timeline, which is far shorter than the rows."""
+        model, key = column.history, _raw(column.history.on)
+        source = self._sources.optional(model.source)
+        types = dict(source.dtypes)
+        validity = {alias: name for alias, name in (("_start", model.start), ("_end", model.end)) if name in types}
+        history = source.select(
+            F.col(quoted(model.key)).alias(key),
+            *(_convert(F.col(quoted(name)), types[name], "date").alias(alias) for alias, name in validity.items()),
+            F.col(quoted(model.value)).alias("_value"),
+        )
+        changes = timeline(history, key, "_start", "_end", ["_value"])
+        changes = changes.withColumn("_value", _through_rules(F.col("_value"), types[model.value], column))
         if column.lookup:
-            rows = _only_members(rows, column, stored[column.lookup], sources)
-        rows = rows.withColumn(column.name, _or_default(value, column))
-    return _one_row_per(rows.select(*_in_model_order(target)), target.keys, target.keep).drop(_VERSION)
+            changes = _only_members(changes, replace(column, name="_value"), self._stored)
+        plan = LookupPlan.measure(key, [history])
+        if plan.method != "broadcast":
+            plan = replace(plan, salting=self.salting([model.on]))
+        day = _convert(F.col(quoted(_raw(column.column))), self._types[column.column], "date")
+        found = look_up(rows.withColumn("_day", day), [changes], key, "_day", plan)
+        return found.withColumnRenamed("_value", column.name)
 
+    def _with_member(self, rows: DataFrame, column: ColumnModel) -> DataFrame:
+        key = _raw(column.column)
+        ids = self._stored[column.lookup].read().select(F.col(quoted(column.lookup_by)).alias(key))
+        members = distinct_ids(ids, key, "_member")
+        if fits_broadcast(ids):
+            flagged = rows.join(F.broadcast(members), key, "left")
+        else:
+            flagged = salted_join(rows, members.hint("shuffle_merge"), key, "left", self.salting([column.column]))
+        value = _through_rules(F.col(quoted(key)), self._types[column.column], column)
+        return flagged.withColumn(column.name, F.when(F.col("_member"), value)).drop("_member")
+
+
+def _is_looked_up(column: ColumnModel) -> bool:
+    return column.reads_history or column.lookup_by is not None
 
-def _only_members(rows: DataFrame, column: ColumnModel, dimension: Table, sources: Sources) -> DataFrame:
-    """The rows with null in place of each value of ``column`` that isn't a key of the dimension."""
-    members = dimension.read().select(F.col(quoted(dimension.keys[0])).alias(column.name), F.lit(True).alias("_member"))
-    if fits_broadcast(members):
-        flagged = rows.join(F.broadcast(members), column.name, "left")
-    else:
-        values = rows if column.expression else _mapped(sources, column.source, [column], [], "greatest")
-        salting = Salting.measure(values, column.name)
-        flagged = salted_join(rows, members.hint("shuffle_merge"), column.name, "left", salting)
-    return flagged.withColumn(column.name, F.when(F.col("_member"), F.col(quoted(column.name)))).drop("_member")
-
-
-def _mapped(
-    sources: Sources, source: str, columns: Sequence[ColumnModel], join_keys: Sequence[str], keep: str
-) -> DataFrame:
-    """A source's target columns, its join keys and, if the current row is to be kept, its version."""
-    rows = sources.optional(source)
-    source_types = dict(rows.dtypes)
-    selected = [F.col(quoted(name)).alias(_join_name(name)) for name in join_keys]
-    if keep == "current":
-        by_age = sorted(rows.columns, key=lambda name: name != RECORDED_AT)
-        selected.append(F.struct(*map(quoted, by_age)).alias(_VERSION))
-
-    for position, column in enumerate(columns):
-        value, value_type = F.col(quoted(column.column)), source_types[column.column]
-        for rule in column.rules:
-            if rule == JOB_LOOKUP:
-                held = f"_job_{position}"
-                rows = _with_job(rows.withColumn("_day", _convert(value, value_type, "date")), sources, source, held)
-                value, value_type = F.col(held), dict(rows.dtypes)[held]
-            else:
-                value, value_type = TEXT_RULES[rule](value.cast("string")), "date" if rule == "DATE_CAST" else "string"
-        value = _convert(value, value_type, column.data_type.lower())
-        selected.append((value if column.lookup else _or_default(value, column)).alias(column.name))
-    return rows.select(*selected)
-
-
-def _with_job(rows: DataFrame, sources: Sources, source: str, name: str) -> DataFrame:
-    history = sources.optional("job_history", "employee_id", "job_id", "start_date")
-    plan = LookupPlan.measure("employee_id", [job_spells(history)], sources.optional(source))
-    jobs_held = job_timeline(history).withColumnRenamed("job_id", name)
-    return look_up(rows, [jobs_held], "employee_id", "_day", plan)
+
+def _is_plain_hash(column: ColumnModel) -> bool:
+    """Whether the column is the hash of a source column, and nothing needs that hash before the end."""
+    is_needed = column.default is not None or (column.lookup and not column.lookup_by)
+    return list(column.rules) == ["SHA256"] and column.data_type.lower() == "string" and not is_needed
+
+
+def _only_members(rows: DataFrame, column: ColumnModel, stored: Mapping[str, Table]) -> DataFrame:
+    """The rows with null in place of each value of ``column`` that isn't a key of the target it looks up."""
+    dimension = stored[column.lookup]
+    return only_known(rows, dimension.read().select(F.col(quoted(dimension.keys[0])).alias(column.name)), column.name)
+
+
+def _through_rules(value: Column, value_type: str, column: ColumnModel) -> Column:
+    for rule in column.rules:
+        if rule in TEXT_RULES:
+            value, value_type = TEXT_RULES[rule](value.cast("string")), "date" if rule == "DATE_CAST" else "string"
+    return _convert(value, value_type, column.data_type.lower())
 
 
 def _convert(value: Column, from_type: str, to_type: str) -> Column:
@@ -160,17 +244,23 @@ def _one_row_per(rows: DataFrame, keys: Sequence[str], keep: str) -> DataFrame:
     return greatest_rows(rows, keys, [_VERSION] if keep == "current" else [])
 
 
-def _in_model_order(target: TableModel) -> list[str]:
-    return [*(quoted(column.name) for column in target.columns), *([_VERSION] if target.keep == "current" else [])]
+def _in_model_order(columns: Sequence[ColumnModel], keep: str) -> list[str]:
+    return [*(quoted(column.name) for column in columns), *([_VERSION] if keep == "current" else [])]
 
 
-def _join_name(column: str) -> str:
-    return f"_on_{column}"
+def _raw(column: str) -> str:
+    """The name under which a source column travels beside the target's."""
+    return f"_raw_{column}"
 
 
 def _table_spec(target: TableModel) -> TableSpec:
     columns = ", ".join(f"{quoted(column.name)} {column.data_type}" for column in target.columns)
-    partitioning = Partitioning.by_month(quoted(target.partition_by_month)) if target.partition_by_month else None
+    if target.partition_by:
+        partitioning = Partitioning.by_column(target.partition_by)
+    elif target.partition_by_id_block:
+        partitioning = Partitioning.by_id_block(quoted(target.partition_by_id_block))
+    else:
+        partitioning = Partitioning.by_month(quoted(target.partition_by_month)) if target.partition_by_month else None
     return TableSpec(target.name, columns, tuple(target.keys), partitioning, target.cluster_by)
 
 
@@ -200,11 +290,12 @@ def exported_sheet(spark: SparkSession, data_dir: str) -> list[TableModel]:
 
 def model_driven_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every sound target of the mapping sheet, and list the stored cells."""
-    tables = load_model(Database.scratch(spark), exported_sheet(spark, data_dir), read_sources(spark, data_dir))
+    model = exported_sheet(spark, data_dir)
+    tables = load_model(Database.scratch(spark), model, read_sources(spark, data_dir))
     return stored_cells(spark, tables)
 
 
 def model_driven_warehouse(spark: SparkSession, data_dir: str, model_file: str = STAR_MODEL) -> DataFrame:
     """Store the whole star from the mapping sheet and a model file together, and summarise its tables."""
     model = [*exported_sheet(spark, data_dir), *read_model_file(spark, model_file)]
-    return summarize(load_model(Database.scratch(spark), model, read_sources(spark, data_dir)))
+    return summarize(load_model(Database.scratch(spark), model, read_sources(spark, data_dir, _source_names(model))))

@@ -1,3 +1,4 @@
+import json
 from datetime import date
 from decimal import Decimal
 
@@ -9,6 +10,7 @@ from starmart.plans.load_runs import extracts_config
 from starmart.plans.load_runs_sql import TARGETS
 from starmart.plans.model_load import STAR_MODEL, load_model, run_model_load
 from starmart.sources.source_set import Sources
+from starmart.warehouse.records_sql import STAFF
 from tests.comparison import assert_matches_sql, assert_rows
 
 KEY = "t,id,BIGINT,notes,ID,,Y"
@@ -43,6 +45,24 @@ def test_the_star_model_gives_the_tables_of_the_batch_load(spark, awkward_dir):
         assert_matches_sql(tables[name].read(), sql, awkward_dir)
 
 
+def test_any_history_can_be_looked_up_from_the_model_alone(spark, medium_dir, tmp_path):
+    history = {"source": "cost_centre_history", "key": "unit_id", "on": "department_id", "value": "cost_centre"}
+    history |= {"start": "valid_from", "end": "valid_to"}
+    centre = {"data_type": "string", "column": "hire_date", "rules": ["SCD_LOOKUP", "TRIM"], "history": history}
+    columns = {"employee_id": {"data_type": "bigint"}, "first_centre": centre}
+    model = {"hires": {"source": "employees", "keys": ["employee_id"], "columns": columns}}
+    (tmp_path / "model.json").write_text(json.dumps(model))
+    config = extracts_config(spark, medium_dir, sources=["employees", "cost_centre_history"])
+    hires = run_model_load(spark, config, str(tmp_path / "model.json"))["hires"].read()
+    expected = f"""SELECT employee_id, (
+        SELECT trim(cost_centre, ' ') FROM cost_centre_history
+        WHERE unit_id = department_id AND valid_from <= hire_date AND coalesce(valid_to >= hire_date, true)
+        ORDER BY valid_from DESC, valid_to DESC NULLS FIRST, cost_centre DESC NULLS LAST LIMIT 1
+    ) AS first_centre FROM {STAFF}"""
+    assert_matches_sql(hires, expected, medium_dir)
+    assert not hires.dropna().isEmpty()
+
+
 def test_impossible_conversions_give_null(database, sources, sheet):
     model = sheet(
         KEY,

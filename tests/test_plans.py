@@ -6,12 +6,15 @@ import pytest
 
 from starmart.audits.payments import payroll_audit_sample
 from starmart.operators import asof, salting
+from starmart.operators.asof import LookupPlan
+from starmart.plans.data_model import read_model_file
+from starmart.plans.model_load import STAR_MODEL, build_target, load_model
 from starmart.reports.payroll import pay_gap_by_job, top_earners_by_department
 from starmart.sources.extracts import read_sources
 from starmart.warehouse.dimensions import dim_employee, dim_job
 from starmart.warehouse.facts import connected_payroll, fact_employee_work
 from starmart.warehouse.lookups import attendance_job_asof, join_small_left_input
-from starmart.warehouse.table_loads import fact_employee_work_load, fact_payroll_star
+from starmart.warehouse.table_loads import fact_employee_work_load, fact_payroll_star, load_target
 from tests.comparison import assert_matches_sql, physical_plan
 from tests.test_jobs_against_sql import EXPECTED
 
@@ -41,6 +44,40 @@ def test_the_work_fact_reads_and_aggregates_attendance_once(spark, small_dir):
     assert count(operators, r"BroadcastExchange|Exchange SinglePartition") == 0
 
 
+def test_the_work_fact_reads_attendance_once_with_broadcasts_too(spark, small_dir):
+    operators = executed_operators(fact_employee_work(read_sources(spark, small_dir)))
+    assert count(operators, "BroadcastHashJoin") > 0
+    assert count(operators, r"FileScan.*hours_worked") == 1
+    assert count(operators, r"Exchange hashpartitioning\(employee_id\S* work_date") == 1
+
+
+def test_a_date_filter_on_the_published_work_fact_skips_folders(spark, database, small_dir):
+    fact = spark.table(load_target(database, "fact_employee_work", read_sources(spark, small_dir)).name)
+    assert fact.columns == ["work_date", "employee_hk", "job_hk", "hours_worked", "leave_hours"]
+    for test in ("work_date = '2024-03-04'", "work_date >= '2024-03-04'"):
+        assert re.search(r"PartitionFilters: \[.*work_date.* 2024-03-04", physical_plan(fact.where(test)))
+
+
+@pytest.mark.usefixtures("large_history")
+def test_the_modelled_work_fact_is_reduced_first_and_hashed_last(spark, database, small_dir):
+    sources, model = read_sources(spark, small_dir), {table.name: table for table in read_model_file(spark, STAR_MODEL)}
+    stored = load_model(database, [model["dim_employee"], model["dim_job"]], sources)
+    fact = build_target(model["fact_employee_work"], sources, stored)
+    operators = executed_operators(fact)
+    scan = next(n for n, line in enumerate(operators) if line.startswith("FileScan"))
+    shuffles = [line for line in operators[:scan] if line.startswith("Exchange")]
+    assert "hours_worked" in operators[scan]
+    assert count(operators, r"FileScan.*hours_worked") == 1
+    assert len(shuffles) <= 3
+    assert not [line for line in shuffles if "sha2" in line or "job_hk" in line]
+    assert "sha2(cast(employee_hk" in physical_plan(fact)
+
+
+def test_copies_of_a_history_row_do_not_make_it_a_long_history(spark):
+    copies, spells = (spark.range(300).selectExpr("1 AS key", f"{start} AS start") for start in ("7", "id"))
+    assert [LookupPlan.measure("key", [history]).method for history in (copies, spells)] == ["broadcast", "sort"]
+
+
 @pytest.mark.usefixtures("large_history")
 def test_three_lookups_share_one_shuffle_of_a_hot_payroll(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(salting, "_MIN_SAMPLED_ROWS", 1)
