@@ -12,6 +12,7 @@ from starmart.config import ConfigurationError, LoadConfig, read_config
 from starmart.jobs import all_jobs
 from starmart.plans.batch_load import create_targets, load_sources, run_load, target_database
 from starmart.plans.model_load import run_model_load
+from starmart.plans.purge import purge_leavers
 from starmart.session import build_session, session_settings
 from starmart.sources.catalog import bare_name
 from starmart.sources.extracts import register_extracts
@@ -68,6 +69,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--checkpoint", required=True, help="the folder in which the stream keeps its progress")
     stream.add_argument("--interval", help="keep running, with a batch this often, such as '5 minutes'")
     stream.add_argument("--max-files", type=int, help="the most files per feed in one batch")
+    stream.add_argument("--keep-superseded", type=int, help="delete all but so many of the folders this run replaces")
+    stream.add_argument("--skip-seed", action="store_true", help="no batch load has run since this stream last did")
+    purge = command("purge", _purge)
+    purge.add_argument("--left-before", type=date.fromisoformat, required=True, help="the retention cutoff")
     compaction = command("compact", _compact)
     compaction.add_argument("table")
     compaction.add_argument("--max-file-rows", type=int, default=MAX_FILE_ROWS)
@@ -106,9 +111,9 @@ def _stream(options: argparse.Namespace) -> None:
         case "work_fact":
             inputs = [load_sources(spark, config), specs.get("fact_employee_work")]
         case "dim_employee":
-            inputs = [specs.get("dim_employee")]
+            inputs = [None if options.skip_seed else load_sources(spark, config), specs.get("dim_employee")]
         case "payroll_fact":
-            inputs = [specs.get("fact_payroll")]
+            inputs = [None if options.skip_seed else load_sources(spark, config), specs.get("fact_payroll")]
         case "timesheets":
             inputs = [load_sources(spark, config).required("employees")]
         case _:
@@ -116,7 +121,12 @@ def _stream(options: argparse.Namespace) -> None:
     landing = Landing(spark, options.landing, options.max_files)
     with session_settings(spark, config.spark_settings):
         job = _STREAMS[options.name](target_database(spark, config), *inputs)
-        job.start(landing, options.checkpoint, options.interval).awaitTermination()
+        job.start(landing, options.checkpoint, options.interval, options.keep_superseded).awaitTermination()
+
+
+def _purge(options: argparse.Namespace) -> None:
+    """Erase leavers from the configured database, and print the old folders that must still be removed."""
+    print(*purge_leavers(*_configured(options), options.left_before).folders_left, sep="\n")
 
 
 def _compact(options: argparse.Namespace) -> None:

@@ -4,6 +4,8 @@ from datetime import date, timedelta
 
 RUN_DATE = date(2024, 7, 1)
 PREVIOUS_RUN_DATE = date(2024, 6, 1)
+# The records of those who left before this day may no longer be kept.
+RETENTION_CUTOFF = date(2024, 1, 1)
 
 # How many days back a recurring load reads again.
 ATTENDANCE_LOOKBACK_DAYS = 35

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from starmart.config import RECURRING_CONFIG, STANDARD_CONFIG, LoadConfig, read_config
 from starmart.functions.numbers import HOURS_TOTAL, MONEY_TOTAL
-from starmart.periods import PREVIOUS_RUN_DATE, RUN_DATE
+from starmart.periods import PREVIOUS_RUN_DATE, RETENTION_CUTOFF, RUN_DATE
 from starmart.plans.batch_load import create_targets, load_sources, run_load
+from starmart.plans.purge import purge_leavers
 from starmart.sources.extracts import register_extracts
 from starmart.sources.schemas import SOURCE_NAMES
 from starmart.sources.source_set import row_counts, stack
@@ -95,6 +96,14 @@ def warehouse_missing_sources(
     return summarize(result.tables).withColumn("was_loaded", F.col("target_table").isin(list(result.loaded)))
 
 
+def leaver_data_purge(spark: SparkSession, data_dir: str, left_before: date = RETENTION_CUTOFF) -> DataFrame:
+    """Load the warehouse, erase those who left before a day, and load again, which brings none of them back."""
+    config = extracts_config(spark, data_dir)
+    run_load(spark, config)
+    deleted = _by_name(purge_leavers(spark, config, left_before).deleted, "target_table")
+    return summarize(run_load(spark, config).tables).withColumn("rows_purged", F.zeroifnull(deleted).cast("bigint"))
+
+
 def source_set_load(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """What a recurring load on ``run_date`` reads: each source's columns and the rows that pass its filter."""
     sources = load_sources(spark, extracts_config(spark, data_dir, RECURRING_CONFIG, run_date=run_date))

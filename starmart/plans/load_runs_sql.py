@@ -4,7 +4,7 @@ from starmart.config import standard_targets
 from starmart.sources.schemas import SOURCE_NAMES, column_types
 from starmart.warehouse import table_loads_sql
 from starmart.warehouse.incremental_sql import preferring
-from starmart.warehouse.records_sql import filtered, first_load, lookback
+from starmart.warehouse.records_sql import PAYMENTS, STAFF, filtered, first_load, hashed, lookback
 
 TARGETS = {
     "dim_employee": table_loads_sql.DIM_EMPLOYEE_SQL,
@@ -66,3 +66,17 @@ SOURCE_SET_LOAD_SQL = lookback(
         for name in SOURCE_NAMES
     )
 )
+
+_EXPIRED = f"SELECT employee_id FROM {STAFF} WHERE termination_date < '2024-01-01'"
+_EXPIRED_KEYS = f"SELECT {hashed('employee_id')} AS employee_hk FROM ({_EXPIRED})"
+_PURGED = {
+    "dim_employee": f"({_EXPIRED_KEYS}) USING (employee_hk)",
+    "fact_employee_work": f"({_EXPIRED_KEYS}) USING (employee_hk)",
+    "fact_payroll": f"(FROM {PAYMENTS} WHERE employee_id IN ({_EXPIRED})) USING (payroll_id)",
+}
+
+PURGED_WAREHOUSE_SQL = f"""
+SELECT n.*, o.row_count - n.row_count AS rows_purged
+FROM ({summary(TARGETS | {name: f"FROM ({TARGETS[name]}) ANTI JOIN {gone}" for name, gone in _PURGED.items()})}) n
+JOIN ({WAREHOUSE_FULL_LOAD_SQL}) o USING (target_table)
+"""

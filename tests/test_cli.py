@@ -1,5 +1,4 @@
 import json
-import shutil
 from datetime import date
 
 import pytest
@@ -9,6 +8,7 @@ from starmart.config import STANDARD_CONFIG
 from starmart.jobs import all_jobs
 from starmart.plans.data_model import SHEET_COLUMNS
 from starmart.plans.load_runs_sql import TARGETS
+from starmart.sources.extracts import read_extract
 from starmart.sources.schemas import SOURCE_NAMES
 from starmart.storage.scratch import unique_name
 from tests.comparison import assert_matches_sql
@@ -20,8 +20,8 @@ def test_loads_streams_models_and_compaction_share_one_warehouse(spark, small_di
     places = {"source_database": unique_name("test"), "target_database": target, "data_model_csv_path": str(sheet)}
     overlay.write_text(json.dumps(places))
     for feed in SOURCE_NAMES:
-        (tmp_path / "landing" / feed).mkdir(parents=True)
-        shutil.copy(f"{small_dir}/{feed}.parquet", tmp_path / "landing" / feed)
+        redelivered = read_extract(spark, small_dir, feed).where("month(recorded_at) <= 3")
+        redelivered.write.parquet(str(tmp_path / "landing" / feed))
 
     def run(*arguments):
         shared = ["--config", STANDARD_CONFIG, "--config", overlay, "--extracts", small_dir]
@@ -30,7 +30,10 @@ def test_loads_streams_models_and_compaction_share_one_warehouse(spark, small_di
     run("load")
     for name in ("work_fact", "dim_employee", "payroll_fact"):
         run("stream", name, "--landing", tmp_path / "landing", "--checkpoint", tmp_path / name, "--max-files", 1)
+    for name in ("dim_employee", "fact_payroll"):
+        assert_matches_sql(spark.table(f"{target}.{name}"), TARGETS[name], small_dir)
     run("compact", "fact_employee_work")
+    run("purge", "--left-before", "1900-01-01")
     run("model")
     run("load")
     for name, sql in {**TARGETS, "job_ids": "SELECT DISTINCT job_id FROM jobs"}.items():

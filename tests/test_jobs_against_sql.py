@@ -1,10 +1,11 @@
 """Every job with an exact result, against its statement in SQL."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starmart.audits import loading, loading_sql, payments, payments_sql, sources, sources_sql, work, work_sql
 from starmart.models import forecasts, forecasts_sql, identity, identity_sql
-from starmart.plans import load_runs, load_runs_sql, model_load, model_load_sql
+from starmart.plans import assignments, assignments_sql, load_runs, load_runs_sql, model_load, model_load_sql
 from starmart.reports import (
     headcount,
     headcount_sql,
@@ -17,6 +18,7 @@ from starmart.reports import (
     payroll,
     payroll_sql,
 )
+from starmart.storage.table import Table
 from starmart.streaming import attendance, attendance_sql, timesheets, timesheets_sql, warehouse
 from starmart.timesheets import intake, intake_sql
 from starmart.warehouse import (
@@ -39,6 +41,8 @@ EXPECTED = {
     load_runs.warehouse_restart: load_runs_sql.WAREHOUSE_RESTART_SQL,
     load_runs.warehouse_missing_sources: load_runs_sql.WAREHOUSE_MISSING_SOURCES_SQL,
     load_runs.source_set_load: load_runs_sql.SOURCE_SET_LOAD_SQL,
+    load_runs.leaver_data_purge: load_runs_sql.PURGED_WAREHOUSE_SQL,
+    assignments.partitioned_dimension_upsert: assignments_sql.UPSERTED_ASSIGNMENTS_SQL,
     model_load.model_driven_tables: model_load_sql.MODEL_DRIVEN_TABLES_SQL,
     model_load.model_driven_warehouse: model_load_sql.MODEL_DRIVEN_WAREHOUSE_SQL,
     table_loads.dim_employee_load: table_loads_sql.DIM_EMPLOYEE_SQL,
@@ -120,6 +124,23 @@ FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPytho
 each_job = pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plan of everything that is written to files or appended to a table, as it happens."""
+    plans = []
+
+    def recording(method):
+        def record(self, rows):
+            plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+            return method(self, rows)
+
+        return record
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording(DataFrameWriter.__init__))
+    monkeypatch.setattr(Table, "append", recording(Table.append))
+    return plans
+
+
 @each_job
 def test_on_ordinary_extracts(spark, medium_dir, job):
     assert_matches_sql(job(spark, medium_dir), EXPECTED[job], medium_dir)
@@ -127,8 +148,14 @@ def test_on_ordinary_extracts(spark, medium_dir, job):
 
 @each_job
 @pytest.mark.usefixtures("no_broadcasts")
-def test_on_awkward_extracts_with_the_plans_of_large_tables(spark, awkward_dir, job):
+def test_on_awkward_extracts_with_the_plans_of_large_tables(spark, awkward_dir, written_plans, job):
     result = job(spark, awkward_dir)
-    plan = physical_plan(result)
-    assert not [name for name in FORBIDDEN_OPERATORS if name in plan]
+    plans = "".join([*written_plans, physical_plan(result)])
+    assert not [name for name in FORBIDDEN_OPERATORS if name in plans]
     assert_matches_sql(result, EXPECTED[job], awkward_dir)
+
+
+def test_the_work_behind_a_stored_table_is_among_the_checked_plans(spark, small_dir, written_plans):
+    for job, source in ((table_loads.dim_job_load, "job_title"), (table_loads.fact_payroll_load, "tax_amount")):
+        assert "Aggregate" not in physical_plan(job(spark, small_dir))
+        assert any("Aggregate" in plan and source in plan for plan in written_plans)
