@@ -14,9 +14,9 @@ from starmart.operators.dedup import RECORDED_AT, current_rows, greatest_rows
 from starmart.operators.joins import with_keys
 from starmart.sources.extracts import read_extract, read_sources
 from starmart.sources.schemas import SOURCE_SCHEMAS
-from starmart.sources.source_set import SourceError, Sources, stack
-from starmart.storage.loads import fold_into, located, partitions_of, upsert
-from starmart.storage.scratch import materialize, stage
+from starmart.sources.source_set import SourceError, Sources, stack, with_missing_columns
+from starmart.storage.loads import fold_into, located, upsert
+from starmart.storage.scratch import materialize
 from starmart.storage.spec import Partitioning, TableSpec
 from starmart.storage.table import Database, Table
 from starmart.streaming.job import Landing, StreamingJob, replay
@@ -45,6 +45,7 @@ EMPLOYEE_DETAILS = TableSpec(
     ("employee_id",),
     Partitioning.by_id_block("employee_id"),
 )
+_DAYS = Partitioning("work_date", data_type="date")
 
 
 class WorkFactStream(StreamingJob):
@@ -67,11 +68,10 @@ class WorkFactStream(StreamingJob):
         return landing.stream("attendance").select(*EMPLOYEE_DAY, "hours_worked")
 
     def apply(self, batch: DataFrame) -> None:
-        days = partitions_of(self.fact, batch)
-        leave = self._leave if days is None else self._leave.where(self.fact.partitioning.among(days))
-        entries = day_entries(without_erased(self._database, batch), leave)
-        with stage(with_work_keys(staffed_days(entries, self._staffing, self._plan))) as work:
-            fold_into(self.fact, work.rows, lambda both: greatest_rows(both, self.fact.keys), partitions=days)
+        days = batch.agg(F.collect_set(_DAYS.label)).first()[0]
+        entries = day_entries(without_erased(self._database, batch), self._leave.where(_DAYS.among(days)))
+        work = with_work_keys(staffed_days(entries, self._staffing, self._plan))
+        fold_into(self.fact, work, lambda both: greatest_rows(both, self.fact.keys))
 
 
 class EmployeeDimensionStream(StreamingJob):
@@ -87,7 +87,7 @@ class EmployeeDimensionStream(StreamingJob):
         self.dimension = database.table(spec or standard_targets()["dim_employee"])
         self._database = database
         if _needs_seed(self.dimension, self.details, sources, "employees"):
-            loaded = self._changes(sources_without_erased(database, sources).optional)
+            loaded = self._changes(_as_feeds(database, sources).optional)
             fold_into(self.details, self._latest(loaded), self._latest)
 
     def read(self, landing: Landing) -> DataFrame:
@@ -126,7 +126,7 @@ class PayrollFactStream(StreamingJob):
         self.fact = database.table(spec or standard_targets()["fact_payroll"])
         self._database = database
         if _needs_seed(self.fact, self.versions, sources, "payroll_transactions"):
-            loaded = sources_without_erased(database, sources)["payroll_transactions"]
+            loaded = _as_feeds(database, sources)["payroll_transactions"]
             fold_into(self.versions, self._latest(loaded), self._latest)
 
     def read(self, landing: Landing) -> DataFrame:
@@ -149,6 +149,13 @@ def _remembering(state: Table, batch: DataFrame, latest: Callable[[DataFrame], D
         yield with_keys(state.read(blocks), reduced, state.keys)
 
 
+def _as_feeds(database: Database, sources: Sources) -> Sources:
+    """The sources with all the columns of their feeds. A row without ``recorded_at`` is older than any streamed."""
+    names = sources.keys() & SOURCE_SCHEMAS
+    feeds = {name: with_missing_columns(sources[name], SOURCE_SCHEMAS[name]) for name in names}
+    return sources_without_erased(database, Sources(sources.spark, feeds))
+
+
 def _needs_seed(target: Table, state: Table, sources: Sources | None, main_source: str) -> bool:
     """Whether to bring a stream's state up to the sources. A filled target with neither would be corrupted."""
     if target.is_empty():
