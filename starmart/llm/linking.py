@@ -78,13 +78,13 @@ def least_linked(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def components_of(links: DataFrame) -> DataFrame:
-    """The ``component`` of each ``member`` that has a link to an ``other``."""
-    return connected_components(links, "member", "other").select(F.col("node").alias("member"), "component")
+    """The ``component`` and ``component_size`` of each ``member`` that has a link to an ``other``."""
+    return connected_components(links, "member", "other").withColumnRenamed("node", "member")
 
 
 def with_component_ids(members: DataFrame, components: DataFrame) -> DataFrame:
     """Add ``component_id``, the smallest ``least_id`` in each member's component."""
     names = members.join(components, "member").groupBy("component").agg(F.min("least_id").alias("component_id"))
     named = salted_join(components, names, "component", "inner", Salting.measure(components, "component"))
-    joined = members.join(named.drop("component"), "member", "left")
+    joined = members.join(named.select("member", "component_id"), "member", "left")
     return joined.withColumn("component_id", F.coalesce("component_id", "least_id"))

@@ -45,6 +45,8 @@ _SKETCH_SCHEMA = (
 _SHINGLES_PER_PLACE = 4096
 # Signatures are far smaller than texts, so a tile of them holds this many blocks.
 _BLOCKS_PER_TILE = 8
+# With more suspects than this between two blocks, a tile names the blocks. Every band would repeat the list.
+_MOST_CALLED_SINGLY = 8
 
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = DEFAULT_MINHASH, block_size: int = 128) -> DataFrame:
@@ -125,7 +127,7 @@ class _Search:
         )
         if not further.metrics["links"]:
             return joined
-        return self.work.keep(components_of(further.rows.union(joined)))
+        return self.work.keep(components_of(further.rows.union(joined.select("member", "component"))))
 
     def _candidates(self) -> DataFrame:
         """The members of the buckets that hold several, each with the bucket's least member as its ``anchor``."""
@@ -139,32 +141,34 @@ class _Search:
         homes = candidates.groupBy("member").agg(F.min("anchor").alias("family")).withColumn("is_home", F.lit(True))
         visits = homes.select(F.col("family").alias("member"), "family", F.lit(False).alias("is_home"))
         places = homes.union(visits).groupBy("member", "family").agg(F.max("is_home").alias("is_home"))
-        relatives = self.work.keep(places.join(self.members.select("member", "n_shingles", "signature"), "member"))
+        return self.work.keep(places.join(self.members.select("member", "n_shingles", "signature"), "member"))
+
+    def _with_block_counts(self, families: DataFrame) -> DataFrame:
         blocks = F.ceil(F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE)) / self.block_size)
-        return self.work.keep(with_group_totals(relatives, "family", blocks=blocks))
+        return with_group_totals(families, "family", blocks=blocks)
 
     def _suspects_within_families(self, families: DataFrame) -> DataFrame:
         """A large family is dealt into blocks twice, so that the blocks of one deal bridge those of the other."""
         deals = F.explode(F.sequence(F.lit(0), (F.col("blocks") > 1).cast("int")))
-        dealt = families.withColumn("deal", deals).select(
-            _block(F.col("deal")).alias("block"), "member", F.col("member").alias("component"), "signature"
-        )
-        return map_tiles(dealt, ["block"], partial(_screen_block, self.minhash), ["hearing", "member", "component"])
+        dealt = self._with_block_counts(families).withColumn("deal", deals)
+        dealt = dealt.select(_block(F.col("deal")).alias("block"), "member", "signature")
+        suspects = map_tiles(dealt, ["block"], partial(_screen_block, self.minhash), ["hearing", "member"])
+        return suspects.withColumn("component", F.col("member"))
 
     def _suspects_across_components(self, candidates: DataFrame, families: DataFrame, joined: DataFrame) -> DataFrame:
-        """In each bucket, the members outside its largest component are screened against all members."""
-        placed = self.work.keep(
-            families.where("is_home")
-            .join(joined, "member", "left")
-            .join(candidates, "member")
-            .select(
-                "bucket",
-                "member",
-                F.coalesce("component", "member").alias("component"),
-                _block(F.lit(0)).alias("block"),
-                "signature",
-            )
+        """In each bucket, the members outside its largest component are screened against all members.
+
+        A large component gets blocks of its own. The few members that it left behind then share a block,
+        so its texts travel once to meet them all.
+        """
+        own_family = F.when(F.col("component_size") >= self.block_size, -1 - F.col("component"))
+        settled = families.where("is_home").join(joined, "member", "left")
+        settled = settled.withColumns(
+            {"family": F.coalesce(own_family, "family"), "component": F.coalesce("component", "member")}
         )
+        settled = self._with_block_counts(self.work.keep(settled)).withColumn("block", _block(F.lit(0)))
+        settled = settled.select("member", "component", "block", "signature")
+        placed = self.work.keep(candidates.drop("anchor").join(settled, "member"))
         largest = F.max_by("component", F.struct("count", "component")).alias("largest")
         parts = placed.groupBy("bucket", "component").count()
         buckets = parts.groupBy("bucket").agg(largest, F.count("*").alias("parts"))
@@ -173,11 +177,12 @@ class _Search:
         probes = contested.where(F.col("component") != F.col("largest")).withColumn("is_probe", F.lit(True))
         sides = self.work.keep(probes.union(contested.withColumn("is_probe", F.lit(False))).drop("largest"))
         tiles = tile_grid(sides, "bucket", self.block_size * _BLOCKS_PER_TILE)
-        screen = partial(_screen_tile, self.minhash)
-        return map_tiles(tiles, ["bucket", *TILE_KEYS], screen, ["hearing", "member", "component"]).distinct()
+        summons = map_tiles(tiles, ["bucket", *TILE_KEYS], partial(_screen_tile, self.minhash), ["hearing", "called"])
+        answering = settled.withColumn("called", F.explode(F.array("member", "block")))
+        return summons.distinct().join(answering, "called").select("hearing", "member", "component").distinct()
 
     def _confirmed(self, suspects: DataFrame) -> DataFrame:
-        """Links between the components of suspects whose full sets are similar."""
+        """Links between the components of suspects whose full sets are similar. A *hearing* is one task's texts."""
         summoned = self.work.keep(suspects.join(self.members.select("member", "key", "signature"), "member"))
         texts = join_small_right(self.texts, summoned.select("key").distinct(), "key", "inner").dropDuplicates(["key"])
         hearings = texts.join(summoned, "key").select("hearing", "component", "signature", "text")
@@ -193,25 +198,27 @@ def _signatures(rows: pa.RecordBatch) -> np.ndarray:
 
 
 def _screen_block(minhash: MinHash, block: pa.RecordBatch) -> np.ndarray:
-    return _screen(minhash, block, np.arange(len(block)), np.arange(len(block)))
+    """The block and number of each member that is plausibly similar to another in it."""
+    signatures = _signatures(block)
+    has_partner = minhash.may_be_similar(signatures, signatures).sum(axis=1) > 1
+    return np.column_stack([block["block"], block["member"]])[has_partner]
 
 
 def _screen_tile(minhash: MinHash, tile: pa.RecordBatch) -> np.ndarray:
-    return _screen(minhash, tile, *probes_and_targets(tile))
-
-
-def _screen(minhash: MinHash, rows: pa.RecordBatch, probes: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Summon both members of each plausible pair to the *hearing* of their two blocks, once however many pairs."""
-    signatures = _signatures(rows)
-    member, component, block = (rows[name].to_numpy() for name in ("member", "component", "block"))
+    """Call both members of each plausible pair to the hearing of their two blocks, singly or with their block."""
+    (probes, targets), signatures = probes_and_targets(tile), _signatures(tile)
+    member, component, block = (tile[name].to_numpy() for name in ("member", "component", "block"))
     plausible = minhash.may_be_similar(signatures[probes], signatures[targets])
     left, right = np.nonzero(plausible & (component[probes, None] != component[targets]))
     left, right = probes[left], targets[right]
     blocks, block_number = np.unique(block, return_inverse=True)
-    faces = np.zeros((len(rows), len(blocks)), bool)
+    faces = np.zeros((len(tile), len(blocks)), bool)
     faces[left, block_number[right]] = faces[right, block_number[left]] = True
     suspect, faced = np.nonzero(faces)
-    return np.column_stack([block[suspect] + blocks[faced], member[suspect], component[suspect]])
+    hearing = block[suspect] + blocks[faced]
+    _, hearing_number, suspects = np.unique(hearing, return_inverse=True, return_counts=True)
+    called = np.where(suspects[hearing_number] > _MOST_CALLED_SINGLY, block[suspect], member[suspect])
+    return np.unique(np.column_stack([hearing, called]), axis=0)
 
 
 def _confirm(minhash: MinHash, hearing: pa.RecordBatch) -> np.ndarray:
