@@ -1,9 +1,10 @@
 """Groups of near-duplicate embeddings, by product quantisation.
 
 Equal vectors become one *member*. Each member is coded into one inverted list and searches a few.
-Table-lookup distances dismiss most of a list, and the exact cosine decides on the rest. Both the choice
-of lists and the dismissal rest on bounds, so the index affects the time taken and never the links.
-Pairs exist only inside a task, which returns counts and just enough links to connect them.
+Table-lookup distances give a shortlist of the members that may have a link in a list, and only those
+travel with their whole vectors, for the exact cosine to decide. Both the choice of lists and the
+shortlist rest on bounds, so the index affects the time taken and never the links. Pairs exist only inside
+a task, which returns counts and just enough links to connect them.
 """
 
 import math
@@ -33,6 +34,10 @@ from starmart.storage.scratch import Staged, materialize
 
 _VECTOR_KEY = ["digest", "label", "embedding"]
 _ROWS_AT_ONCE = 1024
+# A query travels with one signed byte per component.
+_QUERY_SCALE = 127
+# Codes are far smaller than vectors, so a tile holds this many times more of them.
+_CODES_PER_VECTOR = 256
 
 
 def embedding_groups(
@@ -62,10 +67,11 @@ def embedding_groups(
         radius = math.sqrt(2 - 2 * min_cosine)
         quantizer = _fit(members, sample_rows, subspaces, radius)
         shared = embeddings.sparkSession.sparkContext.broadcast(tuple(quantizer))
-        tiles = tile_grid(_postings(work.keep(_indexed(members.rows, shared, radius))), "cell", tile_side)
-        search = partial(_search, shared, min_cosine, radius)
-        keys = ["label", "width", "searched", *TILE_KEYS]
-        found = work.keep(map_tiles(tiles, keys, search, ["member", "links", "other"]))
+        indexed = work.keep(_indexed(members.rows, shared, radius))
+        finalists = work.keep(_finalists(indexed, shared, radius, tile_side))
+        tiles = tile_grid(finalists, "cell", tile_side, tile_side).withColumn("width", F.size("embedding"))
+        rerank, tile_keys = partial(_rerank, min_cosine, len(quantizer.centres)), ["cell", "label", "width", *TILE_KEYS]
+        found = work.keep(map_tiles(tiles, tile_keys, rerank, ["member", "links", "other"]))
 
         counts = found.groupBy("member").agg(F.sum("links").alias("links"))
         named = with_component_ids(members.rows, work.keep(components_of(found))).join(counts, "member", "left")
@@ -110,17 +116,20 @@ def _fit(members: Staged, sample_rows: int, subspaces: int, radius: float) -> Qu
 
 
 def _indexed(members: DataFrame, shared: Broadcast, radius: float) -> DataFrame:
-    @F.arrow_udf("list long, code binary, error double, probes array<int>")
+    @F.arrow_udf("list long, code binary, error float, query binary, query_error float, probes array<int>")
     def index(vectors: pa.Array) -> pa.Array:
         quantizer, entries = Quantizer(*shared.value), []
         for start in range(0, len(vectors), _ROWS_AT_ONCE):
             units = _unit_vectors(vectors[start : start + _ROWS_AT_ONCE], quantizer.centres.shape[1])
             lists, codes, errors = quantizer.encode(units)
             probes = quantizer.probes(units, lists, radius)
+            queries = np.rint(units * _QUERY_SCALE).astype(np.int8)
             fields = {
                 "list": lists,
                 "code": Ragged.of_rows(codes).to_binary(),
-                "error": errors,
+                "error": errors.astype(np.float32),
+                "query": Ragged.of_rows(queries).to_binary(),
+                "query_error": np.linalg.norm(units - queries / _QUERY_SCALE, axis=1).astype(np.float32),
                 "probes": Ragged.of_lengths(probes.nonzero()[1].astype(np.int32), probes.sum(axis=1)).to_lists(),
             }
             entries.append(pa.record_batch(fields).to_struct_array())
@@ -131,33 +140,49 @@ def _indexed(members: DataFrame, shared: Broadcast, radius: float) -> DataFrame:
 
 
 def _postings(indexed: DataFrame) -> DataFrame:
-    """Each member once as a target in its own list, and once as a probe in each list that it searches."""
-    targets = indexed.withColumns({"searched": F.col("list"), "is_probe": F.lit(False)})
-    probes = indexed.withColumn("searched", F.explode("probes")).withColumn("is_probe", F.lit(True))
-    postings = targets.unionByName(probes.drop("code", "error", "probes"), allowMissingColumns=True)
-    width = F.size("embedding")
-    return postings.withColumns({"width": width, "cell": F.xxhash64("label", width, "searched")})
-
-
-def _search(shared: Broadcast, min_cosine: float, radius: float, tile: pa.RecordBatch) -> np.ndarray:
+    """Each member's code as a target in its own list, and its rounded vector as a probe in each that it searches."""
+    listed = indexed.withColumn("family", F.xxhash64("label", F.size("embedding")))
+    targets = listed.select("member", "family", F.col("list").alias("searched"), "code", "error", F.lit(False))
+    probes = listed.select("member", "family", F.explode("probes"), "query", "query_error", F.lit(True))
+    postings = targets.union(probes).toDF("member", "family", "searched", "code", "error", "is_probe")
+    return postings.withColumn("cell", F.xxhash64("family", "searched")).drop("family")
+
+
+def _finalists(indexed: DataFrame, shared: Broadcast, radius: float, tile_side: int) -> DataFrame:
+    """The shortlisted postings, with their whole vectors."""
+    tiles = tile_grid(_postings(indexed), "cell", tile_side, tile_side * _CODES_PER_VECTOR)
+    shortlist = partial(_shortlist, shared, radius)
+    listed = map_tiles(tiles, ["cell", *TILE_KEYS], shortlist, ["member", "cell", "is_probe"]).distinct()
+    vectors = indexed.select("member", "copies", "label", "embedding", "list", "probes")
+    return listed.withColumn("is_probe", F.col("is_probe") == 1).join(vectors, "member")
+
+
+def _shortlist(shared: Broadcast, radius: float, tile: pa.RecordBatch) -> np.ndarray:
+    """The postings that are within the radius of another member's, allowing for the errors of both."""
+    quantizer, (probes, targets) = Quantizer(*shared.value), probes_and_targets(tile)
+    member, error = tile["member"].to_numpy(), tile["error"].to_numpy()
+    queries = Ragged.of_bytes(tile["code"].take(probes), "i1").values.reshape(-1, quantizer.centres.shape[1])
+    is_listed = np.zeros(len(tile), bool)
+    for some in np.split(targets, range(_ROWS_AT_ONCE, len(targets), _ROWS_AT_ONCE)):
+        codes = Ragged.of_bytes(tile["code"].take(some)).values.reshape(-1, len(quantizer.codebooks))
+        distances = quantizer.distances(queries / _QUERY_SCALE, tile["searched"][0].as_py(), codes)
+        near = distances - error[probes, None] - error[some] <= radius + SLACK
+        near &= member[probes, None] != member[some]
+        is_listed[probes] |= near.any(axis=1)
+        is_listed[some] = near.any(axis=0)
+    return np.column_stack([member, tile["cell"], tile["is_probe"]])[is_listed]
+
+
+def _rerank(min_cosine: float, lists: int, tile: pa.RecordBatch) -> np.ndarray:
     """For each member with links in a tile: how many rows it links to, and the least member that they lead to."""
-    probes, targets = (tile.take(rows) for rows in probes_and_targets(tile))
-    if not len(probes) or not len(targets):
-        return np.empty((0, 3), np.int64)
-    quantizer, searched, width = Quantizer(*shared.value), tile["searched"][0].as_py(), tile["width"][0].as_py()
-    queries = _unit_vectors(probes["embedding"], width)
-    codes = Ragged.of_bytes(targets["code"]).values.reshape(len(targets), -1)
-    near = quantizer.distances(queries, searched, codes) <= radius + targets["error"].to_numpy() + SLACK
-    near &= _counted_here(probes, targets, len(quantizer.centres))
-
-    asking, asked = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
-    cosines = queries[asking] @ _unit_vectors(targets["embedding"].take(asked), width).T
-    left, right = np.nonzero(near[np.ix_(asking, asked)] & (cosines >= min_cosine))
-
-    both = pa.concat_batches([probes.take(asking), targets.take(asked)])
-    members, first_row, node = np.unique(both["member"], return_index=True, return_inverse=True)
-    copies = both["copies"].to_numpy()[first_row]
-    left, right = node[left], node[len(asking) + right]
+    probes, targets = probes_and_targets(tile)
+    units = _unit_vectors(tile["embedding"], tile["width"][0].as_py())
+    is_link = units[probes] @ units[targets].T >= min_cosine
+    left, right = np.nonzero(is_link & _counted_here(tile.take(probes), tile.take(targets), lists))
+
+    members, first_row, node = np.unique(tile["member"], return_index=True, return_inverse=True)
+    copies = tile["copies"].to_numpy()[first_row]
+    left, right = node[probes[left]], node[targets[right]]
     links = np.bincount(left, copies[right], len(members)) + np.bincount(right, copies[left], len(members))
     least = members[least_linked(len(members), left, right)]
     return np.column_stack([members, links.astype(np.int64), least])[links > 0]

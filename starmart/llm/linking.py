@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.arrays import groups
 from starmart.operators.components import connected_components
-from starmart.operators.joins import salted_join
+from starmart.operators.joins import join_small_right, salted_join
 from starmart.operators.salting import Salting
 
 TILE_KEYS = ("tile_row", "tile_column")
@@ -23,16 +23,18 @@ def with_group_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
     return salted_join(rows, summed, key, "inner", Salting.measure(rows, key))
 
 
-def tile_grid(rows: DataFrame, key: str, side: int) -> DataFrame:
+def tile_grid(rows: DataFrame, key: str, probes: int, targets: int) -> DataFrame:
     """Copy rows into tiles so that each probe meets each target of its group in exactly one.
 
     ``rows`` have a ``member`` number and the flag ``is_probe``; the others are the targets. A tile is
-    named by ``key`` and :data:`TILE_KEYS`, and holds about ``side`` rows of either kind at most.
+    named by ``key`` and :data:`TILE_KEYS`, and holds about so many ``probes`` and ``targets`` at most.
     """
     is_probe = F.col("is_probe")
-    sized = with_group_totals(
-        rows, key, grid_rows=F.ceil(F.count_if(is_probe) / side), grid_columns=F.ceil(F.count_if(~is_probe) / side)
-    ).where((F.col("grid_rows") > 0) & (F.col("grid_columns") > 0))
+    grids = rows.groupBy(key).agg(
+        F.ceil(F.count_if(is_probe) / probes).alias("grid_rows"),
+        F.ceil(F.count_if(~is_probe) / targets).alias("grid_columns"),
+    )
+    sized = join_small_right(rows, grids.where("grid_rows > 0 AND grid_columns > 0"), key, "inner")
     own_axis = F.when(is_probe, F.col("grid_rows")).otherwise(F.col("grid_columns"))
     other_axis = F.when(is_probe, F.col("grid_columns")).otherwise(F.col("grid_rows"))
     own = F.pmod(F.xxhash64("member"), own_axis)

@@ -176,7 +176,8 @@ class _Search:
         contested = join_small_right(placed, open_buckets, "bucket", "inner")
         probes = contested.where(F.col("component") != F.col("largest")).withColumn("is_probe", F.lit(True))
         sides = self.work.keep(probes.union(contested.withColumn("is_probe", F.lit(False))).drop("largest"))
-        tiles = tile_grid(sides, "bucket", self.block_size * _BLOCKS_PER_TILE)
+        side = self.block_size * _BLOCKS_PER_TILE
+        tiles = tile_grid(sides, "bucket", side, side)
         summons = map_tiles(tiles, ["bucket", *TILE_KEYS], partial(_screen_tile, self.minhash), ["hearing", "called"])
         answering = settled.withColumn("called", F.explode(F.array("member", "block")))
         return summons.distinct().join(answering, "called").select("hearing", "member", "component").distinct()
