@@ -17,16 +17,15 @@ from pyspark.sql import functions as F
 
 from starmart.llm.alignment import GAP, MATCH, Alignment, align
 from starmart.llm.arrays import Ragged, slices
-from starmart.llm.documents import text_digest, texts_of, with_findings
+from starmart.llm.documents import text_digest, texts_of, with_findings, with_texts
 from starmart.llm.features import count_features
 from starmart.llm.linking import with_group_totals
+from starmart.llm.sieve import passes, share_sieve
 from starmart.llm.words import ngrams, plain_words
 from starmart.llm.workspace import Workspace
 from starmart.operators.joins import join_small_right
 from starmart.storage.scratch import materialize
 
-# A sieve is a bitmap of 8 MiB, whatever the size of the benchmark. A fuller one only lets more rows into the join.
-_SIEVE_BITS = 1 << 26
 # Frequencies are smoothed as if the corpus had this many more words, so that nothing looks common in a tiny one.
 _PRIOR_WORDS = 100_000
 _OTHER_WORD = 0
@@ -93,13 +92,12 @@ def _matches_by_text(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -
     with Workspace(docs.sparkSession) as work:
         items = work.keep(_distinct_items(benchmark, rules))
         seeds = work.keep(_rare_seeds(work, items, texts, rules))
-        hits = texts.mapInArrow(partial(_hits, _sieve(seeds, "seed"), rules), "key long, seed long, position long")
+        hits = texts.mapInArrow(partial(_hits, share_sieve(seeds, "seed"), rules), "key long, seed long, position long")
         pairs = join_small_right(hits, seeds, "seed", "inner").groupBy("key", "item")
         pairs = work.keep(pairs.agg(F.sort_array(F.collect_set("position")).alias("positions")))
         suspects = join_small_right(pairs, items.drop("runs"), "item", "inner").groupBy("key")
         suspects = suspects.agg(F.collect_list(F.struct("item_id", "words", "positions")).alias("items"))
-        fetched = join_small_right(texts, pairs.select("key").distinct(), "key", "inner").dropDuplicates(["key"])
-        matches = fetched.join(suspects, "key").mapInArrow(partial(_align_all, rules), _MATCHES_SCHEMA)
+        matches = with_texts(work.keep(suspects), texts).mapInArrow(partial(_align_all, rules), _MATCHES_SCHEMA)
         closest_first = F.sort_array(F.collect_list(F.struct(*_MATCHES.names[1:])), asc=False)
         return materialize(matches.groupBy("key").agg(closest_first.alias("matches")))
 
@@ -122,11 +120,11 @@ def _distinct_items(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
 def _rare_seeds(work: Workspace, items: DataFrame, texts: DataFrame, rules: MatchRules) -> DataFrame:
     places = items.select("item", F.posexplode(F.arrays_zip("words", "runs")))
     places = places.select("item", "pos", F.col("col.words").alias("key"), F.col("col.runs").alias("seed"))
-    vocabulary = _sieve(places, "key")
+    vocabulary = share_sieve(places, "key")
 
     def benchmark_words(batch: pa.Array) -> Ragged:
         words = _signed(plain_words(batch))
-        return words.with_values(np.where(_passes(vocabulary, words.values), words.values, _OTHER_WORD))
+        return words.with_values(np.where(passes(vocabulary, words.values), words.values, _OTHER_WORD))
 
     counts = work.stage(count_features(texts, benchmark_words), words=F.sum("count"))
     word_bits = F.log2(((counts.metrics["words"] or 0) + _PRIOR_WORDS) / (F.zeroifnull("count") + 1))
@@ -143,24 +141,11 @@ def _signed(hashes: Ragged) -> Ragged:
     return hashes.with_values(hashes.values.view(np.int64))
 
 
-def _sieve(rows: DataFrame, column: str) -> Broadcast:
-    """A bitmap that lets through every hash in the column, and few others."""
-    slots = rows.select(F.col(column).bitwiseAND(_SIEVE_BITS - 1).cast("int").alias("slot"))
-    filled = slots.groupBy(F.shiftright("slot", 6)).agg(F.bit_or(F.expr("shiftleft(1L, slot & 63)"))).toArrow()
-    bitmap = np.zeros(_SIEVE_BITS >> 6, np.int64)
-    bitmap[filled[0].to_numpy()] = filled[1].to_numpy()
-    return rows.sparkSession.sparkContext.broadcast(bitmap)
-
-
-def _passes(sieve: Broadcast, hashes: np.ndarray) -> np.ndarray:
-    return (sieve.value[(hashes & (_SIEVE_BITS - 1)) >> 6] >> (hashes & 63) & 1).astype(bool)
-
-
 def _hits(sieve: Broadcast, rules: MatchRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The runs of each text that may be seeds, with the position of their first word."""
     for batch in slices(batches):
         runs = _signed(ngrams(plain_words(batch["text"]), rules.seed_words))
-        passed = np.flatnonzero(_passes(sieve, runs.values))
+        passed = np.flatnonzero(passes(sieve, runs.values))
         row = runs.offsets.searchsorted(passed, side="right") - 1
         yield pa.record_batch(
             {"key": batch["key"].take(row), "seed": runs.values[passed], "position": passed - runs.offsets[row]}

@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import join_small_right
+from starmart.llm.sieve import sifted
+from starmart.operators.joins import salted_join
+from starmart.operators.salting import Salting
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -23,9 +25,17 @@ def document_key(digest: Column | None = None) -> Column:
 def with_findings(docs: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
     """Each document as a struct ``document``, beside the row of ``findings`` with its ``key``, if there is one.
 
-    The texts aren't shuffled unless the findings are measured as too large to broadcast.
+    Only the documents that may have a finding are shuffled. ``findings`` should be a written table.
     """
-    return join_small_right(docs.select(key.alias("key"), F.struct("*").alias("document")), findings, "key")
+    concerned, others = sifted(docs.select(key.alias("key"), F.struct("*").alias("document")), findings, "key")
+    joined = salted_join(concerned, findings.hint("shuffle_merge"), "key", "left", Salting.measure(concerned, "key"))
+    return joined.unionByName(others, allowMissingColumns=True)
+
+
+def with_texts(requests: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the ``text`` that belongs to each request's ``key``. Copies of a text are reduced before the shuffle."""
+    wanted, _ = sifted(texts, requests, "key")
+    return requests.join(wanted.dropDuplicates(["key"]).hint("shuffle_merge"), "key")
 
 
 def in_fold_zero(folds: int) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import Ragged, scramble, slices
-from starmart.llm.documents import document_key, texts_of, with_findings
+from starmart.llm.documents import document_key, texts_of, with_findings, with_texts
 from starmart.llm.linking import (
     TILE_KEYS,
     components_of,
@@ -185,8 +185,7 @@ class _Search:
     def _confirmed(self, suspects: DataFrame) -> DataFrame:
         """Links between the components of suspects whose full sets are similar. A *hearing* is one task's texts."""
         summoned = self.work.keep(suspects.join(self.members.select("member", "key", "signature"), "member"))
-        texts = join_small_right(self.texts, summoned.select("key").distinct(), "key", "inner").dropDuplicates(["key"])
-        hearings = texts.join(summoned, "key").select("hearing", "component", "signature", "text")
+        hearings = with_texts(summoned, self.texts).select("hearing", "component", "signature", "text")
         return map_tiles(hearings, ["hearing"], partial(_confirm, self.minhash), ["member", "other"])
 
 
