@@ -27,8 +27,10 @@ MAX_LANGUAGES = 256
 
 _FEATURE_BITS = 16
 _LONGEST_NGRAM = 4
+# This stands before each text, and keeps n-grams from reaching into the next one.
+_INDENT = " " * (_LONGEST_NGRAM - 1)
 _LETTERS_ONLY = bytes(byte if byte > 0x7F or chr(byte).isalpha() else SPACE for byte in range(256))
-_SLICE_BYTES = 1 << 17
+_BYTES_AT_ONCE = 1 << 16
 _RIDGE = 1e-3
 # Margins are about 1 for a text in a learned language.
 _LOSS_STEEPNESS = 2.0
@@ -69,7 +71,7 @@ def train_language_model(docs: DataFrame, texts_per_language: int = 5000) -> Lan
     hash and copies count once, so the model doesn't depend on row order. Without any such document the
     model knows no language.
     """
-    labelled = docs.select("lang", "text").where(F.col("lang").isNotNull())
+    labelled = docs.select(F.col("lang").cast("string"), "text").where(F.col("lang").isNotNull())
     sizes = dict(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
@@ -110,26 +112,34 @@ def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}").eqNullSafe(True)
 
 
-def _ngrams(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
-    """The letters of each text with single spaces, and for each n the feature that starts at each byte."""
-    margin = " " * (_LONGEST_NGRAM - 1)
-    rows = Ragged.of_bytes(pc.binary_replace_slice(pc.utf8_lower(texts.fill_null("")), 0, 0, margin))
+def _letters(texts: pa.Array) -> Ragged:
+    """The bytes of each text in lower case, with one space for each run of ASCII characters that aren't letters."""
+    rows = Ragged.of_bytes(pc.binary_replace_slice(pc.utf8_lower(texts.fill_null("")), 0, 0, _INDENT))
     rows = rows.with_values(np.frombuffer(rows.values.tobytes().translate(_LETTERS_ONLY), np.uint8))
     is_letter = rows.values != SPACE
     keep = is_letter | np.roll(is_letter, 1)
-    # The margin before each text keeps n-grams from reaching into the next one.
-    keep[rows.offsets[:-1, None] + np.arange(len(margin))] = True
-    rows = rows.filter(keep)
-    fours = np.ndarray(len(rows.values), "<u4", rows.values.tobytes() + margin.encode(), strides=(1,))
+    keep[rows.offsets[:-1, None] + np.arange(len(_INDENT))] = True
+    return rows.filter(keep)
+
+
+def _ngrams(rows: Ragged) -> Iterator[tuple[Ragged, np.ndarray]]:
+    """The rows one stretch of bytes at a time, with the feature that starts at each byte for each n."""
+    fours = np.ndarray(len(rows.values), "<u4", rows.values.tobytes() + _INDENT.encode(), strides=(1,))
     masks = np.array([[256**n - 1] for n in range(1, _LONGEST_NGRAM + 1)], np.uint32)
-    return rows, ((fours & masks) * np.uint32(0x9E3779B1) >> np.uint32(32 - _FEATURE_BITS)).astype(np.intp)
+    for start in range(0, len(fours), _BYTES_AT_ONCE):
+        some = fours[start : start + _BYTES_AT_ONCE]
+        features = (some & masks) * np.uint32(0x9E3779B1) >> np.uint32(32 - _FEATURE_BITS)
+        yield Ragged(some, (rows.offsets - start).clip(0, len(some))), features.astype(np.intp)
 
 
 def _margins(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
     """Each bit's classifier on each text: the mean weight of its n-grams."""
-    rows, features = _ngrams(texts)
-    sums = [rows.sum_by_row(bit.take(features).sum(axis=0)) for bit in weights]
-    return np.column_stack(sums) / (_LONGEST_NGRAM * rows.lengths[:, None])
+    rows = _letters(texts)
+    sums = sum(
+        np.column_stack([stretch.sum_by_row(bit.take(features).sum(axis=0)) for bit in weights])
+        for stretch, features in _ngrams(rows)
+    )
+    return sums / (_LONGEST_NGRAM * rows.lengths[:, None])
 
 
 def _ngram_counts(sample: DataFrame, languages: int) -> np.ndarray:
@@ -137,8 +147,8 @@ def _ngram_counts(sample: DataFrame, languages: int) -> np.ndarray:
         totals = defaultdict(int)
         for batch in slices(batches):
             for language in pc.unique(batch["lang"]).to_pylist():
-                _, features = _ngrams(batch["text"].filter(pc.equal(batch["lang"], language)))
-                totals[language] += np.bincount(features.ravel(), minlength=1 << _FEATURE_BITS)
+                for _, features in _ngrams(_letters(batch["text"].filter(pc.equal(batch["lang"], language)))):
+                    totals[language] += np.bincount(features.ravel(), minlength=1 << _FEATURE_BITS)
         for language, counts in totals.items():
             seen = np.flatnonzero(counts)
             yield pa.record_batch({"cell": (language << _FEATURE_BITS) + seen, "count": counts[seen]})
@@ -160,7 +170,7 @@ def _reliability(sample: DataFrame, weights: np.ndarray, languages: int) -> np.n
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         right = np.zeros(code.shape, np.int64)
-        for batch in slices(batches, limit=_SLICE_BYTES):
+        for batch in slices(batches):
             language = batch["lang"].to_numpy()
             np.add.at(right, language, _margins(batch["text"], shared.value) * code[language] > 0)
         yield pa.record_batch({"cell": np.arange(right.size), "count": right.ravel()})
@@ -188,7 +198,7 @@ def _verdict(spark: SparkSession, model: LanguageModel, min_lead: float) -> Colu
     @F.arrow_udf("lang_pred string, score double, ambiguous boolean")
     def classify(texts: pa.Array) -> pa.Array:
         languages, weights, reliability = shared.value
-        parts = slices([pa.record_batch({"text": texts})], limit=_SLICE_BYTES)
+        parts = slices([pa.record_batch({"text": texts})])
         nearest, score, lead = decode(np.vstack([_margins(part["text"], weights) for part in parts]), reliability)
         fields = {"lang_pred": pa.array(languages).take(nearest), "score": score, "ambiguous": lead < min_lead}
         return pa.record_batch(fields).to_struct_array()
