@@ -170,9 +170,8 @@ def _news(log: Table, batch: DataFrame, *totals: Column) -> Staged:
     def combined(*parts: DataFrame) -> DataFrame:
         return stack(parts).groupBy(*log.keys).agg(*totals)
 
-    new = combined(batch)
-    logged = combined(with_keys(log.read(partitions_of(log, batch)), new, log.keys))
-    return _stage_for(log, changed_rows(logged, combined(logged, new), log.keys, deletes=False))
+    logged = combined(with_keys(log.read(partitions_of(log, batch)), combined(batch), log.keys))
+    return _stage_for(log, changed_rows(logged, combined(logged, batch), log.keys, deletes=False))
 
 
 def _month_and_neighbours(month_no: int) -> list[int]:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.columns import quoted
 from starmart.operators.dedup import current_rows
 from starmart.operators.joins import join_small_right
 from starmart.sources.source_set import Sources
@@ -17,7 +18,11 @@ def without_erased(database: Database, rows: DataFrame) -> DataFrame:
     if not database.has_table(ERASED_EMPLOYEES.name):
         return rows
     erased = database.table(ERASED_EMPLOYEES).read().select("employee_id", F.lit(True).alias("_erased"))
-    return join_small_right(rows, erased, "employee_id").where(F.col("_erased").isNull()).select(rows.columns)
+    is_kept = F.col("_erased").isNull()
+    kept = join_small_right(rows, erased, "employee_id").where(is_kept)
+    # A derived id hides the join's partitioning. Spark 4.1 can plan on a union of two such tables keeping it,
+    # and then lose it while it runs.
+    return kept.withColumn("employee_id", F.when(is_kept, F.col("employee_id"))).select(*map(quoted, rows.columns))
 
 
 def sources_without_erased(database: Database, sources: Sources) -> Sources:

@@ -4,6 +4,7 @@ from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -106,13 +107,22 @@ def test_an_identical_batch_writes_no_file_and_new_keys_rewrite_no_row(database,
         assert before < data_files(table)
 
 
+def test_an_upsert_that_stopped_after_its_append_is_finished_by_repeating_it(database, spec, table, frame):
+    table.replace = Mock(side_effect=OSError("power cut"))
+    with pytest.raises(OSError, match="power cut"):
+        upsert(table, frame(COLUMNS, BATCH))
+    upsert(database.table(spec), frame(COLUMNS, BATCH))
+    assert_rows(table.read(), [(1, "a"), (2, None), (3, "d"), (None, "m")])
+
+
 def test_deleting_rewrites_only_where_a_row_goes(table, frame):
     assert [delete_matching(table, frame("v STRING", [("b",), ("b",), ("z",)])) for _ in range(2)] == [1, 0]
     assert_rows(table.read(), [(1, "a"), (None, "n")])
     assert len(table.superseded_folders()) == 1
 
 
-def test_rows_move_between_the_partitions_that_a_statement_declares(database, frame):
+def test_rows_move_between_the_partitions_that_a_statement_declares(spark, frame, tmp_path):
+    database = Database.ensure(spark, unique_name("test"), str(tmp_path / "a folder"))
     ddl = f"CREATE TABLE {{database}}.items ({COLUMNS}) USING parquet PARTITIONED BY (v) LOCATION '{{root}}/items'"
     table = database.table(replace(PLAIN, ddl=ddl))
     table.append(frame(COLUMNS, [*STORED, (4, "it's a/b=50%"), (5, None)]))

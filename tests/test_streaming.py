@@ -31,6 +31,15 @@ STREAMS = {
     LeaveMatchStream: (["attendance", "leave_records"], "matches", LEAVE_ATTENDANCE_MATCH_SQL),
     WorkStreakStream: (["attendance"], "streaks", WORK_STREAKS_SQL),
 }
+# The tables that each job writes, in order, for the second delivery of the awkward extracts.
+WRITES = {
+    WorkFactStream: ["fact"],
+    EmployeeDimensionStream: ["details", "dimension"],
+    PayrollFactStream: ["versions", "fact"],
+    SiteTrafficStream: ["figures", "seen"],
+    LeaveMatchStream: ["matches", "days"],
+    WorkStreakStream: ["calendar"],
+}
 
 
 @pytest.fixture
@@ -64,11 +73,11 @@ def test_order_repeats_and_crashes_change_nothing(spark, database, awkward_dir,
     assert not getattr(restarted(), result).read().isEmpty()
 
     deliver(1, 2)
-    before_publishing, before_rewriting, after_last_write = restarted(), restarted(), restarted()
-    getattr(before_publishing, result).append = getattr(before_publishing, result).replace = crash
-    getattr(before_rewriting, result).replace = crash
+    *before_a_write, after_last_write = (restarted() for _ in range(len(WRITES[stream]) + 1))
+    for job, name in zip(before_a_write, WRITES[stream], strict=True):
+        getattr(job, name).append = getattr(job, name).replace = crash
     after_last_write.apply = lambda batch: crash(stream.apply(after_last_write, batch))
-    for job in (before_publishing, before_rewriting, after_last_write):
+    for job in (*before_a_write, after_last_write):
         with pytest.raises(StreamingQueryException, match="power cut"):
             job.catch_up(landing, checkpoint)
 
@@ -126,6 +135,19 @@ def test_a_longer_streak_leaves_those_of_other_months_unwritten(database, frame)
     assert_rows(job.streaks.read().select(F.month("last_day"), "day_count"), [(1, 6), (5, 7), (6, 6)])
 
 
+def test_a_crash_between_appending_and_rewriting_loses_no_streak(database, frame):
+    def days(numbers):
+        return frame("employee_id BIGINT, work_date DATE", [(1, date(2024, 1, 1) + timedelta(n)) for n in numbers])
+
+    job = WorkStreakStream(database)
+    job.apply(days(range(152)))
+    job.streaks.replace = crash
+    with pytest.raises(OSError, match="power cut"):
+        job.apply(days([152]))
+    WorkStreakStream(database).apply(days([152]))
+    assert_rows(job.streaks.read(), [(1, date(2024, 1, 1), date(2024, 6, 1), 153)])
+
+
 def test_a_long_running_stream_keeps_few_old_folders(spark, database, frame, tmp_path, checkpoint):
     landing = Landing(spark, str(tmp_path / "landing"), max_files_per_batch=1)
     for n in range(1, 8):
