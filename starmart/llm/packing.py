@@ -14,14 +14,15 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import Ragged, counting, slices
+from starmart.llm.arrays import slices
 from starmart.llm.documents import texts_of
-from starmart.llm.tokenization import ID_BYTES, ID_TYPE, TEXT_SLICE_BYTES, Encoder, share_tokenizer, with_global_starts
+from starmart.llm.tokenization import ID_BYTES, TEXT_SLICE_BYTES, Encoder, share_tokenizer, with_global_starts
 from starmart.llm.workspace import Workspace
 from starmart.storage.scratch import materialize
 
 _TOKENS_SCHEMA = "doc_id long, part long, start long, n_tokens long, ids binary"
-_PIECES_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+# Each piece starts as a copy of what it is cut from, so a long document is first cut into stretches.
+_WINDOWS_PER_STRETCH = 64
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, sequence_length: int, end_id: int) -> DataFrame:
@@ -39,7 +40,18 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, sequence_length: int, e
     # Both passes must see one order of the rows, also after an executor is lost.
     with Workspace(spark):
         tokens = materialize(texts_of(docs).mapInArrow(tokenize, _TOKENS_SCHEMA))
-    return with_global_starts(tokens).mapInArrow(partial(_cut, sequence_length), _PIECES_SCHEMA)
+    whole = with_global_starts(tokens).withColumns(
+        {"place": F.col("start"), "start": F.lit(0), "length": F.col("n_tokens"), "doc_tokens": F.col("n_tokens")}
+    )
+    return _cut(sequence_length, _cut(sequence_length * _WINDOWS_PER_STRETCH, whole)).select(
+        "doc_id",
+        "start",
+        "length",
+        "doc_tokens",
+        F.expr(f"place DIV {sequence_length}").alias("sequence_id"),
+        (F.col("place") % sequence_length).alias("offset"),
+        "ids",
+    )
 
 
 def assemble_sequences(pieces: DataFrame, sequence_length: int, pad_id: int) -> DataFrame:
@@ -73,23 +85,12 @@ def _tokenize(tokenizer: Broadcast, end_id: int, batches: Iterator[pa.RecordBatc
         written += len(ids.values)
 
 
-def _cut(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "ids"):
-        ids, begin = Ragged.of_bytes(batch["ids"], ID_TYPE), batch["start"].to_numpy()
-        end = begin + ids.lengths
-        windows = (end - 1) // width - begin // width + 1
-        document = np.repeat(np.arange(len(batch)), windows)
-        sequence = begin[document] // width + counting(windows)
-        piece_begin = np.maximum(begin[document], sequence * width)
-        length = np.minimum(end[document], (sequence + 1) * width) - piece_begin
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(document),
-                "start": piece_begin - begin[document],
-                "length": length,
-                "doc_tokens": ids.lengths[document],
-                "sequence_id": sequence,
-                "offset": piece_begin % width,
-                "ids": Ragged.of_lengths(ids.values, length).to_binary(),
-            }
-        )
+def _cut(width: int, pieces: DataFrame) -> DataFrame:
+    """Cut pieces, which begin at ``place`` in the stream, at every multiple of ``width``."""
+    place, end = F.col("place"), F.col("place") + F.col("length")
+    edges = F.explode(F.sequence(place - place % width, end - 1, F.lit(width)))
+    begin = F.greatest(place, "edge")
+    length = F.least(end, F.col("edge") + width) - begin
+    ids = F.substring("ids", ((begin - place) * ID_BYTES + 1).cast("int"), (length * ID_BYTES).cast("int"))
+    cut = {"place": begin, "start": F.col("start") + begin - place, "length": length, "ids": ids}
+    return pieces.withColumn("edge", edges).withColumns(cut).drop("edge")

@@ -20,9 +20,9 @@ from starmart.storage import files
 # Ids are passed around as binary values of little-endian unsigned 32-bit integers.
 ID_TYPE = "<u4"
 ID_BYTES = 4
-TEXT_SLICE_BYTES = 4 << 20
+TEXT_SLICE_BYTES = 2 << 20
 
-_REMEMBERED_BYTES = 4 << 20
+_REMEMBERED_BYTES = 2 << 20
 _PIECES_PER_CALL = 64
 # A space and letters of the alphabets that every version of Unicode agrees on.
 _PLAIN_WORD = r"^ [^\PL\x{0530}-\x{10FFFF}]+\z"

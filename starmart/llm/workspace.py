@@ -11,6 +11,8 @@ _SETTINGS = {
     # Once a pass is written to the shared folder, nothing reads its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # Batches lie outside the JVM's heap, once on either side of the pipe to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
