@@ -69,7 +69,7 @@ def test_a_history_without_ends_is_open(frame, plan):
 def test_the_plan_follows_the_size_and_length_of_the_history(spark):
     assert LookupPlan.measure("id", [spark.range(1000)]).method == "broadcast"
     assert LookupPlan.measure("id", [spark.range(5_000_000)]).method == "shuffle"
-    assert LookupPlan.measure("id", [spark.range(1000).withColumn("id", F.lit(0))]).method == "sort"
+    assert LookupPlan.measure("key", [spark.range(1000).withColumn("key", F.lit(0))]).method == "sort"
 
 
 def test_stays_balanced_when_one_key_is_hot_on_both_sides(spark):
