@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import Ragged, slices
@@ -61,18 +61,26 @@ def sum_weights(docs: DataFrame, weightings: Mapping[str, Weighting], batch_byte
     sums = "".join(f", {name} struct<features: long, known: long, weight: double>" for name in extractors)
     with Workspace(docs.sparkSession) as work:
         ask = partial(_ask, extractors, batch_bytes)
-        asking = work.keep(texts_of(docs).mapInArrow(ask, f"doc_id long, text string, batch long{lists}"))
+        numbered = texts_of(docs).mapInArrow(ask, f"doc_id long, text string, part long, turn long{lists}")
+        staged = work.stage(numbered, parts=F.zeroifnull(F.max("part") + 1))
+        asking = staged.rows.withColumn("batch", (F.col("turn") * staged.metrics["parts"] + F.col("part")).cast("int"))
         answers = []
         for name, weighting in weightings.items():
             wanted = asking.select("batch", F.explode(name).alias("key"))
             weights = weighting.weigh(wanted.select("key"))
             answers.append(wanted.join(weights, "key").select("batch", F.lit(name).alias("name"), "key", "weight"))
-        texts = asking.select("doc_id", "text", F.col("batch").alias("batch"))
-        together = texts.groupBy("batch").cogroup(work.keep(reduce(DataFrame.union, answers)).groupBy("batch"))
+        texts = asking.select("doc_id", "text", "batch")
+        together = _by_batch(texts).cogroup(_by_batch(work.keep(reduce(DataFrame.union, answers))))
         summed = together.applyInArrow(lambda rows, known: _sum(extractors, rows, known), f"doc_id long{sums}")
         return materialize(summed)
 
 
+def _by_batch(rows: DataFrame) -> GroupedData:
+    """Batches are dealt out in turn. There are so few that hashing would give some tasks several and others none."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(tasks, "batch").groupBy("batch")
+
+
 def _batches(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[list[pa.RecordBatch]]:
     """Lists of slices with about ``limit`` bytes together."""
     parts, size = [], 0
@@ -89,10 +97,11 @@ def _batches(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[list[pa.
 def _ask(
     extractors: Mapping[str, Extractor], limit: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Number the batches, and spread each one's distinct keys evenly over its rows."""
-    for number, parts in enumerate(_batches(batches, limit)):
+    """Number a task's batches, and spread each one's distinct keys evenly over its rows."""
+    for turn, parts in enumerate(_batches(batches, limit)):
         rows = pa.Table.from_batches(parts)
-        rows = rows.append_column("batch", pa.array(np.full(len(rows), TaskContext.get().partitionId() << 32 | number)))
+        for name, value in (("part", TaskContext.get().partitionId()), ("turn", turn)):
+            rows = rows.append_column(name, pa.repeat(value, len(rows)))
         for name, extract in extractors.items():
             keys = pc.unique(pa.chunked_array([pc.unique(extract(part["text"]).values) for part in parts])).to_numpy()
             rows = rows.append_column(name, Ragged(keys, np.arange(len(rows) + 1) * len(keys) // len(rows)).to_lists())
