@@ -99,6 +99,8 @@ def slices(
         part = (np.cumsum(sizes) - sizes) // limit
         for start, end in pairwise(np.flatnonzero(np.diff(part, prepend=-1, append=-1))):
             yield batch.slice(start, end - start)
+            # Workers outlive their tasks, and Arrow's allocator would hold on to what a slice needed.
+            pa.default_memory_pool().release_unused()
 
 
 def groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
