@@ -21,7 +21,7 @@ ODD_DOCUMENTS = [
     (9004, "this row is here twice"),
     (9005, "one id with"),
     (9005, "two texts"),
-    (-(2**63), "ÉCOLE école 學校 🎓 no-break em \x00nul\x0bvertical\r\n"),
+    (-(2**63), "ÉCOLE école 學校 🎓\u00a0no-break\u2003em \x00nul\x0bvertical\r\n"),
     (2**63 - 1, "x" * 5000),
 ]
 

@@ -22,8 +22,8 @@ from starmart.session import session_settings
 from tests.comparison import assert_rows
 from tests.llm.corpora import ODD_DOCUMENTS, documents, prose
 
-FRAGMENTS = [" ", " ", " ", "  ", "\n", "\t", "\x1c", "\x85", " ", " ", " ", "　", "﻿", "'s", "'"]
-FRAGMENTS += ["word", "Wörd", "é", "學", "🎓", "42", "!", "«", "<", "à", "мир", "."]
+FRAGMENTS = [" ", " ", " ", "  ", "\n", "\t", "\x1c", "\x85", "\u00a0", "\u1680", "\u2003", "\u3000", "\ufeff"]
+FRAGMENTS += ["'s", "'", "word", "Wörd", "é", "學", "🎓", "42", "!", "«", "<", "à", "мир", "."]
 
 
 @pytest.fixture(scope="module")
