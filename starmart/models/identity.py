@@ -72,7 +72,7 @@ class Field:
 
 
 FIELDS = {
-    "first": Field("first name", mistyped=0.05, changed=0.01, rarest=1e-3, neighbours=0.2),
+    "first": Field("first name", mistyped=0.05, changed=0.01, rarest=2e-4, neighbours=0.2),
     "last": Field("last name", mistyped=0.05, changed=0.1, rarest=2e-4, neighbours=0.2),
     "born": Field("birth date", mistyped=0.03, changed=0.01, rarest=7e-5, neighbours=30),
     "mailbox": Field("mailbox", mistyped=0.03, changed=0.4, rarest=1e-7, neighbours=1e5),
@@ -84,6 +84,7 @@ MATCH_RULES = (
     ("first", "last", "born"),
     ("mailbox", "first"),
     ("mailbox", "born"),
+    ("born", "first"),
 )
 # A match must be two to this power times likelier for one person than for strangers.
 MIN_MATCH_WEIGHT = 22.0

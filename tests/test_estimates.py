@@ -193,6 +193,8 @@ def test_fuzzy_matching_finds_slips_and_ignores_placeholders(spark, frame):
         7: ("Ysolde", "Varga", "1977-06-16", None),
         8: ("Ysolde", "Varga", "1999-01-30", None),
         9: ("Cornelius", "Marchetti", "1990-03-04", None),
+        10: ("Perpetua", "Lindqvist", "1992-08-09", "pl@old.example"),
+        11: ("Perpetua", "Adeyemi", "1992-08-09", "pa@new.example"),
     }
     personal = [(n, first, last, None, born, "2024-01-01") for n, (first, last, born, _) in people.items()]
     contact = [(n, person[3], "2024-01-01") for n, person in people.items()]
@@ -202,7 +204,7 @@ def test_fuzzy_matching_finds_slips_and_ignores_placeholders(spark, frame):
         "employee_contact": frame(SOURCE_SCHEMAS["employee_contact"], contact),
     }
     matches = probable_persons(Sources(spark, tables)).select("employee_id", "person_id")
-    assert_rows(matches, [(1, 1), (2, 1), (3, 1), (4, 4), (5, 4), (6, 6), (7, 6)])
+    assert_rows(matches, [(1, 1), (2, 1), (3, 1), (4, 4), (5, 4), (6, 6), (7, 6), (10, 10), (11, 10)])
 
 
 @pytest.mark.parametrize("strangers", [2000, 200_000])
