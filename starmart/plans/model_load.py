@@ -131,10 +131,10 @@ class _SourceRows:
             + [column.history.on for column in looked_up if column.reads_history]
             + [column.column for column in looked_up]
         )
-        self._grain = None
-        if part is target and self._carried and not any(column.expression for column in target.columns):
-            deciding = (c for c in self.columns if not _is_looked_up(c) and (c.name in target.keys or c.lookup))
-            self._grain = [*map(_raw, self._carried), *(c.name for c in deciding if c.column not in self._carried)]
+        # Rows that agree on those can be reduced to one at once, if they get the same key and nothing is derived.
+        deciding = {column.column for column in self.columns if column.name in target.keys or column.lookup}
+        derives = any(column.expression for column in target.columns)
+        self._is_reduced = part is target and deciding <= self._carried.keys() and not derives
 
     def mapped(self) -> DataFrame:
         """The columns that need no other table, what the others go by, and the version if that decides."""
@@ -147,7 +147,7 @@ class _SourceRows:
                 value = _through_rules(F.col(quoted(column.column)), self._types[column.column], column)
                 selected.append((value if column.lookup else _or_default(value, column)).alias(column.name))
         rows = self._source.select(*selected)
-        return _one_row_per(rows, self._grain, self._keep) if self._grain else rows
+        return _one_row_per(rows, list(map(_raw, self._carried)), self._keep) if self._is_reduced else rows
 
     def looked_up(self, rows: DataFrame) -> DataFrame:
         """Add the other columns. Lookups by the same source column share a shuffle."""
@@ -161,9 +161,8 @@ class _SourceRows:
 
     def salting(self, on: Sequence[str]) -> Salting:
         """Rows that were reduced to one per value of ``on`` and date at most can't have a hot key."""
-        others = set(self._grain or ()) - set(map(_raw, on))
-        dates = {_raw(name) for name in self._carried if self._types[name] == "date"}
-        is_bounded = self._grain and len(others) <= 1 and others <= dates
+        other_types = [self._types[name] for name in self._carried if name not in on]
+        is_bounded = self._is_reduced and other_types in ([], ["date"])
         return NO_SALT if is_bounded else Salting.measure(self._source, on[0])
 
     def _with_history(self, rows: DataFrame, column: ColumnModel) -> DataFrame:

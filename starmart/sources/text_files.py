@@ -23,7 +23,7 @@ _UPLOAD_FOLDER = r"/upload=([^/]*)/part=[^/]*/[^/]*\z"
 _PLAIN_NAME = r"^[\w.-]{1,100}\z"
 _NAMES_TABLE = "_names"
 _NAMES_SCHEMA = "upload STRING, file_name STRING"
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
