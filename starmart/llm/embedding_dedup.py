@@ -4,7 +4,8 @@ Equal vectors become one *member*. Each member is coded into one inverted list a
 Table-lookup distances give a shortlist of the members that may have a link in a list, and only those
 travel with their whole vectors, for the exact cosine to decide. Both the choice of lists and the
 shortlist rest on bounds, so the index affects the time taken and never the links. Pairs exist only inside
-a task, which returns counts and just enough links to connect them.
+a task, which returns counts and just enough links to connect them. Results find their way back to the
+rows by fingerprint, without the vectors.
 """
 
 import math
@@ -27,13 +28,17 @@ from starmart.llm.linking import (
     with_component_ids,
 )
 from starmart.llm.quantizer import SLACK, Quantizer, resized
+from starmart.llm.sieve import sifted
 from starmart.llm.workspace import Workspace
 from starmart.operators.joins import salted_join
 from starmart.operators.salting import Salting
-from starmart.storage.scratch import Staged, materialize
+from starmart.storage.scratch import Staged, materialize, stage
 
-_VECTOR_KEY = ["digest", "label", "embedding"]
+# Together, a 128-bit fingerprint of a label and a vector.
+_VECTOR_KEY = ["vector_high", "vector_low"]
 _ROWS_AT_ONCE = 1024
+# The size of a draw is a matter of chance. With so many more rows, even the smallest is never empty.
+_SPARE_ROWS = 64
 # A query travels with one signed byte per component.
 _QUERY_SCALE = 127
 # Codes are far smaller than vectors, so a tile holds this many times more of them.
@@ -59,23 +64,23 @@ def embedding_groups(
     """
     if not 0 < min_cosine < 1:
         raise ValueError("min_cosine must lie between 0 and 1")
-    rows = _comparable(embeddings)
-    distinct = rows.where(F.col("digest").isNotNull()).groupBy(_VECTOR_KEY)
-    distinct = distinct.agg(F.min("vec_id").alias("least_id"), F.count("*").alias("copies"))
+    rows, radius = _fingerprinted(embeddings), math.sqrt(2 - 2 * min_cosine)
     with Workspace(embeddings.sparkSession) as work:
-        members = work.stage(distinct.withColumn("member", F.monotonically_increasing_id()), size=F.count("*"))
-        radius = math.sqrt(2 - 2 * min_cosine)
-        quantizer = _fit(members, sample_rows, subspaces, radius)
-        shared = embeddings.sparkSession.sparkContext.broadcast(tuple(quantizer))
-        indexed = work.keep(_indexed(members.rows, shared, radius))
-        finalists = work.keep(_finalists(indexed, shared, radius, tile_side))
+        with stage(_distinct_vectors(rows), size=F.count("*")) as members:
+            quantizer = _fit(members, sample_rows, subspaces, radius)
+            shared = embeddings.sparkSession.sparkContext.broadcast(tuple(quantizer))
+            indexed = work.keep(_indexed(members.rows, shared, radius))
+        shortlisted = work.keep(_shortlisted(indexed, shared, radius, tile_side))
+        finalists = work.keep(_with_vectors(shortlisted, indexed))
         tiles = tile_grid(finalists, "cell", tile_side, tile_side).withColumn("width", F.size("embedding"))
         rerank, tile_keys = partial(_rerank, min_cosine, len(quantizer.centres)), ["cell", "label", "width", *TILE_KEYS]
         found = work.keep(map_tiles(tiles, tile_keys, rerank, ["member", "links", "other"]))
 
         counts = found.groupBy("member").agg(F.sum("links").alias("links"))
-        named = with_component_ids(members.rows, work.keep(components_of(found))).join(counts, "member", "left")
-        joined = salted_join(rows, named, _VECTOR_KEY, "left", Salting.measure(rows, "digest"))
+        named = with_component_ids(indexed, work.keep(components_of(found))).join(counts, "member", "left")
+        linked = named.where("copies > 1 OR links > 0").select(*_VECTOR_KEY, "copies", "links", "component_id")
+        ids = rows.select("vec_id", *_VECTOR_KEY)
+        joined = salted_join(ids, linked, _VECTOR_KEY, "left", Salting.measure(ids, _VECTOR_KEY[0]))
         n_links = F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("links")
         component_id = F.coalesce("component_id", "vec_id")
         kept = component_id.eqNullSafe(F.col("vec_id"))
@@ -84,12 +89,23 @@ def embedding_groups(
         )
 
 
-def _comparable(embeddings: DataFrame) -> DataFrame:
-    """The rows with a ``digest`` of label and vector, which is null for those that can have no link."""
+def _fingerprinted(embeddings: DataFrame) -> DataFrame:
+    """A hash skips nulls, so the length and the lack of a label are hashed too."""
+    parts = [F.col("label").isNull(), F.col("label"), F.size("embedding"), F.col("embedding")]
+    halves = (F.xxhash64(F.lit(name), *parts).alias(name) for name in _VECTOR_KEY)
+    return embeddings.select(F.col("vec_id").cast("long"), *halves, "label", "embedding")
+
+
+def _distinct_vectors(rows: DataFrame) -> DataFrame:
+    """One numbered member for each label and vector that can have a link."""
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     has_direction = F.exists("embedding", lambda value: value != 0)
-    digest = F.when(F.col("label").isNotNull() & is_finite & has_direction, F.xxhash64("label", "embedding"))
-    return embeddings.select(F.col("vec_id").cast("long"), digest.alias("digest"), "label", "embedding")
+    return (
+        rows.where(F.col("label").isNotNull() & is_finite & has_direction)
+        .groupBy(*_VECTOR_KEY, "label", "embedding")
+        .agg(F.min("vec_id").alias("least_id"), F.count("*").alias("copies"))
+        .withColumn("member", F.monotonically_increasing_id())
+    )
 
 
 def _unit_vectors(column: pa.ListArray, width: int) -> np.ndarray:
@@ -108,8 +124,9 @@ def _fit(members: Staged, sample_rows: int, subspaces: int, radius: float) -> Qu
     size = members.metrics["size"]
     if not size:
         return Quantizer.fit(np.zeros((1, subspaces)), 1, subspaces, radius)
-    chosen = members.rows.where(F.pmod("digest", F.lit(size)) < sample_rows).orderBy("digest").limit(sample_rows)
-    sample = chosen.select("embedding").toArrow()["embedding"].combine_chunks()
+    is_drawn = F.pmod(_VECTOR_KEY[0], F.lit(size)) < sample_rows + _SPARE_ROWS
+    chosen = members.rows.where(is_drawn).orderBy(_VECTOR_KEY)
+    sample = chosen.limit(sample_rows).select("embedding").toArrow()["embedding"].combine_chunks()
     usual_width = int(np.median(sample.value_lengths()))
     lists = max(min(math.isqrt(size), len(sample) // 8), 1)
     return Quantizer.fit(_unit_vectors(sample, usual_width), lists, subspaces, radius)
@@ -135,8 +152,7 @@ def _indexed(members: DataFrame, shared: Broadcast, radius: float) -> DataFrame:
             entries.append(pa.record_batch(fields).to_struct_array())
         return pa.concat_arrays(entries)
 
-    columns = ["member", "copies", "label", "embedding"]
-    return members.select(*columns, index("embedding").alias("entry")).select(*columns, "entry.*")
+    return members.withColumn("entry", index("embedding")).select(*members.columns, "entry.*")
 
 
 def _postings(indexed: DataFrame) -> DataFrame:
@@ -148,13 +164,17 @@ def _postings(indexed: DataFrame) -> DataFrame:
     return postings.withColumn("cell", F.xxhash64("family", "searched")).drop("family")
 
 
-def _finalists(indexed: DataFrame, shared: Broadcast, radius: float, tile_side: int) -> DataFrame:
-    """The shortlisted postings, with their whole vectors."""
+def _shortlisted(indexed: DataFrame, shared: Broadcast, radius: float, tile_side: int) -> DataFrame:
+    """The postings that the codes can't rule out."""
     tiles = tile_grid(_postings(indexed), "cell", tile_side, tile_side * _CODES_PER_VECTOR)
     shortlist = partial(_shortlist, shared, radius)
     listed = map_tiles(tiles, ["cell", *TILE_KEYS], shortlist, ["member", "cell", "is_probe"]).distinct()
-    vectors = indexed.select("member", "copies", "label", "embedding", "list", "probes")
-    return listed.withColumn("is_probe", F.col("is_probe") == 1).join(vectors, "member")
+    return listed.withColumn("is_probe", F.col("is_probe") == 1)
+
+
+def _with_vectors(postings: DataFrame, indexed: DataFrame) -> DataFrame:
+    wanted, _ = sifted(indexed.select("member", "copies", "label", "embedding", "list", "probes"), postings, "member")
+    return postings.join(wanted, "member")
 
 
 def _shortlist(shared: Broadcast, radius: float, tile: pa.RecordBatch) -> np.ndarray:

@@ -45,6 +45,13 @@ def test_every_link_is_found_once_across_lists_and_tiles(spark):
     assert_rows(embedding_groups(embeddings(spark, rows), sample_rows=600, tile_side=40), expected)
 
 
+def test_rows_that_differ_only_by_a_null_are_not_copies_even_with_the_least_sample(spark):
+    vectors = [[1.0, 2.0], [1.0, None, 2.0], [None, 1.0, 2.0], [0.0, 1.0], [-0.0, 1.0], [1.0], [1.0, None]]
+    rows = [(n, vector, 0) for n, vector in enumerate(vectors)] + [(7, [1.0, 2.0], None), (8, [1.0, 2.0], None)]
+    expected = [(n, 0, n, True) for n in (0, 1, 2, 5, 6, 7, 8)] + [(3, 1, 3, True), (4, 1, 3, False)]
+    assert_rows(embedding_groups(embeddings(spark, rows), sample_rows=1), expected)
+
+
 def test_the_job_has_full_recall(spark, large_dir):
     rows = [tuple(row.values()) for row in pq.read_table(f"{large_dir}/embeddings.parquet").to_pylist()]
     assert_rows(near_duplicate_embeddings(spark, large_dir), brute_force(rows))
