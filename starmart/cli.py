@@ -62,7 +62,9 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     command("load", _load)
-    command("model", _model).add_argument("--model-file", help="a model to use besides the configured mapping sheet")
+    model = command("model", _model)
+    model.add_argument("--model-file", help="a model to use besides the configured mapping sheet")
+    model.add_argument("--model-tables", action="store_true", help="use the sources' model_targets and model_columns")
     stream = command("stream", _stream)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--landing", required=True, help="the folder with one subfolder per feed")
@@ -99,8 +101,8 @@ def _load(options: argparse.Namespace) -> None:
 
 
 def _model(options: argparse.Namespace) -> None:
-    """Load the targets of a mapping sheet or model file."""
-    run_model_load(*_configured(options), options.model_file)
+    """Load the targets of a mapping sheet, model file or model tables."""
+    run_model_load(*_configured(options), options.model_file, options.model_tables)
 
 
 def _stream(options: argparse.Namespace) -> None:

@@ -1,7 +1,8 @@
 """Data models: target tables described as data, and their check against the sources.
 
 A model comes from a *mapping sheet*, a CSV file with one row per target column that analysts keep by
-hand, or from a *model file*, which can also declare joins, lookups, defaults and load modes.
+hand, from a *model file*, which can also declare joins, lookups, defaults and load modes, or from the
+tables that :mod:`starmart.plans.model_tables` reads.
 """
 
 import logging
@@ -11,7 +12,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from graphlib import CycleError, TopologicalSorter
 
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.config import ConfigurationError, read_document
@@ -32,6 +33,9 @@ TEXT_RULES = {
     "SHA256": hash_key,
 }
 HISTORY_LOOKUP = "SCD_LOOKUP"
+# Further rules for columns that are computed from inputs, and the ways in which those can fetch a value.
+DATE_KEY, SUBTRACT = "DATE_KEY", "SUBTRACT"
+FETCH_KINDS = ("JOIN", "CURRENT", HISTORY_LOOKUP)
 KEEP_RULES = ("current", "greatest")
 LOAD_MODES = ("upsert", "append_new", "append", "replace")
 
@@ -61,6 +65,21 @@ class HistoryModel:
 JOB_HELD = HistoryModel("job_history", "employee_id", "employee_id", "job_id", "start_date", "end_date")
 
 
+@dataclass(frozen=True)
+class FetchModel:
+    """The column ``value`` of the row of ``table`` whose ``match`` columns equal a column's inputs.
+
+    Among several such rows, JOIN takes the greatest value and CURRENT the current row. For SCD_LOOKUP the inputs
+    are a key and a date, and ``match`` names the history's key, start and perhaps end. A null matches nothing.
+    """
+
+    kind: str
+    table: str
+    match: Sequence[str]
+    value: str
+    from_target: bool = False
+
+
 @dataclass(frozen=True)
 class ColumnModel:
     """A target column: a source column put through ``rules``, or a SQL ``expression`` over earlier ones.
@@ -68,6 +87,9 @@ class ColumnModel:
     A source column can become a string, bigint, date or decimal, and an expression any Spark type. With a
     ``lookup``, the value is kept only if it is a key of that stored target, or, cheaper where the key is a hash,
     if the source value is in that target's column ``lookup_by``. ``default`` stands in for null.
+
+    A column can instead be computed from ``inputs``: earlier columns or, failing that, the source's. Its rules
+    then apply to what ``fetch`` finds for them, or else to the inputs. One that isn't ``stored`` serves later ones.
     """
 
     name: str
@@ -80,6 +102,13 @@ class ColumnModel:
     default: str | int | None = None
     lookup_by: str | None = None
     history: HistoryModel = JOB_HELD
+    inputs: Sequence[str] = ()
+    fetch: FetchModel | None = None
+    stored: bool = True
+
+    @property
+    def is_derived(self) -> bool:
+        return bool(self.expression or self.inputs)
 
     @property
     def reads_history(self) -> bool:
@@ -113,15 +142,28 @@ class TableModel:
 
     @property
     def depends_on(self) -> set[str]:
-        return {column.lookup for column in self.columns if column.lookup}
+        return {column.lookup for column in self.columns if column.lookup} | self._fetched(from_target=True)
 
     @property
     def reads(self) -> set[str]:
         histories = (column.history for column in self.columns if column.reads_history)
-        return {part.source for part in (self, *self.joins, *histories)} - {None}
+        return {part.source for part in (self, *self.joins, *histories)} - {None} | self._fetched(False)
+
+    @property
+    def stored_columns(self) -> list[ColumnModel]:
+        return [column for column in self.columns if column.stored]
 
     def columns_from(self, source: str) -> list[ColumnModel]:
-        return [column for column in self.columns if column.source == source and not column.expression]
+        return [column for column in self.columns if column.source == source and not column.is_derived]
+
+    def source_inputs(self, column: ColumnModel) -> list[str]:
+        """Those of a column's inputs that no earlier column provides."""
+        earlier = {other.name for other in self.columns[: self.columns.index(column)]}
+        return [name for name in column.inputs if name not in earlier]
+
+    def _fetched(self, from_target: bool) -> set[str]:
+        fetches = (column.fetch for column in self.columns if column.fetch)
+        return {fetch.table for fetch in fetches if fetch.table and fetch.from_target == from_target}
 
 
 @dataclass(frozen=True)
@@ -132,16 +174,21 @@ class CheckedModel:
     skipped: dict[str, str] = field(default_factory=dict)
 
 
+def model_entries(rows: DataFrame, label: str, columns: Sequence[str]) -> list[Row]:
+    """The distinct rows of a sheet or table that holds a model. It describes plans, so it is read whole."""
+    if missing := [name for name in columns if name not in rows.columns]:
+        raise ConfigurationError(f"{label} lacks the column {', '.join(missing)}")
+    entries = rows.take(MAX_SHEET_ROWS + 1)
+    if len(entries) > MAX_SHEET_ROWS:
+        raise ConfigurationError(f"{label} has over {MAX_SHEET_ROWS} rows, too many for a model")
+    return list(dict.fromkeys(entries))
+
+
 def read_mapping_sheet(spark: SparkSession, path: str) -> list[TableModel]:
-    """The single-source targets of a mapping sheet. It describes plans, so it is read whole."""
+    """The single-source targets of a mapping sheet."""
     sheet = lower_case_columns(read_csv(spark, path), path)
-    if missing := [name for name in SHEET_COLUMNS if name not in sheet.columns]:
-        raise ConfigurationError(f"mapping sheet {path} lacks the column {', '.join(missing)}")
-    entries = sheet.take(MAX_SHEET_ROWS + 1)
-    if len(entries) > MAX_SHEET_ROWS:
-        raise ConfigurationError(f"{path} has over {MAX_SHEET_ROWS} rows and can't be a mapping sheet")
     by_table = defaultdict(list)
-    for entry in dict.fromkeys(entries):
+    for entry in model_entries(sheet, f"mapping sheet {path}", SHEET_COLUMNS):
         by_table[entry.target_table or ""].append(entry)
     return [_sheet_table(name, rows) for name, rows in sorted(by_table.items())]
 
@@ -176,31 +223,37 @@ def read_model_file(spark: SparkSession, path: str) -> list[TableModel]:
 
 def _file_column(name: str, source: str, details: Mapping) -> ColumnModel:
     history = HistoryModel(**details["history"]) if "history" in details else JOB_HELD
-    return ColumnModel(**{"name": name, "source": source, "column": name, **details, "history": history})
+    fetch = FetchModel(**details["fetch"]) if "fetch" in details else None
+    usual = {"name": name, "source": source, "column": name}
+    return ColumnModel(**{**usual, **details, "history": history, "fetch": fetch})
 
 
-def check_model(tables: Iterable[TableModel], sources: Sources) -> CheckedModel:
+def check_model(tables: Iterable[TableModel], sources: Sources, skip_cycles: bool = False) -> CheckedModel:
     """Order targets so that each follows those it looks up, skipping and reporting the unsound ones.
 
-    A later description of a table replaces an earlier one.
+    A later description of a table replaces an earlier one. Targets that look each other up are an error, unless
+    ``skip_cycles`` has them skipped together with those that depend on them.
     """
     by_name = {table.name: table for table in tables}
     order = TopologicalSorter({name: table.depends_on & set(by_name) for name, table in by_name.items()})
     try:
         order.prepare()
     except CycleError as error:
-        raise ConfigurationError(f"targets look each other up: {' -> '.join(error.args[1])}") from error
+        if not skip_cycles:
+            raise ConfigurationError(f"targets look each other up: {' -> '.join(error.args[1])}") from error
 
     checked, sound = CheckedModel(), {}
     while ready := sorted(order.get_ready()):
         for name in ready:
             if problem := next(_problems(by_name[name], sources, sound), None):
-                log.warning("skipping target %s: %s", name, problem)
                 checked.skipped[name] = problem
             else:
                 sound[name] = by_name[name]
         checked.waves.append([sound[name] for name in ready if name in sound])
         order.done(*ready)
+    for name in sorted(by_name.keys() - sound.keys()):
+        problem = checked.skipped.setdefault(name, "it needs targets that look each other up")
+        log.warning("skipping target %s: %s", name, problem)
     return checked
 
 
@@ -213,13 +266,13 @@ def _problems(table: TableModel, sources: Sources, sound: Mapping[str, TableMode
         yield "its column names are empty or repeated"
     if table.source not in sources:
         yield f"unknown source {table.source}"
-    if not table.keys or not set(table.keys) <= {column.name for column in table.columns}:
+    if not table.keys or not set(table.keys) <= {column.name for column in table.stored_columns}:
         yield "it needs exactly one key"
     if table.load not in LOAD_MODES:
         yield f"unknown load mode {table.load}"
     if table.partition_by_month not in (None, *table.keys):
         yield "it can be partitioned only by a key column"
-    if not {table.partition_by, table.partition_by_id_block} <= {None, *(column.name for column in table.columns)}:
+    if not {table.partition_by, table.partition_by_id_block} <= {None, *(c.name for c in table.stored_columns)}:
         yield "it is partitioned by a column that it doesn't have"
     for part in (table, *table.joins):
         if part.keep not in KEEP_RULES:
@@ -236,11 +289,13 @@ def _column_problems(
 ) -> Iterator[str]:
     if column.lookup and (column.lookup not in sound or len(sound[column.lookup].keys) > 1):
         yield f"{column.lookup} isn't a loaded target with a single key column"
-    if column.lookup_by and (column.expression or column.reads_history or not column.lookup):
+    if column.lookup_by and (column.is_derived or column.reads_history or not column.lookup):
         yield "lookup_by needs a lookup, and a value that comes straight from a source column"
     if column.lookup_by and column.lookup_by not in (other.name for other in sound[column.lookup].columns):
         yield f"unknown column {column.lookup}.{column.lookup_by}"
-    if column.expression:
+    if column.inputs or column.fetch:
+        yield from _input_problems(table, column, sources, sound)
+    if column.is_derived:
         return
     if not _is_mappable_type(column.data_type):
         yield f"unknown type {column.data_type!r}"
@@ -256,6 +311,39 @@ def _column_problems(
             yield f"unknown rule {rule}"
 
 
+def _input_problems(
+    table: TableModel, column: ColumnModel, sources: Sources, sound: Mapping[str, TableModel]
+) -> Iterator[str]:
+    if column.expression or not column.inputs:
+        yield f"{column.name} needs inputs and no expression"
+    if not _is_mappable_type(column.data_type) and column.data_type.lower() != "int":
+        yield f"unknown type {column.data_type!r}"
+    yield from _unknown_columns(sources, table.source, table.source_inputs(column))
+    subtracts = list(column.rules) == [SUBTRACT] and not column.fetch
+    if not subtracts:
+        yield from (f"unknown rule {rule}" for rule in column.rules if rule not in (*TEXT_RULES, DATE_KEY))
+    if column.fetch:
+        yield from _fetch_problems(column.fetch, len(column.inputs), sources, sound)
+    elif len(column.inputs) != (2 if subtracts else 1):
+        yield f"{column.name} has the wrong number of inputs"
+
+
+def _fetch_problems(fetch: FetchModel, inputs: int, sources: Sources, sound: Mapping[str, TableModel]) -> Iterator[str]:
+    if fetch.kind not in FETCH_KINDS:
+        yield f"unknown kind of lookup {fetch.kind!r}"
+    shapes = [(2, 2), (2, 3)] if fetch.kind == HISTORY_LOOKUP else [(inputs, inputs)]
+    if (inputs, len(fetch.match)) not in shapes:
+        yield f"its inputs don't pair with the columns of {fetch.table}"
+    needed = [*fetch.match, fetch.value]
+    if not fetch.from_target:
+        yield from _unknown_columns(sources, fetch.table, needed)
+    elif fetch.table not in sound:
+        yield f"{fetch.table} isn't a loaded target"
+    else:
+        known = [column.name for column in sound[fetch.table].stored_columns]
+        yield from (f"unknown column {fetch.table}.{name}" for name in needed if name not in known)
+
+
 def _is_mappable_type(data_type: str) -> bool:
     if decimal := _DECIMAL_TYPE.fullmatch(data_type.lower()):
         precision, scale = map(int, decimal.groups())

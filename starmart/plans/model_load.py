@@ -11,16 +11,13 @@ from pyspark.sql import functions as F
 from starmart.concurrency import run_each
 from starmart.config import CONF_FOLDER, ConfigurationError, LoadConfig
 from starmart.functions.columns import quoted
-from starmart.functions.dates import parse_date
 from starmart.functions.keys import hash_key
-from starmart.functions.numbers import parse_decimal
 from starmart.operators.asof import LookupPlan, look_up, timeline
 from starmart.operators.dedup import RECORDED_AT, greatest_rows
 from starmart.operators.joins import fits_broadcast, salted_join
 from starmart.operators.salting import NO_SALT, Salting
 from starmart.plans.batch_load import load_sources, target_database
 from starmart.plans.data_model import (
-    TEXT_RULES,
     ColumnModel,
     JoinModel,
     TableModel,
@@ -29,6 +26,9 @@ from starmart.plans.data_model import (
     read_model_file,
 )
 from starmart.plans.load_runs import summarize
+from starmart.plans.model_fetch import spells, with_fetched
+from starmart.plans.model_tables import MODEL_TABLES, read_model_tables
+from starmart.plans.model_values import computed, convert, or_default, through_rules
 from starmart.session import session_settings
 from starmart.sources.extracts import read_extract, read_sources
 from starmart.sources.source_set import Sources, empty_table, stack
@@ -53,7 +53,9 @@ _LOADS = {
 _VERSION = "_source_version"
 
 
-def load_model(database: Database, model: Iterable[TableModel], sources: Sources) -> dict[str, Table]:
+def load_model(
+    database: Database, model: Iterable[TableModel], sources: Sources, skip_cycles: bool = False
+) -> dict[str, Table]:
     """Check a model, then build and store its sound targets; independent ones load side by side."""
     stored: dict[str, Table] = {}
     sources = sources_without_erased(database, sources)
@@ -64,19 +66,27 @@ def load_model(database: Database, model: Iterable[TableModel], sources: Sources
         log.info("target %s: wrote %d rows", table.name, written)
         return target.name, table
 
-    for wave in check_model(model, sources).waves:
+    for wave in check_model(model, sources, skip_cycles).waves:
         stored.update(run_each(database.spark, load, wave))
     return stored
 
 
-def run_model_load(spark: SparkSession, config: LoadConfig, model_file: str | None = None) -> dict[str, Table]:
-    """Load the configured database from the configured mapping sheet, a model file, or both."""
-    if not (config.data_model_csv_path or model_file):
-        raise ConfigurationError("name a model file, or set data_model_csv_path")
+def run_model_load(
+    spark: SparkSession, config: LoadConfig, model_file: str | None = None, model_tables: bool = False
+) -> dict[str, Table]:
+    """Load the configured database from its mapping sheet, the model tables, a model file, or several of them.
+
+    Where they describe the same target, the later one in that order wins. The model tables are shared, so stale
+    targets that look each other up don't stop the load of the others.
+    """
+    if not (config.data_model_csv_path or model_file or model_tables):
+        raise ConfigurationError("name a model file, ask for the model tables, or set data_model_csv_path")
     model = read_mapping_sheet(spark, config.data_model_csv_path) if config.data_model_csv_path else []
+    model += read_model_tables(load_sources(spark, config, list(MODEL_TABLES))) if model_tables else []
     model += read_model_file(spark, model_file) if model_file else []
     with session_settings(spark, config.spark_settings):
-        return load_model(target_database(spark, config), model, load_sources(spark, config, _source_names(model)))
+        sources = load_sources(spark, config, _source_names(model))
+        return load_model(target_database(spark, config), model, sources, skip_cycles=model_tables)
 
 
 def _source_names(model: Iterable[TableModel]) -> list[str]:
@@ -90,7 +100,7 @@ def build_target(target: TableModel, sources: Sources, stored: Mapping[str, Tabl
     Rows that must end up under one key are reduced before anything is joined to them. Lookups go by source
     values, and key columns are hashed last.
     """
-    derives = any(column.expression for column in target.columns)
+    derives = any(column.is_derived for column in target.columns)
     hashed_last = [] if derives else [c.name for c in target.columns if c.name in target.keys and _is_plain_hash(c)]
     target = replace(target, columns=[replace(c, rules=()) if c.name in hashed_last else c for c in target.columns])
 
@@ -107,10 +117,12 @@ def build_target(target: TableModel, sources: Sources, stored: Mapping[str, Tabl
     for column in target.columns:
         if column.expression:
             rows = rows.withColumn(column.name, F.expr(column.expression).try_cast(column.data_type))
+        if column.inputs and column.name not in rows.columns:
+            rows = main.with_computed(rows, column)
         if column.lookup and not _is_looked_up(column):
             rows = _only_members(rows, column, stored)
-        rows = rows.withColumn(column.name, _or_default(F.col(quoted(column.name)), column))
-    kept = _one_row_per(rows.select(_in_model_order(target.columns, target.keep)), target.keys, target.keep)
+        rows = rows.withColumn(column.name, or_default(F.col(quoted(column.name)), column))
+    kept = _one_row_per(rows.select(_in_model_order(target.stored_columns, target.keep)), target.keys, target.keep)
     return kept.drop(_VERSION).withColumns({name: hash_key(quoted(name)) for name in hashed_last})
 
 
@@ -123,7 +135,7 @@ class _SourceRows:
         self.columns = target.columns_from(part.source)
         self._source, self._keep = sources.optional(part.source), part.keep
         self._types = dict(self._source.dtypes)
-        self._sources, self._stored = sources, stored
+        self._target, self._sources, self._stored = target, sources, stored
         looked_up = [column for column in self.columns if _is_looked_up(column)]
         # The source columns that joins and lookups go by.
         self._carried = dict.fromkeys(
@@ -131,10 +143,15 @@ class _SourceRows:
             + [column.history.on for column in looked_up if column.reads_history]
             + [column.column for column in looked_up]
         )
-        # Rows that agree on those can be reduced to one at once, if they get the same key and nothing is derived.
-        deciding = {column.column for column in self.columns if column.name in target.keys or column.lookup}
+        computed_columns = [column for column in target.columns if column.inputs and part is target]
+        self._carried |= dict.fromkeys(name for column in computed_columns for name in target.source_inputs(column))
+        # Rows that agree on those can be reduced to one at once, if they get the same key and derive the same values.
+        used = {*target.keys, *(name for column in computed_columns for name in column.inputs)}
+        deciding = dict.fromkeys(c.column for c in self.columns if c.name in used or c.lookup or not c.stored)
         derives = any(column.expression for column in target.columns)
-        self._is_reduced = part is target and deciding <= self._carried.keys() and not derives
+        self._is_reduced = part is target and deciding.keys() <= self._carried.keys() and not derives
+        if any(column.fetch for column in computed_columns) and not derives:
+            self._carried, self._is_reduced = self._carried | deciding, True
 
     def mapped(self) -> DataFrame:
         """The columns that need no other table, what the others go by, and the version if that decides."""
@@ -144,8 +161,8 @@ class _SourceRows:
             selected.append(F.struct(*map(quoted, by_age)).alias(_VERSION))
         for column in self.columns:
             if not _is_looked_up(column):
-                value = _through_rules(F.col(quoted(column.column)), self._types[column.column], column)
-                selected.append((value if column.lookup else _or_default(value, column)).alias(column.name))
+                value = through_rules(F.col(quoted(column.column)), self._types[column.column], column)
+                selected.append((value if column.lookup else or_default(value, column)).alias(column.name))
         rows = self._source.select(*selected)
         return _one_row_per(rows, list(map(_raw, self._carried)), self._keep) if self._is_reduced else rows
 
@@ -159,6 +176,24 @@ class _SourceRows:
                 rows = self._with_member(rows, column)
         return rows
 
+    def with_computed(self, rows: DataFrame, column: ColumnModel) -> DataFrame:
+        """Add a column that has inputs. All columns that fetch from the same row come with one join."""
+        inputs, fetch = self._inputs(column), column.fetch
+        if not fetch:
+            typed = [(F.col(quoted(name)), dict(rows.dtypes)[name]) for name in inputs]
+            return rows.withColumn(column.name, computed(typed, column))
+        together = [
+            other
+            for other in self._target.columns
+            if other.fetch and replace(other.fetch, value=fetch.value) == fetch and self._inputs(other) == inputs
+        ]
+        table = self._stored[fetch.table].read() if fetch.from_target else self._sources.optional(fetch.table)
+        is_source_key = column.inputs[0] in self._target.source_inputs(column)
+        return with_fetched(rows, inputs, table, together, self.salting(column.inputs[:1]) if is_source_key else None)
+
+    def _inputs(self, column: ColumnModel) -> list[str]:
+        return [_raw(name) if name in self._target.source_inputs(column) else name for name in column.inputs]
+
     def salting(self, on: Sequence[str]) -> Salting:
         """Rows that were reduced to one per value of ``on`` and date at most can't have a hot key."""
         other_types = [self._types[name] for name in self._carried if name not in on]
@@ -169,21 +204,16 @@ class _SourceRows:
         """The rules and the check of membership apply to the timeline, which is far shorter than the rows."""
         model, key = column.history, _raw(column.history.on)
         source = self._sources.optional(model.source)
-        types = dict(source.dtypes)
-        validity = {alias: name for alias, name in (("_start", model.start), ("_end", model.end)) if name in types}
-        history = source.select(
-            F.col(quoted(model.key)).alias(key),
-            *(_convert(F.col(quoted(name)), types[name], "date").alias(alias) for alias, name in validity.items()),
-            F.col(quoted(model.value)).alias("_value"),
-        )
+        types, value = dict(source.dtypes), F.col(quoted(model.value)).alias("_value")
+        history = spells(source, F.col(quoted(model.key)).alias(key), model.start, model.end, [value])
         changes = timeline(history, key, "_start", "_end", ["_value"])
-        changes = changes.withColumn("_value", _through_rules(F.col("_value"), types[model.value], column))
+        changes = changes.withColumn("_value", through_rules(F.col("_value"), types[model.value], column))
         if column.lookup:
             changes = _only_members(changes, replace(column, name="_value"), self._stored)
         plan = LookupPlan.measure(key, [history])
         if plan.method != "broadcast":
             plan = replace(plan, salting=self.salting([model.on]))
-        day = _convert(F.col(quoted(_raw(column.column))), self._types[column.column], "date")
+        day = convert(F.col(quoted(_raw(column.column))), self._types[column.column], "date")
         found = look_up(rows.withColumn("_day", day), [changes], key, "_day", plan)
         return found.withColumnRenamed("_value", column.name)
 
@@ -195,7 +225,7 @@ class _SourceRows:
             flagged = rows.join(F.broadcast(members), key, "left")
         else:
             flagged = salted_join(rows, members.hint("shuffle_merge"), key, "left", self.salting([column.column]))
-        value = _through_rules(F.col(quoted(key)), self._types[column.column], column)
+        value = through_rules(F.col(quoted(key)), self._types[column.column], column)
         return flagged.withColumn(column.name, F.when(F.col("_member"), value)).drop("_member")
 
 
@@ -215,30 +245,6 @@ def _only_members(rows: DataFrame, column: ColumnModel, stored: Mapping[str, Tab
     return only_known(rows, dimension.read().select(F.col(quoted(dimension.keys[0])).alias(column.name)), column.name)
 
 
-def _through_rules(value: Column, value_type: str, column: ColumnModel) -> Column:
-    for rule in column.rules:
-        if rule in TEXT_RULES:
-            value, value_type = TEXT_RULES[rule](value.cast("string")), "date" if rule == "DATE_CAST" else "string"
-    return _convert(value, value_type, column.data_type.lower())
-
-
-def _convert(value: Column, from_type: str, to_type: str) -> Column:
-    """A value as another type, or null where that is impossible."""
-    if from_type == "string" and to_type == "date":
-        return parse_date(value)
-    if from_type == "string" and to_type.startswith("decimal"):
-        return parse_decimal(value, to_type)
-    if "string" not in (from_type, to_type) and from_type.startswith(("date", "timestamp")) != (to_type == "date"):
-        return F.lit(None).cast(to_type)
-    if from_type.startswith("decimal") and to_type == "bigint":
-        value = F.round(value)
-    return value.try_cast(to_type)
-
-
-def _or_default(value: Column, column: ColumnModel) -> Column:
-    return value if column.default is None else F.coalesce(value, F.lit(column.default).cast(column.data_type))
-
-
 def _one_row_per(rows: DataFrame, keys: Sequence[str], keep: str) -> DataFrame:
     return greatest_rows(rows, keys, [_VERSION] if keep == "current" else [])
 
@@ -253,7 +259,7 @@ def _raw(column: str) -> str:
 
 
 def _table_spec(target: TableModel) -> TableSpec:
-    columns = ", ".join(f"{quoted(column.name)} {column.data_type}" for column in target.columns)
+    columns = ", ".join(f"{quoted(column.name)} {column.data_type}" for column in target.stored_columns)
     if target.partition_by:
         partitioning = Partitioning.by_column(target.partition_by)
     elif target.partition_by_id_block:
