@@ -68,17 +68,17 @@ def train_language_model(docs: DataFrame, texts_per_language: int = 5000) -> Lan
     """Learn from the ``text`` and ``lang`` of documents that have both a language and a letter.
 
     ``texts_per_language`` bounds the expected size of each language's sample. Texts are chosen by their
-    hash and copies count once, so the model doesn't depend on row order. Without any such document the
-    model knows no language.
+    hash and copies count once, so the model depends neither on row order nor on how often a text is repeated.
+    Without any such document the model knows no language.
     """
-    labelled = docs.select(F.col("lang").cast("string"), "text").where(F.col("lang").isNotNull())
-    sizes = dict(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1))
+    labelled = docs.select(F.col("lang").cast("string"), "text").where(F.col("lang").isNotNull() & _has_letter())
+    sizes = dict(labelled.groupBy("lang").agg(F.approx_count_distinct(text_digest())).take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     size = F.try_element_at(F.create_map(*(F.lit(item) for pair in sizes.items() for item in pair)), "lang")
     chosen = F.pmod(text_digest(), size) < texts_per_language if sizes else F.lit(False)
     with Workspace(docs.sparkSession) as work:
-        sample = work.stage(labelled.where(chosen & _has_letter()).distinct(), languages=F.collect_set("lang"))
+        sample = work.stage(labelled.where(chosen).distinct(), languages=F.collect_set("lang"))
         languages = tuple(sorted(sample.metrics["languages"]))
         if not languages:
             return LanguageModel((), np.empty((0, 0)), np.empty((0, 0)))

@@ -80,3 +80,14 @@ def test_an_unreliable_bit_counts_for_less():
     assert decode(margins, reliability)[0] == 1
     reliability[0, disputed[:3]] = 0.01
     assert decode(margins, reliability / reliability.sum(axis=1, keepdims=True))[0] == 0
+
+
+def test_copies_and_texts_without_a_letter_do_not_thin_out_a_sample(spark):
+    # Made-up languages of two texts each.
+    texts = [("abba baba", "aa"), ("baab abab", "aa"), ("xyzzy zyx", "xx"), ("yzzy xyx", "xx")]
+    docs = spark.createDataFrame(texts, "text string, lang string")
+    copies = spark.range(20_000).selectExpr("'abba baba'", "'aa'")
+    numbers = spark.range(20_000).selectExpr("string(id)", "'xx'")
+    crowded = train_language_model(docs.union(copies).union(numbers), texts_per_language=10)
+    assert crowded.languages == ("aa", "xx")
+    assert np.array_equal(crowded.weights, train_language_model(docs, texts_per_language=10).weights)
