@@ -18,15 +18,17 @@ from starmart.llm.secret_rules import STANDARD_RULES, Rule
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
 
-def find_secrets(docs: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
+def find_secrets(docs: DataFrame, rules: Sequence[Rule] = STANDARD_RULES, whole_match: bool = False) -> DataFrame:
     """One row per document: ``doc_id`` and ``secrets``, a list of ``kind``, ``start`` and ``end``.
 
     Positions count code points from 0, and the end is exclusive. Spans are ordered by start and then by
     rule. Matches of one kind are leftmost and don't overlap, even with a match that failed validation;
     different kinds may overlap. A null or empty text has no secrets, a repeated row gives a repeated
     result, and other columns are ignored.
+
+    A span covers the secret alone, or with ``whole_match`` all that its rule matched, such as ``token = `` too.
     """
-    return texts_of(docs).select("doc_id", _secrets(rules).alias("secrets"))
+    return texts_of(docs).select("doc_id", _secrets(rules, whole_match).alias("secrets"))
 
 
 def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = STANDARD_RULES, mask: str = "[SECRET]") -> DataFrame:
@@ -41,12 +43,12 @@ def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = STANDARD_RULES, mask
     return docs.withColumn("text", redact("text"))
 
 
-def _secrets(rules: Sequence[Rule]) -> Column:
+def _secrets(rules: Sequence[Rule], whole_match: bool) -> Column:
     @F.arrow_udf("array<struct<kind: string, start: int, end: int>>")
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scanner = _Scanner(rules)
         for texts in batches:
-            yield pa.array([scanner.spans(text.as_py() or "") for text in texts], _SPANS)
+            yield pa.array([scanner.spans(text.as_py() or "", whole_match) for text in texts], _SPANS)
 
     return scan("text")
 
@@ -64,7 +66,7 @@ class _Scanner:
         for automaton in self.automata.values():
             automaton.make_automaton()
 
-    def spans(self, text: str) -> list[tuple[str, int, int]]:
+    def spans(self, text: str, whole_match: bool = False) -> list[tuple[str, int, int]]:
         # One byte per code point, after a space so that a keyword can ask for what precedes the first one.
         narrow = b" " + text.encode("ascii", "replace")
         hits = sorted(
@@ -73,13 +75,13 @@ class _Scanner:
             for last, entries in automaton.iter(narrow.translate(view).decode())
             for number, length in entries
         )
-        spans, resume_at = [], defaultdict(int)
+        spans, resume_at, group = [], defaultdict(int), 0 if whole_match else 1
         for start, number in hits:
             rule = self.rules[number]
             if start >= resume_at[number] and (match := rule.pattern.match(text, start)):
                 resume_at[number] = match.end()
                 if rule.is_valid(match[1]):
-                    spans.append((match.start(1), number, match.end(1)))
+                    spans.append((match.start(group), number, match.end(group)))
         return [(self.rules[number].kind, start, end) for start, number, end in sorted(spans)]
 
     def redacted(self, text: str, mask: str) -> str:

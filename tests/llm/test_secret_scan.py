@@ -27,7 +27,7 @@ FRAGMENTS = [
 
 def plain_scan(text):
     spans = [
-        (match.start(group), number, kind, match.end(group))
+        (match.start(), number, kind, match.end())
         for number, (kind, pattern, group, least) in enumerate(PLAIN_PATTERNS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -55,6 +55,13 @@ def test_the_job_equals_a_plain_scan_of_every_position(spark, tmp_path):
     assert_rows(document_secrets(spark, str(tmp_path)), expected)
 
 
+def test_the_job_reports_an_assignment_from_its_keyword_on(spark, tmp_path):
+    docs = documents(spark, [(1, f"🎓 Token = '{'a' * 24}'")])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert_rows(document_secrets(spark, str(tmp_path)).select("spans"), [("assign:2:35,hex:11:35",)])
+    assert_rows(find_secrets(docs).selectExpr("inline(secrets)"), [("assign", 11, 35), ("hex", 11, 35)])
+
+
 def test_a_format_counts_only_if_its_checksum_holds(spark):
     base62 = string.digits + string.ascii_uppercase + string.ascii_lowercase
     body = "MadeUpForThisTestOnlyMadeUpFor"
