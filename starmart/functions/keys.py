@@ -1,9 +1,11 @@
 """Surrogate keys. Each depends on its natural key alone, so separate loads always agree."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.columns import ColumnOrName, to_column
+from starmart.functions.columns import ColumnOrName, quoted, to_column
+
+_PENDING = "starmart.pending_key"
 
 
 def hash_key(value: ColumnOrName) -> Column:
@@ -11,6 +13,24 @@ def hash_key(value: ColumnOrName) -> Column:
     return F.sha2(to_column(value).cast("string"), 256)
 
 
+def pending_key(value: ColumnOrName, name: str) -> Column:
+    """A column ``name`` that holds a value in place of its :func:`hash_key`, which is far longer and won't compress.
+
+    A stored table hashes it after its last shuffle. The mark is column metadata, so select it last.
+    """
+    return to_column(value).alias(name, metadata={_PENDING: True})
+
+
+def pending_keys(rows: DataFrame) -> list[str]:
+    return [field.name for field in rows.schema if _PENDING in field.metadata]
+
+
+def with_hashed_keys(rows: DataFrame) -> DataFrame:
+    """The rows with the hash in place of each :func:`pending_key`."""
+    hashes = {name: hash_key(quoted(name)) for name in pending_keys(rows)}
+    return rows.withColumns(hashes) if hashes else rows
+
+
 def composite_key(*values: ColumnOrName) -> Column:
     """One SHA-256 key for several values of any atomic types; never null.
 

@@ -6,10 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import same_keys
+from starmart.operators.sifting import checksums
+from starmart.operators.sizing import spread
 
 CHANGE_KIND = "change_kind"
 
 
+def unmatched_checksums(before: DataFrame, after: DataFrame, tasks: int) -> DataFrame:
+    """The :func:`checksums` of the rows that only one of two states has. Nothing else is shuffled."""
+    sums = checksums(before.columns)
+    old, new = (
+        state.withColumns(sums).select(*sums, F.lit(side).alias("_side")) for side, state in ((-1, before), (1, after))
+    )
+    balances = spread(old.union(new), tasks, *sums).groupBy(*sums).agg(F.sum("_side").alias("_balance"))
+    return balances.where(F.col("_balance") != 0).drop("_balance")
+
+
 def changed_rows(before: DataFrame, after: DataFrame, keys: Sequence[str], deletes: bool = True) -> DataFrame:
     """The rows that differ, with ``change_kind`` 'inserted', 'updated' or 'deleted'.
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.concurrency import run_each
 from starmart.config import ConfigurationError, LoadConfig, read_config, standard_targets
+from starmart.functions.keys import with_hashed_keys
 from starmart.operators.salting import Salting
 from starmart.session import session_settings
 from starmart.sources.catalog import bare_name, scan_sources
@@ -48,7 +49,7 @@ def run_load(
         sources = load_sources(spark, config)
         permitted = sources_without_erased(target_database(spark, config), sources)
         dimensions = build_dimensions(permitted)
-        facts = build_facts(permitted, config.settings.get("salt_buckets", 1))
+        facts = facts_to_store(permitted, config.settings.get("salt_buckets", 1))
         log_row_counts(sources)
         return LoadResult(tables, store_targets(spark, tables, dimensions, facts, on_stored))
 
@@ -104,6 +105,11 @@ def build_dimensions(sources: Sources) -> dict[str, DataFrame]:
 
 def build_facts(sources: Sources, salt_buckets: int = 1) -> dict[str, DataFrame]:
     """The facts whose main source is present. ``salt_buckets`` splits each employee's job lookup."""
+    return {name: with_hashed_keys(rows) for name, rows in facts_to_store(sources, salt_buckets).items()}
+
+
+def facts_to_store(sources: Sources, salt_buckets: int = 1) -> dict[str, DataFrame]:
+    """Like :func:`build_facts`, with keys that are hashed as they are stored."""
     builds = {name: builder.build for name, builder in FACTS.items() if builder.main_source in sources}
     if work := builds.get("fact_employee_work"):
         builds["fact_employee_work"] = partial(work, salting=Salting(default=salt_buckets))

@@ -5,16 +5,19 @@ are appended, and a partition is rewritten only if one of its rows changes or go
 otherwise, each function returns the number of rows it wrote.
 """
 
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from starmart.functions.columns import quoted
-from starmart.operators.changes import CHANGE_KIND, changed_rows
+from starmart.operators.changes import CHANGE_KIND, changed_rows, unmatched_checksums
 from starmart.operators.dedup import greatest_rows
 from starmart.operators.joins import with_keys, without_keys
+from starmart.operators.sifting import checksums, sift
+from starmart.operators.sizing import task_count
 from starmart.storage.scratch import Staged, stage
 from starmart.storage.table import Table
 
@@ -99,7 +102,7 @@ def restate(table: Table, rows: DataFrame, *, deletes: bool = True, replacing: D
     this an upsert that reports.
     """
     before = table.read() if replacing is None else replacing
-    changes = _stage_changes(table, changed_rows(before, table.conform(rows), table.keys, deletes))
+    changes = _stage_differences(table, before, rows, deletes)
     _apply(table, changes)
     return changes
 
@@ -117,6 +120,26 @@ def can_upsert(table: Table) -> bool:
     return table.is_rewritable or table.provider in MERGING_PROVIDERS
 
 
+def _stage_differences(table: Table, before: DataFrame, after: DataFrame, deletes: bool) -> Staged:
+    """The changes between two states. In a large table, rows whose checksums occur in both count as unchanged."""
+    tasks = task_count(before)
+    if not tasks or not all(isinstance(field.dataType, AtomicType) for field in table.schema):
+        return _stage_changes(table, changed_rows(before, table.conform(after), table.keys, deletes))
+    sums = checksums(before.columns)
+    is_comparable = _label(table).isin(list(table.partitions()) if table.partitioning else [""])
+    with stage(table.conform(after, keep_pending=True)) as staged:
+        after, added = (table.conform(staged.rows.where(part)) for part in (is_comparable, ~is_comparable))
+        with stage(unmatched_checksums(before, after, tasks)) as unmatched:
+            old, new = (sift(rows.withColumns(sums), unmatched.rows, list(sums))[0] for rows in (before, after))
+            changes = changed_rows(old.drop(*sums), new.drop(*sums), table.keys, deletes)
+            return _stage_changes(table, changes.unionByName(added.withColumn(CHANGE_KIND, F.lit("inserted"))))
+
+
+def _sifted(stored: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The stored rows to join with ``other``, and if there are many, those that needn't be joined."""
+    return sift(stored, other, keys) if task_count(stored) else (stored, None)
+
+
 def _stored_beside(table: Table, batch: DataFrame, partitions: Partitions) -> DataFrame:
     """At least the stored rows with the keys of a located batch.
 
@@ -146,8 +169,10 @@ def _apply(table: Table, changes: Staged) -> int:
     if set(changes.metrics["growing"]) - altered:
         written += table.append(incoming.where(~in_altered))
     if altered:
-        unchanged = without_keys(table.read(altered), changes.rows, table.keys)
-        written += table.replace(unchanged.unionByName(incoming.where(in_altered)), altered)
+        replacing = changes.rows if table.rows_can_move else changes.rows.where(in_altered)
+        suspects, kept = _sifted(table.read(altered), replacing, table.keys)
+        unchanged = without_keys(suspects, replacing, table.keys)
+        written += table.replace(unchanged.unionByName(incoming.where(in_altered)), altered, kept)
     return written
 
 

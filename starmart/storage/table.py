@@ -12,9 +12,10 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from starmart.functions.columns import quoted, text_literal
+from starmart.functions.keys import hash_key, pending_keys, with_hashed_keys
 from starmart.storage import files
 from starmart.storage.scratch import shared_folder, unique_name
 from starmart.storage.spec import Partitioning, TableSpec
@@ -24,6 +25,8 @@ from starmart.storage.versions import VersionFolders, number_of
 _MIN_WRITE_SLOTS = 512
 # The table property with the number of the last rewrite that the catalog was told of.
 _KNOWN_REWRITE = "starmart.rewrite"
+# Halves hexadecimal keys, which Snappy leaves as they are.
+_CODEC = "zstd"
 
 
 @dataclass(frozen=True)
@@ -127,10 +130,16 @@ class Table:
         """Whether nothing has been stored yet. For a partitioned table only the catalog is asked."""
         return not self.partitions() if self.partitioning else self.read().isEmpty()
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """The table's columns from ``rows``, matched by name and cast to the declared types."""
-        casts = (f"CAST({quoted(f.name)} AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in self.schema)
-        return rows.selectExpr(*casts)
+    def conform(self, rows: DataFrame, keep_pending: bool = False) -> DataFrame:
+        """The table's columns from ``rows``, matched by name and cast to the declared types.
+
+        Pending keys are hashed, except with ``keep_pending`` those that can wait until they are written.
+        """
+        waiting = [name for name in pending_keys(rows) if keep_pending and self._can_wait(name)]
+        if due := {name: hash_key(quoted(name)) for name in pending_keys(rows) if name not in waiting}:
+            rows = rows.withColumns(due)
+        casts = {f.name: f"CAST({quoted(f.name)} AS {f.dataType.simpleString()}) AS " for f in self.schema}
+        return rows.selectExpr(*(("" if name in waiting else cast) + quoted(name) for name, cast in casts.items()))
 
     def append(self, rows: DataFrame) -> int:
         """Add rows without looking at what is stored, and return how many."""
@@ -143,15 +152,16 @@ class Table:
         self.spark.catalog.refreshTable(self._stored_name)
         return written.get["rows"]
 
-    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> int:
+    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, kept: DataFrame | None = None) -> int:
         """Make ``rows`` the content of the table, or of the given partitions, and return how many.
 
-        ``rows`` may read this table, and must lie within ``partitions``.
+        ``rows`` may read this table, and must lie within ``partitions``. Stored rows that stay can be given as
+        ``kept`` instead: they lie together already, so they are copied without a shuffle.
         """
         folder = self.next_folder()
-        rows, written = self._arranged(rows)
+        rows, written = self._arranged(rows, kept)
         if self.partitioning:
-            rows.write.partitionBy(self.partitioning.column).parquet(folder)
+            rows.write.partitionBy(self.partitioning.column).parquet(folder, compression=_CODEC)
             filled = set(self._versions.partitions_in(folder))
             replaced = self.partitions() | filled if partitions is None else set(partitions)
             if not filled <= replaced:
@@ -159,7 +169,7 @@ class Table:
             for emptied in replaced - filled:
                 self._versions.mark_emptied(folder, self.partitioning.column, emptied)
         else:
-            rows.write.parquet(folder)
+            rows.write.parquet(folder, compression=_CODEC)
         self.publish(folder)
         return written.get["rows"]
 
@@ -187,20 +197,34 @@ class Table:
         """
         return self._versions.expire(partitioned=self.partitioning is not None, keep=keep)
 
-    def _arranged(self, rows: DataFrame) -> tuple[DataFrame, Observation]:
+    def _can_wait(self, key: str) -> bool:
+        """Whether a hash is stored as it is, and has no say in a row's folder."""
+        folder = (self.partitioning.expression or self.partitioning.column) if self.partitioning else ""
+        is_text = key in self.schema.names and self.schema[key].dataType == StringType()
+        return is_text and key.lower() not in folder.lower()
+
+    def _arranged(self, rows: DataFrame, kept: DataFrame | None = None) -> tuple[DataFrame, Observation]:
         """Rows for few, evenly sized files: rebalancing merges small folders and splits large ones."""
-        rows = self.conform(rows)
+        rows = self.conform(rows, keep_pending=kept is None)
         if self.partitioning:
             slots = max(_MIN_WRITE_SLOTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
             rows = rows.withColumn(self.partitioning.column, self.partitioning.value)
             rows = rows.hint("rebalance", slots, self.partitioning.column)
         else:
             rows = rows.hint("rebalance")
+        if kept is not None:
+            if self.partitioning:
+                kept = kept.withColumn(self.partitioning.column, self.partitioning.value)
+            rows = rows.unionByName(kept)
         if self._cluster_by:
             # Ordering by one number lets Spark use its radix sort.
             rows = rows.sortWithinPartitions(F.hash(self._cluster_by))
         written = Observation()
-        return rows.observe(written, F.count("*").alias("rows")), written
+        rows = rows.observe(written, F.count("*").alias("rows"))
+        if self.partitioning and pending_keys(rows):
+            # The writer would otherwise sort the rows by folder itself, hashes and all.
+            rows = rows.sortWithinPartitions(quoted(self.partitioning.column))
+        return with_hashed_keys(rows), written
 
     def _create(self, spec: TableSpec, layout: Partitioning | None) -> None:
         if not spec.columns:
@@ -212,7 +236,7 @@ class Table:
             folders = f"PARTITIONED BY ({quoted(layout.column)})"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._stored_name} ({columns}) "
-            f"USING parquet {folders} LOCATION {text_literal(self._versions.first)}"
+            f"USING parquet OPTIONS (compression '{_CODEC}') {folders} LOCATION {text_literal(self._versions.first)}"
         )
         if layout:
             declared = ", ".join(map(quoted, StructType.fromDDL(spec.columns).names))

@@ -28,7 +28,7 @@ from starmart.warehouse.facts import (
     day_entries,
     staffed_days,
     with_payroll_keys,
-    with_work_keys,
+    with_pending_work_keys,
 )
 from starmart.warehouse.records import EMPLOYEE_DAY, in_cents
 
@@ -70,7 +70,7 @@ class WorkFactStream(StreamingJob):
     def apply(self, batch: DataFrame) -> None:
         days = batch.agg(F.collect_set(_DAYS.label)).first()[0]
         entries = day_entries(without_erased(self._database, batch), self._leave.where(_DAYS.among(days)))
-        work = with_work_keys(staffed_days(entries, self._staffing, self._plan))
+        work = with_pending_work_keys(staffed_days(entries, self._staffing, self._plan))
         fold_into(self.fact, work, lambda both: greatest_rows(both, self.fact.keys))
 
 

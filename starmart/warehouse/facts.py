@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_start
-from starmart.functions.keys import date_key, hash_key
+from starmart.functions.keys import date_key, hash_key, pending_key, with_hashed_keys
 from starmart.functions.numbers import HOURS, HOURS_TOTAL, MONEY_TOTAL, hours, or_zero, sum_or_zero
 from starmart.operators.asof import LookupPlan, look_up, timeline
 from starmart.operators.dedup import RECORDED_AT, greatest_rows
@@ -99,23 +99,28 @@ def employee_work(sources: Sources, salting: Salting = NO_SALT, jobs: DataFrame
     return staffed_days(day_entries(attendance, leave), staffing, plan)
 
 
-def with_work_keys(work: DataFrame) -> DataFrame:
+def with_pending_work_keys(work: DataFrame) -> DataFrame:
     return work.select(
         "work_date",
-        hash_key("employee_id").alias("employee_hk"),
-        hash_key("job_id").alias("job_hk"),
+        pending_key("employee_id", "employee_hk"),
+        pending_key("job_id", "job_hk"),
         "hours_worked",
         "leave_hours",
     )
 
 
+def work_to_store(sources: Sources, salting: Salting = NO_SALT) -> DataFrame:
+    """The rows of :func:`fact_employee_work`, with keys that are hashed as they are stored."""
+    return with_pending_work_keys(employee_work(sources, salting))
+
+
 def fact_employee_work(sources: Sources, salting: Salting = NO_SALT) -> DataFrame:
     """Hours worked, leave hours and the job held, per employee and attended day.
 
     Nothing is summed, and leave on a day without attendance makes no row. Without leave records
     leave is zero, and without job history or jobs there is no job.
     """
-    return with_work_keys(employee_work(sources, salting))
+    return with_hashed_keys(work_to_store(sources, salting))
 
 
 def with_payroll_keys(paid: DataFrame) -> DataFrame:

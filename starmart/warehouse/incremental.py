@@ -21,7 +21,7 @@ from starmart.storage.loads import restate, upsert
 from starmart.storage.spec import Partitioning, TableSpec
 from starmart.storage.table import Database, Table
 from starmart.warehouse.dimensions import EMPLOYEE_SOURCES, dim_employee
-from starmart.warehouse.facts import WORK_SOURCES, fact_employee_work, fact_payroll
+from starmart.warehouse.facts import WORK_SOURCES, fact_employee_work, fact_payroll, work_to_store
 from starmart.warehouse.records import monthly_totals, with_employee_day
 from starmart.warehouse.table_loads import load_target, store_fact
 
@@ -89,7 +89,7 @@ def fact_work_restatement(spark: SparkSession, data_dir: str, previous_run: date
     """Correct the work fact for everything that was entered late, and list the rows that changed."""
     sources = read_sources(spark, data_dir, WORK_SOURCES)
     table = load_target(Database.scratch(spark), "fact_employee_work", sources.recorded_before(previous_run))
-    return restate(table, fact_employee_work(sources)).rows
+    return restate(table, work_to_store(sources)).rows
 
 
 def fact_payroll_plain_append(spark: SparkSession, data_dir: str, previous_run: date = PREVIOUS_RUN_DATE) -> DataFrame:

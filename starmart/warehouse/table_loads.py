@@ -37,7 +37,7 @@ DIMENSIONS = {
     "dim_date": Builder("attendance", dimensions.dim_date),
 }
 FACTS = {
-    "fact_employee_work": Builder("attendance", facts.fact_employee_work),
+    "fact_employee_work": Builder("attendance", facts.work_to_store),
     "fact_payroll": Builder("payroll_transactions", facts.fact_payroll),
 }
 
