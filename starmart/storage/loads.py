@@ -78,21 +78,29 @@ def upsert(table: Table, batch: DataFrame, *, unique: bool = False) -> int:
 
 
 def fold_into(
-    table: Table, batch: DataFrame, reduce: Callable[[DataFrame], DataFrame], *, partitions: Partitions = None
+    table: Table,
+    batch: DataFrame,
+    reduce: Callable[[DataFrame], DataFrame],
+    *,
+    reduced: bool = False,
+    partitions: Partitions = None,
 ) -> int:
     """For each of the batch's keys, store ``reduce`` of its stored and new rows, such as the greatest.
 
     Reduce the batch first if a key may be hot. With a reduction that ignores order and repeats, batches
-    may arrive late, twice or out of order.
+    may arrive late, twice or out of order. Pass ``reduced=True`` when ``reduce`` would leave the batch as it is.
     """
-    batch = table.conform(batch)
+    batch, written = table.conform(batch, keep_pending=reduced), 0
     if table.is_empty():
-        return table.replace(reduce(batch))
+        return table.replace(batch if reduced else reduce(batch))
     with located(table, batch, partitions) as (batch, partitions):
-        stored = with_keys(table.read(partitions), batch, table.keys)
+        if reduced and partitions is not None:
+            written, batch, partitions = _fill_new_partitions(table, batch, partitions)
+        batch = table.conform(batch)
+        stored = with_keys(_sifted(table.read(partitions), batch, table.keys)[0], batch, table.keys)
         folded = table.conform(reduce(stored.unionByName(batch)))
         with _stage_changes(table, changed_rows(stored, folded, table.keys, deletes=False)) as changes:
-            return _apply(table, changes)
+            return written + _apply(table, changes)
 
 
 def restate(table: Table, rows: DataFrame, *, deletes: bool = True, replacing: DataFrame | None = None) -> Staged:
@@ -120,6 +128,16 @@ def can_upsert(table: Table) -> bool:
     return table.is_rewritable or table.provider in MERGING_PROVIDERS
 
 
+def _fill_new_partitions(
+    table: Table, batch: DataFrame, partitions: Collection[str]
+) -> tuple[int, DataFrame, set[str]]:
+    """Append the rows of partitions that don't exist yet; return how many, the other rows, and their partitions."""
+    existing = table.partitions().intersection(partitions)
+    in_existing = _label(table).isin(list(existing))
+    written = table.append(batch.where(~in_existing)) if set(partitions) - existing else 0
+    return written, table.conform(batch.where(in_existing)), existing
+
+
 def _stage_differences(table: Table, before: DataFrame, after: DataFrame, deletes: bool) -> Staged:
     """The changes between two states. In a large table, rows whose checksums occur in both count as unchanged."""
     tasks = task_count(before)

@@ -71,7 +71,8 @@ class WorkFactStream(StreamingJob):
         days = batch.agg(F.collect_set(_DAYS.label)).first()[0]
         entries = day_entries(without_erased(self._database, batch), self._leave.where(_DAYS.among(days)))
         work = with_pending_work_keys(staffed_days(entries, self._staffing, self._plan))
-        fold_into(self.fact, work, lambda both: greatest_rows(both, self.fact.keys))
+        reduced = set(standard_targets()["fact_employee_work"].keys) <= set(self.fact.keys)
+        fold_into(self.fact, work, lambda both: greatest_rows(both, self.fact.keys), reduced=reduced)
 
 
 class EmployeeDimensionStream(StreamingJob):

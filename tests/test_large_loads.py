@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from starmart.config import standard_targets
 from starmart.functions.keys import pending_key, with_hashed_keys
 from starmart.operators import salting, sifting, sizing
+from starmart.operators.dedup import greatest_rows
 from starmart.sources.extracts import read_extract
-from starmart.storage.loads import restate
+from starmart.storage.loads import fold_into, restate
+from starmart.streaming.warehouse import stream_work_fact
 from starmart.warehouse.incremental import fact_work_restatement
+from starmart.warehouse.table_loads import fact_employee_work_load
 from tests.comparison import assert_matches_sql, assert_rows, bag, data_files
 from tests.test_jobs_against_sql import EXPECTED
 
@@ -86,3 +89,16 @@ def test_restating_shuffles_checksums_and_changed_rows_only(spark, fact, work):
 def test_a_large_restatement_is_right_even_with_a_crowded_filter(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(sifting, "_FILTER_WORDS", 2)
     assert_matches_sql(fact_work_restatement(spark, awkward_dir), EXPECTED[fact_work_restatement], awkward_dir)
+
+
+def test_folding_in_a_few_rows_does_not_shuffle_the_stored_ones(spark, fact, work):
+    later_day = work(1, 3, day="DATE'2024-04-01'")
+    batch = work(0, 6, "IF(id < 3, 9, 1)").union(later_day)
+    with shuffling_under(spark, 4):
+        fold_into(fact, batch, lambda rows: greatest_rows(rows, fact.keys), reduced=True)
+    assert bag(fact.read()) == bag(with_hashed_keys(work(hours="IF(id < 3, 9, 8)").union(later_day)))
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_large_stream_batches_give_the_rows_of_the_batch_load(spark, awkward_dir):
+    assert_matches_sql(stream_work_fact(spark, awkward_dir), EXPECTED[fact_employee_work_load], awkward_dir)
