@@ -117,10 +117,11 @@ def restate(table: Table, rows: DataFrame, *, deletes: bool = True, replacing: D
 
 def delete_matching(table: Table, doomed: DataFrame) -> int:
     """Delete the rows that equal one of ``doomed`` in all its columns, and return how many went."""
-    matching = table.read().join(doomed, doomed.columns, "left_semi")
+    matching = _sifted(table.read(), doomed, doomed.columns)[0].join(doomed, doomed.columns, "left_semi")
     count, partitions = matching.agg(F.count("*"), F.collect_set(_label(table))).first()
     if count:
-        table.replace(table.read(partitions).join(doomed, doomed.columns, "left_anti"), partitions)
+        suspects, kept = _sifted(table.read(partitions), doomed, doomed.columns)
+        table.replace(suspects.join(doomed, doomed.columns, "left_anti"), partitions, kept)
     return count
 
 

@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.config import standard_targets
-from starmart.functions.keys import pending_key, with_hashed_keys
+from starmart.functions.keys import hash_key, pending_key, with_hashed_keys
 from starmart.operators import salting, sifting, sizing
 from starmart.operators.dedup import greatest_rows
 from starmart.sources.extracts import read_extract
-from starmart.storage.loads import fold_into, restate
+from starmart.storage.loads import delete_matching, fold_into, restate
 from starmart.streaming.warehouse import stream_work_fact
+from starmart.warehouse.erasure import ERASED_EMPLOYEES, without_erased
 from starmart.warehouse.incremental import fact_work_restatement
 from starmart.warehouse.table_loads import fact_employee_work_load
 from tests.comparison import assert_matches_sql, assert_rows, bag, data_files
@@ -102,3 +103,17 @@ def test_folding_in_a_few_rows_does_not_shuffle_the_stored_ones(spark, fact, wor
 @pytest.mark.usefixtures("small_tasks")
 def test_large_stream_batches_give_the_rows_of_the_batch_load(spark, awkward_dir):
     assert_matches_sql(stream_work_fact(spark, awkward_dir), EXPECTED[fact_employee_work_load], awkward_dir)
+
+
+def test_deleting_a_few_rows_does_not_shuffle_the_others(spark, fact, work):
+    doomed = with_hashed_keys(work(0, 10)).select("employee_hk")
+    with shuffling_under(spark, 4):
+        assert delete_matching(fact, doomed) == 9
+    assert bag(fact.read()) == bag(with_hashed_keys(work(0, 1).union(work(10))))
+
+
+def test_a_long_register_does_not_shuffle_the_rows_of_other_employees(spark, database):
+    rows = spark.range(ROWS).select(F.nullif("id", F.lit(0)).alias("employee_id"), hash_key("id").alias("employee_hk"))
+    database.table(ERASED_EMPLOYEES).append(rows.where("employee_id < 10"))
+    with shuffling_under(spark, 4):
+        assert bag(without_erased(database, rows)) == bag(rows.where("employee_id >= 10 OR employee_id IS NULL"))
