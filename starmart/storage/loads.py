@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from starmart.functions.columns import quoted
+from starmart.functions.keys import pending_keys
 from starmart.operators.changes import CHANGE_KIND, changed_rows, unmatched_checksums
 from starmart.operators.dedup import greatest_rows
 from starmart.operators.joins import with_keys, without_keys
@@ -53,6 +54,10 @@ def append_new(table: Table, batch: DataFrame, *, unique: bool = False, partitio
     if table.is_empty():
         return table.append(batch)
     with located(table, batch, partitions) as (batch, partitions):
+        if pending_keys(batch) and partitions is not None:
+            written, batch, partitions = _fill_new_partitions(table, batch, partitions)
+            return written + _top_up(table, batch, partitions)
+        batch = table.conform(batch)
         new = without_keys(batch, _stored_beside(table, batch, partitions), table.keys)
         if table.partitioning:
             return table.append(new)
@@ -66,7 +71,7 @@ def upsert(table: Table, batch: DataFrame, *, unique: bool = False) -> int:
 
     Pass ``unique=True`` to save a shuffle when the batch already has one row per key.
     """
-    batch = _one_row_per_key(table, batch, unique)
+    batch = _one_row_per_key(table, table.conform(batch), unique)
     if table.provider in MERGING_PROVIDERS:
         return _merge(table, batch)
     if table.is_empty():
@@ -139,6 +144,22 @@ def _fill_new_partitions(
     return written, table.conform(batch.where(in_existing)), existing
 
 
+def _top_up(table: Table, batch: DataFrame, partitions: Collection[str]) -> int:
+    """Append the rows whose key their partition doesn't hold yet."""
+    partitions = partitions and _with_other_keys(table, batch, partitions)
+    if not partitions:
+        return 0
+    batch = batch.where(_label(table).isin(list(partitions)))
+    return table.append(without_keys(batch, _stored_beside(table, batch, partitions), table.keys))
+
+
+def _with_other_keys(table: Table, batch: DataFrame, partitions: Collection[str]) -> set[str]:
+    """The partitions whose stored keys differ from the batch's in number or checksums. No key is shuffled."""
+    totals = [F.count("*"), *map(F.bit_xor, checksums(table.keys).values())]
+    new, stored = (rows.groupBy(_label(table)).agg(*totals) for rows in (batch, table.read(partitions)))
+    return {row[0] for row in new.subtract(stored).collect()}
+
+
 def _stage_differences(table: Table, before: DataFrame, after: DataFrame, deletes: bool) -> Staged:
     """The changes between two states. In a large table, rows whose checksums occur in both count as unchanged."""
     tasks = task_count(before)
@@ -209,5 +230,5 @@ def _merge(table: Table, batch: DataFrame) -> int:
 def _one_row_per_key(table: Table, batch: DataFrame, unique: bool) -> DataFrame:
     if not table.keys:
         raise ValueError(f"table {table.name} has no key to load on")
-    batch = table.conform(batch)
+    batch = table.conform(batch, keep_pending=unique)
     return batch if unique else greatest_rows(batch, table.keys)

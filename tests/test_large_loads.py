@@ -12,7 +12,7 @@ from starmart.functions.keys import hash_key, pending_key, with_hashed_keys
 from starmart.operators import salting, sifting, sizing
 from starmart.operators.dedup import greatest_rows
 from starmart.sources.extracts import read_extract
-from starmart.storage.loads import delete_matching, fold_into, restate
+from starmart.storage.loads import append_new, delete_matching, fold_into, restate
 from starmart.streaming.warehouse import stream_work_fact
 from starmart.warehouse.erasure import ERASED_EMPLOYEES, without_erased
 from starmart.warehouse.incremental import fact_work_restatement
@@ -117,3 +117,11 @@ def test_a_long_register_does_not_shuffle_the_rows_of_other_employees(spark, dat
     database.table(ERASED_EMPLOYEES).append(rows.where("employee_id < 10"))
     with shuffling_under(spark, 4):
         assert bag(without_erased(database, rows)) == bag(rows.where("employee_id >= 10 OR employee_id IS NULL"))
+
+
+def test_a_repeated_load_shuffles_no_keys_and_still_finds_a_new_one(spark, fact, work):
+    with shuffling_under(spark, 4):
+        assert append_new(fact, work(), unique=True) == 0
+    as_many_rows_a_day = work(3, ROWS + 3)
+    assert append_new(fact, as_many_rows_a_day, unique=True) == 3
+    assert bag(fact.read()) == bag(with_hashed_keys(work(0, ROWS + 3)))
