@@ -124,15 +124,22 @@ def fact_employee_work(sources: Sources, salting: Salting = NO_SALT) -> DataFram
 
 
 def with_payroll_keys(paid: DataFrame) -> DataFrame:
-    return paid.select(
-        hash_key("payroll_id").alias("payroll_fact_hk"), "payroll_id", "gross_pay", "tax_amount", "net_pay"
-    )
+    return with_hashed_keys(_with_pending_payroll_keys(paid))
+
+
+def _with_pending_payroll_keys(paid: DataFrame) -> DataFrame:
+    return paid.select(pending_key("payroll_id", "payroll_fact_hk"), "payroll_id", "gross_pay", "tax_amount", "net_pay")
+
+
+def payroll_to_store(sources: Sources) -> DataFrame:
+    """The rows of :func:`fact_payroll`, with a key that is hashed as it is stored."""
+    payroll = sources.required("payroll_transactions", "payroll_id", "gross_pay", "tax_amount")
+    return _with_pending_payroll_keys(payments(payroll))
 
 
 def fact_payroll(sources: Sources) -> DataFrame:
     """Gross, tax and net pay of each payment's current version."""
-    payroll = sources.required("payroll_transactions", "payroll_id", "gross_pay", "tax_amount")
-    return with_payroll_keys(payments(payroll))
+    return with_hashed_keys(payroll_to_store(sources))
 
 
 def connected_payroll(sources: Sources) -> DataFrame:

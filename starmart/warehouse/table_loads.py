@@ -38,7 +38,7 @@ DIMENSIONS = {
 }
 FACTS = {
     "fact_employee_work": Builder("attendance", facts.work_to_store),
-    "fact_payroll": Builder("payroll_transactions", facts.fact_payroll),
+    "fact_payroll": Builder("payroll_transactions", facts.payroll_to_store),
 }
 
 PAYROLL_STAR = TableSpec(

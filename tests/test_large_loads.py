@@ -12,11 +12,12 @@ from starmart.functions.keys import hash_key, pending_key, with_hashed_keys
 from starmart.operators import salting, sifting, sizing
 from starmart.operators.dedup import greatest_rows
 from starmart.sources.extracts import read_extract
+from starmart.sources.source_set import Sources
 from starmart.storage.loads import append_new, delete_matching, fold_into, restate
 from starmart.streaming.warehouse import stream_work_fact
 from starmart.warehouse.erasure import ERASED_EMPLOYEES, without_erased
 from starmart.warehouse.incremental import fact_work_restatement
-from starmart.warehouse.table_loads import fact_employee_work_load
+from starmart.warehouse.table_loads import fact_employee_work_load, load_target
 from tests.comparison import assert_matches_sql, assert_rows, bag, data_files
 from tests.test_jobs_against_sql import EXPECTED
 
@@ -125,3 +126,12 @@ def test_a_repeated_load_shuffles_no_keys_and_still_finds_a_new_one(spark, fact,
     as_many_rows_a_day = work(3, ROWS + 3)
     assert append_new(fact, as_many_rows_a_day, unique=True) == 3
     assert bag(fact.read()) == bag(with_hashed_keys(work(0, ROWS + 3)))
+
+
+def test_payments_are_loaded_without_shuffling_their_hashes(spark, database):
+    payroll = spark.range(ROWS).selectExpr("id + 1 AS payroll_id", "10.0 AS gross_pay", "1.0 AS tax_amount")
+    sources = Sources(spark, {"payroll_transactions": payroll})
+    with shuffling_under(spark, KEY_BYTES):
+        load_target(database, "fact_payroll", sources)
+        stored = load_target(database, "fact_payroll", sources).read()
+    assert bag(stored.select("payroll_fact_hk")) == bag(payroll.select(hash_key("payroll_id")))
