@@ -21,7 +21,7 @@ from starmart.storage.loads import restate, upsert
 from starmart.storage.spec import Partitioning, TableSpec
 from starmart.storage.table import Database, Table
 from starmart.warehouse.dimensions import EMPLOYEE_SOURCES, dim_employee
-from starmart.warehouse.facts import WORK_SOURCES, fact_employee_work, fact_payroll, work_to_store
+from starmart.warehouse.facts import WORK_SOURCES, fact_payroll, work_to_store
 from starmart.warehouse.records import monthly_totals, with_employee_day
 from starmart.warehouse.table_loads import load_target, store_fact
 
@@ -81,7 +81,7 @@ def fact_work_lookback_append(
     """Add the lookback's new days to the work fact. Stored days never change, so the first load wins."""
     sources = read_sources(spark, data_dir, WORK_SOURCES)
     table = load_target(Database.scratch(spark), "fact_employee_work", sources.recorded_before(previous_run))
-    store_fact(table, fact_employee_work(within_lookback(sources, run_date, attendance_days, leave_days)))
+    store_fact(table, work_to_store(within_lookback(sources, run_date, attendance_days, leave_days)))
     return table.read()
 
 

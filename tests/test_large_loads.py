@@ -8,15 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.config import standard_targets
-from starmart.functions.keys import hash_key, pending_key, with_hashed_keys
+from starmart.functions.keys import hash_key, pending_key, pending_keys, with_hashed_keys
 from starmart.operators import salting, sifting, sizing
 from starmart.operators.dedup import greatest_rows
 from starmart.sources.extracts import read_extract
 from starmart.sources.source_set import Sources
 from starmart.storage.loads import append_new, delete_matching, fold_into, restate
+from starmart.storage.table import Table
 from starmart.streaming.warehouse import stream_work_fact
 from starmart.warehouse.erasure import ERASED_EMPLOYEES, without_erased
-from starmart.warehouse.incremental import fact_work_restatement
+from starmart.warehouse.incremental import fact_work_lookback_append, fact_work_restatement
 from starmart.warehouse.table_loads import fact_employee_work_load, load_target
 from tests.comparison import assert_matches_sql, assert_rows, bag, data_files
 from tests.test_jobs_against_sql import EXPECTED
@@ -60,6 +61,20 @@ def small_tasks(spark, awkward_dir, monkeypatch) -> int:
     return max(ceil(readings / sizing.ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
 
 
+@pytest.fixture
+def appended_keys(monkeypatch) -> list[list[str]]:
+    """For each append to a work fact, the keys that weren't hashed yet."""
+    seen, append = [], Table.append
+
+    def recording(table, rows):
+        if table.name.endswith("fact_employee_work"):
+            seen.append(pending_keys(rows))
+        return append(table, rows)
+
+    monkeypatch.setattr(Table, "append", recording)
+    return seen
+
+
 @contextmanager
 def shuffling_under(spark, bytes_per_row):
     folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
@@ -135,3 +150,8 @@ def test_payments_are_loaded_without_shuffling_their_hashes(spark, database):
         load_target(database, "fact_payroll", sources)
         stored = load_target(database, "fact_payroll", sources).read()
     assert bag(stored.select("payroll_fact_hk")) == bag(payroll.select(hash_key("payroll_id")))
+
+
+def test_the_new_days_of_a_lookback_are_hashed_as_they_are_written(spark, small_dir, appended_keys):
+    assert_matches_sql(fact_work_lookback_append(spark, small_dir), EXPECTED[fact_work_lookback_append], small_dir)
+    assert appended_keys[:2] == [["employee_hk", "job_hk"]] * 2
