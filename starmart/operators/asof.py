@@ -5,16 +5,17 @@ the matches. Here the history is first flattened into a *timeline*, one row per
 the answer changes, so a fact has at most one match. :class:`LookupPlan` says how it is then found.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import fits_broadcast
 from starmart.operators.salting import NO_SALT, Salting
+from starmart.operators.sizing import spread
 
 VALID_FROM = "valid_from"
 
@@ -31,11 +32,12 @@ class LookupPlan:
     - 'sort' orders facts and timelines together and carries each answer forward. It is a little slower,
       but forms no pairs, so a key's history may have any length.
 
-    The last two shuffle the facts once, however many timelines there are.
+    The last two shuffle the facts once, however many timelines there are, and to ``tasks`` tasks if that is set.
     """
 
     method: Literal["broadcast", "shuffle", "sort"] = "sort"
     salting: Salting = NO_SALT
+    tasks: int | None = None
 
     @classmethod
     def measure(cls, key: str, histories: Sequence[DataFrame], facts: DataFrame | None = None) -> "LookupPlan":
@@ -137,12 +139,38 @@ def look_up(facts: DataFrame, timelines: Sequence[DataFrame], key: str, at: str,
         timelines = [changes.withColumn("_bucket", plan.salting.every_bucket(key)) for changes in timelines]
         keys.append("_bucket")
     if plan.method == "sort":
-        return _carry_forward(facts, timelines, keys, at).drop("_bucket")
+        return _carry_forward(facts, timelines, keys, at, plan.tasks).drop("_bucket")
+    if plan.method == "shuffle":
+        facts = spread(facts, plan.tasks, *keys)
+        timelines = [spread(changes, plan.tasks, *keys) for changes in timelines]
     for changes in timelines:
         facts = _join_periods(facts, changes, keys, at, plan.method == "broadcast")
     return facts.drop("_bucket")
 
 
+def look_up_grouped(
+    facts: DataFrame,
+    summarize: Callable[[GroupedData], DataFrame],
+    timelines: Sequence[DataFrame],
+    key: str,
+    at: str,
+    plan: LookupPlan,
+) -> DataFrame:
+    """:func:`look_up` for what ``summarize`` makes of the facts of each key and date.
+
+    A 'shuffle' plan with ``tasks`` groups and joins in one shuffle, in which a hot key is split by date.
+    """
+    if plan.method != "shuffle" or not plan.tasks:
+        return look_up(summarize(spread(facts, plan.tasks, key, at).groupBy(key, at)), timelines, key, at, plan)
+    salting, keys = replace(Salting.measure(facts, key), default=plan.salting.default), [key, "_bucket"]
+    facts = facts.withColumn("_bucket", F.pmod(F.hash(at), salting.width(key)))
+    rows = summarize(spread(facts, plan.tasks, *keys).groupBy(*keys, at))
+    for changes in timelines:
+        copies = changes.where(F.col(key).isNotNull()).withColumn("_bucket", salting.every_bucket(key))
+        rows = _join_periods(rows, spread(copies, plan.tasks, *keys), keys, at, broadcast=False)
+    return rows.drop("_bucket")
+
+
 def _values(changes: DataFrame, keys: Sequence[str]) -> list[str]:
     return [name for name in changes.columns if name not in (*keys, VALID_FROM)]
 
@@ -160,7 +188,9 @@ def _join_periods(facts: DataFrame, changes: DataFrame, keys: Sequence[str], at:
     return joined.drop(*renamed.values(), "_from", "_until")
 
 
-def _carry_forward(facts: DataFrame, timelines: Sequence[DataFrame], keys: Sequence[str], at: str) -> DataFrame:
+def _carry_forward(
+    facts: DataFrame, timelines: Sequence[DataFrame], keys: Sequence[str], at: str, tasks: int | None
+) -> DataFrame:
     events = facts.withColumn("_is_fact", F.lit(True))
     states = [f"_state_{position}" for position in range(len(timelines))]
     for state, changes in zip(states, timelines, strict=True):
@@ -172,6 +202,7 @@ def _carry_forward(facts: DataFrame, timelines: Sequence[DataFrame], keys: Seque
         )
         events = events.unionByName(markers, allowMissingColumns=True)
 
+    events = spread(events, tasks, *keys)
     so_far = Window.partitionBy(*keys).orderBy(at, "_is_fact").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     filled = events.withColumns({state: F.last(state, ignorenulls=True).over(so_far) for state in states})
     return filled.where("_is_fact").select(*facts.columns, *(f"{state}.*" for state in states))

@@ -12,6 +12,7 @@ from starmart.config import standard_targets
 from starmart.operators.asof import LookupPlan
 from starmart.operators.dedup import RECORDED_AT, current_rows, greatest_rows
 from starmart.operators.joins import with_keys
+from starmart.operators.sizing import task_count
 from starmart.sources.extracts import read_extract, read_sources
 from starmart.sources.schemas import SOURCE_SCHEMAS
 from starmart.sources.source_set import SourceError, Sources, stack, with_missing_columns
@@ -70,7 +71,8 @@ class WorkFactStream(StreamingJob):
     def apply(self, batch: DataFrame) -> None:
         days = batch.agg(F.collect_set(_DAYS.label)).first()[0]
         entries = day_entries(without_erased(self._database, batch), self._leave.where(_DAYS.among(days)))
-        work = with_pending_work_keys(staffed_days(entries, self._staffing, self._plan))
+        plan = replace(self._plan, tasks=task_count(entries))
+        work = with_pending_work_keys(staffed_days(entries, self._staffing, plan))
         reduced = set(standard_targets()["fact_employee_work"].keys) <= set(self.fact.keys)
         fold_into(self.fact, work, lambda both: greatest_rows(both, self.fact.keys), reduced=reduced)
 

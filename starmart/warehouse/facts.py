@@ -5,15 +5,16 @@ Ids stay eight-byte numbers through the shuffles and are hashed last.
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_start
 from starmart.functions.keys import date_key, hash_key, pending_key, with_hashed_keys
 from starmart.functions.numbers import HOURS, HOURS_TOTAL, MONEY_TOTAL, hours, or_zero, sum_or_zero
-from starmart.operators.asof import LookupPlan, look_up, timeline
+from starmart.operators.asof import LookupPlan, look_up, look_up_grouped, timeline
 from starmart.operators.dedup import RECORDED_AT, greatest_rows
 from starmart.operators.salting import NO_SALT, Salting
+from starmart.operators.sizing import task_count
 from starmart.sources.source_set import Sources, stack
 from starmart.warehouse.records import (
     EMPLOYEE_DAY,
@@ -64,9 +65,12 @@ def attended_days(entries: DataFrame) -> DataFrame:
     Aggregating :func:`day_entries` takes the place of a join. That is a single shuffle, and it
     reduces even the busiest badge to one row a day before anything is looked up.
     """
+    return _greatest_hours(entries.groupBy(*EMPLOYEE_DAY))
+
+
+def _greatest_hours(days: GroupedData) -> DataFrame:
     return (
-        entries.groupBy(*EMPLOYEE_DAY)
-        .agg(
+        days.agg(
             F.max("hours_worked").alias("hours_worked"),
             or_zero(F.max("leave_hours"), HOURS).alias("leave_hours"),
             F.max("attended").alias("attended"),
@@ -82,7 +86,7 @@ def staffed_days(entries: DataFrame, staffing: Staffing, plan: LookupPlan) -> Da
     Unlisted employees all get a null id, so they share one row a day: the greatest by job key, hours
     worked and leave hours. Only their rows are shuffled again for that.
     """
-    staffed = look_up(attended_days(entries), [staffing.listed, staffing.jobs_held], *EMPLOYEE_DAY, plan)
+    staffed = look_up_grouped(entries, _greatest_hours, [staffing.listed, staffing.jobs_held], *EMPLOYEE_DAY, plan)
     # No filter is pushed below a generator, so the two parts keep one plan and share its scans and shuffles.
     staffed = staffed.withColumn("is_listed", F.explode(F.array(F.col("is_listed").isNotNull())))
     listed, unlisted = staffed.where("is_listed").drop("is_listed"), staffed.where("NOT is_listed")
@@ -94,9 +98,9 @@ def employee_work(sources: Sources, salting: Salting = NO_SALT, jobs: DataFrame
     """The work fact with ``employee_id`` and ``job_id`` in place of their hashes, and any columns of ``jobs``."""
     attendance = sources.required("attendance", *EMPLOYEE_DAY, "hours_worked")
     leave = sources.optional("leave_records", *EMPLOYEE_DAY, "leave_hours")
-    staffing = Staffing.of(sources, jobs)
-    plan = replace(LookupPlan.measure("employee_id", staffing.histories), salting=salting)
-    return staffed_days(day_entries(attendance, leave), staffing, plan)
+    staffing, entries = Staffing.of(sources, jobs), day_entries(attendance, leave)
+    plan = replace(LookupPlan.measure("employee_id", staffing.histories), salting=salting, tasks=task_count(entries))
+    return staffed_days(entries, staffing, plan)
 
 
 def with_pending_work_keys(work: DataFrame) -> DataFrame:

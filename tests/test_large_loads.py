@@ -1,5 +1,6 @@
 """Large tables: loads leave long keys out of their shuffles, tasks stay small, and the rows are the same."""
 
+import re
 from contextlib import contextmanager
 from math import ceil
 from pathlib import Path
@@ -9,18 +10,20 @@ from pyspark.sql import functions as F
 
 from starmart.config import standard_targets
 from starmart.functions.keys import hash_key, pending_key, pending_keys, with_hashed_keys
-from starmart.operators import salting, sifting, sizing
+from starmart.operators import asof, salting, sifting, sizing
 from starmart.operators.dedup import greatest_rows
-from starmart.sources.extracts import read_extract
+from starmart.sources.extracts import read_extract, read_sources
 from starmart.sources.source_set import Sources
 from starmart.storage.loads import append_new, delete_matching, fold_into, restate
 from starmart.storage.table import Table
 from starmart.streaming.warehouse import stream_work_fact
 from starmart.warehouse.erasure import ERASED_EMPLOYEES, without_erased
+from starmart.warehouse.facts import fact_employee_work
 from starmart.warehouse.incremental import fact_work_lookback_append, fact_work_restatement
 from starmart.warehouse.table_loads import fact_employee_work_load, load_target
 from tests.comparison import assert_matches_sql, assert_rows, bag, data_files
 from tests.test_jobs_against_sql import EXPECTED
+from tests.test_plans import count, executed_operators
 
 pytestmark = pytest.mark.usefixtures("no_broadcasts")
 
@@ -155,3 +158,17 @@ def test_payments_are_loaded_without_shuffling_their_hashes(spark, database):
 def test_the_new_days_of_a_lookback_are_hashed_as_they_are_written(spark, small_dir, appended_keys):
     assert_matches_sql(fact_work_lookback_append(spark, small_dir), EXPECTED[fact_work_lookback_append], small_dir)
     assert appended_keys[:2] == [["employee_hk", "job_hk"]] * 2
+
+
+@pytest.mark.parametrize(("longest_joined", "shuffles"), [(asof.MAX_JOINED_ROWS_PER_KEY * 100, 1), (0, 2)])
+def test_the_work_fact_gets_more_tasks_for_more_rows(
+    spark, awkward_dir, small_tasks, monkeypatch, longest_joined, shuffles
+):
+    monkeypatch.setattr(asof, "MAX_JOINED_ROWS_PER_KEY", longest_joined)
+    rows = fact_employee_work(read_sources(spark, awkward_dir))
+    operators = executed_operators(rows)
+    scan = next(n for n, line in enumerate(operators) if line.startswith("FileScan"))
+    tasks = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", "\n".join(operators[:scan]))
+    assert [int(number) >= small_tasks for number in tasks] == [True] * shuffles
+    assert count(operators, r"FileScan.*hours_worked") == 1
+    assert_matches_sql(rows, EXPECTED[fact_employee_work_load], awkward_dir)
