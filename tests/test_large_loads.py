@@ -12,6 +12,8 @@ from starmart.config import standard_targets
 from starmart.functions.keys import hash_key, pending_key, pending_keys, with_hashed_keys
 from starmart.operators import asof, salting, sifting, sizing
 from starmart.operators.dedup import greatest_rows
+from starmart.plans.batch_load import build_facts
+from starmart.plans.load_runs import warehouse_full_load
 from starmart.sources.extracts import read_extract, read_sources
 from starmart.sources.source_set import Sources
 from starmart.storage.loads import append_new, delete_matching, fold_into, restate
@@ -172,3 +174,10 @@ def test_the_work_fact_gets_more_tasks_for_more_rows(
     assert [int(number) >= small_tasks for number in tasks] == [True] * shuffles
     assert count(operators, r"FileScan.*hours_worked") == 1
     assert_matches_sql(rows, EXPECTED[fact_employee_work_load], awkward_dir)
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_the_batch_load_hashes_keys_as_it_writes_them(spark, awkward_dir, appended_keys):
+    assert_matches_sql(warehouse_full_load(spark, awkward_dir), EXPECTED[warehouse_full_load], awkward_dir)
+    assert appended_keys == [["employee_hk", "job_hk"]]
+    assert dict(build_facts(read_sources(spark, awkward_dir))["fact_employee_work"].dtypes)["employee_hk"] == "string"
