@@ -13,7 +13,7 @@ from starmart.functions.keys import hash_key, pending_key, pending_keys, with_ha
 from starmart.operators import asof, salting, sifting, sizing
 from starmart.operators.dedup import greatest_rows
 from starmart.plans.batch_load import build_facts
-from starmart.plans.load_runs import warehouse_full_load
+from starmart.plans.load_runs import warehouse_full_load, warehouse_missing_sources
 from starmart.sources.extracts import read_extract, read_sources
 from starmart.sources.source_set import Sources
 from starmart.storage.loads import append_new, delete_matching, fold_into, restate
@@ -181,3 +181,9 @@ def test_the_batch_load_hashes_keys_as_it_writes_them(spark, awkward_dir, append
     assert_matches_sql(warehouse_full_load(spark, awkward_dir), EXPECTED[warehouse_full_load], awkward_dir)
     assert appended_keys == [["employee_hk", "job_hk"]]
     assert dict(build_facts(read_sources(spark, awkward_dir))["fact_employee_work"].dtypes)["employee_hk"] == "string"
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_a_large_load_needs_no_optional_source(spark, awkward_dir, appended_keys):
+    assert_matches_sql(warehouse_missing_sources(spark, awkward_dir), EXPECTED[warehouse_missing_sources], awkward_dir)
+    assert appended_keys == [["employee_hk", "job_hk"]]
