@@ -3,7 +3,8 @@
 import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
-from functools import partial
+from functools import cached_property, partial, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +12,15 @@ from pyspark.sql import functions as F
 from starmart.concurrency import run_each
 from starmart.config import CONF_FOLDER, ConfigurationError, LoadConfig
 from starmart.functions.columns import quoted
-from starmart.functions.keys import hash_key
+from starmart.functions.keys import hash_key, pending_key, with_hashed_keys
 from starmart.operators.asof import LookupPlan, look_up, timeline
 from starmart.operators.dedup import RECORDED_AT, greatest_rows
 from starmart.operators.joins import fits_broadcast, salted_join
 from starmart.operators.salting import NO_SALT, Salting
+from starmart.operators.sizing import spread, task_count
 from starmart.plans.batch_load import load_sources, target_database
 from starmart.plans.data_model import (
+    HISTORY_LOOKUP,
     ColumnModel,
     JoinModel,
     TableModel,
@@ -62,7 +65,7 @@ def load_model(
 
     def load(target: TableModel) -> tuple[str, Table]:
         table = database.table(_table_spec(target))
-        written = _LOADS[target.load](table, build_target(target, sources, stored))
+        written = _LOADS[target.load](table, _rows_to_store(target, sources, stored))
         log.info("target %s: wrote %d rows", table.name, written)
         return target.name, table
 
@@ -100,11 +103,16 @@ def build_target(target: TableModel, sources: Sources, stored: Mapping[str, Tabl
     Rows that must end up under one key are reduced before anything is joined to them. Lookups go by source
     values, and key columns are hashed last.
     """
+    return with_hashed_keys(_rows_to_store(target, sources, stored))
+
+
+def _rows_to_store(target: TableModel, sources: Sources, stored: Mapping[str, Table]) -> DataFrame:
     derives = any(column.is_derived for column in target.columns)
     hashed_last = [] if derives else [c.name for c in target.columns if c.name in target.keys and _is_plain_hash(c)]
     target = replace(target, columns=[replace(c, rules=()) if c.name in hashed_last else c for c in target.columns])
 
-    main = _SourceRows(target, target, sources, stored)
+    unhashed = [] if derives else [c.name for c in target.columns_from(target.source) if _is_hash_from_history(c)]
+    main = _SourceRows(target, target, sources, stored, unhashed)
     rows = main.mapped()
     for join in target.joins:
         on = [_raw(name) for name in join.on]
@@ -122,16 +130,45 @@ def build_target(target: TableModel, sources: Sources, stored: Mapping[str, Tabl
         if column.lookup and not _is_looked_up(column):
             rows = _only_members(rows, column, stored)
         rows = rows.withColumn(column.name, or_default(F.col(quoted(column.name)), column))
-    kept = _one_row_per(rows.select(_in_model_order(target.stored_columns, target.keep)), target.keys, target.keep)
-    return kept.drop(_VERSION).withColumns({name: hash_key(quoted(name)) for name in hashed_last})
+    rows = rows.select(_in_model_order(target.stored_columns, target.keep))
+    if main.has_distinct_keys:
+        # No filter is pushed below a generator, so the two parts share their scans and shuffles.
+        is_keyed = reduce(and_, (F.col(quoted(key)).isNotNull() for key in target.keys))
+        marked = rows.withColumn("_is_keyed", F.explode(F.array(is_keyed)))
+        keyed, others = (marked.where(part).drop("_is_keyed") for part in ("_is_keyed", "NOT _is_keyed"))
+        kept = keyed.unionByName(_winners(others, target, unhashed))
+    else:
+        kept = _winners(rows, target, unhashed)
+    pending = {name: pending_key(quoted(name), name) for name in (*hashed_last, *unhashed)}
+    return kept.select(*(pending.get(name, quoted(name)) for name in kept.columns if name != _VERSION))
+
+
+def _winners(rows: DataFrame, target: TableModel, unhashed: Sequence[str]) -> DataFrame:
+    """One row per key. Columns in ``unhashed`` rank by their hash, and keep their value."""
+    values = {name: f"_unhashed_{position}" for position, name in enumerate(unhashed)}
+    for name, value in values.items():
+        rows = rows.withColumns({value: F.col(quoted(name)), name: hash_key(quoted(name))})
+    rows = _one_row_per(rows, target.keys, target.keep)
+    for name, value in values.items():
+        rows = rows.withColumn(name, F.col(value)).drop(value)
+    return rows
 
 
 class _SourceRows:
-    """What a target takes from its main source, or from the one that a join names."""
+    """What a target takes from its main source, or from the one that a join names.
+
+    The columns in ``unhashed`` come from a history, and are left for the caller to hash.
+    """
 
     def __init__(
-        self, target: TableModel, part: TableModel | JoinModel, sources: Sources, stored: Mapping[str, Table]
+        self,
+        target: TableModel,
+        part: TableModel | JoinModel,
+        sources: Sources,
+        stored: Mapping[str, Table],
+        unhashed: Sequence[str] = (),
     ) -> None:
+        self._unhashed = unhashed
         self.columns = target.columns_from(part.source)
         self._source, self._keep = sources.optional(part.source), part.keep
         self._types = dict(self._source.dtypes)
@@ -153,6 +190,16 @@ class _SourceRows:
         if any(column.fetch for column in computed_columns) and not derives:
             self._carried, self._is_reduced = self._carried | deciding, True
 
+    @property
+    def has_distinct_keys(self) -> bool:
+        """Whether only keys with a null can repeat: the key copies every column that the rows were reduced by."""
+        copied = {c.column for c in self.columns if c.name in self._target.keys and _is_copy(c, self._types[c.column])}
+        return self._is_reduced and bool(copied) and self._carried.keys() <= copied
+
+    @cached_property
+    def _tasks(self) -> int | None:
+        return task_count(self._source)
+
     def mapped(self) -> DataFrame:
         """The columns that need no other table, what the others go by, and the version if that decides."""
         selected = [F.col(quoted(name)).alias(_raw(name)) for name in self._carried]
@@ -207,12 +254,15 @@ class _SourceRows:
         types, value = dict(source.dtypes), F.col(quoted(model.value)).alias("_value")
         history = spells(source, F.col(quoted(model.key)).alias(key), model.start, model.end, [value])
         changes = timeline(history, key, "_start", "_end", ["_value"])
-        changes = changes.withColumn("_value", through_rules(F.col("_value"), types[model.value], column))
+        changes = changes.withColumn("_result", through_rules(F.col("_value"), types[model.value], column))
         if column.lookup:
-            changes = _only_members(changes, replace(column, name="_value"), self._stored)
+            changes = _only_members(changes, replace(column, name="_result"), self._stored)
+        result = F.col("_result")
+        carried = F.when(result.isNotNull(), F.col("_value")) if column.name in self._unhashed else result
+        changes = changes.withColumn("_value", carried).drop("_result")
         plan = LookupPlan.measure(key, [history])
         if plan.method != "broadcast":
-            plan = replace(plan, salting=self.salting([model.on]))
+            plan = replace(plan, salting=self.salting([model.on]), tasks=self._tasks)
         day = convert(F.col(quoted(_raw(column.column))), self._types[column.column], "date")
         found = look_up(rows.withColumn("_day", day), [changes], key, "_day", plan)
         return found.withColumnRenamed("_value", column.name)
@@ -224,6 +274,7 @@ class _SourceRows:
         if fits_broadcast(ids):
             flagged = rows.join(F.broadcast(members), key, "left")
         else:
+            members = spread(members, self._tasks, key)
             flagged = salted_join(rows, members.hint("shuffle_merge"), key, "left", self.salting([column.column]))
         value = through_rules(F.col(quoted(key)), self._types[column.column], column)
         return flagged.withColumn(column.name, F.when(F.col("_member"), value)).drop("_member")
@@ -239,6 +290,18 @@ def _is_plain_hash(column: ColumnModel) -> bool:
     return list(column.rules) == ["SHA256"] and column.data_type.lower() == "string" and not is_needed
 
 
+def _is_hash_from_history(column: ColumnModel) -> bool:
+    """Whether the column stores just the hash of a history's value."""
+    is_plain = column.stored and column.default is None and column.lookup_by is None
+    return is_plain and list(column.rules) == [HISTORY_LOOKUP, "SHA256"] and column.data_type.lower() == "string"
+
+
+def _is_copy(column: ColumnModel, source_type: str) -> bool:
+    """Whether different source values stay different in the column, unless a lookup makes them null."""
+    lossless = (source_type, "string") if source_type in ("int", "bigint") else (source_type,)
+    return not column.rules and column.default is None and column.data_type.lower() in lossless
+
+
 def _only_members(rows: DataFrame, column: ColumnModel, stored: Mapping[str, Table]) -> DataFrame:
     """The rows with null in place of each value of ``column`` that isn't a key of the target it looks up."""
     dimension = stored[column.lookup]

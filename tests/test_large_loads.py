@@ -14,6 +14,7 @@ from starmart.operators import asof, salting, sifting, sizing
 from starmart.operators.dedup import greatest_rows
 from starmart.plans.batch_load import build_facts
 from starmart.plans.load_runs import warehouse_full_load, warehouse_missing_sources
+from starmart.plans.model_load import model_driven_warehouse
 from starmart.sources.extracts import read_extract, read_sources
 from starmart.sources.source_set import Sources
 from starmart.storage.loads import append_new, delete_matching, fold_into, restate
@@ -187,3 +188,9 @@ def test_the_batch_load_hashes_keys_as_it_writes_them(spark, awkward_dir, append
 def test_a_large_load_needs_no_optional_source(spark, awkward_dir, appended_keys):
     assert_matches_sql(warehouse_missing_sources(spark, awkward_dir), EXPECTED[warehouse_missing_sources], awkward_dir)
     assert appended_keys == [["employee_hk", "job_hk"]]
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_a_modelled_key_is_hashed_as_it_is_written(spark, awkward_dir, appended_keys):
+    assert_matches_sql(model_driven_warehouse(spark, awkward_dir), EXPECTED[model_driven_warehouse], awkward_dir)
+    assert appended_keys == [["employee_hk", "job_hk"]]
