@@ -13,6 +13,7 @@ from starmart.functions.text import trim_lower
 from starmart.operators.asof import LookupPlan, asof_join, timeline
 from starmart.operators.dedup import RECORDED_AT, current_rows
 from starmart.operators.joins import join_small_right
+from starmart.operators.sizing import spread, task_count
 
 EMPLOYEE_DAY = ("employee_id", "work_date")
 
@@ -71,7 +72,7 @@ def work_days(attendance: DataFrame) -> DataFrame:
 def weekly_totals(attendance: DataFrame, *periods: Column) -> DataFrame:
     """The number of ``work_days`` and their ``hours_total`` per employee, ``week_start`` and any ``periods``.
 
-    The seven days are seven aggregates of one group, so a row per week is shuffled and not one per day.
+    The seven days are seven aggregates of one group, so a task holds a row per week and not one per day.
     """
     readings = with_employee_day(attendance).select(
         "employee_id",
@@ -82,6 +83,7 @@ def weekly_totals(attendance: DataFrame, *periods: Column) -> DataFrame:
     )
     days = (or_zero(F.max(F.when(F.col("weekday") == day, F.col("hours_worked"))), HOURS) for day in range(7))
     attended = F.bit_count(F.bit_or(F.expr("shiftleft(1, weekday)")))
+    readings = spread(readings, task_count(attendance), "employee_id", "week_start")
     return readings.groupBy(*readings.columns[:-2]).agg(
         attended.cast("bigint").alias("work_days"), reduce(add, days).cast(HOURS_TOTAL).alias("hours_total")
     )

@@ -21,10 +21,10 @@ from starmart.storage.loads import append_new, delete_matching, fold_into, resta
 from starmart.storage.table import Table
 from starmart.streaming.warehouse import stream_work_fact
 from starmart.warehouse.erasure import ERASED_EMPLOYEES, without_erased
-from starmart.warehouse.facts import fact_employee_work
+from starmart.warehouse.facts import employee_months, fact_employee_work
 from starmart.warehouse.incremental import fact_work_lookback_append, fact_work_restatement
-from starmart.warehouse.table_loads import fact_employee_work_load, load_target
-from tests.comparison import assert_matches_sql, assert_rows, bag, data_files
+from starmart.warehouse.table_loads import fact_employee_month_load, fact_employee_work_load, load_target
+from tests.comparison import assert_matches_sql, assert_rows, bag, data_files, physical_plan
 from tests.test_jobs_against_sql import EXPECTED
 from tests.test_plans import count, executed_operators
 
@@ -194,3 +194,9 @@ def test_a_large_load_needs_no_optional_source(spark, awkward_dir, appended_keys
 def test_a_modelled_key_is_hashed_as_it_is_written(spark, awkward_dir, appended_keys):
     assert_matches_sql(model_driven_warehouse(spark, awkward_dir), EXPECTED[model_driven_warehouse], awkward_dir)
     assert appended_keys == [["employee_hk", "job_hk"]]
+
+
+def test_weekly_totals_get_more_tasks_for_more_rows(spark, awkward_dir, small_tasks):
+    rows = employee_months(read_sources(spark, awkward_dir))
+    assert re.search(rf"hashpartitioning\(employee_id\S* week_start\S* {small_tasks}\)", physical_plan(rows))
+    assert_matches_sql(fact_employee_month_load(spark, awkward_dir), EXPECTED[fact_employee_month_load], awkward_dir)
