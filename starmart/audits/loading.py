@@ -6,13 +6,17 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.columns import quoted
 from starmart.functions.numbers import sum_or_zero
 from starmart.operators.dedup import RECORDED_AT
+from starmart.operators.sifting import sift
+from starmart.operators.sizing import spread, task_count
 from starmart.periods import RUN_DATE
 from starmart.plans.batch_load import build_dimensions, build_facts, run_load
 from starmart.plans.load_runs import extracts_config
 from starmart.sources.extracts import read_sources
 from starmart.sources.source_set import Sources, row_counts, stack, stack_labelled
+from starmart.storage.scratch import materialize
 from starmart.storage.table import Table
 
 # Each column of the work fact that points at a dimension, and the dimension column it points at.
@@ -31,6 +35,16 @@ def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_labelled("layer", {name: row_counts(tables) for name, tables in layers.items() if tables})
 
 
+def _possible_repeats(table: Table) -> DataFrame:
+    """At least the rows that share their key. Of a large table, only a short hash of each key is shuffled."""
+    rows = table.read()
+    if not (tasks := task_count(rows)):
+        return rows
+    rows = rows.withColumn("_code", F.xxhash64(*map(quoted, table.keys)))
+    repeated = spread(rows.select("_code"), tasks, "_code").groupBy("_code").count().where(F.col("count") > 1)
+    return sift(rows, materialize(repeated), ["_code"])[0]
+
+
 def check_integrity(tables: Mapping[str, Table]) -> DataFrame:
     """Per stored table and check, the rows that fail it.
 
@@ -45,7 +59,7 @@ def check_integrity(tables: Mapping[str, Table]) -> DataFrame:
 
     rows = F.col("count")
     results = [
-        findings(name, table.read().groupBy(*table.keys).count(), {"repeated key": rows - 1})
+        findings(name, _possible_repeats(table).groupBy(*table.keys).count(), {"repeated key": rows - 1})
         for name, table in tables.items()
         if table.keys
     ]

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.audits.loading import check_integrity
 from starmart.config import standard_targets
 from starmart.functions.keys import hash_key, pending_key, pending_keys, with_hashed_keys
 from starmart.operators import asof, salting, sifting, sizing
@@ -18,6 +19,7 @@ from starmart.plans.model_load import model_driven_warehouse
 from starmart.sources.extracts import read_extract, read_sources
 from starmart.sources.source_set import Sources
 from starmart.storage.loads import append_new, delete_matching, fold_into, restate
+from starmart.storage.spec import TableSpec
 from starmart.storage.table import Table
 from starmart.streaming.warehouse import stream_work_fact
 from starmart.warehouse.erasure import ERASED_EMPLOYEES, without_erased
@@ -149,6 +151,16 @@ def test_a_repeated_load_shuffles_no_keys_and_still_finds_a_new_one(spark, fact,
     assert bag(fact.read()) == bag(with_hashed_keys(work(0, ROWS + 3)))
 
 
+def test_repeated_keys_are_counted_without_shuffling_all_keys(spark, database, fact, work):
+    fact.append(work(0, 4).union(work(0, 2)))
+    members = {"dim_employee": "employee_hk STRING", "dim_job": "job_hk STRING", "dim_date": "date_value DATE"}
+    tables = {name: database.table(TableSpec(name, columns)) for name, columns in members.items()}
+    # Each employee has a single row here, so the check of that link shuffles every key once.
+    with shuffling_under(spark, KEY_BYTES * 1.6):
+        failing = dict(check_integrity({**tables, "fact_employee_work": fact}).drop("target_table").collect())
+    assert failing["repeated key"] == 6
+
+
 def test_payments_are_loaded_without_shuffling_their_hashes(spark, database):
     payroll = spark.range(ROWS).selectExpr("id + 1 AS payroll_id", "10.0 AS gross_pay", "1.0 AS tax_amount")
     sources = Sources(spark, {"payroll_transactions": payroll})
