@@ -119,7 +119,8 @@ def site_readings(attendance: DataFrame) -> DataFrame:
 def site_days(attendance: DataFrame) -> DataFrame:
     """Each employee's greatest reading per day and site, as ``site_hours``."""
     site_hours = F.max("hours_worked").alias("site_hours")
-    return site_readings(attendance).groupBy(*EMPLOYEE_DAY, "location_id").agg(site_hours)
+    readings = spread(site_readings(attendance), task_count(attendance), *EMPLOYEE_DAY)
+    return readings.groupBy(*EMPLOYEE_DAY, "location_id").agg(site_hours)
 
 
 def job_spells(job_history: DataFrame) -> DataFrame:

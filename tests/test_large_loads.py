@@ -16,6 +16,7 @@ from starmart.operators.dedup import greatest_rows
 from starmart.plans.batch_load import build_facts
 from starmart.plans.load_runs import warehouse_full_load, warehouse_missing_sources
 from starmart.plans.model_load import model_driven_warehouse
+from starmart.reports.payroll import payroll_site_allocation
 from starmart.sources.extracts import read_extract, read_sources
 from starmart.sources.source_set import Sources
 from starmart.storage.loads import append_new, delete_matching, fold_into, restate
@@ -212,3 +213,9 @@ def test_weekly_totals_get_more_tasks_for_more_rows(spark, awkward_dir, small_ta
     rows = employee_months(read_sources(spark, awkward_dir))
     assert re.search(rf"hashpartitioning\(employee_id\S* week_start\S* {small_tasks}\)", physical_plan(rows))
     assert_matches_sql(fact_employee_month_load(spark, awkward_dir), EXPECTED[fact_employee_month_load], awkward_dir)
+
+
+def test_site_days_get_more_tasks_for_more_rows(spark, awkward_dir, small_tasks):
+    rows = payroll_site_allocation(spark, awkward_dir)
+    assert re.search(rf"hashpartitioning\(employee_id\S* \S* {small_tasks}\)", physical_plan(rows))
+    assert_matches_sql(rows, EXPECTED[payroll_site_allocation], awkward_dir)
