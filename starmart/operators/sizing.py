@@ -7,9 +7,15 @@ so a task of the usual size can need gigabytes.
 from math import ceil
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starmart.functions.columns import quoted
+from starmart.functions.keys import pending_keys
 
 ROWS_PER_TASK = 1_000_000
 
+_WRITE_TASKS = "starmart.write_tasks"
+
 
 def task_count(rows: DataFrame) -> int | None:
     """How many tasks the rows need, or None if one could hold them all. This counts them."""
@@ -23,3 +29,19 @@ def spread(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
     Nothing is reduced before this shuffle, so the keys should be fine ones, such as an employee and a day.
     """
     return rows.repartition(tasks, *keys) if tasks else rows
+
+
+def with_write_tasks(rows: DataFrame, tasks: int | None) -> DataFrame:
+    """Tell the table that will store the rows how many tasks they need, since counting them would build them twice.
+
+    The number is metadata of the pending keys and goes when they are hashed. Hashes don't compress, so from
+    then on bytes are a fair measure.
+    """
+    notes = {name: {**rows.schema[name].metadata, _WRITE_TASKS: tasks or 0} for name in pending_keys(rows)}
+    noted = {name: F.col(quoted(name)).alias(name, metadata=note) for name, note in notes.items()}
+    return rows.select(*(noted.get(name, quoted(name)) for name in rows.columns))
+
+
+def write_tasks(rows: DataFrame) -> int | None:
+    """The number given to :func:`with_write_tasks`, if the rows still carry it."""
+    return max(field.metadata.get(_WRITE_TASKS, 0) for field in rows.schema) or None

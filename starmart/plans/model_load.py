@@ -17,7 +17,7 @@ from starmart.operators.asof import LookupPlan, look_up, timeline
 from starmart.operators.dedup import RECORDED_AT, greatest_rows
 from starmart.operators.joins import fits_broadcast, salted_join
 from starmart.operators.salting import NO_SALT, Salting
-from starmart.operators.sizing import spread, task_count
+from starmart.operators.sizing import spread, task_count, with_write_tasks
 from starmart.plans.batch_load import load_sources, target_database
 from starmart.plans.data_model import (
     HISTORY_LOOKUP,
@@ -140,7 +140,8 @@ def _rows_to_store(target: TableModel, sources: Sources, stored: Mapping[str, Ta
     else:
         kept = _winners(rows, target, unhashed)
     pending = {name: pending_key(quoted(name), name) for name in (*hashed_last, *unhashed)}
-    return kept.select(*(pending.get(name, quoted(name)) for name in kept.columns if name != _VERSION))
+    kept = kept.select(*(pending.get(name, quoted(name)) for name in kept.columns if name != _VERSION))
+    return with_write_tasks(kept, main.tasks) if pending and _table_spec(target).partitioning else kept
 
 
 def _winners(rows: DataFrame, target: TableModel, unhashed: Sequence[str]) -> DataFrame:
@@ -197,7 +198,7 @@ class _SourceRows:
         return self._is_reduced and bool(copied) and self._carried.keys() <= copied
 
     @cached_property
-    def _tasks(self) -> int | None:
+    def tasks(self) -> int | None:
         return task_count(self._source)
 
     def mapped(self) -> DataFrame:
@@ -262,7 +263,7 @@ class _SourceRows:
         changes = changes.withColumn("_value", carried).drop("_result")
         plan = LookupPlan.measure(key, [history])
         if plan.method != "broadcast":
-            plan = replace(plan, salting=self.salting([model.on]), tasks=self._tasks)
+            plan = replace(plan, salting=self.salting([model.on]), tasks=self.tasks)
         day = convert(F.col(quoted(_raw(column.column))), self._types[column.column], "date")
         found = look_up(rows.withColumn("_day", day), [changes], key, "_day", plan)
         return found.withColumnRenamed("_value", column.name)
@@ -274,7 +275,7 @@ class _SourceRows:
         if fits_broadcast(ids):
             flagged = rows.join(F.broadcast(members), key, "left")
         else:
-            members = spread(members, self._tasks, key)
+            members = spread(members, self.tasks, key)
             flagged = salted_join(rows, members.hint("shuffle_merge"), key, "left", self.salting([column.column]))
         value = through_rules(F.col(quoted(key)), self._types[column.column], column)
         return flagged.withColumn(column.name, F.when(F.col("_member"), value)).drop("_member")

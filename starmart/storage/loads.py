@@ -18,7 +18,7 @@ from starmart.operators.changes import CHANGE_KIND, changed_rows, unmatched_chec
 from starmart.operators.dedup import greatest_rows
 from starmart.operators.joins import with_keys, without_keys
 from starmart.operators.sifting import checksums, sift
-from starmart.operators.sizing import task_count
+from starmart.operators.sizing import task_count, with_write_tasks, write_tasks
 from starmart.storage.scratch import Staged, stage
 from starmart.storage.table import Table
 
@@ -140,10 +140,15 @@ def _fill_new_partitions(
     """Append the rows of partitions that don't exist yet; return how many, the other rows, and their partitions."""
     existing = table.partitions().intersection(partitions)
     in_existing = _label(table).isin(list(existing))
-    written = table.append(batch.where(~in_existing)) if set(partitions) - existing else 0
+    written = table.append(_resized(batch.where(~in_existing))) if set(partitions) - existing else 0
     return written, table.conform(batch.where(in_existing)), existing
 
 
+def _resized(part: DataFrame) -> DataFrame:
+    """Part of a located batch with tasks for its own rows. Those of the whole batch would each leave a small file."""
+    return with_write_tasks(part, task_count(part)) if write_tasks(part) else part
+
+
 def _top_up(table: Table, batch: DataFrame, partitions: Collection[str]) -> int:
     """Append the rows whose key their partition doesn't hold yet."""
     partitions = partitions and _with_other_keys(table, batch, partitions)

@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType, StructType
 
 from starmart.functions.columns import quoted, text_literal
 from starmart.functions.keys import hash_key, pending_keys, with_hashed_keys
+from starmart.operators.sizing import write_tasks
 from starmart.storage import files
 from starmart.storage.scratch import shared_folder, unique_name
 from starmart.storage.spec import Partitioning, TableSpec
@@ -204,12 +205,10 @@ class Table:
         return is_text and key.lower() not in folder.lower()
 
     def _arranged(self, rows: DataFrame, kept: DataFrame | None = None) -> tuple[DataFrame, Observation]:
-        """Rows for few, evenly sized files: rebalancing merges small folders and splits large ones."""
+        """Rows for few, evenly sized files."""
         rows = self.conform(rows, keep_pending=kept is None)
         if self.partitioning:
-            slots = max(_MIN_WRITE_SLOTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-            rows = rows.withColumn(self.partitioning.column, self.partitioning.value)
-            rows = rows.hint("rebalance", slots, self.partitioning.column)
+            rows = self._dealt_by_folder(rows.withColumn(self.partitioning.column, self.partitioning.value))
         else:
             rows = rows.hint("rebalance")
         if kept is not None:
@@ -226,6 +225,17 @@ class Table:
             rows = rows.sortWithinPartitions(quoted(self.partitioning.column))
         return with_hashed_keys(rows), written
 
+    def _dealt_by_folder(self, rows: DataFrame) -> DataFrame:
+        """Small folders share a task and large ones are split: by rows if their number is known, else by bytes.
+
+        A task sorts all that it writes, and millions of rows of ids fit into the bytes that Spark gives to one.
+        """
+        if tasks := write_tasks(rows):
+            keys = [name for name in rows.columns if name in (*self.keys, *pending_keys(rows))]
+            return rows.repartitionByRange(tasks, *map(quoted, dict.fromkeys([self.partitioning.column, *keys])))
+        slots = max(_MIN_WRITE_SLOTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return rows.hint("rebalance", slots, self.partitioning.column)
+
     def _create(self, spec: TableSpec, layout: Partitioning | None) -> None:
         if not spec.columns:
             raise ValueError(f"table {self.name} doesn't exist and has no definition")

@@ -23,14 +23,7 @@ from starmart.storage.table import Database, Table
 from starmart.streaming.job import Landing, StreamingJob, replay
 from starmart.warehouse.dimensions import DETAIL_SOURCES, EMPLOYEE_SOURCES, employee_members
 from starmart.warehouse.erasure import sources_without_erased, without_erased
-from starmart.warehouse.facts import (
-    WORK_SOURCES,
-    Staffing,
-    day_entries,
-    staffed_days,
-    with_payroll_keys,
-    with_pending_work_keys,
-)
+from starmart.warehouse.facts import WORK_SOURCES, Staffing, day_entries, days_to_store, with_payroll_keys
 from starmart.warehouse.records import EMPLOYEE_DAY, in_cents
 
 PAYMENT_VERSIONS = TableSpec(
@@ -72,7 +65,7 @@ class WorkFactStream(StreamingJob):
         days = batch.agg(F.collect_set(_DAYS.label)).first()[0]
         entries = day_entries(without_erased(self._database, batch), self._leave.where(_DAYS.among(days)))
         plan = replace(self._plan, tasks=task_count(entries))
-        work = with_pending_work_keys(staffed_days(entries, self._staffing, plan))
+        work = days_to_store(entries, self._staffing, plan)
         reduced = set(standard_targets()["fact_employee_work"].keys) <= set(self.fact.keys)
         fold_into(self.fact, work, lambda both: greatest_rows(both, self.fact.keys), reduced=reduced)
 

@@ -14,7 +14,7 @@ from starmart.functions.numbers import HOURS, HOURS_TOTAL, MONEY_TOTAL, hours, o
 from starmart.operators.asof import LookupPlan, look_up, look_up_grouped, timeline
 from starmart.operators.dedup import RECORDED_AT, greatest_rows
 from starmart.operators.salting import NO_SALT, Salting
-from starmart.operators.sizing import task_count
+from starmart.operators.sizing import task_count, with_write_tasks
 from starmart.sources.source_set import Sources, stack
 from starmart.warehouse.records import (
     EMPLOYEE_DAY,
@@ -96,11 +96,17 @@ def staffed_days(entries: DataFrame, staffing: Staffing, plan: LookupPlan) -> Da
 
 def employee_work(sources: Sources, salting: Salting = NO_SALT, jobs: DataFrame | None = None) -> DataFrame:
     """The work fact with ``employee_id`` and ``job_id`` in place of their hashes, and any columns of ``jobs``."""
+    return staffed_days(*_work_inputs(sources, salting, jobs))
+
+
+def _work_inputs(
+    sources: Sources, salting: Salting, jobs: DataFrame | None = None
+) -> tuple[DataFrame, Staffing, LookupPlan]:
     attendance = sources.required("attendance", *EMPLOYEE_DAY, "hours_worked")
     leave = sources.optional("leave_records", *EMPLOYEE_DAY, "leave_hours")
     staffing, entries = Staffing.of(sources, jobs), day_entries(attendance, leave)
     plan = replace(LookupPlan.measure("employee_id", staffing.histories), salting=salting, tasks=task_count(entries))
-    return staffed_days(entries, staffing, plan)
+    return entries, staffing, plan
 
 
 def with_pending_work_keys(work: DataFrame) -> DataFrame:
@@ -113,9 +119,14 @@ def with_pending_work_keys(work: DataFrame) -> DataFrame:
     )
 
 
+def days_to_store(entries: DataFrame, staffing: Staffing, plan: LookupPlan) -> DataFrame:
+    """:func:`staffed_days` with pending keys, to be written by as many tasks as build them."""
+    return with_write_tasks(with_pending_work_keys(staffed_days(entries, staffing, plan)), plan.tasks)
+
+
 def work_to_store(sources: Sources, salting: Salting = NO_SALT) -> DataFrame:
     """The rows of :func:`fact_employee_work`, with keys that are hashed as they are stored."""
-    return with_pending_work_keys(employee_work(sources, salting))
+    return days_to_store(*_work_inputs(sources, salting))
 
 
 def fact_employee_work(sources: Sources, salting: Salting = NO_SALT) -> DataFrame:

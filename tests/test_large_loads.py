@@ -13,16 +13,17 @@ from starmart.config import standard_targets
 from starmart.functions.keys import hash_key, pending_key, pending_keys, with_hashed_keys
 from starmart.operators import asof, salting, sifting, sizing
 from starmart.operators.dedup import greatest_rows
-from starmart.plans.batch_load import build_facts
-from starmart.plans.load_runs import warehouse_full_load, warehouse_missing_sources
-from starmart.plans.model_load import model_driven_warehouse
+from starmart.plans.batch_load import build_facts, run_load
+from starmart.plans.data_model import read_model_file
+from starmart.plans.load_runs import extracts_config, warehouse_full_load, warehouse_missing_sources
+from starmart.plans.model_load import STAR_MODEL, load_model, model_driven_warehouse
 from starmart.reports.payroll import payroll_site_allocation
-from starmart.sources.extracts import read_extract, read_sources
+from starmart.sources.extracts import extract_path, read_extract, read_sources
 from starmart.sources.source_set import Sources
 from starmart.storage.loads import append_new, delete_matching, fold_into, restate
 from starmart.storage.spec import TableSpec
 from starmart.storage.table import Table
-from starmart.streaming.warehouse import stream_work_fact
+from starmart.streaming.warehouse import WorkFactStream, stream_work_fact
 from starmart.warehouse.erasure import ERASED_EMPLOYEES, without_erased
 from starmart.warehouse.facts import employee_months, fact_employee_work
 from starmart.warehouse.incremental import fact_work_lookback_append, fact_work_restatement
@@ -84,6 +85,22 @@ def appended_keys(monkeypatch) -> list[list[str]]:
     return seen
 
 
+@pytest.fixture
+def busy_day(spark, monkeypatch) -> Sources:
+    """Employees and ``ROWS`` readings that need twenty tasks. Half are of one day, and some have no date."""
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", ROWS // 20)
+    ids = spark.range(ROWS, numPartitions=2)
+    day = "DATE'2024-03-04' + CAST(IF(id % 2 = 0, 0, nullif(id % 40, 1)) AS INT)"
+    attendance = ids.selectExpr("id AS employee_id", f"{day} AS work_date", "8 AS hours_worked")
+    return Sources(spark, {"employees": attendance.select("employee_id"), "attendance": attendance})
+
+
+def most_rows_of_a_task(table: Table) -> int:
+    """The most rows that one task sorted and wrote. A file's name begins with the number of its task."""
+    task = F.regexp_extract(F.input_file_name(), r"/part-(\d+)-", 1)
+    return max(row["count"] for row in table.read().select(task.alias("task")).groupBy("task").count().collect())
+
+
 @contextmanager
 def shuffling_under(spark, bytes_per_row):
     folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
@@ -197,6 +214,40 @@ def test_the_batch_load_hashes_keys_as_it_writes_them(spark, awkward_dir, append
     assert dict(build_facts(read_sources(spark, awkward_dir))["fact_employee_work"].dtypes)["employee_hk"] == "string"
 
 
+def test_a_full_load_writes_the_work_fact_in_tasks_of_bounded_rows(spark, awkward_dir, busy_day, tmp_path):
+    sources = Sources(spark, read_sources(spark, awkward_dir) | busy_day)
+    for name, rows in sources.items():
+        rows.write.parquet(extract_path(tmp_path, name))
+    stored = run_load(spark, extracts_config(spark, str(tmp_path))).tables["fact_employee_work"]
+    assert most_rows_of_a_task(stored) < 2 * sizing.ROWS_PER_TASK
+    assert bag(stored.read()) == bag(fact_employee_work(sources))
+
+
+def test_a_modelled_fact_is_written_in_tasks_of_bounded_rows(spark, database, awkward_dir, busy_day):
+    sources = Sources(spark, read_sources(spark, awkward_dir) | busy_day)
+    model = {table.name: table for table in read_model_file(spark, STAR_MODEL)}
+    targets = [model[name] for name in ("dim_employee", "dim_job", "fact_employee_work")]
+    stored = load_model(database, targets, sources)["fact_employee_work"]
+    assert most_rows_of_a_task(stored) < 2 * sizing.ROWS_PER_TASK
+    assert bag(stored.read()) == bag(fact_employee_work(sources))
+
+
+def test_a_large_stream_batch_is_written_in_tasks_of_bounded_rows(database, busy_day):
+    job = WorkFactStream(database, busy_day)
+    job.apply(busy_day["attendance"])
+    assert most_rows_of_a_task(job.fact) < 2 * sizing.ROWS_PER_TASK
+    assert bag(job.fact.read()) == bag(fact_employee_work(busy_day))
+
+
+@pytest.mark.parametrize(("new_day", "is_split"), [("2024-03-04", True), ("2024-03-07", False)])
+def test_a_day_that_a_reload_adds_gets_tasks_for_its_own_rows(spark, database, busy_day, new_day, is_split):
+    earlier = busy_day["attendance"].where(f"work_date IS DISTINCT FROM DATE'{new_day}'")
+    before = data_files(load_target(database, "fact_employee_work", Sources(spark, busy_day | {"attendance": earlier})))
+    stored = load_target(database, "fact_employee_work", busy_day)
+    assert (len(data_files(stored) - before) > 1) == is_split
+    assert bag(stored.read()) == bag(fact_employee_work(busy_day))
+
+
 @pytest.mark.usefixtures("small_tasks")
 def test_a_large_load_needs_no_optional_source(spark, awkward_dir, appended_keys):
     assert_matches_sql(warehouse_missing_sources(spark, awkward_dir), EXPECTED[warehouse_missing_sources], awkward_dir)
