@@ -254,6 +254,16 @@ def test_a_large_load_needs_no_optional_source(spark, awkward_dir, appended_keys
     assert appended_keys == [["employee_hk", "job_hk"]]
 
 
+def test_a_load_without_optional_sources_splits_a_busy_day_over_tasks(spark, busy_day, tmp_path):
+    for name, rows in busy_day.items():
+        rows.write.parquet(extract_path(tmp_path, name))
+    stored = run_load(spark, extracts_config(spark, str(tmp_path))).tables["fact_employee_work"]
+    assert most_rows_of_a_task(stored) < 2 * sizing.ROWS_PER_TASK
+    assert len(data_files(stored)) < len(stored.partitions()) + sizing.task_count(busy_day["attendance"])
+    days = busy_day["attendance"].select("work_date", hash_key("employee_id"), F.lit(None), "hours_worked", F.lit(0))
+    assert bag(stored.read()) == bag(days)
+
+
 @pytest.mark.usefixtures("small_tasks")
 def test_a_modelled_key_is_hashed_as_it_is_written(spark, awkward_dir, appended_keys):
     assert_matches_sql(model_driven_warehouse(spark, awkward_dir), EXPECTED[model_driven_warehouse], awkward_dir)
