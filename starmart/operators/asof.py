@@ -162,12 +162,17 @@ def look_up_grouped(
     """
     if plan.method != "shuffle" or not plan.tasks:
         return look_up(summarize(spread(facts, plan.tasks, key, at).groupBy(key, at)), timelines, key, at, plan)
-    salting, keys = replace(Salting.measure(facts, key), default=plan.salting.default), [key, "_bucket"]
-    facts = facts.withColumn("_bucket", F.pmod(F.hash(at), salting.width(key)))
+    salting = replace(Salting.measure(facts, key, tasks=plan.tasks), default=plan.salting.default)
+    timelines = [changes.where(F.col(key).isNotNull()) for changes in timelines]
+    keys = [key]
+    # Spark would drop a constant bucket from the join keys, and then shuffle all rows again to tasks sized by bytes.
+    if salting:
+        facts = facts.withColumn("_bucket", F.pmod(F.hash(at), salting.width(key)))
+        timelines = [changes.withColumn("_bucket", salting.every_bucket(key)) for changes in timelines]
+        keys.append("_bucket")
     rows = summarize(spread(facts, plan.tasks, *keys).groupBy(*keys, at))
     for changes in timelines:
-        copies = changes.where(F.col(key).isNotNull()).withColumn("_bucket", salting.every_bucket(key))
-        rows = _join_periods(rows, spread(copies, plan.tasks, *keys), keys, at, broadcast=False)
+        rows = _join_periods(rows, spread(changes, plan.tasks, *keys), keys, at, broadcast=False)
     return rows.drop("_bucket")
 
 

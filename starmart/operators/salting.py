@@ -35,13 +35,15 @@ class Salting:
         return bool(self.hot) or self.default > 1
 
     @classmethod
-    def measure(cls, rows: DataFrame, key: str, fraction: float = 0.01) -> "Salting":
+    def measure(cls, rows: DataFrame, key: str, fraction: float = 0.01, tasks: int | None = None) -> "Salting":
         """Find the hot keys, null included, and give each buckets in proportion to its share.
 
         This runs one job over a sample of the key column. At most four keys per shuffle partition
         can be hot, which bounds both what is collected and how often partners are replicated.
+        Pass ``tasks`` for a shuffle that may have more partitions than the session gives it.
         """
-        pieces = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), tasks or 0)
+        pieces = _PIECES_PER_PARTITION * partitions
         # A timestamp would come back from Python shifted by the time zone; its text doesn't.
         value = F.col(key).cast("string") if dict(rows.dtypes)[key].startswith("timestamp") else F.col(key)
         counts = (

@@ -4,6 +4,7 @@ Ids stay eight-byte numbers through the shuffles and are hashed last.
 """
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -68,12 +69,14 @@ def attended_days(entries: DataFrame) -> DataFrame:
     return _greatest_hours(entries.groupBy(*EMPLOYEE_DAY))
 
 
-def _greatest_hours(days: GroupedData) -> DataFrame:
+def _greatest_hours(days: GroupedData, by_sorting: bool = False) -> DataFrame:
+    # Spark can't update a struct in a hash table, so it sorts the rows to find the greatest.
+    attended = F.max(F.struct("attended"))["attended"] if by_sorting else F.max("attended")
     return (
         days.agg(
             F.max("hours_worked").alias("hours_worked"),
             or_zero(F.max("leave_hours"), HOURS).alias("leave_hours"),
-            F.max("attended").alias("attended"),
+            attended.alias("attended"),
         )
         .where("attended")
         .drop("attended")
@@ -86,7 +89,9 @@ def staffed_days(entries: DataFrame, staffing: Staffing, plan: LookupPlan) -> Da
     Unlisted employees all get a null id, so they share one row a day: the greatest by job key, hours
     worked and leave hours. Only their rows are shuffled again for that.
     """
-    staffed = look_up_grouped(entries, _greatest_hours, [staffing.listed, staffing.jobs_held], *EMPLOYEE_DAY, plan)
+    # Rows dealt to tasks arrive unreduced. One sort serves both grouping and lookup, and saves two hash tables of them.
+    summarize = partial(_greatest_hours, by_sorting=bool(plan.tasks))
+    staffed = look_up_grouped(entries, summarize, [staffing.listed, staffing.jobs_held], *EMPLOYEE_DAY, plan)
     # No filter is pushed below a generator, so the two parts keep one plan and share its scans and shuffles.
     staffed = staffed.withColumn("is_listed", F.explode(F.array(F.col("is_listed").isNotNull())))
     listed, unlisted = staffed.where("is_listed").drop("is_listed"), staffed.where("NOT is_listed")

@@ -264,6 +264,30 @@ def test_a_load_without_optional_sources_splits_a_busy_day_over_tasks(spark, bus
     assert bag(stored.read()) == bag(days)
 
 
+@pytest.mark.parametrize(("is_broadcast", "buckets"), [(False, 1), (False, 3), (True, 1)])
+def test_readings_are_shuffled_once_and_held_once(busy_day, monkeypatch, is_broadcast, buckets):
+    monkeypatch.setattr(asof, "fits_broadcast", lambda *tables: is_broadcast)
+    rows = fact_employee_work(busy_day, salting.Salting(default=buckets))
+    operators = executed_operators(rows)
+    above_the_scan = operators[: next(n for n, line in enumerate(operators) if line.startswith("Range"))]
+    assert count(above_the_scan, "BroadcastHashJoin" if is_broadcast else "SortMergeJoin") == 1
+    assert count(above_the_scan, "Exchange") == 1
+    assert count(above_the_scan, r"Sort \[|\w*HashAggregate") == 1
+    days = busy_day["attendance"].select("work_date", hash_key("employee_id"), F.lit(None), "hours_worked", F.lit(0))
+    assert bag(rows) == bag(days)
+
+
+@pytest.mark.parametrize("badge", ["id", "0", "NULL"])
+def test_lookup_tasks_stay_small_with_or_without_a_shared_badge(spark, badge):
+    ids, plan = spark.range(ROWS, numPartitions=2), asof.LookupPlan("shuffle", tasks=100)
+    readings = ids.selectExpr(f"IF(id % 4 = 0, {badge}, id) AS id", "DATE'2024-03-04' + CAST(id % 999 AS INT) AS day")
+    listed = spark.range(ROWS).withColumn("is_listed", F.lit(True))
+    days = asof.look_up_grouped(readings, lambda groups: groups.count(), [listed], "id", "day", plan)
+    per_task = dict(days.withColumn("task", F.spark_partition_id()).groupBy("task").sum("count").collect())
+    assert sum(per_task.values()) == ROWS
+    assert max(per_task.values()) < 3 * ROWS / plan.tasks
+
+
 @pytest.mark.usefixtures("small_tasks")
 def test_a_modelled_key_is_hashed_as_it_is_written(spark, awkward_dir, appended_keys):
     assert_matches_sql(model_driven_warehouse(spark, awkward_dir), EXPECTED[model_driven_warehouse], awkward_dir)
