Scan sources and stored rows less in leaver_data_purge

Symptom: after a purge, a load read each personal source twice per use, and deleting from a large table read it five times.
Evidence: both sides of a Bloom filter scanned their input, and the delete counted and sifted the table twice; at ten times sf0.1 the second load read attendance ten times.
Fix: avoid the second scan behind the filter. A register with no more than 262,144 ids, for which the filter has about as many rows, is broadcast to one anti join. A delete joins its suspects once and reuses those that stay, staging no erased value.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2892 -> 2538 s, shuffle 4.10 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 15.86 -> 13.29 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 577 -> 577 MB; at 6 GB of input CPU 13460 -> 10570 s, shuffle 32.10 -> 26.71 GB, spill 0.00 -> 0.00 GB, read 103.24 -> 79.75 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 822 -> 822 MB; with hot keys, at 1 GB of input CPU 2527 -> 2256 s, shuffle 5.19 -> 5.20 GB, spill 0.00 -> 0.00 GB, read 13.49 -> 11.32 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 544 -> 544 MB.

@@ -29,6 +29,11 @@ def sift(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataFr
     return tested.where(passes).drop("_word", "_bits"), tested.where(~passes).drop("_word", "_bits")
 
 
+def too_few_to_sift(ids: DataFrame) -> bool:
+    """Whether the filter of :func:`sift` would take nearly a row per id, and so save nothing. This counts them."""
+    return ids.count() <= _FILTER_WORDS // 2
+
+
 def checksums(columns: Sequence[str]) -> dict[str, Column]:
     """Two independent hashes of some atomic columns, 96 bits together. Spark's skip nulls, so those are marked."""
     values = [F.col(quoted(name)) for name in columns]

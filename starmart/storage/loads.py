@@ -122,11 +122,13 @@ def restate(table: Table, rows: DataFrame, *, deletes: bool = True, replacing: D
 
 def delete_matching(table: Table, doomed: DataFrame) -> int:
     """Delete the rows that equal one of ``doomed`` in all its columns, and return how many went."""
-    matching = _sifted(table.read(), doomed, doomed.columns)[0].join(doomed, doomed.columns, "left_semi")
+    suspects, others = _sifted(table.read(), doomed, doomed.columns)
+    if others is not None:
+        return _delete_sifted(table, suspects, doomed)
+    matching = suspects.join(doomed, doomed.columns, "left_semi")
     count, partitions = matching.agg(F.count("*"), F.collect_set(_label(table))).first()
     if count:
-        suspects, kept = _sifted(table.read(partitions), doomed, doomed.columns)
-        table.replace(suspects.join(doomed, doomed.columns, "left_anti"), partitions, kept)
+        table.replace(table.read(partitions).join(doomed, doomed.columns, "left_anti"), partitions)
     return count
 
 
@@ -134,6 +136,22 @@ def can_upsert(table: Table) -> bool:
     return table.is_rewritable or table.provider in MERGING_PROVIDERS
 
 
+def _delete_sifted(table: Table, suspects: DataFrame, doomed: DataFrame) -> int:
+    """Delete from a large table. One join finds both the rows that go and the suspects that stay."""
+    marked = suspects.join(doomed.distinct().withColumn("_doomed", F.lit(True)), doomed.columns, "left")
+    stays = F.col("_doomed").isNull()
+    # Of a row that goes, only the partition is staged, so that a stop leaves no further copy of it.
+    verdicts = marked.select(
+        F.when(~stays, _label(table)).alias("_gone_from"),
+        *(F.when(stays, F.col(quoted(name))).alias(name) for name in suspects.columns),
+    )
+    with stage(verdicts, rows=F.count("_gone_from"), partitions=F.collect_set("_gone_from")) as staged:
+        if partitions := staged.metrics["partitions"]:
+            spared = staged.rows.where(F.col("_gone_from").isNull() & _label(table).isin(list(partitions)))
+            table.replace(spared, partitions, sift(table.read(partitions), doomed, doomed.columns)[1])
+        return staged.metrics["rows"]
+
+
 def _fill_new_partitions(
     table: Table, batch: DataFrame, partitions: Collection[str]
 ) -> tuple[int, DataFrame, set[str]]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmart.functions.columns import quoted
 from starmart.operators.dedup import current_rows
 from starmart.operators.joins import fits_broadcast, join_small_right
-from starmart.operators.sifting import sift
+from starmart.operators.sifting import sift, too_few_to_sift
 from starmart.sources.source_set import Sources
 from starmart.storage.spec import TableSpec
 from starmart.storage.table import Database
@@ -18,16 +18,16 @@ def without_erased(database: Database, rows: DataFrame) -> DataFrame:
     """The rows whose ``employee_id`` isn't in the database's register."""
     if not database.has_table(ERASED_EMPLOYEES.name):
         return rows
-    erased = database.table(ERASED_EMPLOYEES).read().select("employee_id", F.lit(True).alias("_erased"))
-    if fits_broadcast(erased):
-        return _unregistered(rows, erased)
+    erased = database.table(ERASED_EMPLOYEES).read().select("employee_id")
+    if fits_broadcast(erased) or too_few_to_sift(erased):
+        return rows.join(F.broadcast(erased), "employee_id", "left_anti").select(*map(quoted, rows.columns))
     suspects, others = sift(rows, erased, ["employee_id"])
     return _unregistered(suspects, erased).unionByName(others)
 
 
 def _unregistered(rows: DataFrame, erased: DataFrame) -> DataFrame:
     is_kept = F.col("_erased").isNull()
-    kept = join_small_right(rows, erased, "employee_id").where(is_kept)
+    kept = join_small_right(rows, erased.withColumn("_erased", F.lit(True)), "employee_id").where(is_kept)
     # A derived id hides the join's partitioning. Spark 4.1 can plan on a union of two such tables keeping it,
     # and then lose it while it runs.
     return kept.withColumn("employee_id", F.when(is_kept, F.col("employee_id"))).select(*map(quoted, rows.columns))

@@ -28,7 +28,7 @@ from starmart.warehouse.erasure import ERASED_EMPLOYEES, without_erased
 from starmart.warehouse.facts import employee_months, fact_employee_work
 from starmart.warehouse.incremental import fact_work_lookback_append, fact_work_restatement
 from starmart.warehouse.table_loads import fact_employee_month_load, fact_employee_work_load, load_target
-from tests.comparison import assert_matches_sql, assert_rows, bag, data_files, physical_plan
+from tests.comparison import assert_matches_sql, assert_rows, bag, data_files, local_path, physical_plan
 from tests.test_jobs_against_sql import EXPECTED
 from tests.test_plans import count, executed_operators
 
@@ -85,6 +85,20 @@ def appended_keys(monkeypatch) -> list[list[str]]:
     return seen
 
 
+@pytest.fixture
+def rewrite_scans(monkeypatch) -> list[int]:
+    """For each rewrite of a table, how many of its inputs read that table."""
+    seen, replace = [], Table.replace
+
+    def recording(table, rows, partitions=None, kept=None):
+        inputs = [set(map(local_path, part.inputFiles())) for part in (rows, kept) if part is not None]
+        seen.append(sum(bool(files & data_files(table)) for files in inputs))
+        return replace(table, rows, partitions, kept)
+
+    monkeypatch.setattr(Table, "replace", recording)
+    return seen
+
+
 @pytest.fixture
 def busy_day(spark, monkeypatch) -> Sources:
     """Employees and ``ROWS`` readings that need twenty tasks. Half are of one day, and some have no date."""
@@ -154,7 +168,34 @@ def test_deleting_a_few_rows_does_not_shuffle_the_others(spark, fact, work):
     assert bag(fact.read()) == bag(with_hashed_keys(work(0, 1).union(work(10))))
 
 
-def test_a_long_register_does_not_shuffle_the_rows_of_other_employees(spark, database):
+@pytest.mark.parametrize("filter_words", [sifting._FILTER_WORDS, 2])
+def test_deleting_copies_the_other_rows_in_one_scan(fact, work, rewrite_scans, monkeypatch, filter_words):
+    monkeypatch.setattr(sifting, "_FILTER_WORDS", filter_words)
+    extra = work(0, 1).union(work(200, 300)).union(work(300, 400, day="DATE'2024-04-01'"))
+    fact.append(extra.union(work(1, 3)))
+    untouched = {path for path in data_files(fact) if "2024-04-01" in str(path)}
+    doomed = with_hashed_keys(work(0, 100).union(work(0, 5))).select("employee_hk")
+    assert [delete_matching(fact, keys) for keys in (doomed.limit(0), doomed, doomed)] == [0, 101, 0]
+    assert bag(fact.read()) == bag(with_hashed_keys(work(0, 1).union(work(100)).union(extra)))
+    assert untouched < data_files(fact)
+    assert rewrite_scans == [1]
+
+
+@pytest.mark.parametrize(("filter_words", "scans"), [(sifting._FILTER_WORDS, 1), (2, 2)])
+def test_a_register_is_sifted_only_if_it_outgrows_its_filter(spark, database, frame, monkeypatch, filter_words, scans):
+    monkeypatch.setattr(sifting, "_FILTER_WORDS", filter_words)
+    rows = spark.range(40).selectExpr("id AS reading", "nullif(id % 10, 0) AS employee_id")
+    ids = frame("employee_id BIGINT", [(1,), (1,), (2,), (77,), (None,)])
+    database.table(ERASED_EMPLOYEES).append(ids.withColumn("employee_hk", hash_key("employee_id")))
+    permitted = without_erased(database, rows)
+    assert physical_plan(permitted, "simple").count("Range (") == scans
+    assert permitted.dtypes == rows.dtypes
+    assert bag(permitted) == bag(rows.where("employee_id > 2 OR employee_id IS NULL"))
+
+
+@pytest.mark.parametrize("filter_words", [sifting._FILTER_WORDS, 16])
+def test_a_long_register_does_not_shuffle_the_rows_of_other_employees(spark, database, monkeypatch, filter_words):
+    monkeypatch.setattr(sifting, "_FILTER_WORDS", filter_words)
     rows = spark.range(ROWS).select(F.nullif("id", F.lit(0)).alias("employee_id"), hash_key("id").alias("employee_hk"))
     database.table(ERASED_EMPLOYEES).append(rows.where("employee_id < 10"))
     with shuffling_under(spark, 4):
