@@ -22,22 +22,26 @@ def unmatched_checksums(before: DataFrame, after: DataFrame, tasks: int) -> Data
     return balances.where(F.col("_balance") != 0).drop("_balance")
 
 
-def changed_rows(before: DataFrame, after: DataFrame, keys: Sequence[str], deletes: bool = True) -> DataFrame:
+def changed_rows(
+    before: DataFrame, after: DataFrame, keys: Sequence[str], deletes: bool = True, keep_equal: bool = False
+) -> DataFrame:
     """The rows that differ, with ``change_kind`` 'inserted', 'updated' or 'deleted'.
 
     Both states hold one row per key, and nulls are equal in keys and values alike. A deleted row
     shows its old values and the others their new ones. Pass ``deletes=False`` when ``after`` is a
-    batch of changes rather than the whole new state.
+    batch of changes rather than the whole new state. ``keep_equal`` adds the equal rows as 'unchanged'.
     """
     old, new = (
         state.select(*keys, F.struct(*before.columns).alias(f"_{alias}")).alias(alias)
         for alias, state in (("old", before), ("new", after))
     )
     old_row, new_row = F.col("_old"), F.col("_new")
-    kind = F.when(old_row.isNull(), "inserted").when(new_row.isNull(), "deleted").otherwise("updated")
+    is_equal = new_row.eqNullSafe(old_row)
+    kind = F.when(old_row.isNull(), "inserted").when(new_row.isNull(), "deleted")
+    kind = kind.when(is_equal, "unchanged").otherwise("updated")
     return (
         new.join(old, same_keys("new", "old", keys), "full" if deletes else "left")
-        .where(~new_row.eqNullSafe(old_row))
+        .where(F.lit(keep_equal) | ~is_equal)
         .select(F.coalesce(new_row, old_row).alias("_row"), kind.alias(CHANGE_KIND))
         .select("_row.*", CHANGE_KIND)
     )

@@ -6,7 +6,8 @@ otherwise, each function returns the number of rows it wrote.
 """
 
 from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,14 @@ Partitions = Collection[str] | None
 MERGING_PROVIDERS = ("delta", "iceberg")
 
 
+@dataclass(frozen=True)
+class _Comparison:
+    """The checksums that only one of two states has, and the rows that were joined for them, equal ones included."""
+
+    unmatched: DataFrame
+    joined: DataFrame
+
+
 def partitions_of(table: Table, rows: DataFrame) -> list[str] | None:
     """The partitions of ``table`` that some rows fall in. It costs a pass, so the rows should be cheap to read."""
     return rows.agg(F.collect_set(table.partitioning.label)).first()[0] if table.partitioning else None
@@ -115,8 +124,9 @@ def restate(table: Table, rows: DataFrame, *, deletes: bool = True, replacing: D
     this an upsert that reports.
     """
     before = table.read() if replacing is None else replacing
-    changes = _stage_differences(table, before, rows, deletes)
-    _apply(table, changes)
+    with _stage_differences(table, before, rows, deletes) as (changes, comparison):
+        covers_table = deletes and replacing is None
+        _apply(table, changes, comparison if covers_table else None)
     return changes
 
 
@@ -183,19 +193,32 @@ def _with_other_keys(table: Table, batch: DataFrame, partitions: Collection[str]
     return {row[0] for row in new.subtract(stored).collect()}
 
 
-def _stage_differences(table: Table, before: DataFrame, after: DataFrame, deletes: bool) -> Staged:
+@contextmanager
+def _stage_differences(
+    table: Table, before: DataFrame, after: DataFrame, deletes: bool
+) -> Iterator[tuple[Staged, _Comparison | None]]:
     """The changes between two states. In a large table, rows whose checksums occur in both count as unchanged."""
     tasks = task_count(before)
     if not tasks or not all(isinstance(field.dataType, AtomicType) for field in table.schema):
-        return _stage_changes(table, changed_rows(before, table.conform(after), table.keys, deletes))
-    sums = checksums(before.columns)
+        yield _stage_changes(table, changed_rows(before, table.conform(after), table.keys, deletes)), None
+        return
     is_comparable = _label(table).isin(list(table.partitions()) if table.partitioning else [""])
-    with stage(table.conform(after, keep_pending=True)) as staged:
-        after, added = (table.conform(staged.rows.where(part)) for part in (is_comparable, ~is_comparable))
-        with stage(unmatched_checksums(before, after, tasks)) as unmatched:
-            old, new = (sift(rows.withColumns(sums), unmatched.rows, list(sums))[0] for rows in (before, after))
-            changes = changed_rows(old.drop(*sums), new.drop(*sums), table.keys, deletes)
-            return _stage_changes(table, changes.unionByName(added.withColumn(CHANGE_KIND, F.lit("inserted"))))
+    with ExitStack() as cleanup:
+        with stage(table.conform(after, keep_pending=True)) as staged:
+            after, added = (table.conform(staged.rows.where(part)) for part in (is_comparable, ~is_comparable))
+            unmatched = cleanup.enter_context(stage(unmatched_checksums(before, after, tasks))).rows
+            old, new = (_sift_by_checksums(rows, unmatched)[0] for rows in (before, after))
+            rows = changed_rows(old, new, table.keys, deletes, keep_equal=deletes)
+            joined = _stage_changes(table, rows.unionByName(added.withColumn(CHANGE_KIND, F.lit("inserted"))))
+        changes = replace(joined, rows=joined.rows.where(F.col(CHANGE_KIND) != "unchanged"))
+        yield changes, _Comparison(unmatched, joined.rows)
+
+
+def _sift_by_checksums(rows: DataFrame, unmatched: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose checksums may be among the unmatched ones, and those that both states have."""
+    sums = checksums(rows.columns)
+    suspects, others = sift(rows.withColumns(sums), unmatched, list(sums))
+    return suspects.drop(*sums), others.drop(*sums)
 
 
 def _sifted(stored: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
@@ -217,13 +240,16 @@ def _label(table: Table) -> Column:
 
 
 def _stage_changes(table: Table, changes: DataFrame) -> Staged:
-    is_new = F.col(CHANGE_KIND) == "inserted"
-    growing, altered = (F.collect_set(F.when(kind, _label(table))) for kind in (is_new, ~is_new))
+    is_new, is_altered = F.col(CHANGE_KIND) == "inserted", F.col(CHANGE_KIND).isin("updated", "deleted")
+    growing, altered = (F.collect_set(F.when(kind, _label(table))) for kind in (is_new, is_altered))
     return stage(changes, growing=growing, altered=altered)
 
 
-def _apply(table: Table, changes: Staged) -> int:
-    """Append first and rewrite second, so that a stop in between has removed nothing."""
+def _apply(table: Table, changes: Staged, comparison: _Comparison | None = None) -> int:
+    """Append first and rewrite second, so that a stop in between has removed nothing.
+
+    A ``comparison`` of the whole table has already settled which stored rows stay, so none is joined again.
+    """
     altered, written = set(changes.metrics["altered"]), 0
     if altered and table.rows_can_move:
         altered.update(partitions_of(table, with_keys(table.read(), changes.rows, table.keys)))
@@ -231,7 +257,10 @@ def _apply(table: Table, changes: Staged) -> int:
     in_altered = _label(table).isin(list(altered))
     if set(changes.metrics["growing"]) - altered:
         written += table.append(incoming.where(~in_altered))
-    if altered:
+    if altered and comparison:
+        joined = comparison.joined.where((F.col(CHANGE_KIND) != "deleted") & in_altered)
+        written += table.replace(joined, altered, _sift_by_checksums(table.read(altered), comparison.unmatched)[1])
+    elif altered:
         replacing = changes.rows if table.rows_can_move else changes.rows.where(in_altered)
         suspects, kept = _sifted(table.read(altered), replacing, table.keys)
         unchanged = without_keys(suspects, replacing, table.keys)

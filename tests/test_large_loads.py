@@ -142,6 +142,35 @@ def test_restating_shuffles_checksums_and_changed_rows_only(spark, fact, work):
     assert restate(fact, rows).rows.isEmpty()
 
 
+@pytest.mark.parametrize("filter_words", [sifting._FILTER_WORDS, 2])
+def test_restating_copies_the_unchanged_rows_in_one_scan(fact, work, rewrite_scans, monkeypatch, filter_words):
+    monkeypatch.setattr(sifting, "_FILTER_WORDS", filter_words)
+    quiet_day, stored_twice = work(0, 100, day="DATE'2024-04-01'"), work(200, 203)
+    fact.append(quiet_day.union(stored_twice))
+    untouched = {path for path in data_files(fact) if "2024-04-01" in str(path)}
+    rows = work(0, ROWS - 3, "IF(id < 30, NULL, 8)").union(work(ROWS, ROWS + 2)).union(quiet_day)
+    changes = restate(fact, rows).rows
+    assert_rows(changes.groupBy("change_kind").count(), [("deleted", 3), ("inserted", 2), ("updated", 30)])
+    assert bag(fact.read()) == bag(with_hashed_keys(rows.union(stored_twice)))
+    assert untouched < data_files(fact)
+    assert rewrite_scans == [1]
+
+
+@pytest.mark.parametrize("deletes", [True, False])
+def test_restating_part_of_a_large_table_keeps_the_rest(fact, work, deletes):
+    others = work(ROWS, ROWS + 9, "1")
+    fact.append(others)
+    rows = work(hours="IF(id < 3, 9, 8)")
+    changes = restate(fact, rows, deletes=deletes, replacing=fact.read().where("hours_worked = 8") if deletes else None)
+    assert_rows(changes.rows.select("change_kind"), [("updated",)] * 3)
+    assert bag(fact.read()) == bag(with_hashed_keys(rows.union(others)))
+
+
+def test_a_large_table_can_be_restated_to_no_rows(fact, work):
+    assert_rows(restate(fact, work(0, 0)).rows.groupBy("change_kind").count(), [("deleted", ROWS)])
+    assert fact.read().isEmpty()
+
+
 @pytest.mark.usefixtures("small_tasks")
 def test_a_large_restatement_is_right_even_with_a_crowded_filter(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(sifting, "_FILTER_WORDS", 2)
