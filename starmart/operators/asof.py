@@ -38,6 +38,7 @@ class LookupPlan:
     method: Literal["broadcast", "shuffle", "sort"] = "sort"
     salting: Salting = NO_SALT
     tasks: int | None = None
+    knows_hot_keys: bool = False
 
     @classmethod
     def measure(cls, key: str, histories: Sequence[DataFrame], facts: DataFrame | None = None) -> "LookupPlan":
@@ -53,6 +54,17 @@ class LookupPlan:
             return cls("broadcast")
         return cls("shuffle" if is_short else "sort", NO_SALT if facts is None else Salting.measure(facts, key))
 
+    @property
+    def join_hint(self) -> str:
+        return "broadcast" if self.method == "broadcast" else "shuffle_merge"
+
+    def for_grouping(self, facts: DataFrame, key: str) -> "LookupPlan":
+        """The plan with the hot keys that :func:`look_up_grouped` needs, so that several lookups share one sample."""
+        if self.method != "shuffle" or not self.tasks or self.knows_hot_keys:
+            return self
+        salting = replace(Salting.measure(facts, key, tasks=self.tasks), default=self.salting.default)
+        return replace(self, salting=salting, knows_hot_keys=True)
+
 
 def timeline(
     history: DataFrame,
@@ -144,7 +156,7 @@ def look_up(facts: DataFrame, timelines: Sequence[DataFrame], key: str, at: str,
         facts = spread(facts, plan.tasks, *keys)
         timelines = [spread(changes, plan.tasks, *keys) for changes in timelines]
     for changes in timelines:
-        facts = _join_periods(facts, changes, keys, at, plan.method == "broadcast")
+        facts = _join_periods(facts, changes, keys, at, plan.join_hint)
     return facts.drop("_bucket")
 
 
@@ -155,32 +167,52 @@ def look_up_grouped(
     key: str,
     at: str,
     plan: LookupPlan,
+    absent_from: DataFrame | None = None,
 ) -> DataFrame:
     """:func:`look_up` for what ``summarize`` makes of the facts of each key and date.
 
     A 'shuffle' plan with ``tasks`` groups and joins in one shuffle, in which a hot key is split by date.
+
+    ``absent_from`` has one row per key with a flag that is never null, and leaves only the facts of other keys.
+    Under a plan with ``tasks``, such a lookup shares the scan and shuffle of one over all the facts.
     """
     if plan.method != "shuffle" or not plan.tasks:
-        return look_up(summarize(spread(facts, plan.tasks, key, at).groupBy(key, at)), timelines, key, at, plan)
-    salting = replace(Salting.measure(facts, key, tasks=plan.tasks), default=plan.salting.default)
-    timelines = [changes.where(F.col(key).isNotNull()) for changes in timelines]
+        facts = spread(facts, plan.tasks, key, at)
+        if absent_from is not None:
+            facts = _unflagged(facts, absent_from, [key], at, plan.join_hint)
+        return look_up(summarize(facts.groupBy(key, at)), timelines, key, at, plan)
+    salting = plan.for_grouping(facts, key).salting
     keys = [key]
     # Spark would drop a constant bucket from the join keys, and then shuffle all rows again to tasks sized by bytes.
     if salting:
         facts = facts.withColumn("_bucket", F.pmod(F.hash(at), salting.width(key)))
-        timelines = [changes.withColumn("_bucket", salting.every_bucket(key)) for changes in timelines]
         keys.append("_bucket")
-    rows = summarize(spread(facts, plan.tasks, *keys).groupBy(*keys, at))
+
+    def beside_facts(table: DataFrame) -> DataFrame:
+        table = table.where(F.col(key).isNotNull())
+        return spread(table.withColumn("_bucket", salting.every_bucket(key)) if salting else table, plan.tasks, *keys)
+
+    facts = spread(facts, plan.tasks, *keys)
+    if absent_from is not None:
+        # A merge join would sort all facts first. This one holds only the task's share of the keys.
+        facts = _unflagged(facts, beside_facts(absent_from), keys, at, "shuffle_hash")
+    rows = summarize(facts.groupBy(*keys, at))
     for changes in timelines:
-        rows = _join_periods(rows, spread(changes, plan.tasks, *keys), keys, at, broadcast=False)
+        rows = _join_periods(rows, beside_facts(changes), keys, at, plan.join_hint)
     return rows.drop("_bucket")
 
 
+def _unflagged(facts: DataFrame, flags: DataFrame, keys: Sequence[str], at: str, hint: str) -> DataFrame:
+    """The facts whose key has no flag. Spark would move an anti join below their shuffle, and so repeat that."""
+    (flag,) = _values(flags, keys)
+    return _join_periods(facts, flags, keys, at, hint).where(F.col(flag).isNull()).drop(flag)
+
+
 def _values(changes: DataFrame, keys: Sequence[str]) -> list[str]:
     return [name for name in changes.columns if name not in (*keys, VALID_FROM)]
 
 
-def _join_periods(facts: DataFrame, changes: DataFrame, keys: Sequence[str], at: str, broadcast: bool) -> DataFrame:
+def _join_periods(facts: DataFrame, changes: DataFrame, keys: Sequence[str], at: str, hint: str) -> DataFrame:
     renamed = {name: f"_period_{name}" for name in keys}
     periods = changes.withColumnsRenamed({**renamed, VALID_FROM: "_from"})
     matches = [F.col(name) == F.col(other) for name, other in renamed.items()]
@@ -189,7 +221,7 @@ def _join_periods(facts: DataFrame, changes: DataFrame, keys: Sequence[str], at:
         periods = periods.withColumn("_until", F.lead("_from").over(in_order))
         matches += [F.col(at) >= F.col("_from"), F.col("_until").isNull() | (F.col(at) < F.col("_until"))]
     # Without a hint the planner would go by compressed size, and might broadcast what was measured as too large.
-    joined = facts.join(periods.hint("broadcast" if broadcast else "shuffle_merge"), matches, "left")
+    joined = facts.join(periods.hint(hint), matches, "left")
     return joined.drop(*renamed.values(), "_from", "_until")
 
 

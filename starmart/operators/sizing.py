@@ -17,9 +17,9 @@ ROWS_PER_TASK = 1_000_000
 _WRITE_TASKS = "starmart.write_tasks"
 
 
-def task_count(rows: DataFrame) -> int | None:
-    """How many tasks the rows need, or None if one could hold them all. This counts them."""
-    needed = ceil(rows.count() / ROWS_PER_TASK)
+def task_count(rows: DataFrame, at_most: int | None = None) -> int | None:
+    """How many tasks the rows need, or None if one could hold them all. They are counted unless a bound is known."""
+    needed = ceil((rows.count() if at_most is None else at_most) / ROWS_PER_TASK)
     return max(needed, rows.sparkSession.sparkContext.defaultParallelism) if needed > 1 else None
 
 

@@ -49,8 +49,8 @@ def run_load(
         sources = load_sources(spark, config)
         permitted = sources_without_erased(target_database(spark, config), sources)
         dimensions = build_dimensions(permitted)
-        facts = facts_to_store(permitted, config.settings.get("salt_buckets", 1))
-        log_row_counts(sources)
+        counts = log_row_counts(sources)
+        facts = facts_to_store(permitted, config.settings.get("salt_buckets", 1), counts)
         return LoadResult(tables, store_targets(spark, tables, dimensions, facts, on_stored))
 
 
@@ -92,9 +92,12 @@ def load_sources(spark: SparkSession, config: LoadConfig, names: Sequence[str] =
     return scan_sources(spark, tables, config.source_filters, config.run_date, config.table_suffix)
 
 
-def log_row_counts(sources: Sources) -> None:
-    for name, count in row_counts(sources).collect():
+def log_row_counts(sources: Sources) -> dict[str, int]:
+    """Log and return the number of rows of each source."""
+    counts = dict(row_counts(sources).collect())
+    for name, count in counts.items():
         log.info("source %s: read %d rows", name, count)
+    return counts
 
 
 def build_dimensions(sources: Sources) -> dict[str, DataFrame]:
@@ -108,11 +111,13 @@ def build_facts(sources: Sources, salt_buckets: int = 1) -> dict[str, DataFrame]
     return {name: with_hashed_keys(rows) for name, rows in facts_to_store(sources, salt_buckets).items()}
 
 
-def facts_to_store(sources: Sources, salt_buckets: int = 1) -> dict[str, DataFrame]:
-    """Like :func:`build_facts`, with keys that are hashed as they are stored."""
+def facts_to_store(
+    sources: Sources, salt_buckets: int = 1, counts: Mapping[str, int] | None = None
+) -> dict[str, DataFrame]:
+    """Like :func:`build_facts`, with keys that are hashed as they are stored. The sources' ``counts`` save a scan."""
     builds = {name: builder.build for name, builder in FACTS.items() if builder.main_source in sources}
     if work := builds.get("fact_employee_work"):
-        builds["fact_employee_work"] = partial(work, salting=Salting(default=salt_buckets))
+        builds["fact_employee_work"] = partial(work, salting=Salting(default=salt_buckets), counts=counts)
     return {name: build(sources) for name, build in builds.items()}
 
 

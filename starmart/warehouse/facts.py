@@ -3,6 +3,7 @@
 Ids stay eight-byte numbers through the shuffles and are hashed last.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -91,10 +92,14 @@ def staffed_days(entries: DataFrame, staffing: Staffing, plan: LookupPlan) -> Da
     """
     # Rows dealt to tasks arrive unreduced. One sort serves both grouping and lookup, and saves two hash tables of them.
     summarize = partial(_greatest_hours, by_sorting=bool(plan.tasks))
+    plan = plan.for_grouping(entries, "employee_id")
     staffed = look_up_grouped(entries, summarize, [staffing.listed, staffing.jobs_held], *EMPLOYEE_DAY, plan)
     # No filter is pushed below a generator, so the two parts keep one plan and share its scans and shuffles.
     staffed = staffed.withColumn("is_listed", F.explode(F.array(F.col("is_listed").isNotNull())))
     listed, unlisted = staffed.where("is_listed").drop("is_listed"), staffed.where("NOT is_listed")
+    if plan.tasks and plan.method != "sort":
+        # These plans share only the unreduced rows, so pick the unlisted ones before all are sorted a second time.
+        unlisted = look_up_grouped(entries, summarize, [staffing.jobs_held], *EMPLOYEE_DAY, plan, staffing.listed)
     ranked = unlisted.select(hash_key("job_id").alias("job_hk"), *listed.drop("employee_id").columns)
     return listed.unionByName(greatest_rows(ranked, ["work_date"]).drop("job_hk"), allowMissingColumns=True)
 
@@ -105,12 +110,13 @@ def employee_work(sources: Sources, salting: Salting = NO_SALT, jobs: DataFrame
 
 
 def _work_inputs(
-    sources: Sources, salting: Salting, jobs: DataFrame | None = None
+    sources: Sources, salting: Salting, jobs: DataFrame | None = None, counts: Mapping[str, int] | None = None
 ) -> tuple[DataFrame, Staffing, LookupPlan]:
     attendance = sources.required("attendance", *EMPLOYEE_DAY, "hours_worked")
     leave = sources.optional("leave_records", *EMPLOYEE_DAY, "leave_hours")
     staffing, entries = Staffing.of(sources, jobs), day_entries(attendance, leave)
-    plan = replace(LookupPlan.measure("employee_id", staffing.histories), salting=salting, tasks=task_count(entries))
+    tasks = task_count(entries, counts["attendance"] + counts.get("leave_records", 0) if counts else None)
+    plan = replace(LookupPlan.measure("employee_id", staffing.histories), salting=salting, tasks=tasks)
     return entries, staffing, plan
 
 
@@ -129,9 +135,12 @@ def days_to_store(entries: DataFrame, staffing: Staffing, plan: LookupPlan) -> D
     return with_write_tasks(with_pending_work_keys(staffed_days(entries, staffing, plan)), plan.tasks)
 
 
-def work_to_store(sources: Sources, salting: Salting = NO_SALT) -> DataFrame:
-    """The rows of :func:`fact_employee_work`, with keys that are hashed as they are stored."""
-    return days_to_store(*_work_inputs(sources, salting))
+def work_to_store(sources: Sources, salting: Salting = NO_SALT, counts: Mapping[str, int] | None = None) -> DataFrame:
+    """The rows of :func:`fact_employee_work`, with keys that are hashed as they are stored.
+
+    The row ``counts`` of all sources, if they are known, save a scan. They only decide the number of tasks.
+    """
+    return days_to_store(*_work_inputs(sources, salting, counts=counts))
 
 
 def fact_employee_work(sources: Sources, salting: Salting = NO_SALT) -> DataFrame:

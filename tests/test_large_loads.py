@@ -15,9 +15,10 @@ from starmart.operators import asof, salting, sifting, sizing
 from starmart.operators.dedup import greatest_rows
 from starmart.plans.batch_load import build_facts, run_load
 from starmart.plans.data_model import read_model_file
-from starmart.plans.load_runs import extracts_config, warehouse_full_load, warehouse_missing_sources
+from starmart.plans.load_runs import extracts_config, warehouse_full_load, warehouse_missing_sources, warehouse_restart
 from starmart.plans.model_load import STAR_MODEL, load_model, model_driven_warehouse
 from starmart.reports.payroll import payroll_site_allocation
+from starmart.session import session_settings
 from starmart.sources.extracts import extract_path, read_extract, read_sources
 from starmart.sources.source_set import Sources
 from starmart.storage.loads import append_new, delete_matching, fold_into, restate
@@ -347,6 +348,39 @@ def test_readings_are_shuffled_once_and_held_once(busy_day, monkeypatch, is_broa
     assert bag(rows) == bag(days)
 
 
+@pytest.mark.usefixtures("small_tasks")
+@pytest.mark.parametrize(("is_broadcast", "buckets", "partitions"), [(False, 1, 64), (False, 3, 8), (True, 1, 64)])
+def test_only_unlisted_readings_are_grouped_twice(spark, awkward_dir, monkeypatch, is_broadcast, buckets, partitions):
+    monkeypatch.setattr(asof, "MAX_JOINED_ROWS_PER_KEY", ROWS)
+    monkeypatch.setattr(asof, "fits_broadcast", lambda *tables: is_broadcast)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        rows = fact_employee_work(read_sources(spark, awkward_dir), salting.Salting(default=buckets))
+        operators = executed_operators(rows)
+    assert re.search(r"^Sort .*\nProject .*\nFilter isnull\(is_listed.*\n\w+HashJoin", "\n".join(operators), re.M)
+    assert count(operators, r"FileScan.*hours_worked") == 1
+    assert_matches_sql(rows, EXPECTED[fact_employee_work_load], awkward_dir)
+
+
+def test_readings_of_a_large_load_without_employees_leave_one_row_a_day(spark, busy_day):
+    rows = fact_employee_work(Sources(spark, busy_day | {"employees": busy_day["employees"].where("employee_id < 0")}))
+    days = busy_day["attendance"].select("work_date").distinct()
+    assert bag(rows) == bag(days.select("work_date", F.lit(None), F.lit(None), F.lit(8), F.lit(0)))
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_a_restart_sizes_its_tasks_by_the_counts_that_it_logs(spark, awkward_dir, monkeypatch):
+    frames = type(spark.range(0))
+    counted, count_rows = [], frames.count
+
+    def recording(rows):
+        counted.extend(rows.inputFiles())
+        return count_rows(rows)
+
+    monkeypatch.setattr(frames, "count", recording)
+    assert_matches_sql(warehouse_restart(spark, awkward_dir), EXPECTED[warehouse_restart], awkward_dir)
+    assert not [path for path in counted if "attendance" in path]
+
+
 @pytest.mark.parametrize("badge", ["id", "0", "NULL"])
 def test_lookup_tasks_stay_small_with_or_without_a_shared_badge(spark, badge):
     ids, plan = spark.range(ROWS, numPartitions=2), asof.LookupPlan("shuffle", tasks=100)
